@@ -13,6 +13,7 @@ from kentro.operators.points import by_model
 from kentro.operators.transforms import components
 from kentro.plans.lineage import scratch_path
 from kentro.queries.inputs import K, keyed_points, matched_points
+from kentro.queries.shared_sql import WITH_INPUTS_SQL, distance_sql
 from kentro.sources.checkpoints import load_centers
 from kentro.sources.tables import table_path
 
@@ -36,6 +37,21 @@ def lloyd_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading.union(spread).select("model_key", "init", "cluster_id", "point_id", "centroid")
 
 
+LLOYD_SEEDS_SQL = f"""{WITH_INPUTS_SQL}, numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY model_key ORDER BY point_id) - 1 AS place
+    FROM valid_points
+), clusters AS (
+    SELECT model_key, count(*) AS n, least(n, 30) AS k, unnest(range(k))::INT AS cluster_id
+    FROM valid_points GROUP BY model_key
+), wanted AS (
+    SELECT *, 'leading' AS init, cluster_id * k // (k + 1) AS place FROM clusters
+    UNION ALL SELECT *, 'spread', cluster_id * n // (k + 1) FROM clusters
+)
+SELECT model_key, init, cluster_id, point_id, features AS centroid
+FROM wanted JOIN numbered USING (model_key, place)
+"""
+
+
 def _one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     centers = load_centers(spark, data_dir)
     return centroids.update_centroids(matched_points(spark, data_dir), centers)
@@ -47,11 +63,38 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(moved, "centroid")
 
 
+_WITH_ONE_STEP_SQL = f"""{WITH_INPUTS_SQL}, sums AS (
+    SELECT model_key, center_id, pos, sum(value) AS total, count(*) AS n
+    FROM (SELECT *, generate_subscripts(features, 1) AS pos, unnest(features) AS value FROM matches)
+    GROUP BY ALL
+), moved AS (
+    SELECT model_key, center_id, center, coalesce(n, 0) AS n_members,
+           coalesce(list_transform(totals, lambda x: x * (1::DOUBLE / n)), center) AS centroid
+    FROM centers LEFT JOIN (
+        SELECT model_key, center_id, list(total ORDER BY pos) AS totals, max(n) AS n
+        FROM sums GROUP BY ALL
+    ) USING (model_key, center_id)
+)"""
+
+UPDATED_CENTROIDS_SQL = f"""{_WITH_ONE_STEP_SQL}
+SELECT model_key, center_id, (generate_subscripts(centroid, 1) - 1)::INT AS pos,
+       unnest(centroid) AS value, n_members
+FROM moved
+"""
+
+
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each saved model's centers move in one Lloyd step."""
     return centroids.centroid_shift(_one_step(spark, data_dir))
 
 
+CENTROID_SHIFTS_SQL = f"""{_WITH_ONE_STEP_SQL}
+SELECT model_key, count(*) AS n_centers, count(*) FILTER (n_members = 0) AS n_empty,
+       sum({distance_sql("center", "centroid")}) AS shift
+FROM moved GROUP BY model_key
+"""
+
+
 def lloyd_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids that Lloyd's algorithm finds for all vector lines, by component."""
     fit = jobs.lloyd_files(spark, K, *_lines_and_output(spark, data_dir), on_malformed="quarantine")

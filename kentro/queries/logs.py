@@ -9,6 +9,7 @@ from kentro.operators import snapshots
 from kentro.operators.transforms import components
 from kentro.plans.lineage import scratch_path
 from kentro.queries.inputs import K
+from kentro.queries.shared_sql import WITH_INPUTS_SQL
 from kentro.sources.snapshot_log import read_log, readable_snapshots
 from kentro.sources.tables import table_path
 
@@ -29,6 +30,21 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_changes(_snapshots(spark, data_dir))
 
 
+SNAPSHOT_CHANGES_SQL = f"""{WITH_INPUTS_SQL}, paired AS (
+    SELECT *, lag(s) OVER (PARTITION BY gauge ORDER BY snapshot_ts, line_id) AS before
+    FROM snapshots s WHERE gauge IS NOT NULL AND snapshot_ts IS NOT NULL
+), compared AS (
+    SELECT *, len(list_intersect(centers, before.centers)) AS n_common FROM paired
+)
+SELECT line_id, gauge, before.line_id AS previous_line_id,
+       date_diff('millisecond', before.snapshot_ts, snapshot_ts) AS elapsed_ms,
+       (list_unique(centers) - n_common)::INT AS n_entered,
+       (list_unique(before.centers) - n_common)::INT AS n_left,
+       (list_sum(weights) - list_sum(before.weights))::BIGINT AS weight_gain
+FROM compared WHERE before IS NOT NULL
+"""
+
+
 def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each gauge's centroids move from snapshot to snapshot."""
     return snapshots.centroid_drift(_snapshots(spark, data_dir), K)

@@ -22,6 +22,7 @@ from kentro.plans.lineage import materialize, scratch_path
 from kentro.plans.parallel import side_by_side
 from kentro.queries.ingest import to_points
 from kentro.queries.inputs import K, embedding_points, file_points, keyed_points
+from kentro.queries.shared_sql import FIRST_COSTS_SQL, WITH_INPUTS_SQL
 from kentro.sources.tables import read_table, table_path
 
 TARGET_K = {"sqrt": 50, "linear": 30}
@@ -117,11 +118,29 @@ def bootstrap_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeding.bootstrap_centers(keyed_points(spark, data_dir), K)
 
 
+_WITH_SEEDS_SQL = f"""{WITH_INPUTS_SQL}, seeds AS (
+    SELECT model_key, row_number() OVER (PARTITION BY model_key ORDER BY point_id) AS center_id,
+           point_id AS opened_at, features AS center
+    FROM valid_points QUALIFY center_id <= 40
+)"""
+
+SEEDS_SQL = f"{_WITH_SEEDS_SQL} SELECT * FROM seeds"
+
+
 def initial_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's first opening cost, from the closest pairs among its seeds."""
     return seeding.initial_cost(bootstrap_centers(spark, data_dir), K)
 
 
+INITIAL_COSTS_SQL = f"""{_WITH_SEEDS_SQL}, {FIRST_COSTS_SQL}
+SELECT model_key, n_seeds, CASE WHEN n_seeds = 40 THEN first_cost END AS cost,
+       CASE WHEN n_seeds < 40 THEN 'seeding' WHEN smallest > 0 THEN 'smallest'
+            WHEN positive > 0 THEN 'positive' ELSE 'floor' END AS basis
+FROM (SELECT model_key, count(*)::INT AS n_seeds FROM seeds GROUP BY model_key)
+LEFT JOIN first_costs USING (model_key)
+"""
+
+
 def online_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and error of each online model for k = 16, 30 and 50, to choose among them."""
     return evaluation.sweep_k(keyed_points(spark, data_dir), (16, 30, 50))

@@ -10,6 +10,7 @@ from kentro.operators import models, screening, seeding
 from kentro.operators.online import two_stage_rule
 from kentro.plans.lineage import materialize, scratch_path
 from kentro.queries.inputs import keyed_points
+from kentro.queries.shared_sql import FIRST_COSTS_SQL, WITH_INPUTS_SQL, draw_sql, screened_sql
 from kentro.sources.checkpoints import load_centers, load_models
 from kentro.sources.tables import read_table, table_path
 
@@ -20,6 +21,17 @@ def top_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("model_key", "rank", "center_no", "center_id", "center", "weight")
 
 
+TOP_CENTERS_SQL = f"""{WITH_INPUTS_SQL}, ranked AS (
+    SELECT *, row_number() OVER (model ORDER BY coalesce(weight, 1) DESC, center_id)::INT AS rank,
+           count(*) OVER model AS n
+    FROM centers WINDOW model AS (PARTITION BY model_key)
+)
+SELECT model_key, rank, (least(n, 50) - rank)::INT AS center_no, center_id, center,
+       coalesce(weight, 1) AS weight
+FROM ranked WHERE rank <= 50
+"""
+
+
 def write_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log message in which each saved model's heaviest centers are published."""
     return jobs.publish_snapshots(spark, data_dir, scratch_path(spark, "snapshot-log"))
@@ -31,6 +43,19 @@ def cost_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeding.cost_schedule(load_centers(spark, data_dir), counters)
 
 
+COST_SCHEDULE_SQL = f"""{WITH_INPUTS_SQL}, numbered AS (
+    SELECT model_key, center_id, center, greatest(coalesce(k, 30), 16) AS length,
+           row_number() OVER (PARTITION BY model_key ORDER BY center_id) - length - 10 AS opening_no
+    FROM centers LEFT JOIN saved_models USING (model_key)
+), seeds AS (
+    SELECT * FROM numbered WHERE opening_no <= 0
+), {FIRST_COSTS_SQL}
+SELECT model_key, center_id, opening_no, opening_no // length AS phase, opening_no % length AS q,
+       first_cost * pow(10, phase) AS cost
+FROM numbered JOIN first_costs USING (model_key) WHERE opening_no > 0
+"""
+
+
 def merge_center_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centers after the announced ones are merged in, the newest version winning."""
     return jobs.upsert_centers(
@@ -41,12 +66,31 @@ def merge_center_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MERGED_CENTERS_SQL = f"""{WITH_INPUTS_SQL}, newest AS (
+    SELECT * FROM feed
+    QUALIFY row_number() OVER (PARTITION BY model_key, center_id ORDER BY opened_at DESC) = 1
+)
+SELECT model_key, center_id, coalesce(n.center, c.center) AS center, opened_at,
+       if(opened_at IS NULL, weight, NULL) AS weight,
+       CASE WHEN opened_at IS NULL THEN 'kept' WHEN c.center IS NULL THEN 'inserted'
+            ELSE 'replaced' END AS action
+FROM centers c FULL JOIN newest n USING (model_key, center_id)
+"""
+
+
 def opening_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample that favors the points which their saved model explains badly."""
     sample = screening.opening_sample(keyed_points(spark, data_dir), load_models(spark, data_dir))
     return sample.select("point_id", "model_key", "distance", "probability")
 
 
+OPENING_SAMPLE_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key, distance, least(distance * distance / cost, 1) AS probability
+FROM matches JOIN saved_models USING (model_key)
+WHERE distance IS NOT NULL AND isfinite(cost) AND cost > 0 AND {draw_sql("point_id")} <= probability
+"""
+
+
 def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point either assigned by its frozen model, or marked as a candidate for a new center."""
     screened = screening.screen_candidates(
@@ -55,6 +99,11 @@ def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("point_id", "model_key", "is_candidate", "center_id", "distance")
 
 
+SCREENED_POINTS_SQL = f"""{WITH_INPUTS_SQL}
+{screened_sql("matches LEFT JOIN saved_models USING (model_key)")}
+"""
+
+
 def route_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate, either as a new center to feed back or as an ordinary result."""
     output = scratch_path(spark, "decisions")

@@ -13,6 +13,7 @@ from kentro.operators.transforms import components
 from kentro.plans.lineage import scratch_path
 from kentro.queries.inputs import K
 from kentro.queries.online import TARGET_K
+from kentro.queries.shared_sql import WITH_INPUTS_SQL, distance_sql, screened_sql
 from kentro.sources.checkpoints import load_centers
 from kentro.sources.snapshot_log import parse_snapshots
 from kentro.sources.tables import read_table
@@ -56,6 +57,13 @@ def stream_vector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INGESTED_LINES_SQL = f"""{WITH_INPUTS_SQL}
+SELECT line_id, file_name, features IS NOT NULL AS accepted, features,
+       if(accepted, NULL, line) AS bad_line
+FROM parsed_lines
+"""
+
+
 def stream_cluster_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each vector line under one online model that follows the deliveries."""
     output = replay_table(spark, data_dir, "vector_lines", files.stream_cluster_files, k=K)
@@ -119,6 +127,13 @@ def stream_cluster_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.weights_table(spark, output).latest(default=unchanged)
 
 
+RUNNING_WEIGHTS_SQL = f"""{WITH_INPUTS_SQL}
+SELECT model_key, center_id, coalesce(any_value(weight), 1) + count(point_id) AS weight,
+       max(batch_no) AS last_batch_no
+FROM centers LEFT JOIN matches USING (model_key, center_id) GROUP BY model_key, center_id
+"""
+
+
 def stream_screen_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed point screened against its saved model and the centers announced before it."""
     work = scratch_path(spark, "screening")
@@ -133,3 +148,19 @@ def stream_screen_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame
     )
     candidates = scoring.candidates_table(spark, output).read()
     return candidates.unionByName(scoring.assigned_table(spark, output).read()).drop("features")
+
+
+SCREENED_WITH_FEEDBACK_SQL = f"""{WITH_INPUTS_SQL}, versions AS (
+    FROM centers LEFT JOIN saved_models USING (model_key) UNION ALL BY NAME FROM feed
+), in_force AS (
+    SELECT point_id, p.model_key, center_id, {distance_sql("features", "center")} AS distance,
+           first_value(v.cost) OVER (PARTITION BY point_id ORDER BY opened_at DESC) AS cost
+    FROM valid_points p
+    LEFT JOIN versions v ON v.model_key = p.model_key AND coalesce(v.batch_no < p.batch_no, true)
+    QUALIFY row_number() OVER (PARTITION BY point_id, center_id ORDER BY opened_at DESC) = 1
+), nearest AS (
+    SELECT * FROM in_force
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, center_id) = 1
+)
+{screened_sql("nearest")}
+"""

@@ -10,8 +10,11 @@ from kentro.functions.vectors import subtract
 from kentro.operators import transforms
 from kentro.operators.points import distinct_points
 from kentro.queries.inputs import keyed_points, matched_points
+from kentro.queries.shared_sql import WITH_INPUTS_SQL, distance_sql, is_valid_sql, zip_sql
 from kentro.sources.tables import read_table
 
+_ORIGIN_SQL = f"CASE WHEN {is_valid_sql('origin')} THEN origin ELSE [] END"
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_points(keyed_points(spark, data_dir))
@@ -34,18 +37,38 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.components(sized, "features")
 
 
+COMPONENTS_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key, len(features)::INT AS dim,
+       (generate_subscripts(features, 1) - 1)::INT AS pos, unnest(features) AS value
+FROM valid_points
+"""
+
+
 def vector_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point shifted by its model's origin."""
     shifted = transforms.shift_by_origin(_points(spark, data_dir), _calibrations(spark, data_dir))
     return shifted.select("point_id", "model_key", "shifted")
 
 
+SHIFTED_POINTS_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key, {zip_sql("features", "+", _ORIGIN_SQL)} AS shifted
+FROM valid_points LEFT JOIN calibrations USING (model_key)
+"""
+
+
 def vector_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point rescaled by its model's gain."""
     scaled = transforms.scale_by_gain(_points(spark, data_dir), _calibrations(spark, data_dir))
     return scaled.select("point_id", "model_key", "scaled")
 
 
+SCALED_POINTS_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key,
+       list_transform(features, lambda x: x * if(isfinite(gain), gain, 1)) AS scaled
+FROM valid_points LEFT JOIN calibrations USING (model_key)
+"""
+
+
 def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's distance from its model's origin."""
     points, calibrations = _points(spark, data_dir), _calibrations(spark, data_dir)
@@ -53,8 +76,20 @@ def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("point_id", "model_key", "distance")
 
 
+ORIGIN_DISTANCES_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key, {distance_sql("features", _ORIGIN_SQL)} AS distance
+FROM valid_points LEFT JOIN calibrations USING (model_key)
+"""
+
+
 def vector_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's residual from its nearest saved center."""
     matched = matched_points(spark, data_dir, "center").where("center_id IS NOT NULL")
     residual = subtract("features", "center").alias("residual")
     return matched.select("point_id", "model_key", "center_id", residual)
+
+
+RESIDUALS_SQL = f"""{WITH_INPUTS_SQL}
+SELECT point_id, model_key, center_id, {zip_sql("features", "-", "center")} AS residual
+FROM matches WHERE center_id IS NOT NULL
+"""

@@ -22,11 +22,21 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.tokenize(_documents(spark, data_dir), "text")
 
 
+TOKENS_SQL = """
+SELECT doc_id, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS word
+FROM (SELECT doc_id, regexp_extract_all(lower(replace(text, 'İ', 'i ')), '[a-z0-9_]+') AS words
+      FROM documents)
+"""
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in all documents."""
     return words.word_count(_documents(spark, data_dir), "text")
 
 
+DOCUMENT_WORD_COUNTS_SQL = f"SELECT word, count(*) AS occurrences FROM ({TOKENS_SQL}) GROUP BY word"
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of each word, after all text lines have streamed by."""
     job = word_streams.stream_word_count
@@ -34,6 +44,14 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_streams.current_counts(spark, output)
 
 
+LINE_WORD_COUNTS_SQL = """
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_extract_all(lower(replace(line, 'İ', 'i ')), '[a-z0-9_]+')) AS word
+      FROM text_lines)
+GROUP BY word
+"""
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the streamed lines, from a summary of fixed size."""
     job = word_streams.stream_frequent_words
