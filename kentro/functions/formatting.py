@@ -12,15 +12,18 @@ _MAX_DECIMALS = 16
 
 
 def _shortest(number: Column) -> Column:
-    def rounded(decimals: Column) -> Column:
-        return F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), number)
-
-    attempts = F.transform(F.sequence(F.lit(1), F.lit(_MAX_DECIMALS)), rounded)
-    exact = F.get(F.filter(attempts, lambda text: text.cast("double") == number), 0)
-    plain = number.cast("string")
-    return F.when(plain.contains("E"), F.regexp_replace(exact, r"E\+?(-?)0*", "E$1")).otherwise(
-        plain
-    )
+    """Try ever more decimals, rounded and cut off, until the text reads back as ``number``."""
+    printed = number.cast("string")
+    digits, exponent = F.substring_index(printed, "E", 1), F.substring_index(printed, "E", -1)
+
+    def attempts(decimals: Column) -> Column:
+        rounded = F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), number)
+        cut_off = F.concat_ws("E", F.left(digits, F.instr(digits, ".") + decimals), exponent)
+        return F.array(F.regexp_replace(rounded, r"E\+?(-?)0*", "E$1"), cut_off)
+
+    texts = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_MAX_DECIMALS)), attempts))
+    exact = F.get(F.filter(texts, lambda text: text.cast("double") == number), 0)
+    return F.when(printed.contains("E"), exact).otherwise(printed)
 
 
 def bracketed(texts: Column) -> Column:

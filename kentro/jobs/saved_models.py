@@ -115,7 +115,8 @@ def route_candidates(
     """Screen points, decide on the candidates, and write ``new_centers`` and ``results`` apart."""
     points = valid_points(read_as(spark, input_path, "points"))
     models, rule = materialize(load_models(spark, checkpoint_path)), two_stage_rule(seed=seed)
-    candidates = materialize(screening.screen_candidates(points, models, rule).where("is_candidate"))
+    screened = screening.screen_candidates(points, models, rule)
+    candidates = materialize(screened.where("is_candidate"))
     decisions = materialize(screening.route_decisions(candidates, models, rule))
     new_centers, results = side_by_side(
         spark,

@@ -114,7 +114,8 @@ def iterate(
     """
     centroids = start
     while True:
-        labels, distance = nearest(members.vectors, centroids)
+        # One long member makes a centroid long, so in a large model nearly all of them are.
+        labels, distance = nearest(members.vectors, centroids, to_the_last_bit=False)
         totals = members.totals(labels, distance, *start.shape)
         if settled:
             totals = totals.plus(settled.totals.after_move(start, centroids))

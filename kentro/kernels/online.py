@@ -2,7 +2,7 @@
 
 A model is kept as the history of its centers: when each one opened, and the cost and counter
 that followed. Finding the centers is sequential (``Model.grow``). Once they are known, any point
-can be judged against the model as it stood at that point's turn (``Model.judge``), in any task.
+can be held against the model as it stood at that point's turn (``Model.assess``), in any task.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ class Model:
         places = np.arange(most)
         return nearest(vectors, self.centers[:most], lambda rows: places < n_centers[rows, None])
 
-    def judge(self, points: Points) -> Verdict:
+    def assess(self, points: Points) -> Verdict:
         """Screen each point as of its epoch's start; place candidates as of their own turn."""
         n_live = self.n_centers_before(points.ids)
         if not self.rule.screened:
@@ -175,7 +175,7 @@ class Model:
 
         Distances only fall and the cost only rises, so no other point ever can.
         """
-        verdict = self.judge(points)
+        verdict = self.assess(points)
         lucky = self.rule.passes(points.open_draws, verdict.distance, self.costs[-1])
         rows = np.flatnonzero(verdict.candidate & (lucky | math.isnan(self.costs[-1])))
         return rows, verdict.distance[rows]
@@ -228,7 +228,7 @@ class Model:
 
     def label(self, rows: pa.RecordBatch, points: Points) -> pa.RecordBatch:
         """``rows`` with their outcome. The model must already hold the centers that they open."""
-        verdict = self.judge(points)
+        verdict = self.assess(points)
         costs = np.array(self.costs)
         n_after = self.n_centers_before(points.ids, inclusive=True)
         is_center = n_after > verdict.n_live

@@ -15,6 +15,8 @@ import pyarrow as pa
 _BLOCK_CELLS = 1 << 15
 # For fewer pairs than this, a loop over the components costs more than the arithmetic.
 _FEW_CELLS = 512
+# The order of a sum changes it by far less than this share.
+_ROUNDING = 1e-11
 
 
 class Vectors:
@@ -104,7 +106,10 @@ def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def distance_blocks(
     points: Vectors, centers: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some rows of ``points`` at a time, with their distances to all rows of ``centers``."""
+    """Some rows of ``points`` at a time, with their distances to all rows of ``centers``.
+
+    What a center has beyond a point's length is added as one sum, which can move the last bit.
+    """
     step = max(1, _BLOCK_CELLS // len(centers))
     for rows, matrix in points.by_length():
         length = matrix.shape[1]
@@ -125,23 +130,45 @@ def distances(points: Vectors, centers: np.ndarray) -> np.ndarray:
     return result
 
 
+def _remeasure(
+    block: np.ndarray, points: Vectors, centers: np.ndarray, columns: np.ndarray
+) -> None:
+    """Add up in order those distances to longer centers that may be their row's smallest."""
+    shortest = block[np.arange(len(block)), _argmin(block)]
+    rows, which = np.nonzero(block[:, columns] <= shortest[:, None] * (1 + _ROUNDING))
+    if len(rows):
+        gaps = points[rows].padded(centers.shape[1]) - centers[columns[which]]
+        block[rows, columns[which]] = np.sqrt(squared_norms(gaps))
+
+
+def _argmin(block: np.ndarray) -> np.ndarray:
+    # Read as integers, non-negative doubles keep their order and NaN comes after them all.
+    return block.view(np.uint64).argmin(axis=1)
+
+
 def nearest(
     points: Vectors,
     centers: np.ndarray,
     visible: Callable[[np.ndarray], np.ndarray] | None = None,
+    to_the_last_bit: bool = True,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The index of each point's nearest center, the first on a tie, and the distance to it.
 
     ``visible(rows)`` tells which centers those rows may use. A point that has none to choose
-    from gets the distance NaN.
+    from gets the distance NaN. ``to_the_last_bit`` makes the result equal to that of the column
+    function ``distance``; it is slow if most points have a much longer center as their nearest.
     """
     index, distance = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.nan)
     if not len(centers):
         return index, distance
+    longer = {}
     for rows, block in distance_blocks(points, centers):
         if visible is not None:
             np.putmask(block, ~visible(rows), np.nan)
-        # Read as integers, non-negative doubles keep their order and NaN comes after them all.
-        index[rows] = best = block.view(np.int64).argmin(axis=1)
+        if to_the_last_bit and (length := points.lengths[rows[0]]) + 1 < centers.shape[1]:
+            if length not in longer:
+                longer[length] = np.flatnonzero(centers[:, length + 1 :].any(axis=1))
+            _remeasure(block, points[rows], centers, longer[length])
+        index[rows] = best = _argmin(block)
         distance[rows] = block[np.arange(len(rows)), best]
     return index, distance

@@ -59,7 +59,7 @@ class _HashFamily:
         directions = random.standard_normal((vectors.width, self.n_projections))
         cells = np.empty((len(vectors), self.n_projections), dtype=np.int64)
         for rows, matrix in vectors.by_length():
-            cells[rows] = np.floor(matrix @ directions / self.width + offsets)
+            cells[rows] = np.floor(matrix @ directions[: matrix.shape[1]] / self.width + offsets)
         return cells @ mixers[1:] + mixers[0]
 
     def hashed(self, points: DataFrame, tables: range) -> DataFrame:
@@ -76,10 +76,9 @@ class _HashFamily:
 
 def _size_and_typical_distance(points: DataFrame) -> tuple[int, float]:
     """The number of points, and the root mean square distance between two of them."""
-    moments = (
-        points.select(F.posexplode("features"))
-        .groupBy("pos")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(col) AS total"), F.expr("sum(col * col) AS power"))
+    by_place = points.select(F.posexplode("features")).groupBy("pos")
+    moments = by_place.agg(
+        F.expr("count(*) AS n"), F.expr("sum(col) AS total"), F.expr("sum(col * col) AS power")
     )
     n, power, bias = moments.selectExpr("max(n)", "sum(power)", "sum(total * total)").first()
     return (n, math.sqrt(2 * max(power / n - bias / n**2, 0))) if n else (0, 0.0)

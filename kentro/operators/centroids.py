@@ -33,7 +33,8 @@ def lloyd_seeds(points: Points, k: int, init: Init) -> DataFrame:
 
     def clusters_before(position: str) -> str:
         count = f"least({k}, group_size)"
-        return f"int(least((({position}) * ({count} + 1) + group_size - 1) div group_size, {count}))"
+        rounded_up = f"(({position}) * ({count} + 1) + group_size - 1) div group_size"
+        return f"int(least({rounded_up}, {count}))"
 
     first, end = clusters_before("position"), clusters_before("position + 1")
     return numbered.where(f"{first} < {end}").selectExpr(

@@ -97,10 +97,10 @@ def learn_centroids(
         .agg(F.count("*").alias("weight"))
         .selectExpr("0L AS model_key", "xxhash64(features) AS point_id", "features", "weight")
     )
-    groups = by_model(rows, drop_copies=False)
+    groups, n_rows = by_model(rows, drop_copies=False), F.sum("weight").alias("n")
 
     candidates = _draw_candidates(rows, groups, k * _CANDIDATES_PER_CENTROID, seed)
-    weights = nearest_center(groups, candidates).groupBy("center_id").agg(F.sum("weight").alias("n"))
+    weights = nearest_center(groups, candidates).groupBy("center_id").agg(n_rows)
     weighed = centers_as_points(
         candidates.join(weights, "center_id", "left"), "coalesce(n, 1) AS weight"
     )
@@ -109,14 +109,14 @@ def learn_centroids(
     seeds = map_groups(weighed, ["model_key"], "point_id", reduce_to_k, schema, tasks=1)
 
     centroids = lloyd(groups, seeds, Stopping(max_iterations)).stored().centroids().drop("weight")
-    sizes = nearest_centroid(groups, centroids).groupBy("cluster_id").agg(F.sum("weight").alias("n"))
+    sizes = nearest_centroid(groups, centroids).groupBy("cluster_id").agg(n_rows)
     return centroids.join(sizes, "cluster_id", "left").selectExpr(
         "cluster_id", "centroid", "coalesce(n, 0) AS n_points"
     )
 
 
 def label_vectors(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Add to rows with valid ``features`` the nearest learned ``cluster_id`` and its ``distance``."""
+    """Add to rows with valid ``features`` the nearest learned ``cluster_id`` and ``distance``."""
     points = vectors.select(
         F.lit(0).alias("model_key"),
         F.xxhash64(*vectors.columns).alias("point_id"),

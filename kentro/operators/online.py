@@ -30,7 +30,7 @@ from kentro.kernels.online import ROLES, Rule
 from kentro.operators.points import Points, by_model
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_position
-from kentro.plans.sizing import row_bytes
+from kentro.plans.sizing import collect_if_few, row_bytes
 from kentro.plans.skew import Groups
 from kentro.plans.tasks import extended, map_groups
 
@@ -110,19 +110,23 @@ def _split_off_lead(
     groups: Groups, stretch: DataFrame, share: float
 ) -> tuple[DataFrame, DataFrame] | None:
     """Cut the models that exceed a task into a leading share and the rest; None if all fit."""
-    cuts = materialize(
+    cuts = (
         stretch.groupBy("model_key")
         .agg(
-            F.percentile_approx("point_id", share, 1000).alias("_cut"),
+            F.expr(f"percentile_approx(point_id, {share}, 1000) AS _cut"),
             F.sum(row_bytes(stretch)).alias("n_bytes"),
-            F.count("*").alias("n_rows"),
+            F.expr("count(*) AS n_rows"),
         )
         .where(f"n_bytes > {groups.task_bytes} AND n_rows > 1")
         .select("model_key", "_cut")
     )
-    if not cuts.count():
+    if (listed := collect_if_few(cuts)) is None:
+        marked = groups.join_heavy(stretch, materialize(cuts))
+    elif listed:
+        few_cuts = F.broadcast(groups.spark.createDataFrame(listed))
+        marked = stretch.join(few_cuts, "model_key", "left")
+    else:
         return None
-    marked = groups.join_heavy(stretch, cuts)
     return (
         marked.where("_cut IS NULL OR point_id <= _cut").select(*stretch.columns),
         marked.where("point_id > _cut").select(*stretch.columns),
@@ -130,18 +134,19 @@ def _split_off_lead(
 
 
 def _complete_history(
-    groups: Groups, points: DataFrame, rule: Rule, history: DataFrame
+    groups: Groups, points: DataFrame, inputs: dict[str, Column], rule: Rule, history: DataFrame
 ) -> DataFrame:
     """Find all centers of the heavy models, working from their earliest points onward."""
     find_centers = partial(kernels.new_centers, rule)
-    outcome = extended(points.schema, _OUTCOME)
+    screen = partial(kernels.contenders, rule)
+    outcome = extended(points.schema, f"_epoch bigint, {_OUTCOME}")
     stretch, share, waiting = points, _LEAD_OF_POINTS, []
     while True:
         while parts := _split_off_lead(groups, stretch, share):
             stretch = materialize(parts[0])
             waiting.append(parts[1])
         opened = map_groups(
-            stretch, groups.keys, "point_id", find_centers, outcome, groups.tasks, history
+            stretch, groups.keys, "point_id", find_centers, outcome, groups.tasks, history, inputs
         ).withColumnsRenamed(
             {"features": "center", "point_id": "opened_at", "_epoch": "epoch", "model_cost": "cost"}
         )
@@ -149,8 +154,8 @@ def _complete_history(
         history = materialize(history.coalesce(groups.tasks))
         if not waiting:
             return history
-        screen = partial(kernels.contenders, rule)
-        stretch = materialize(groups.map_heavy(waiting.pop(), screen, points.schema, history))
+        later_points = waiting.pop().withColumns(inputs)
+        stretch = materialize(groups.map_heavy(later_points, screen, points.schema, history))
         share = _LEAD_OF_CONTENDERS
 
 
@@ -186,14 +191,15 @@ def cluster_online(
         return groups.map_light(partial(kernels.cluster, rule), outcome, history, rule_inputs)
 
     def heavy() -> DataFrame:
-        rows = groups.heavy_rows_for_passes().withColumns(rule_inputs)
+        rows = groups.heavy_rows_for_passes()
         if history is None:
             start = rows.select("model_key").limit(0)
             start = start.to(extended(start.schema, _HISTORY))
         else:
             start = groups.of_heavy(history)
-        complete = _complete_history(groups, rows, rule, start)
-        return groups.map_heavy(rows, partial(kernels.label, rule), outcome, complete)
+        complete = _complete_history(groups, rows, rule_inputs, rule, start)
+        label = partial(kernels.label, rule)
+        return groups.map_heavy(rows.withColumns(rule_inputs), label, outcome, complete)
 
     return groups.combine(light, heavy).withColumns(
         {

@@ -21,7 +21,7 @@ _CLUSTERS = "array<struct<centroid: array<double>, n_members: bigint, weight: bi
 
 
 def take_snapshots(centers: DataFrame, count: int = TOP_CENTERS) -> DataFrame:
-    """One row per model, with its ``count`` heaviest ``centers`` and ``weights``, lightest first."""
+    """One row per model: its ``count`` heaviest ``centers`` and ``weights``, lightest first."""
     return (
         top_centers(centers, count)
         .groupBy("model_key")

@@ -48,9 +48,8 @@ def point_report(points: DataFrame) -> DataFrame:
     """
     dim = F.when(is_valid_point(), F.size("features")).alias("dim")
     rows = points.select("model_key", "batch_no", "point_id", dim)
-    earlier_deliveries = (
-        Window.partitionBy("model_key").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_delivery = Window.partitionBy("model_key").orderBy("batch_no")
+    earlier_deliveries = by_delivery.rowsBetween(Window.unboundedPreceding, -1)
     frontiers = (
         rows.where("dim IS NOT NULL")
         .groupBy("model_key", "batch_no")

@@ -32,7 +32,9 @@ def updated_summary(summary: DataFrame, texts: DataFrame, column: str, capacity:
     found = texts.select(words(column).alias("words")).selectExpr(
         "size(words) AS n_words", "explode(array_append(words, string(NULL))) AS word"
     )
-    new = found.selectExpr("word", "if(word IS NULL, n_words, 1L) AS occurrences", "0L AS undercount")
+    new = found.selectExpr(
+        "word", "if(word IS NULL, n_words, 1L) AS occurrences", "0L AS undercount"
+    )
     leaders = (
         summary.unionByName(new)
         .groupBy("word")

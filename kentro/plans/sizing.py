@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MIN_TASK_BYTES = "spark.kentro.minTaskBytes"
@@ -18,6 +20,10 @@ _DEFAULTS = {MIN_TASK_BYTES: 2 << 20, MAX_TASK_BYTES: 64 << 20, BROADCAST_BYTES:
 # Below this much data a task costs more to start than to run.
 _WORTH_A_TASK_BYTES = 64 << 10
 
+# How many rows of keys and numbers may be collected, and a generous size for each.
+_FEW_ROWS = 10_000
+_KEY_ROW_BYTES = 256
+
 _SCALAR_BYTES = 8
 _HEADER_BYTES = 16
 
@@ -79,6 +85,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return table_bytes(rows) <= Limits.of(rows.sparkSession).broadcast_bytes
 
 
+def collect_if_few(rows: DataFrame) -> pa.Table | None:
+    """A table of keys and numbers, if it is short enough to broadcast; else None. One action."""
+    most = min(_FEW_ROWS, max(0, Limits.of(rows.sparkSession).broadcast_bytes // _KEY_ROW_BYTES))
+    # A limit without an order would probe the partitions in several jobs.
+    found = rows.orderBy(*rows.columns).limit(most + 1).collect()
+    if len(found) > most:
+        return None
+    return pa.Table.from_pylist([row.asDict() for row in found], to_arrow_schema(rows.schema))
+
+
 def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread rows before costly per-row work if their scan has fewer splits than there are cores.
 

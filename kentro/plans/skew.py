@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro.plans.lineage import materialize
-from kentro.plans.sizing import Limits, fits_broadcast, row_bytes
+from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes
 from kentro.plans.tasks import Kernel, map_groups, map_with_broadcast, without_copies
 
 GROUP_BYTES = "_group_bytes"
@@ -47,8 +49,8 @@ class Groups:
     largest_bytes: int
     tasks: int
     light: DataFrame | None
-    heavy: DataFrame | None = None
-    heavy_sizes: DataFrame | None = None
+    heavy: DataFrame | None
+    heavy_sizes: DataFrame | None
 
     def combine(self, light: Callable[[], DataFrame], heavy: Callable[[], DataFrame]) -> DataFrame:
         """The union of the results for the light and the heavy groups, where there are any."""
@@ -131,54 +133,71 @@ class Groups:
         )
 
 
+class _Sizes(NamedTuple):
+    total_bytes: int
+    heavy_bytes: int
+    largest_bytes: int
+    heavy_groups: DataFrame | None
+
+
+def _measure(rows: DataFrame, keys: Sequence[str], limits: Limits) -> _Sizes:
+    """Size up all groups and the whole table in one pre-aggregated scan."""
+    sizes = (
+        rows.select(*keys, row_bytes(rows).alias(GROUP_BYTES))
+        .groupingSets([keys, []], *keys)
+        .agg(F.expr(f"sum({GROUP_BYTES}) AS {GROUP_BYTES}"), F.expr("grouping_id() > 0 AS _all"))
+        .where(f"_all OR {GROUP_BYTES} > {limits.task_bytes(0)}")
+        .toDF(*(f"_sized_{key}" for key in keys), GROUP_BYTES, "_all")
+    )
+    if (listed := collect_if_few(sizes)) is not None:
+        total = max(listed[GROUP_BYTES].to_pylist(), default=0)
+        is_heavy = ~pc.field("_all") & (pc.field(GROUP_BYTES) > limits.task_bytes(total))
+        heavy = listed.filter(is_heavy).drop_columns("_all")
+        each = heavy[GROUP_BYTES].to_pylist()
+        table = F.broadcast(rows.sparkSession.createDataFrame(heavy)) if each else None
+        return _Sizes(total, sum(each), max(each, default=0), table)
+
+    sizes = materialize(sizes)
+    total = sizes.agg(F.max(GROUP_BYTES)).first()[0]
+    table = sizes.where(f"NOT _all AND {GROUP_BYTES} > {limits.task_bytes(total)}").drop("_all")
+    of_heavy, largest = table.agg(F.sum(GROUP_BYTES), F.max(GROUP_BYTES)).first()
+    table = F.broadcast(table) if fits_broadcast(table) else table
+    return _Sizes(total, of_heavy or 0, largest or 0, table)
+
+
 def split_groups(
     rows: DataFrame, keys: Sequence[str], row_id: str, drop_copies: bool = False
 ) -> Groups:
-    """Measure the groups of ``rows`` in one pre-aggregated scan and divide them by size.
+    """Measure the groups of ``rows`` and divide them by size.
 
     ``row_id`` tells the rows of a group apart. With ``drop_copies``, rows that share it count
     once. Copies are part of the measured size, so a flood of them makes its group heavy and is
     combined before it is shuffled.
     """
     limits = Limits.of(rows.sparkSession)
-    sizes = materialize(
-        rows.groupBy(*(F.col(key).alias(f"_sized_{key}") for key in keys)).agg(
-            F.sum(row_bytes(rows)).alias(GROUP_BYTES)
-        )
-    )
-    maybe_heavy = F.col(GROUP_BYTES) > limits.task_bytes(0)
-    measures = sizes.agg(
-        F.sum(GROUP_BYTES),
-        F.min(GROUP_BYTES),
-        F.max(GROUP_BYTES),
-        F.sum(F.when(maybe_heavy, row_bytes(sizes))),
-    )
-    total, smallest, largest, listing_bytes = (size or 0 for size in measures.first())
-    task_bytes = limits.task_bytes(total)
-    groups = Groups(
+    sizes = _measure(rows, keys, limits)
+    if not sizes.heavy_bytes:
+        light, heavy = rows, None
+    elif sizes.heavy_bytes == sizes.total_bytes:
+        light, heavy = None, rows
+    else:
+        light = _join_sizes(rows, sizes.heavy_groups, keys, "left_anti")
+        heavy = _join_sizes(rows, sizes.heavy_groups, keys, "left_semi")
+    if heavy is not None and drop_copies:
+        heavy = heavy.dropDuplicates([*keys, row_id])
+    return Groups(
         spark=rows.sparkSession,
         keys=tuple(keys),
         row_id=row_id,
         drop_copies=drop_copies,
         schema=rows.schema,
-        task_bytes=task_bytes,
-        largest_bytes=largest,
-        tasks=limits.tasks(total),
-        light=rows,
+        task_bytes=limits.task_bytes(sizes.total_bytes),
+        largest_bytes=sizes.largest_bytes,
+        tasks=limits.tasks(sizes.total_bytes),
+        light=light,
+        heavy=heavy,
+        heavy_sizes=sizes.heavy_groups,
     )
-    if largest <= task_bytes:
-        return groups
-
-    heavy_sizes = sizes.where(F.col(GROUP_BYTES) > task_bytes)
-    if listing_bytes <= limits.broadcast_bytes:
-        heavy_sizes = F.broadcast(heavy_sizes)
-    light, heavy = None, rows
-    if smallest <= task_bytes:
-        light = _join_sizes(rows, heavy_sizes, keys, "left_anti")
-        heavy = _join_sizes(rows, heavy_sizes, keys, "left_semi")
-    if drop_copies:
-        heavy = heavy.dropDuplicates([*keys, row_id])
-    return replace(groups, light=light, heavy=heavy, heavy_sizes=heavy_sizes)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _two_stage(spark: SparkSession, data_dir: str, gate: Gate) -> DataFrame:
 
 
 def two_stage_cluster_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each vector line when it is screened first and only candidates are retested."""
+    """The outcome of each vector line when all are screened and only candidates are retested."""
     return _two_stage(spark, data_dir, "sqrt")
 
 

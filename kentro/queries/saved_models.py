@@ -139,6 +139,7 @@ def save_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
     def keys_of(table: DataFrame, mark: str) -> DataFrame:
         return table.select("model_key", F.lit(True).alias(mark)).distinct()
 
+    action = F.expr("if(had_points, if(was_saved, 'updated', 'inserted'), 'kept')")
     return (
         load_models(spark, f"{output}/checkpoint")
         .groupBy("model_key", "k", "cost", "openings")
@@ -148,6 +149,6 @@ def save_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(keys_of(assignments, "had_points"), "model_key", "left")
         .join(keys_of(load_models(spark, data_dir), "was_saved"), "model_key", "left")
-        .withColumn("action", F.expr("if(had_points, if(was_saved, 'updated', 'inserted'), 'kept')"))
+        .withColumn("action", action)
         .select("model_key", "action", "k", "cost", "openings", "n_centers", "total_weight")
     )

@@ -43,7 +43,7 @@ def numbered(scan: DataFrame, counters: Mapping[str, Column]) -> DataFrame:
     totals = scan.groupBy(*split).agg(*(F.count_if(which).alias(n) for n, which in counted.items()))
     in_file = Window.partitionBy("file_name").orderBy("_split")
     scopes = {"line_no": in_file, **dict.fromkeys(counters, Window.orderBy(*split))}
-    earlier = [(F.sum(name).over(scope) - F.col(name)).alias(name) for name, scope in scopes.items()]
+    earlier = [(F.sum(name).over(scopes[name]) - F.col(name)).alias(name) for name in counted]
     offsets = totals.select(*split, F.struct(*earlier).alias("_earlier"))
 
     so_far = Window.partitionBy(*split).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)

@@ -37,19 +37,19 @@ class StepTable:
         keep: int | None = None,
         file_format: str = "parquet",
     ):
-        self._spark, self._folders, self._path = spark, Folders(spark), path
+        self._spark, self._folders, self.path = spark, Folders(spark), path
         self._schema, self._format = StructType.fromDDL(schema), file_format
         self._keep, self._written = keep, deque()
 
     def _step_path(self, step: str) -> str:
-        return f"{self._path}/{_PREFIX}{step}"
+        return f"{self.path}/{_PREFIX}{step}"
 
     def _load(self, steps: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.load([self._step_path(step) for step in steps], self._format)
 
     def steps(self) -> list[str]:
-        return [name[len(_PREFIX) :] for name in self._folders.names(self._path, f"{_PREFIX}*")]
+        return [name[len(_PREFIX) :] for name in self._folders.names(self.path, f"{_PREFIX}*")]
 
     def has(self, step: str) -> bool:
         return self._folders.exists(self._step_path(step))

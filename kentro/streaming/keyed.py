@@ -64,7 +64,8 @@ def _start(
             if publish and models is not None:
                 publish(step, batch_no, models.where("changed"))
 
-        side_by_side(spark, cluster, lambda: quarantine.commit(step, lambda: invalid_points(points)))
+        invalid = invalid_points(points)
+        side_by_side(spark, cluster, lambda: quarantine.commit(step, lambda: invalid))
 
     return start_deliveries(watch(spark, input_path, "points"), checkpoint_path, handle)
 
@@ -89,7 +90,7 @@ def stream_snapshots(
     checkpoint_path: str,
     seed: int = DEFAULT_SEED,
 ) -> StreamingQuery:
-    """Cluster arriving points, and append ``snapshots`` of the models that each delivery changed."""
+    """Cluster arriving points, and append ``snapshots`` of the models that a delivery changed."""
     history = snapshots_table(spark, output_path)
 
     def publish(step: str, batch_no: int, changed: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The algorithms in their plainest form, one point after the other, to check the library against."""
+"""The algorithms in their plainest form, point by point, to check the library against."""
 
 import hashlib
 import math

@@ -65,8 +65,9 @@ def run_by_delivery(model, points):
 
 @cache
 def keyed_runs(tables, k=30):
-    models = {key: OnlineModel(k) for key in keyed_points(tables)}
-    return {key: (models[key], run(models[key], rows)) for key, rows in keyed_points(tables).items()}
+    points = keyed_points(tables)
+    models = {key: OnlineModel(k) for key in points}
+    return {key: (model, run(model, points[key])) for key, model in models.items()}
 
 
 @cache
@@ -172,7 +173,8 @@ def centers_with_weights(tables):
 
 
 def heaviest_event_clusters(tables):
-    for kind, rows in grouped(tables.sql(f"{EVENT_POINTS_SQL} ORDER BY point_id, features")).items():
+    events = tables.sql(f"{EVENT_POINTS_SQL} ORDER BY point_id, features")
+    for kind, rows in grouped(events).items():
         run(model := OnlineModel(30), rows)
         for rank, i in enumerate(model.heaviest(10), start=1):
             center = dict(zip(["center_value", "center_k"], model.centers[i]))

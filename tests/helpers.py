@@ -2,18 +2,25 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from kentro.plans.sizing import BROADCAST_BYTES, MAX_TASK_BYTES, MIN_TASK_BYTES
+from kentro.sources.steps import StepTable
 
 POINTS = "model_key bigint, point_id bigint, features array<double>"
 CENTERS = "model_key bigint, center_id bigint, center array<double>"
 
-# With tasks of 12 kB, a model of about 250 points is heavy.
-_SMALL_TASKS = {MIN_TASK_BYTES: 12_000, MAX_TASK_BYTES: 12_000}
+# With tasks of 12 kB, a model of about 250 points is heavy. Spark must not merge them again.
+_SMALL_TASKS = {
+    MIN_TASK_BYTES: 12_000,
+    MAX_TASK_BYTES: 12_000,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 4_000,
+}
 LAYOUTS = {
     "whole": {},
     "spread": _SMALL_TASKS,
@@ -32,6 +39,22 @@ def settings(spark, values):
             spark.conf.unset(name)
 
 
+@contextmanager
+def failing_commit(table_name, after=0, once_written=False):
+    """Make a step table fail after so many commits, before or just after it writes the next."""
+    commit, attempts = StepTable.commit, count()
+
+    def commit_or_fail(table, step, compute):
+        if not table.path.endswith(f"/{table_name}") or next(attempts) < after:
+            return commit(table, step, compute)
+        if once_written:
+            commit(table, step, compute)
+        raise OSError("simulated outage")
+
+    with patch.object(StepTable, "commit", commit_or_fail):
+        yield
+
+
 class Tables:
     """A folder of Parquet tables, as DuckDB views."""
 
@@ -71,7 +94,7 @@ def assert_same_rows(actual, expected):
         return
     names = list(expected[0])
     assert list(actual[0]) == names, f"columns {list(actual[0])} instead of {names}"
-    inexact = {n for row in expected for n, value in row.items() if isinstance(value, (float, list))}
+    inexact = {name for row in expected for name in names if isinstance(row[name], (float, list))}
     order = sorted(names, key=inexact.__contains__)
 
     def place(row):

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import math
 import random
@@ -157,11 +157,12 @@ def _report_log(rng):
 def _events(rng):
     kinds = ["view"] * 6 + ["View", " view", "click"]
     rows = [
-        (place // 2, rng.choice(kinds), rng.randint(0, 9999) / 100, f'{{"k": {rng.randint(0, 99)}}}')
-        for place in range(500)
+        (i // 2, rng.choice(kinds), rng.randint(0, 9999) / 100, f'{{"k": {rng.randint(0, 99)}}}')
+        for i in range(500)
     ]
     rows += [(900 + place, "click", 1.0, props) for place, props in enumerate(ODD_PROPS)]
-    rows += [(1, None, 1.0, '{"k": 1}'), (2, "view", None, '{"k": 1}'), (3, "view", NAN, '{"k": 1}')]
+    rows += [(1, None, 1.0, '{"k": 1}'), (2, "view", None, '{"k": 1}')]
+    rows += [(3, "view", NAN, '{"k": 1}')]
     return rows + [(100, "view", 500.0, '{"k": 500}')] * 300
 
 
