@@ -22,7 +22,7 @@ from kentro.sources.folders import Folders, publishing
 from kentro.sources.lines import write_lines
 from kentro.sources.steps import step_name
 from kentro.sources.tables import read_as, write_table
-from kentro.streaming.online_run import OnlineRun
+from kentro.streaming.online_run import OnlineRun, assignments_table, current_models
 from kentro.streaming.replay import write_deliveries
 
 # Delivery numbers are 32-bit; this makes any of them fit a step name.
@@ -90,7 +90,7 @@ def resume_two_stage(
 ) -> DataFrame:
     """Continue saved models in two stages, refreshing stage 1 after every delivery.
 
-    ``assignments`` and ``models`` are saved delivery by delivery. Run again with the same output
+    ``assignments`` and ``centers`` are saved delivery by delivery. Run again with the same output
     path, the job continues after the last saved one. At the end it writes a ``checkpoint``.
     """
     points = valid_points(read_as(spark, input_path, "points"), "batch_no")
@@ -101,8 +101,9 @@ def resume_two_stage(
         delivery = spark.read.schema(points.schema).parquet(path)
         run.advance(step_name(batch_no + _DELIVERY_OFFSET), delivery)
     if not Folders(spark).exists(f"{output_path}/checkpoint"):
-        save_models(run.models.latest(default=initial), f"{output_path}/checkpoint")
-    return run.assignments.read()
+        final = materialize(current_models(spark, output_path, initial))
+        save_models(final, f"{output_path}/checkpoint")
+    return assignments_table(spark, output_path).read()
 
 
 def route_candidates(

@@ -8,11 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kentro.kernels.vectors import Vectors, distance_blocks, nearest, squared_norms
+from kentro.kernels.vectors import Vectors, estimates, nearest, squared_norms
 
 MAX_ITERATIONS = 100
 
-# Margins are narrowed by this share of the distance, so that rounding cannot settle a tie.
+# A point's lead is cut by this share of its distance, so that rounding cannot settle a tie.
 _ROUNDING = 1e-9
 
 
@@ -42,10 +42,10 @@ class Totals(NamedTuple):
 
 
 class Settled(NamedTuple):
-    """Points that keep their cluster as long as no two centroids move ``margin`` between them."""
+    """Points that keep their cluster as long as each centroid moves less than its ``leeway``."""
 
     totals: Totals
-    margin: float
+    leeway: np.ndarray
 
 
 class Iteration(NamedTuple):
@@ -55,7 +55,11 @@ class Iteration(NamedTuple):
     lengths: np.ndarray
     labels: np.ndarray
     totals: Totals
-    shift: float
+    moves: np.ndarray
+
+    @property
+    def shift(self) -> float:
+        return float(self.moves.sum())
 
 
 @dataclass(frozen=True)
@@ -122,13 +126,11 @@ def iterate(
         filled = totals.counts > 0
         means = totals.sums * (1.0 / np.maximum(totals.weights, 1))[:, None]
         updated = np.where(filled[:, None], means, centroids)
-        shift = float(np.sqrt(squared_norms(updated - centroids)).sum())
+        moves = np.sqrt(squared_norms(updated - centroids))
         centroids, lengths = updated, np.where(filled, totals.lengths, lengths)
-        yield Iteration(centroids, lengths, labels, totals, shift)
-        if settled:
-            moves = np.sort(np.sqrt(squared_norms(centroids - start)))
-            if not moves[-2:].sum() < settled.margin:
-                return
+        yield Iteration(centroids, lengths, labels, totals, moves)
+        if settled and not (np.sqrt(squared_norms(centroids - start)) < settled.leeway).all():
+            return
 
 
 def converge(members: Members, seeds: Vectors, stopping: Stopping) -> Iteration:
@@ -138,26 +140,43 @@ def converge(members: Members, seeds: Vectors, stopping: Stopping) -> Iteration:
     return next(step for number, step in steps if stopping.reached(number, step.shift))
 
 
-def settle(
-    vectors: Vectors, weights: np.ndarray, centroids: np.ndarray, n_undecided: int
-) -> tuple[Settled, np.ndarray]:
-    """Sum up all points but the ``n_undecided`` that are closest to changing their cluster.
+def _horizons(
+    vectors: Vectors, centroids: np.ndarray, labels: np.ndarray, speeds: np.ndarray
+) -> np.ndarray:
+    """For how long each point keeps its cluster if every centroid moves at most at its speed.
 
-    A point's margin is the lead of its nearest centroid over the second nearest. By the triangle
-    inequality it stays where it is until two centroids have together moved that far.
+    By the triangle inequality, another centroid can only take over once it and the point's own
+    have together covered the difference of their distances.
+    """
+    horizons, closing_times = np.empty(len(vectors)), 1 / (speeds[:, None] + speeds)
+    for rows, _, squares, slack in estimates(vectors, centroids):
+        own = np.arange(len(rows)), labels[rows]
+        leads = np.sqrt(np.abs(squares, out=squares), out=squares)
+        leads -= (leads[own] * (1 + _ROUNDING) + 2 * np.sqrt(slack))[:, None]
+        leads *= closing_times.take(labels[rows], axis=0)
+        leads[own] = np.inf
+        horizons[rows] = leads[own[0], leads.argmin(axis=1)]
+    return horizons
+
+
+def settle(
+    vectors: Vectors,
+    weights: np.ndarray,
+    centroids: np.ndarray,
+    speeds: np.ndarray,
+    n_undecided: int,
+) -> tuple[Totals, float, np.ndarray]:
+    """Sum up all points but the ``n_undecided`` that could change their cluster soonest.
+
+    Returns the totals, the time for which they hold at these ``speeds``, and the undecided rows.
     """
-    labels = np.zeros(len(vectors), dtype=np.int64)
-    distance, runner_up = np.zeros(len(vectors)), np.zeros(len(vectors))
-    for rows, block in distance_blocks(vectors, centroids):
-        each = np.arange(len(rows))
-        labels[rows] = best = block.argmin(axis=1)
-        distance[rows] = block[each, best]
-        block[each, best] = np.inf
-        runner_up[rows] = block[each, block.argmin(axis=1)]
-    margins = runner_up * (1 - _ROUNDING) - distance
-    margin = np.partition(margins, n_undecided)[n_undecided]
-    undecided = margins < margin
+    labels, distance = nearest(vectors, centroids, to_the_last_bit=False)
+    horizon, undecided = 0.0, np.zeros(len(vectors), dtype=bool)
+    if n_undecided:
+        horizons = _horizons(vectors, centroids, labels, speeds)
+        horizon = float(np.partition(horizons, n_undecided)[n_undecided])
+        undecided = horizons < horizon
     kept = ~undecided
     members = Members(vectors[kept], weights[kept])
     totals = members.totals(labels[kept], distance[kept], *centroids.shape)
-    return Settled(totals, float(margin)), np.flatnonzero(undecided)
+    return totals, horizon, np.flatnonzero(undecided)

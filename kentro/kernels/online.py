@@ -14,14 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kentro.kernels.vectors import (
-    Vectors,
-    distance_blocks,
-    distances,
-    nearest,
-    widened,
-    with_columns,
-)
+from kentro.kernels.vectors import Vectors, distance_table, nearest, widened, with_columns
 
 # The constants of the algorithm: seeds beyond k, seed pairs that set the first cost, the cost
 # if all seeds are equal, and the factor by which it grows after each phase.
@@ -32,7 +25,9 @@ COST_GROWTH = 10
 
 ROLES = ("assigned", "opened", "seed")
 
-_CHUNK_ROWS = 384
+# How many points are screened at once, and how many go into one table of distances.
+_CHUNK_ROWS = 2048
+_TABLE_ROWS = 96
 
 
 @dataclass(frozen=True)
@@ -69,8 +64,9 @@ def _smallest(values: np.ndarray) -> np.ndarray:
 def first_cost(seeds: np.ndarray) -> tuple[float, str]:
     """Half the sum of squares of the smallest distances between seeds, and which ones it used."""
     smallest = positive = np.empty(0)
-    for rows, block in distance_blocks(Vectors.of_matrix(seeds), seeds):
-        pairs = block[rows[:, None] > np.arange(len(seeds))]
+    for start in range(0, len(seeds), _TABLE_ROWS):
+        table = distance_table(seeds[start : start + _TABLE_ROWS], seeds)
+        pairs = table[np.tri(*table.shape, k=start - 1, dtype=bool)]
         smallest = _smallest(np.concatenate([smallest, pairs]))
         positive = _smallest(np.concatenate([positive, pairs[pairs > 0]]))
     for basis, chosen in (("smallest", smallest), ("positive", positive)):
@@ -185,9 +181,11 @@ class Model:
         n_seeded = self._seed(points) if math.isnan(self.costs[-1]) else 0
         for start in range(n_seeded, len(points.ids), _CHUNK_ROWS):
             chunk = points.take(slice(start, start + _CHUNK_ROWS))
-            rows, distance = self.contenders(chunk)
-            if len(rows):
-                self._contest(chunk.take(rows), distance)
+            while len(chunk.ids):
+                rows, distance = self.contenders(chunk)
+                if len(rows):
+                    self._contest(chunk.take(rows[:_TABLE_ROWS]), distance[:_TABLE_ROWS])
+                chunk = chunk.take(rows[_TABLE_ROWS:])
 
     def _seed(self, points: Points) -> int:
         seeds = points.take(slice(self.n_seeds - len(self.ids)))
@@ -201,7 +199,8 @@ class Model:
     def _contest(self, points: Points, distance: np.ndarray) -> None:
         """Let contenders open one by one; each opening worsens the odds of the rest."""
         rule, cost, openings = self.rule, self.costs[-1], self.openings[-1]
-        between = distances(points.vectors, points.vectors.padded())
+        vectors = points.vectors.padded()
+        between = distance_table(vectors, vectors)
         candidate, winners = np.ones(len(distance), dtype=bool), []
         for row, draw in enumerate(points.open_draws):
             if not (candidate[row] and rule.passes(draw, distance[row], cost)):
@@ -212,7 +211,7 @@ class Model:
             winners.append(row)
             self.costs.append(cost)
             self.openings.append(openings)
-            distance = np.minimum(distance, between[:, row])
+            distance = np.minimum(distance, between[row])
             if rule.screened:
                 unaware = points.epochs == points.epochs[row]
                 candidate &= unaware | rule.passes(points.screen_draws, distance, cost)

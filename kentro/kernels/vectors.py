@@ -1,22 +1,25 @@
 """Distances between many vectors at once.
 
-Vectors may differ in length. A few very long ones must not make all others expensive, so points
-are handled in classes of equal length instead of being padded to the longest.
+A matrix product estimates all distances quickly, within a known error. Only those that may be
+the smallest are then measured, so results are exact and do not depend on how rows are batched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Distances are computed in blocks that stay in the processor's cache.
-_BLOCK_CELLS = 1 << 15
-# For fewer pairs than this, a loop over the components costs more than the arithmetic.
-_FEW_CELLS = 512
-# The order of a sum changes it by far less than this share.
-_ROUNDING = 1e-11
+# Distances are estimated in blocks that stay in the processor's cache.
+_BLOCK_CELLS = 1 << 16
+# A few very long vectors must not make all others expensive, so each is padded only within its
+# class of lengths. These are the upper ends of the classes.
+_LENGTH_CLASSES = np.array([16, 128, 1024])
+# A generous bound on the relative rounding error that each component adds to an estimate.
+_ROUNDING = 1e-14
 
 
 class Vectors:
@@ -32,11 +35,6 @@ class Vectors:
         values = column.values.to_numpy(zero_copy_only=False)
         return cls(values, offsets[:-1], offsets[1:] - offsets[:-1])
 
-    @classmethod
-    def of_matrix(cls, matrix: np.ndarray) -> Vectors:
-        count, width = matrix.shape
-        return cls(matrix.ravel(), np.arange(count) * width, np.full(count, width))
-
     def __len__(self) -> int:
         return len(self.starts)
 
@@ -48,23 +46,20 @@ class Vectors:
         """The greatest length."""
         return int(self.lengths.max(initial=0))
 
+    def padded(self, width: int | None = None) -> np.ndarray:
+        """All vectors as one matrix, cut or padded with zeros to ``width``."""
+        places = np.arange(self.width if width is None else width)[:, None]
+        components = self.values.take(self.starts + places, mode="clip")
+        return np.where(places < self.lengths, components, 0.0).T
+
     def by_length(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the rows that have it and their vectors as a matrix."""
+        """For each class of lengths, the rows that are in it and their vectors as a matrix."""
         if self._classes is None:
-            self._classes = []
-            for length in np.bincount(self.lengths).nonzero()[0]:
-                rows = (self.lengths == length).nonzero()[0]
-                matrix = self.values[self.starts[rows, None] + np.arange(length)]
-                self._classes.append((rows, matrix))
+            classes = _LENGTH_CLASSES.searchsorted(self.lengths)
+            members = ((classes == each).nonzero()[0] for each in np.bincount(classes).nonzero()[0])
+            self._classes = [(rows, self[rows].padded()) for rows in members]
         return self._classes
 
-    def padded(self, width: int | None = None) -> np.ndarray:
-        """All vectors as one matrix, cut or padded with zeros to ``width``."""
-        result = np.zeros((len(self), self.width if width is None else width))
-        for rows, matrix in self.by_length():
-            result[rows, : matrix.shape[1]] = matrix[:, : result.shape[1]]
-        return result
-
 
 def widened(matrix: np.ndarray, width: int) -> np.ndarray:
     """``matrix`` with zeros appended until it has at least ``width`` columns."""
@@ -80,70 +75,69 @@ def to_column(matrix: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 def with_columns(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """``rows`` followed by more columns."""
-    return pa.record_batch([*rows.columns, *columns.values()], [*rows.schema.names, *columns])
+    names = [*rows.schema.names, *columns]
+    return pa.RecordBatch.from_arrays([*rows.columns, *columns.values()], names)
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
-    """Sums of squares along the last axis.
-
-    They are added from left to right, which ``sum`` does not promise. A result then never
-    depends on the shape of the batch that it was computed in.
-    """
-    return np.square(vectors).cumsum(axis=-1)[..., -1]
+    """The sum of squares of each row, added from left to right, which ``sum`` does not promise."""
+    squares = np.square(vectors)
+    n_rows, width = squares.shape
+    return reduce(np.add, squares.T) if 8 * width < n_rows else squares.cumsum(axis=1)[:, -1]
 
 
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    if len(points) * len(centers) < _FEW_CELLS:
-        return squared_norms(points[:, None, :] - centers)
-    total = np.zeros((len(points), len(centers)))
-    for ours, theirs in zip(points.T, np.ascontiguousarray(centers.T)):
-        gaps = ours[:, None] - theirs
-        gaps *= gaps
-        total += gaps
-    return total
+def distance_table(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """All distances between two small sets of vectors that are padded to the same width."""
+    return np.sqrt(sum(np.square(x[:, None] - y) for x, y in zip(rows.T, columns.T)))
 
 
-def distance_blocks(
-    points: Vectors, centers: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some rows of ``points`` at a time, with their distances to all rows of ``centers``.
+class Estimates(NamedTuple):
+    """Some rows, their vectors, and their squared distances to all centers.
 
-    What a center has beyond a point's length is added as one sum, which can move the last bit.
+    A square is off by at most its row's ``slack``, plus a rounding error relative to itself.
     """
-    step = max(1, _BLOCK_CELLS // len(centers))
-    for rows, matrix in points.by_length():
-        length = matrix.shape[1]
-        heads = widened(centers[:, :length], length)
-        tails = squared_norms(centers[:, length:]) if centers.shape[1] > length else None
-        for start in range(0, len(rows), step):
-            squares = _squared_distances(matrix[start : start + step], heads)
-            if tails is not None:
-                squares += tails
-            yield rows[start : start + step], np.sqrt(squares, out=squares)
-
-
-def distances(points: Vectors, centers: np.ndarray) -> np.ndarray:
-    """The whole distance matrix, for inputs that are known to be small."""
-    result = np.empty((len(points), len(centers)))
-    for rows, block in distance_blocks(points, centers):
-        result[rows] = block
-    return result
 
+    rows: np.ndarray
+    vectors: np.ndarray
+    squares: np.ndarray
+    slack: np.ndarray
 
-def _remeasure(
-    block: np.ndarray, points: Vectors, centers: np.ndarray, columns: np.ndarray
-) -> None:
-    """Add up in order those distances to longer centers that may be their row's smallest."""
-    shortest = block[np.arange(len(block)), _argmin(block)]
-    rows, which = np.nonzero(block[:, columns] <= shortest[:, None] * (1 + _ROUNDING))
-    if len(rows):
-        gaps = points[rows].padded(centers.shape[1]) - centers[columns[which]]
-        block[rows, columns[which]] = np.sqrt(squared_norms(gaps))
 
-
-def _argmin(block: np.ndarray) -> np.ndarray:
-    # Read as integers, non-negative doubles keep their order and NaN comes after them all.
-    return block.view(np.uint64).argmin(axis=1)
+def estimates(points: Vectors, centers: np.ndarray) -> Iterator[Estimates]:
+    """Estimate the distances from ``points`` to all rows of ``centers``, a block at a time."""
+    step = max(1, _BLOCK_CELLS // len(centers))
+    for rows, matrix in points.by_length():
+        width = matrix.shape[1]
+        # Seen from one of the centers, the vectors are short and so is the error.
+        moved = widened(centers, width).copy()
+        origin = moved[0, :width].copy()
+        moved[:, :width] -= origin
+        theirs = np.ones((width + 2, len(centers)))
+        theirs[:width], theirs[width] = -2 * moved[:, :width].T, np.square(moved).sum(axis=1)
+        for start in range(0, len(rows), step):
+            vectors = matrix[start : start + step]
+            ours = np.ones((width + 2, len(vectors)))
+            ours[:width] = vectors.T - origin[:, None]
+            ours[-1] = np.square(ours[:width]).sum(axis=0)
+            slack = ours[-1] * (_ROUNDING * moved.shape[1])
+            yield Estimates(rows[start : start + step], vectors, ours.T @ theirs, slack)
+
+
+def _measure(
+    vectors: np.ndarray, centers: np.ndarray, chosen: np.ndarray, to_the_last_bit: bool
+) -> np.ndarray:
+    """The distance from each vector to the center chosen for it."""
+    width = vectors.shape[1]
+    squares = squared_norms(vectors - widened(centers[:, :width], width).take(chosen, axis=0))
+    if centers.shape[1] > width:
+        tails = np.square(centers[:, width:])
+        extra = tails.sum(axis=1)[chosen]
+        if not to_the_last_bit:
+            squares += extra
+        elif len(longer := extra.nonzero()[0]):
+            terms = np.column_stack([squares[longer], tails[chosen[longer]]])
+            squares[longer] = terms.cumsum(axis=1)[:, -1]
+    return np.sqrt(squares)
 
 
 def nearest(
@@ -161,14 +155,19 @@ def nearest(
     index, distance = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.nan)
     if not len(centers):
         return index, distance
-    longer = {}
-    for rows, block in distance_blocks(points, centers):
+    tolerance = 1 + _ROUNDING * centers.shape[1]
+    for rows, vectors, squares, slack in estimates(points, centers):
+        if visible is not None:
+            squares = np.where(allowed := visible(rows), squares, np.inf)
+        # Any visible square bounds the smallest, and doubles are compared faster as integers.
+        small = squares[np.arange(len(rows)), squares.view(np.int64).argmin(axis=1)]
+        close = ~(squares > (np.abs(small) * tolerance + 2 * slack)[:, None])
         if visible is not None:
-            np.putmask(block, ~visible(rows), np.nan)
-        if to_the_last_bit and (length := points.lengths[rows[0]]) + 1 < centers.shape[1]:
-            if length not in longer:
-                longer[length] = np.flatnonzero(centers[:, length + 1 :].any(axis=1))
-            _remeasure(block, points[rows], centers, longer[length])
-        index[rows] = best = _argmin(block)
-        distance[rows] = block[np.arange(len(rows)), best]
+            close &= allowed
+        row, center = np.divmod(close.ravel().nonzero()[0], len(centers))
+        measured = _measure(vectors.take(row, axis=0), centers, center, to_the_last_bit)
+        if (repeated := row[1:] == row[:-1]).any():
+            best = np.lexsort((measured, row))[np.concatenate([[True], ~repeated])]
+            row, center, measured = row[best], center[best], measured[best]
+        index[rows[row]], distance[rows[row]] = center, measured
     return index, distance

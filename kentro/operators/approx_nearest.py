@@ -16,29 +16,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.kernels.vectors import Vectors, distance_blocks, distances
+from kentro.kernels.vectors import Vectors, estimates
 from kentro.operators.nearest import nearest_center
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import first_rows
+from kentro.plans.skew import as_one_model
 
 _LEAF_CENTERS = 256
 _MAX_FAN_OUT = 256
-_ROOT = "0L AS model_key"
 
 
 def _sub_cells(rows: pa.RecordBatch, pivots: pa.RecordBatch) -> pa.RecordBatch:
     """Send each point to its nearest pivot's cell, and to all that may hold a center in reach."""
     vectors = Vectors.of(pivots["center"])
     matrix, radii, reach = vectors.padded(), pivots["radius"].to_numpy(), rows["reach"].to_numpy()
-    twice_apart = np.maximum(2 * distances(vectors, matrix), np.finfo(float).tiny)
+    apart = np.empty((len(pivots), len(pivots)))
+    for some, _, squares, slack in estimates(vectors, matrix):
+        apart[some] = np.sqrt(np.abs(squares) + slack[:, None] + np.finfo(float).tiny)
     points, cells = [], []
-    for some, block in distance_blocks(Vectors.of(rows["features"]), matrix):
-        home = block.argmin(axis=1)
-        to_home = block[np.arange(len(some)), home]
-        point, cell = np.nonzero(block - radii < reach[some, None])
+    for some, _, squares, slack in estimates(Vectors.of(rows["features"]), matrix):
+        home = squares.argmin(axis=1)
         # A cell lies within its radius, and beyond the plane halfway between the two pivots.
-        to_plane = (block[point, cell] ** 2 - to_home[point] ** 2) / twice_apart[home[point], cell]
+        point, cell = np.nonzero(squares - slack[:, None] < np.square(radii + reach[some, None]))
+        lead = squares[point, cell] - squares[point, home[point]] - 2 * slack[point]
+        to_plane = lead.clip(0) / (2 * apart[home[point], cell])
         other = (to_plane < reach[some[point]]) & (cell != home[point])
         points += [some, some[point[other]]]
         cells += [home, cell[other]]
@@ -67,6 +69,8 @@ def _build_tree(pool: DataFrame, leaf_centers: int) -> tuple[list[DataFrame], Da
 
 
 def _descend(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The points once for each leaf within their ``reach``, which becomes their ``model_key``."""
+    points = as_one_model(points)
     for pivots in levels:
         groups = by_model(points, drop_copies=False)
         points = materialize(groups.map_rows(_sub_cells, points.schema.toNullable(), pivots))
@@ -81,22 +85,22 @@ def approx_nearest_center(
     Returns that center's ``model_key`` and ``center_id`` and its true ``distance``, all null if
     there are no centers. With ``error=0`` the center is a nearest one.
     """
-    pool = materialize(
+    pool = (
         centers.groupBy(F.col("center").alias("features"))
         .agg(F.min(F.struct("model_key", "center_id")).alias("source"))
-        .selectExpr(_ROOT, "xxhash64(features) AS point_id", "features", "source")
+        .withColumn("point_id", F.xxhash64("features"))
     )
-    levels, pool = _build_tree(pool, leaf_centers)
+    levels, pool = _build_tree(materialize(as_one_model(pool)), leaf_centers)
     leaves = pool.selectExpr("model_key", "point_id AS center_id", "features AS center", "source")
 
     def best_in_leaf(visits: DataFrame) -> DataFrame:
         visits = by_model(visits.select("model_key", "point_id", "features"), drop_copies=False)
         return nearest_center(visits, leaves, ["source"])
 
-    straight = points.selectExpr(_ROOT, "point_id", "features", "double('-Infinity') AS reach")
+    straight = points.selectExpr("point_id", "features", "0d AS reach")
     first_matches = materialize(best_in_leaf(_descend(straight, levels)))
     doubts = first_matches.where("distance > 0").selectExpr(
-        _ROOT, "point_id", "features", f"distance / {1 + error}d AS reach", "model_key AS visited"
+        "point_id", "features", f"distance / {1 + error}d AS reach", "model_key AS visited"
     )
     other_matches = best_in_leaf(_descend(doubts, levels).where("model_key != visited"))
     return (

@@ -22,6 +22,7 @@ from kentro.operators.pairs import CLOSEST_PAIRS, PAIR_ORDER, closest_pairs
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import first_rows
+from kentro.plans.skew import as_one_model
 
 # The width of a projection's cells, in typical distances between two vectors.
 _CELL_WIDTH = 2.0
@@ -97,7 +98,7 @@ def approx_closest_pairs(
     Except with ``miss_chance``, the distance at each rank is at most ``1 + error`` times the true
     one. If the table is so small that the tables would cost more, the search is exact instead.
     """
-    points = points.selectExpr("0L AS model_key", "point_id", "features")
+    points = as_one_model(points.select("point_id", "features"))
 
     def search(rows: DataFrame) -> DataFrame:
         return closest_pairs(by_model(rows, drop_copies=False), count).select(*PAIR_ORDER)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kentro.kernels.online import Rule
 from kentro.operators.centroids import lloyd_seeds
 from kentro.operators.lloyd import lloyd
-from kentro.operators.models import centers_with_weights
+from kentro.operators.models import centers_with_weights, opened_centers
 from kentro.operators.nearest import center_separation, nearest_center, nearest_centroid
 from kentro.operators.online import cluster_online, online_rule
 from kentro.operators.points import POINT_COLUMNS, Points, by_model
@@ -28,12 +28,6 @@ def _squared_error() -> Column:
     return F.expr("coalesce(sum(distance * distance), 0d)")
 
 
-def _opened_centers(assignments: DataFrame) -> DataFrame:
-    return assignments.where("role != 'assigned'").selectExpr(
-        "model_key", "center_id", "features AS center"
-    )
-
-
 def cluster_quality(points: Points, centers: DataFrame) -> DataFrame:
     """Per center: ``n_points``, their ``squared_error`` and ``radius``, and its ``separation``."""
     keys = ["model_key", "center_id"]
@@ -98,7 +92,7 @@ def reassign_to_final_centers(assignments: DataFrame) -> DataFrame:
     points = assignments.selectExpr(
         *POINT_COLUMNS, "center_id AS old_center_id", "distance AS old_distance"
     )
-    matched = nearest_center(by_model(points, drop_copies=False), _opened_centers(assignments))
+    matched = nearest_center(by_model(points, drop_copies=False), opened_centers(assignments))
     return matched.selectExpr(
         "point_id",
         "model_key",
@@ -115,7 +109,7 @@ def score_held_out(points: DataFrame, is_held_out: Column, rule: Rule) -> DataFr
     Only models with held-out points are reported.
     """
     points = points.select(*POINT_COLUMNS, is_held_out.alias("held_out"))
-    centers = _opened_centers(cluster_online(points.where("NOT held_out"), rule))
+    centers = opened_centers(cluster_online(points.where("NOT held_out"), rule))
     # Ids run from 1 without gaps, so the greatest is the number of centers.
     counted = centers.selectExpr("*", "max(center_id) OVER (PARTITION BY model_key) AS n_centers")
     return (

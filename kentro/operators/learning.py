@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.kernels.lloyd import Members, Stopping, converge
-from kentro.kernels.vectors import Vectors, distances, to_column
+from kentro.kernels.vectors import Vectors, distance_table, to_column
 from kentro.operators.lloyd import lloyd
 from kentro.operators.nearest import centers_as_points, nearest_center, nearest_centroid
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
-from kentro.plans.skew import Groups
+from kentro.plans.skew import Groups, as_one_model
 from kentro.plans.tasks import map_groups
 
 _DRAWING_PASSES = 2
@@ -68,7 +68,8 @@ def _reduce_candidates(k: int, seed: int, rows: pa.RecordBatch) -> pa.RecordBatc
     vectors, weights = Vectors.of(rows["features"]), rows["weight"].to_numpy()
     centroids = rows["features"]
     if len(rows) > k:
-        squares, random = distances(vectors, vectors.padded()) ** 2, np.random.default_rng(seed)
+        matrix, random = vectors.padded(), np.random.default_rng(seed)
+        squares = distance_table(matrix, matrix) ** 2
         members = Members(vectors, weights)
         starts = (vectors[_spread_start(squares, weights, k, random)] for _ in range(_RESTARTS))
         fits = (converge(members, start, Stopping()) for start in starts)
@@ -92,11 +93,8 @@ def learn_centroids(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    rows = materialize(
-        vectors.groupBy("features")
-        .agg(F.count("*").alias("weight"))
-        .selectExpr("0L AS model_key", "xxhash64(features) AS point_id", "features", "weight")
-    )
+    distinct = vectors.groupBy("features").agg(F.count("*").alias("weight"))
+    rows = materialize(as_one_model(distinct.withColumn("point_id", F.xxhash64("features"))))
     groups, n_rows = by_model(rows, drop_copies=False), F.sum("weight").alias("n")
 
     candidates = _draw_candidates(rows, groups, k * _CANDIDATES_PER_CENTROID, seed)
@@ -118,11 +116,10 @@ def learn_centroids(
 def label_vectors(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add to rows with valid ``features`` the nearest learned ``cluster_id`` and ``distance``."""
     points = vectors.select(
-        F.lit(0).alias("model_key"),
         F.xxhash64(*vectors.columns).alias("point_id"),
         "features",
         F.struct(*vectors.columns).alias("source"),
     )
-    shared = centroids.withColumn("model_key", F.lit(0))
-    labelled = nearest_centroid(by_model(points, drop_copies=False), shared)
+    groups = by_model(as_one_model(points), drop_copies=False)
+    labelled = nearest_centroid(groups, as_one_model(centroids))
     return labelled.select("source.*", "cluster_id", "distance")

@@ -9,6 +9,7 @@ the others provably stay put. The result is that of one pass per iteration, in f
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,27 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro.functions.vectors import collect_in_order
-from kentro.kernels.lloyd import Members, Settled, Stopping, Totals, iterate, per_cluster, settle
-from kentro.kernels.vectors import Vectors, to_column
-from kentro.operators.centroids import sum_vectors
+from kentro.kernels.lloyd import Members, Settled, Stopping, Totals, iterate, settle
+from kentro.kernels.vectors import Vectors, to_column, widened, with_columns
 from kentro.operators.models import top_centers
 from kentro.operators.nearest import centers_as_points
 from kentro.operators.points import Points, by_model
 from kentro.plans.lineage import materialize
 from kentro.plans.skew import GROUP_BYTES, Groups
-from kentro.plans.tasks import extended, map_groups, pack_blocks, unpack_blocks
+from kentro.plans.tasks import extended, from_blocks, map_groups, pack_blocks, to_block
 
 # One row per model: its clusters, and one entry per iteration so far.
 _FIT = (
     "centroids array<array<double>>, n_members array<bigint>, weights array<bigint>, "
-    "errors array<double>, n_empty array<bigint>, shifts array<double>, finished boolean"
+    "speeds array<double>, errors array<double>, n_empty array<bigint>, shifts array<double>, "
+    "finished boolean"
 )
-# What a pass reports: the totals of a cluster's settled points, or one undecided point.
-_REPORT = (
-    "point_id bigint, cluster_id int, features array<double>, n_members bigint, weight bigint, "
-    "error double, margin double"
-)
-_UNDECIDED = -1
+# What a pass reports on some points: a block with the totals of the settled ones, for how long
+# these hold, and a block with the undecided ones.
+_REPORT = "point_id bigint, totals binary, horizon double, undecided binary"
+
+# A centroid is expected to go on moving as it last did, plus this share of the average move.
+_RESTLESSNESS = 0.5
 
 # Beyond this many task loads of points, a model's totals are added up before they reach its task.
 _MAX_UNMERGED_TASKS = 32
@@ -83,10 +84,10 @@ def _weights(rows: pa.RecordBatch) -> np.ndarray:
     return np.ones(rows.num_rows, dtype=np.int64)
 
 
-def _centroids(fit: pa.RecordBatch, points: Vectors) -> tuple[np.ndarray, np.ndarray]:
-    """A model's centroids, padded to take any of the points, and their own lengths."""
+def _centroids(fit: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A model's centroids, padded to at least ``width``, and their own lengths."""
     centroids = Vectors.of(fit["centroids"][0].values)
-    return centroids.padded(max(centroids.width, points.width)), centroids.lengths
+    return centroids.padded(max(centroids.width, width)), centroids.lengths
 
 
 def _advance(
@@ -108,6 +109,7 @@ def _advance(
         "centroids": to_column(step.centroids, step.lengths),
         "n_members": step.totals.counts,
         "weights": step.totals.weights,
+        "speeds": step.moves + _RESTLESSNESS * step.moves.mean(),
         "errors": np.array(errors),
         "n_empty": np.array(n_empty),
         "shifts": np.array(shifts),
@@ -120,66 +122,70 @@ def _fit_whole(stopping: Stopping, rows: pa.RecordBatch, fit: pa.RecordBatch) ->
     if not fit.num_rows:
         return fit
     vectors = Vectors.of(rows["features"])
-    result = _advance(stopping, fit, Members(vectors, _weights(rows)), _centroids(fit, vectors))
+    members = Members(vectors, _weights(rows))
+    result = _advance(stopping, fit, members, _centroids(fit, vectors.width))
     return result.append_column("model_key", rows["model_key"][:1])
 
 
+def _report_row(
+    source: pa.RecordBatch, totals: Totals, horizon: float, undecided: pa.RecordBatch
+) -> pa.RecordBatch:
+    clusters = {**totals._asdict(), "sums": to_column(totals.sums, totals.lengths)}
+    return with_columns(
+        source.select(["model_key", "point_id"]).slice(0, 1),
+        totals=to_block(pa.record_batch(clusters)),
+        horizon=np.array([horizon]),
+        undecided=to_block(undecided),
+    )
+
+
 def _report(blocks: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
     """One pass over some blocks of a model, unless it has finished."""
     if not fit.num_rows:
         return fit
-    rows = unpack_blocks(blocks)
-    vectors, weights = Vectors.of(rows["features"]), _weights(rows)
-    n_undecided = int(fit["undecided_share"][0].as_py() * len(rows))
-    (totals, margin), undecided = settle(vectors, weights, _centroids(fit, vectors)[0], n_undecided)
-    filled = np.flatnonzero(totals.counts)
-    sources = np.concatenate([np.zeros_like(filled), undecided])
-    sums = to_column(totals.sums[filled], totals.lengths[filled])
-    return pa.record_batch(
-        {
-            "model_key": rows["model_key"].take(sources),
-            "point_id": rows["point_id"].take(sources),
-            "cluster_id": np.concatenate([filled, np.full(len(undecided), _UNDECIDED)]),
-            "features": pa.concat_arrays([sums, rows["features"].take(undecided).cast(sums.type)]),
-            "n_members": np.concatenate([totals.counts[filled], np.ones_like(undecided)]),
-            "weight": np.concatenate([totals.weights[filled], weights[undecided]]),
-            "error": np.concatenate([totals.errors[filled], np.zeros(len(undecided))]),
-            "margin": np.full(len(sources), margin),
-        }
+    rows, speeds = from_blocks(blocks["block"]), fit["speeds"][0].values.to_numpy()
+    vectors = Vectors.of(rows["features"])
+    n_undecided = int(fit["undecided_share"][0].as_py() * len(rows)) if speeds.any() else 0
+    centroids, _ = _centroids(fit, vectors.width)
+    totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, n_undecided)
+    return _report_row(blocks, totals, horizon, rows.take(undecided))
+
+
+def _added_up(reports: pa.RecordBatch) -> tuple[Totals, float, pa.RecordBatch]:
+    clusters = from_blocks(reports["totals"])
+    k, sums = len(clusters) // len(reports), Vectors.of(clusters["sums"])
+    totals = Totals(
+        sums.padded().reshape(len(reports), k, -1).sum(axis=0),
+        sums.lengths.reshape(-1, k).max(axis=0),
+        *(clusters[name].to_numpy().reshape(-1, k).sum(axis=0) for name in Totals._fields[2:]),
     )
+    return totals, reports["horizon"].to_numpy().min(), from_blocks(reports["undecided"])
+
+
+def _merge(reports: pa.RecordBatch) -> pa.RecordBatch:
+    return _report_row(reports, *_added_up(reports))
 
 
 def _fit_reported(
-    stopping: Stopping, report: pa.RecordBatch, fit: pa.RecordBatch
+    stopping: Stopping, reports: pa.RecordBatch, fit: pa.RecordBatch
 ) -> pa.RecordBatch:
-    vectors = Vectors.of(report["features"])
-    clusters, counts, weights, errors, margins = (
-        report[name].to_numpy() for name in ("cluster_id", "n_members", "weight", "error", "margin")
-    )
-    start = _centroids(fit, vectors)
-    k, width = start[0].shape
-    summed = clusters != _UNDECIDED
-    labels = clusters[summed]
-    totals = Totals(
-        Members(vectors[summed], np.ones(len(labels))).sums(labels, k, width),
-        per_cluster(np.maximum, labels, vectors.lengths[summed], k),
-        *(per_cluster(np.add, labels, values[summed], k) for values in (counts, weights, errors)),
-    )
-    undecided = Members(vectors[~summed], weights[~summed])
-    result = _advance(stopping, fit, undecided, start, Settled(totals, margins.min()))
-    return result.append_column("model_key", report["model_key"][:1])
-
-
-def _with_merged_totals(report: DataFrame) -> DataFrame:
-    """The same report with one row of totals per cluster."""
-    report, keys = materialize(report), ["model_key", "cluster_id"]
-    totals = report.where(F.col("cluster_id") != _UNDECIDED)
-    numbers = totals.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in ("n_members", "weight", "error")),
-        *(F.min(name).alias(name) for name in ("point_id", "margin")),
-    )
-    sums = sum_vectors(totals, keys, "features").selectExpr(*keys, "total AS features")
-    return numbers.join(sums, keys).unionByName(report.where(F.col("cluster_id") == _UNDECIDED))
+    totals, horizon, undecided = _added_up(reports)
+    members = Members(Vectors.of(undecided["features"]), _weights(undecided))
+    start = _centroids(fit, max(members.vectors.width, totals.sums.shape[1]))
+    totals = totals._replace(sums=widened(totals.sums, start[0].shape[1]))
+    settled = Settled(totals, horizon * fit["speeds"][0].values.to_numpy())
+    result = _advance(stopping, fit, members, start, settled)
+    return result.append_column("model_key", reports["model_key"][:1])
+
+
+def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
+    """Merge the n reports of a very large model into about the square root of n."""
+    task_loads = groups.largest_bytes // groups.task_bytes
+    if task_loads <= _MAX_UNMERGED_TASKS:
+        return reports
+    sharded = reports.withColumn("shard", F.pmod(F.xxhash64("point_id"), math.isqrt(task_loads)))
+    keys = [*groups.keys, "shard"]
+    return map_groups(sharded, keys, "point_id", _merge, reports.schema, groups.tasks)
 
 
 def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame:
@@ -191,10 +197,9 @@ def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame
     blocks = pack_blocks(groups.heavy, groups.keys, "point_id").persist()
     try:
         while not finished or fits.count():
-            centroids = groups.with_sizes(fits).select("model_key", "centroids", share)
+            centroids = groups.with_sizes(fits).select("model_key", "centroids", "speeds", share)
             report = groups.map_heavy(blocks, _report, report_schema, centroids)
-            if groups.largest_bytes > _MAX_UNMERGED_TASKS * groups.task_bytes:
-                report = _with_merged_totals(report)
+            report = _few_per_model(groups, report)
             fits = materialize(
                 map_groups(report, groups.keys, "point_id", advance, fit_schema, groups.tasks, fits)
             )
@@ -212,11 +217,17 @@ def lloyd(points: Points, seeds: DataFrame, stopping: Stopping = Stopping()) ->
     have a ``weight`` column, of whole numbers from 1 up, each counts that many times.
     """
     groups = by_model(points)
-    fits = seeds.groupBy("model_key").agg(
-        collect_in_order("centroid", "cluster_id").alias("centroids"),
-        F.array().cast("array<double>").alias("errors"),
-        F.array().cast("array<bigint>").alias("n_empty"),
-        F.array().cast("array<double>").alias("shifts"),
+    start = collect_in_order("centroid", "cluster_id").alias("centroids")
+    fits = (
+        seeds.groupBy("model_key")
+        .agg(start)
+        .selectExpr(
+            "*",
+            "array_repeat(0d, size(centroids)) AS speeds",
+            "array()::array<double> AS errors",
+            "array()::array<bigint> AS n_empty",
+            "array()::array<double> AS shifts",
+        )
     )
     if groups.heavy is not None:
         fits = materialize(fits)

@@ -16,6 +16,13 @@ def cluster_weights(assignments: DataFrame) -> DataFrame:
     return assigned.groupBy("model_key", "center_id").agg(F.count("*").alias("weight"))
 
 
+def opened_centers(assignments: DataFrame) -> DataFrame:
+    """The centers of an online run, each with its model's counters just after it opened."""
+    return assignments.where("role != 'assigned'").selectExpr(
+        "model_key", "k", "model_cost AS cost", "openings", "center_id", "features AS center"
+    )
+
+
 def centers_with_weights(assignments: DataFrame) -> DataFrame:
     """The centers of an online run: ``center_id``, ``opened_at``, ``center`` and ``weight``."""
     return assignments.groupBy("model_key", "center_id").agg(
@@ -60,7 +67,7 @@ def top_centers(centers: DataFrame, count: int = TOP_CENTERS) -> DataFrame:
     ``rank`` runs from 1 for the heaviest, the lower id first on a tie. ``center_no`` is the
     0-based place in the opposite order, in which snapshots list them.
     """
-    weighed = centers.withColumn("weight", F.expr("coalesce(weight, 1)"))
+    weighed = centers.where("center_id IS NOT NULL").fillna({"weight": 1})
     ranked = first_rows(weighed, ["model_key"], [F.desc("weight"), "center_id"], count)
     n_kept = F.max("rank").over(Window.partitionBy("model_key"))
     return ranked.withColumn("center_no", n_kept - F.col("rank"))

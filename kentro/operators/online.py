@@ -93,7 +93,10 @@ def doubling_epochs(points: Points) -> Column:
 
 
 def _inherited_history(models: DataFrame) -> DataFrame:
-    """Saved models as history rows. One without a usable cost goes back to seeding."""
+    """Saved models as history rows. One without a usable cost goes back to seeding.
+
+    The counters of a model are those on the row of its last center.
+    """
     return models.selectExpr(
         "model_key",
         f"if(k < {MIN_K}, {MIN_K}, k) AS k",

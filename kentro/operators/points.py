@@ -56,7 +56,7 @@ def invalid_points(points: DataFrame) -> DataFrame:
 
 def distinct_points(points: DataFrame) -> DataFrame:
     """Each point once. Operators that group by model do this themselves, in their own shuffle."""
-    return points.dropDuplicates(["model_key", "point_id"])
+    return points.dropDuplicates(["point_id", "model_key"])
 
 
 def by_model(points: Points, drop_copies: bool = True) -> Groups:

@@ -15,6 +15,7 @@ from kentro.kernels.vectors import Vectors, nearest, to_column
 from kentro.operators.models import TOP_CENTERS, top_centers
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_previous
+from kentro.plans.sizing import Limits
 from kentro.plans.skew import split_groups
 
 _CLUSTERS = "array<struct<centroid: array<double>, n_members: bigint, weight: bigint>>"
@@ -29,6 +30,8 @@ def take_snapshots(centers: DataFrame, count: int = TOP_CENTERS) -> DataFrame:
             collect_in_order("center", "center_no").alias("centers"),
             collect_in_order("weight", "center_no").alias("weights"),
         )
+        # Snapshots are small but costly to process, so Spark should not merge their partitions.
+        .repartition(Limits.of(centers.sparkSession).shuffle_partitions, "model_key")
     )
 
 

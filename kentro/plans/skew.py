@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kentro.plans.lineage import materialize
+from kentro.plans.lineage import materialize, with_column_once
 from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes
 from kentro.plans.tasks import Kernel, map_groups, map_with_broadcast, without_copies
 
@@ -184,7 +184,7 @@ def split_groups(
         light = _join_sizes(rows, sizes.heavy_groups, keys, "left_anti")
         heavy = _join_sizes(rows, sizes.heavy_groups, keys, "left_semi")
     if heavy is not None and drop_copies:
-        heavy = heavy.dropDuplicates([*keys, row_id])
+        heavy = heavy.dropDuplicates([row_id, *keys])
     return Groups(
         spark=rows.sparkSession,
         keys=tuple(keys),
@@ -210,3 +210,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
         lambda: groups.light.join(table, keys, "left"),
         lambda: groups.join_heavy(groups.heavy, groups.of_heavy(table)),
     )
+
+
+def as_one_model(rows: DataFrame) -> DataFrame:
+    """Give all rows the ``model_key`` 0.
+
+    The constant is hidden from the optimizer, which would else plan joins on it as nested loops.
+    """
+    return with_column_once(rows, "model_key", F.expr("0L"))

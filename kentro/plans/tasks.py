@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Takes a group's rows, then its side rows if there is a side table.
 Kernel = Callable[..., pa.RecordBatch]
@@ -52,6 +52,19 @@ def _gathered(results: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[
         yield pa.concat_batches(held).select(schema.names).cast(schema)
 
 
+def _with_side_rows(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """Both tables in one. A side row is the only element of an array that other rows leave empty.
+
+    Empty arrays stand in for null ones, since Spark's Arrow writer takes quadratic time for a run
+    of those.
+    """
+    packed = F.array(F.struct(*(name for name in side.columns if name not in keys))).alias(_SIDE)
+    unused = [f"array() AS `{f.name}`" for f in rows.schema if isinstance(f.dataType, ArrayType)]
+    return rows.selectExpr("*", f"array() AS {_SIDE}").unionByName(
+        side.select(*keys, packed, *map(F.expr, unused)), allowMissingColumns=True
+    )
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -76,15 +89,14 @@ def map_groups(
             group = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
             if not has_side:
                 yield kernel(group)
-            elif n_rows := group[_SIDE].null_count:
-                side_rows = pa.RecordBatch.from_struct_array(group[_SIDE][n_rows:])
+                continue
+            side_rows = pa.RecordBatch.from_struct_array(group[_SIDE].flatten())
+            if n_rows := group.num_rows - side_rows.num_rows:
                 yield kernel(group.slice(0, n_rows).drop_columns(_SIDE), side_rows)
 
     sort_order = [*keys, order]
     if has_side:
-        packed = F.struct(*(name for name in side.columns if name not in keys)).alias(_SIDE)
-        rows = rows.unionByName(side.select(*keys, packed), allowMissingColumns=True)
-        sort_order = [*keys, F.isnotnull(_SIDE), order]
+        rows, sort_order = _with_side_rows(rows, side, keys), [*keys, F.size(_SIDE), order]
     return (
         rows.repartition(tasks, *keys)
         .sortWithinPartitions(*sort_order)
@@ -127,18 +139,22 @@ def pack_blocks(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in _runs(batch, keys):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema) as stream:
-                    stream.write_batch(part)
-                block = pa.array([sink.getvalue().to_pybytes()], pa.binary())
-                yield part.select(labels).slice(0, 1).append_column("block", block)
+                yield part.select(labels).slice(0, 1).append_column("block", to_block(part))
 
     return rows.sortWithinPartitions(*keys).mapInArrow(pack, schema)
 
 
-def unpack_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
-    """The rows in some results of :func:`pack_blocks`."""
-    streams = (pa.ipc.open_stream(block.as_buffer()) for block in blocks["block"])
+def to_block(rows: pa.RecordBatch) -> pa.BinaryArray:
+    """Any rows as a binary column with a single value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write_batch(rows)
+    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
+
+
+def from_blocks(blocks: pa.BinaryArray) -> pa.RecordBatch:
+    """The rows in a column of blocks."""
+    streams = (pa.ipc.open_stream(block.as_buffer()) for block in blocks)
     return pa.concat_batches([stream.read_next_batch() for stream in streams])
 
 

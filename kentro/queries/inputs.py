@@ -9,6 +9,7 @@ from kentro.operators.nearest import nearest_center
 from kentro.operators.points import valid_points
 from kentro.plans.lineage import materialize
 from kentro.plans.sizing import on_all_cores
+from kentro.plans.skew import as_one_model
 from kentro.sources.checkpoints import load_centers
 from kentro.sources.tables import read_table
 from kentro.sources.vector_files import points_of, with_features
@@ -29,11 +30,8 @@ def file_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ``embeddings`` as the points of one model."""
-    return (
-        read_table(spark, data_dir, "embeddings")
-        .selectExpr("0L AS model_key", "vec_id AS point_id", "embedding::array<double> AS features")
-        .where(is_valid("features"))
-    )
+    points = as_one_model(read_table(spark, data_dir, "embeddings").where(is_valid("embedding")))
+    return points.selectExpr("model_key", "vec_id AS point_id", "embedding::array<double> features")
 
 
 def matched_points(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:

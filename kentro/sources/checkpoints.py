@@ -1,8 +1,8 @@
 """Saved online models: a folder with the tables ``saved_models`` and ``saved_centers``.
 
 In memory the two are one *models* frame with a row per center, which repeats the counters of
-its model. A model without centers has one row whose center columns are null, and centers that
-were saved without counters have null counters.
+its model, or nulls if none were saved. A row whose center columns are null only carries the
+counters, so that a model without centers is not lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ def load_centers(spark: SparkSession, folder: str) -> DataFrame:
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
     """Both tables of a checkpoint as a models frame."""
     counters = read_table(spark, folder, "saved_models")
-    return counters.join(load_centers(spark, folder), "model_key", "full")
+    # Unlike a full outer join, a left join can be broadcast, or split where a key is hot.
+    centers = load_centers(spark, folder).join(counters, "model_key", "left")
+    return counters.unionByName(centers, allowMissingColumns=True)
 
 
 def save_models(models: DataFrame, folder: str) -> None:

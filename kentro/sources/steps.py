@@ -14,6 +14,8 @@ from kentro.sources.folders import Folders, publishing
 VERSIONS_KEPT = 10
 
 _PREFIX = "step="
+# Sorts after the name of any step.
+_END = "~"
 
 
 def step_name(number: int) -> str:
@@ -48,8 +50,10 @@ class StepTable:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.load([self._step_path(step) for step in steps], self._format)
 
-    def steps(self) -> list[str]:
-        return [name[len(_PREFIX) :] for name in self._folders.names(self.path, f"{_PREFIX}*")]
+    def steps(self, after: str = "", before: str = _END) -> list[str]:
+        """The names of the steps so far, in order; optionally only those between two others."""
+        names = self._folders.names(self.path, f"{_PREFIX}*")
+        return [step for name in names if after < (step := name.removeprefix(_PREFIX)) < before]
 
     def has(self, step: str) -> bool:
         return self._folders.exists(self._step_path(step))
@@ -68,11 +72,17 @@ class StepTable:
             if len(self._written) > self._keep:
                 self._folders.remove(self._step_path(self._written.popleft()))
 
-    def read(self) -> DataFrame:
-        """All steps so far."""
-        return self._load(self.steps())
+    def read(self, after: str = "", before: str = _END) -> DataFrame:
+        """The rows of all :meth:`steps`."""
+        return self._load(self.steps(after, before))
 
-    def latest(self, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
+    def latest(self, before: str = _END, default: DataFrame | None = None) -> DataFrame:
         """The newest step, or the newest before a given one; else ``default`` or no rows."""
-        earlier = [step for step in self.steps() if before is None or step < before]
-        return self._load(earlier[-1:]) if earlier or default is None else default
+        return self.latest_step(before, default)[1]
+
+    def latest_step(
+        self, before: str = _END, default: DataFrame | None = None
+    ) -> tuple[str, DataFrame]:
+        """Like :meth:`latest`, together with the step's name, which is empty if there is none."""
+        newest = self.steps(before=before)[-1:]
+        return "".join(newest), self._load(newest) if newest or default is None else default

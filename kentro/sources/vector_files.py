@@ -11,13 +11,11 @@ from kentro.functions.parsing import parse_numbers
 from kentro.functions.vectors import is_valid
 from kentro.plans.lineage import materialize, with_column_once
 from kentro.plans.sizing import on_all_cores
+from kentro.plans.skew import as_one_model
 from kentro.sources.lines import numbered, read_lines, scan_text
 
 OnMalformed = Literal["fail", "quarantine"]
 
-# Vector files carry no key, so all of their points belong to model 0.
-_POINT_COLUMNS = ("0L AS model_key", "line_id AS point_id", "features")
-
 
 class MalformedInputError(ValueError):
     """A vector file has a line that is not a vector."""
@@ -36,7 +34,8 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def points_of(parsed: DataFrame, *other_columns: str) -> DataFrame:
     """The well-formed lines as the points of one model, ordered by ``line_id``."""
-    return parsed.where("features IS NOT NULL").selectExpr(*_POINT_COLUMNS, *other_columns)
+    points = as_one_model(parsed.where("features IS NOT NULL"))
+    return points.selectExpr("model_key", "line_id AS point_id", "features", *other_columns)
 
 
 def set_aside(malformed: DataFrame, on_malformed: OnMalformed, quarantine: str) -> None:
@@ -55,13 +54,11 @@ def load_points(
     spark: SparkSession, path: str, on_malformed: OnMalformed, quarantine: str
 ) -> DataFrame:
     """The points of a line table or a folder of vector files, parsed once for many passes."""
-    parsed = materialize(
-        with_features(on_all_cores(read_lines(spark, path))).selectExpr(
-            *_POINT_COLUMNS, "if(features IS NULL, struct(line_id, file_name, line), NULL) AS bad"
-        )
-    )
-    set_aside(malformed_lines(parsed).select("bad.*"), on_malformed, quarantine)
-    return parsed.where("features IS NOT NULL").drop("bad")
+    parsed = with_features(on_all_cores(read_lines(spark, path)))
+    texts = (f"if(features IS NULL, {name}, NULL) AS {name}" for name in ("file_name", "line"))
+    parsed = materialize(parsed.selectExpr("line_id", *texts, "features"))
+    set_aside(malformed_lines(parsed), on_malformed, quarantine)
+    return points_of(parsed)
 
 
 def read_vector_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,18 @@ from kentro.operators.models import top_centers
 from kentro.operators.online import online_rule
 from kentro.operators.points import invalid_points, valid_points
 from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
+from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
 from kentro.sources import snapshot_log
 from kentro.sources.steps import VERSIONS_KEPT, StepTable, step_name
 from kentro.sources.tables import SCHEMAS
 from kentro.streaming.deliveries import start_deliveries, watch
-from kentro.streaming.online_run import OnlineRun, models_table
+from kentro.streaming.online_run import (
+    STEPS_PER_VERSION,
+    OnlineRun,
+    assignments_table,
+    current_models,
+)
 
 # Takes a step, its delivery number, and the models that got points in it.
 Publisher = Callable[[str, int, DataFrame], None]
@@ -55,7 +62,8 @@ def _start(
     checkpoint_path: str,
     publish: Publisher | None = None,
 ) -> StreamingQuery:
-    run = OnlineRun(spark, rule, output_path)
+    # Publishing needs the weights, which only a whole version of the models has.
+    run = OnlineRun(spark, rule, output_path, consolidate_every=1 if publish else STEPS_PER_VERSION)
     quarantine = StepTable(spark, f"{output_path}/quarantine", SCHEMAS["points"])
 
     def handle(step: str, batch_no: int, points: DataFrame) -> None:
@@ -133,12 +141,16 @@ def stream_timed_snapshots(
     logged at every tick, whether or not points have arrived. If writing takes longer than the
     interval, the ticks that were missed are left out.
     """
-    models, log = models_table(spark, run_path), log_table(spark, output_path)
+    progress, log = assignments_table(spark, run_path), log_table(spark, output_path)
+
+    @lru_cache(maxsize=1)
+    def messages_after(_n_steps: int) -> DataFrame:
+        snapshots = take_snapshots(current_models(spark, run_path))
+        return materialize(snapshot_log.snapshot_messages(snapshots))
 
     def current_lines() -> DataFrame:
-        messages = snapshot_log.snapshot_messages(take_snapshots(models.latest()))
         line = snapshot_log.log_line(F.current_timestamp(), F.col("message"))
-        return messages.select(line.alias("line"))
+        return messages_after(len(progress.steps())).select(line.alias("line"))
 
     def tick(_: DataFrame, number: int) -> None:
         log.commit(step_name(number), current_lines)

@@ -9,12 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kentro.kernels.online import Rule
-from kentro.operators.models import updated_models
+from kentro.operators.models import opened_centers, updated_models
 from kentro.operators.online import cluster_online
 from kentro.operators.points import by_model
 from kentro.sources.checkpoints import MODELS_SCHEMA
 from kentro.sources.steps import VERSIONS_KEPT, StepTable
 
+STEPS_PER_VERSION = 20
+
+_CENTERS_SCHEMA = (
+    "model_key bigint, k int, cost double, openings bigint, center_id bigint, center array<double>"
+)
+
 
 def assignments_table(spark: SparkSession, output_path: str) -> StepTable:
     """The outcome of every point so far; see ``cluster_online`` for the columns."""
@@ -26,32 +32,61 @@ def assignments_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/assignments", schema)
 
 
-def models_table(spark: SparkSession, output_path: str) -> StepTable:
-    """Versions of all models. ``changed`` marks those that got points in the version's step."""
+def _models_table(spark: SparkSession, output_path: str) -> StepTable:
     schema = f"{MODELS_SCHEMA}, changed boolean"
     return StepTable(spark, f"{output_path}/models", schema, keep=VERSIONS_KEPT)
 
 
+def current_models(
+    spark: SparkSession, output_path: str, initial: DataFrame | None = None
+) -> DataFrame:
+    """The models frame of a run as it stands, weights included. The run may still be going."""
+    step, models = _models_table(spark, output_path).latest_step(default=initial)
+    return updated_models(models, assignments_table(spark, output_path).read(after=step))
+
+
 class OnlineRun:
-    """The ``assignments`` and ``models`` of a run in its output folder."""
+    """A run in its output folder.
+
+    Each step appends its ``assignments``, and its new ``centers`` with the cost and counter that
+    followed them, so it writes only what is new. Every ``consolidate_every`` steps these are
+    folded into a new version of the whole ``models``, which bounds what a later step must read.
+    """
 
     def __init__(
-        self, spark: SparkSession, rule: Rule, output_path: str, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        rule: Rule,
+        output_path: str,
+        initial: DataFrame | None = None,
+        consolidate_every: int = STEPS_PER_VERSION,
     ):
-        self.assignments = assignments_table(spark, output_path)
-        self.models = models_table(spark, output_path)
-        self._rule, self._initial = rule, initial
+        self._spark, self._output_path = spark, output_path
+        self._assignments = assignments_table(spark, output_path)
+        self._centers = StepTable(spark, f"{output_path}/centers", _CENTERS_SCHEMA)
+        self._models = _models_table(spark, output_path)
+        self._rule, self._initial, self._consolidate_every = rule, initial, consolidate_every
 
     def advance(self, step: str, points: DataFrame, drop_copies: bool = True) -> DataFrame | None:
-        """Cluster the valid points of a step, as one epoch, and return the models after it.
+        """Cluster the valid points of a step as one epoch. A repeat only completes what is missing.
 
-        Repeating a step only completes what is missing of it. If the run is already past it,
-        nothing happens and the result is None.
+        Returns the version of the models that this step saves, if it is the newest one. There,
+        ``changed`` marks the models that got points since the version before.
         """
-        if any(done > step for done in self.models.steps()):
+        if self._models.steps(after=step):
+            return None
+        base_step, base = self._models.latest_step(before=step, default=self._initial)
+
+        def cluster() -> DataFrame:
+            recent = self._centers.read(after=base_step, before=step)
+            models = recent.unionByName(base.select(*recent.columns))
+            return cluster_online(by_model(points, drop_copies), self._rule, models)
+
+        assignments = self._assignments.commit(step, cluster)
+        self._centers.commit(step, lambda: opened_centers(assignments))
+        recent_steps = self._centers.steps(after=base_step)
+        if recent_steps[-1] != step or len(recent_steps) < self._consolidate_every:
             return None
-        before = self.models.latest(before=step, default=self._initial)
-        assignments = self.assignments.commit(
-            step, lambda: cluster_online(by_model(points, drop_copies), self._rule, before)
+        return self._models.commit(
+            step, lambda: current_models(self._spark, self._output_path, self._initial)
         )
-        return self.models.commit(step, lambda: updated_models(before, assignments))

@@ -130,7 +130,7 @@ def test_a_run_resumes_from_the_checkpoint_of_another(spark, odd_tables, tmp_pat
 
 def test_two_stage_run_continues_after_its_last_saved_delivery(spark, odd_tables, tmp_path):
     arguments = (table_path(odd_tables.folder, "points"), odd_tables.folder, str(tmp_path))
-    with failing_commit("models", after=1), pytest.raises(OSError):
+    with failing_commit("centers", after=1), pytest.raises(OSError):
         saved_models.resume_two_stage(spark, *arguments)
     written = set(tmp_path.glob("assignments/*/part-*"))
     outcome = saved_models.resume_two_stage(spark, *arguments)

@@ -86,7 +86,9 @@ def test_settled_points_do_not_change_the_iterations(vectors, k, undecided_share
     points, weights = as_vectors(vectors), np.arange(len(vectors)) % 3 + 1
     seeds = points[:k]
     start = seeds.padded(points.width), seeds.lengths
-    settled, rest = lloyd.settle(points, weights, start[0], int(undecided_share * len(points)))
+    speeds, n_undecided = np.arange(len(seeds)) + 0.5, int(undecided_share * len(points))
+    totals, horizon, rest = lloyd.settle(points, weights, start[0], speeds, n_undecided)
+    settled = lloyd.Settled(totals, horizon * speeds)
     in_full = lloyd.iterate(lloyd.Members(points, weights), *start)
     abridged = lloyd.iterate(lloyd.Members(points[rest], weights[rest]), *start, settled)
     for ours, theirs in islice(zip(abridged, in_full), 12):

@@ -8,13 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kentro import cli
+from kentro.operators.online import online_rule
+from kentro.operators.points import valid_points
 from kentro.operators.transforms import components
 from kentro.operators.words import frequent_words
 from kentro.queries import streams
+from kentro.sources.steps import step_name
 from kentro.sources.tables import read_table
 from kentro.streaming import files, keyed, logs, scoring, words
 from kentro.streaming.deliveries import drain
-from kentro.streaming.online_run import assignments_table
+from kentro.streaming.online_run import OnlineRun, assignments_table, current_models
 from tests import expected
 from tests.helpers import assert_same_rows, failing_commit, tuples_of
 
@@ -69,7 +72,7 @@ def test_ingest(spark, odd_tables, run_with_restarts):
 
 def test_two_stage_clustering(spark, odd_tables, run_with_restarts):
     inputs = {"input_path": "vector_lines"}
-    output = run_with_restarts(files.stream_two_stage, inputs, "models", target_k=50)
+    output = run_with_restarts(files.stream_two_stage, inputs, "centers", target_k=50)
     assignments = assignments_table(spark, output).read().withColumnRenamed("point_id", "line_id")
     assert_table_is(assignments, expected.stream_two_stage_kmeans(odd_tables))
 
@@ -83,6 +86,22 @@ def test_keyed_clustering_and_its_snapshots(spark, odd_tables, run_with_restarts
     assert_table_is(spark.read.parquet(f"{output}/quarantine"), expected.read(odd_tables, invalid))
 
 
+def test_repeated_steps_and_consolidation_leave_a_run_unchanged(spark, odd_tables, tmp_path):
+    points = valid_points(read_table(spark, odd_tables.folder, "points"), "batch_no")
+    for batch_no in (0, 0, 2, 0, 2, 10, 2):
+        run = OnlineRun(spark, online_rule(), str(tmp_path), consolidate_every=2)
+        run.advance(step_name(batch_no), points.where(F.col("batch_no") == batch_no))
+    assignments = assignments_table(spark, str(tmp_path)).read()
+    assert_table_is(assignments, expected.stream_online_kmeans(odd_tables))
+    assert len(list(tmp_path.glob("models/step=*"))) == 1
+    centers = [
+        {"model_key": key, "center_id": i, "weight": n, "cost": m.cost, "openings": m.openings}
+        for key, (_, m) in expected.final_streamed_models(odd_tables).items()
+        for i, n in m.weights.items()
+    ]
+    assert_table_is(current_models(spark, str(tmp_path)), centers)
+
+
 def test_current_centroids(spark, odd_tables, run_with_restarts):
     output = run_with_restarts(keyed.stream_centroids, {"input_path": "points"}, "centroids", k=30)
     current = components(keyed.centroids_table(spark, output).latest(), "centroid")
