@@ -26,6 +26,7 @@ JOBS = (
     clustering.two_stage_cluster_files,
     clustering.cluster_points,
     clustering.cluster_and_reassign,
+    clustering.save_checkpoint,
     centroids.summarize_and_refine,
     centroids.refine_and_label,
     centroids.recluster_log,
@@ -40,12 +41,14 @@ JOBS = (
     saved_models.resume_two_stage,
     saved_models.route_candidates,
     saved_models.upsert_centers,
+    files.stream_lines,
     files.stream_ingest,
     files.stream_cluster_files,
     files.stream_two_stage,
     keyed.stream_cluster_points,
     keyed.stream_snapshots,
     keyed.stream_centroids,
+    keyed.stream_messages,
     keyed.stream_timed_snapshots,
     scoring.stream_weights,
     scoring.stream_screen,

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.vectors import is_valid
-from kentro.jobs.clustering import ASSIGNMENT_COLUMNS
 from kentro.kernels.lloyd import MAX_ITERATIONS, Stopping
 from kentro.operators.centroids import Init, lloyd_seeds
 from kentro.operators.learning import label_vectors, learn_centroids
 from kentro.operators.lloyd import LloydFit, lloyd
 from kentro.operators.models import centers_with_weights
 from kentro.operators.nearest import nearest_centroid
-from kentro.operators.online import cluster_online, online_rule
+from kentro.operators.online import STAGE_COLUMNS, cluster_online, online_rule
 from kentro.operators.points import by_model, with_vector
 from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
 from kentro.plans.lineage import materialize
@@ -72,7 +71,7 @@ def recluster_models(
 
 
 def _refine(points: Groups, k: int, seed: int, output_path: str) -> DataFrame:
-    assignments = cluster_online(points, online_rule(k, seed)).select(*ASSIGNMENT_COLUMNS)
+    assignments = cluster_online(points, online_rule(k, seed)).drop(*STAGE_COLUMNS)
     assignments = write_table(assignments, f"{output_path}/assignments")
     reclustered = materialize(recluster(take_snapshots(centers_with_weights(assignments)), k))
     centroids, _, _ = side_by_side(

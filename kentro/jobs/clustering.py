@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.formatting import format_assignment
 from kentro.operators.evaluation import reassign_to_final_centers
+from kentro.operators.models import updated_models
 from kentro.operators.online import (
+    STAGE_COLUMNS,
     Gate,
     cluster_online,
     doubling_epochs,
@@ -16,13 +19,14 @@ from kentro.operators.online import (
     two_stage_rule,
 )
 from kentro.operators.points import by_model, invalid_points, valid_points
+from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
+from kentro.plans.tasks import empty_table
+from kentro.sources.checkpoints import MODELS_SCHEMA, load_models, save_models
 from kentro.sources.lines import write_lines
 from kentro.sources.tables import read_as, write_table
 from kentro.sources.vector_files import OnMalformed, load_points
 
-ASSIGNMENT_COLUMNS = ("model_key", "point_id", "features", "role", "center_id", "distance", "cost")
-
 
 def _write_table_and_lines(
     assignments: DataFrame, output_path: str, vector_first: bool = False
@@ -48,7 +52,7 @@ def cluster_files(
     rule = online_rule(k, seed)
     points = load_points(spark, input_path, on_malformed, f"{output_path}/quarantine")
     assignments = cluster_online(by_model(points, drop_copies=False), rule)
-    return _write_table_and_lines(assignments.select(*ASSIGNMENT_COLUMNS), output_path)
+    return _write_table_and_lines(assignments.drop(*STAGE_COLUMNS), output_path)
 
 
 def two_stage_cluster_files(
@@ -69,9 +73,7 @@ def two_stage_cluster_files(
     points = load_points(spark, input_path, on_malformed, f"{output_path}/quarantine")
     groups = by_model(points, drop_copies=False)
     assignments = cluster_online(groups, rule, epoch=doubling_epochs(groups))
-    return _write_table_and_lines(
-        assignments.select(*ASSIGNMENT_COLUMNS, "stage"), output_path, gate == "linear"
-    )
+    return _write_table_and_lines(assignments, output_path, vector_first=gate == "linear")
 
 
 def cluster_points(
@@ -81,7 +83,7 @@ def cluster_points(
     rule, points = online_rule(k, seed), read_as(spark, input_path, "points")
 
     def cluster() -> DataFrame:
-        assignments = cluster_online(valid_points(points), rule).select(*ASSIGNMENT_COLUMNS)
+        assignments = cluster_online(valid_points(points), rule).drop(*STAGE_COLUMNS)
         return write_table(assignments, f"{output_path}/assignments")
 
     stored, _ = side_by_side(
@@ -96,3 +98,11 @@ def cluster_and_reassign(
     """Cluster keyed points online, then write assignments ``corrected`` by the final models."""
     assignments = cluster_points(spark, k, input_path, output_path, seed)
     return write_table(reassign_to_final_centers(assignments), f"{output_path}/corrected")
+
+
+def save_checkpoint(spark: SparkSession, assignments_path: str, output_path: str) -> DataFrame:
+    """Turn the assignments of a batch or streaming run into a ``checkpoint`` to resume from."""
+    nothing = empty_table(spark, StructType.fromDDL(MODELS_SCHEMA))
+    models = materialize(updated_models(nothing, spark.read.parquet(assignments_path)))
+    save_models(models, f"{output_path}/checkpoint")
+    return load_models(spark, f"{output_path}/checkpoint")

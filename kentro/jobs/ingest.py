@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kentro.operators import validation
 from kentro.operators.points import (
+    POINT_COLUMNS,
     distinct_points,
     invalid_points,
     is_valid_point,
@@ -52,11 +53,15 @@ def table_to_points(
     features: Sequence[Column | str],
 ) -> DataFrame:
     """Turn columns of any table into ``points``; rows that give none go to the ``quarantine``."""
-    rows = to_points(spark.read.parquet(input_path), model_key, point_id, features)
+    table = spark.read.parquet(input_path)
+    whole_rows = on_all_cores(table).withColumn("_source", F.struct(*table.columns))
+    rows = to_points(whole_rows, model_key, point_id, features)
+    if_invalid = F.when(~is_valid_point(), F.col("_source")).alias("_source")
+    rows = materialize(rows.select(*POINT_COLUMNS, if_invalid))
     points, _ = side_by_side(
         spark,
         lambda: write_table(valid_points(rows), f"{output_path}/points"),
-        lambda: write_table(invalid_points(rows), f"{output_path}/quarantine"),
+        lambda: write_table(invalid_points(rows).select("_source.*"), f"{output_path}/quarantine"),
     )
     return points
 

@@ -11,7 +11,7 @@ from kentro.functions.vectors import is_valid
 from kentro.operators import screening
 from kentro.operators.models import merge_center_feed, updated_models
 from kentro.operators.nearest import nearest_center
-from kentro.operators.online import cluster_online, online_rule, two_stage_rule
+from kentro.operators.online import STAGE_COLUMNS, cluster_online, online_rule, two_stage_rule
 from kentro.operators.points import invalid_points, valid_points
 from kentro.operators.snapshots import take_snapshots
 from kentro.plans.lineage import materialize, scratch_path
@@ -74,7 +74,7 @@ def resume_clustering(
         assignments = cluster_online(valid_points(points), online_rule(seed=seed), models)
         stored, _ = side_by_side(
             spark,
-            lambda: write_table(assignments.drop("stage", "n_known"), f"{draft}/assignments"),
+            lambda: write_table(assignments.drop(*STAGE_COLUMNS), f"{draft}/assignments"),
             lambda: write_table(invalid_points(points), f"{draft}/quarantine"),
         )
         save_models(materialize(updated_models(models, stored)), f"{draft}/checkpoint")

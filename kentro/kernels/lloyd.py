@@ -12,8 +12,11 @@ from kentro.kernels.vectors import Vectors, estimates, nearest, squared_norms
 
 MAX_ITERATIONS = 100
 
+# The share of the average movement that even a centroid at rest is expected to take up.
+_RESTLESSNESS = 0.5
 # A point's lead is cut by this share of its distance, so that rounding cannot settle a tie.
 _ROUNDING = 1e-9
+_FOREVER = 1e100
 
 
 class Totals(NamedTuple):
@@ -42,7 +45,7 @@ class Totals(NamedTuple):
 
 
 class Settled(NamedTuple):
-    """Points that keep their cluster as long as each centroid moves less than its ``leeway``."""
+    """Points that keep their cluster as long as each centroid stays within its ``leeway``."""
 
     totals: Totals
     leeway: np.ndarray
@@ -61,6 +64,12 @@ class Iteration(NamedTuple):
     def shift(self) -> float:
         return float(self.moves.sum())
 
+    @property
+    def speeds(self) -> np.ndarray:
+        """A guess at each centroid's next moves: its last, plus what is usual for its radius."""
+        radii = np.sqrt(np.abs(self.totals.errors) / np.maximum(self.totals.weights, 1))
+        return self.moves + radii * (_RESTLESSNESS * self.shift / (radii.sum() or 1))
+
 
 @dataclass(frozen=True)
 class Stopping:
@@ -129,7 +138,7 @@ def iterate(
         moves = np.sqrt(squared_norms(updated - centroids))
         centroids, lengths = updated, np.where(filled, totals.lengths, lengths)
         yield Iteration(centroids, lengths, labels, totals, moves)
-        if settled and not (np.sqrt(squared_norms(centroids - start)) < settled.leeway).all():
+        if settled and not (np.sqrt(squared_norms(centroids - start)) <= settled.leeway).all():
             return
 
 
@@ -148,13 +157,16 @@ def _horizons(
     By the triangle inequality, another centroid can only take over once it and the point's own
     have together covered the difference of their distances.
     """
-    horizons, closing_times = np.empty(len(vectors)), 1 / (speeds[:, None] + speeds)
+    closing_speeds = speeds[:, None] + speeds
+    # Nothing changes between two centroids that both stand still, even where they tie.
+    never = np.where((closing_speeds == 0) | np.eye(len(speeds), dtype=bool), _FOREVER, 0)
+    horizons, closing_times = np.empty(len(vectors)), 1 / (closing_speeds + never)
     for rows, _, squares, slack in estimates(vectors, centroids):
         own = np.arange(len(rows)), labels[rows]
         leads = np.sqrt(np.abs(squares, out=squares), out=squares)
         leads -= (leads[own] * (1 + _ROUNDING) + 2 * np.sqrt(slack))[:, None]
         leads *= closing_times.take(labels[rows], axis=0)
-        leads[own] = np.inf
+        leads += never.take(labels[rows], axis=0)
         horizons[rows] = leads[own[0], leads.argmin(axis=1)]
     return horizons
 

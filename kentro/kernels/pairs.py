@@ -32,26 +32,28 @@ class _Search:
     def __init__(self, vectors: Vectors, count: int):
         self.vectors, self.count = vectors, count
         self.places = vectors.padded(min(vectors.width, _SPLIT_AXES))
+        # The wider the vectors, the less dividing rules out, and the sooner a product pays.
+        self.leaf_rows = _LEAF_ROWS * min(1 + int(vectors.lengths.mean()) // _SPLIT_AXES, 4)
         self.first = self.second = np.empty(0, dtype=np.int64)
         self.distance = np.empty(0)
         self.reach_squared = np.inf
 
     def within(self, rows: np.ndarray) -> None:
-        if len(rows) <= _LEAF_ROWS:
+        if len(rows) <= self.leaf_rows:
             self._compare(rows, rows, rows[:, None] < rows)
             return
         low, high = self._halves(rows)
         self.within(low)
         self.within(high)
-        self._across(low, high)
+        self.across(low, high)
 
-    def _across(self, ours: np.ndarray, theirs: np.ndarray) -> None:
-        ours = self._near(ours, theirs)
+    def across(self, ours: np.ndarray, theirs: np.ndarray) -> None:
+        ours = self._near(ours, theirs) if len(theirs) else theirs
         theirs = self._near(theirs, ours) if len(ours) else ours
         fewer, more = sorted([ours, theirs], key=len)
-        if len(fewer) * len(more) > _LEAF_ROWS**2:
+        if len(fewer) * len(more) > self.leaf_rows**2:
             for half in self._halves(more):
-                self._across(fewer, half)
+                self.across(fewer, half)
         elif len(fewer):
             self._compare(fewer, more, True)
 
@@ -97,11 +99,19 @@ class _Search:
 
 
 def closest(count: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The first ``count`` pairs by distance and then by ids, among points sorted by id."""
+    """The first ``count`` pairs by distance and then by ids, among points sorted by id.
+
+    If the rows have a boolean column ``side``, only pairs from opposite sides are wanted.
+    """
     vectors = Vectors.of(rows["features"])
     search = _Search(vectors, count)
     crowded = len(vectors) > _LEAF_ROWS
-    search.within(_without_surplus_copies(vectors, count + 1) if crowded else np.arange(len(rows)))
+    useful = _without_surplus_copies(vectors, count + 1) if crowded else np.arange(len(rows))
+    if "side" in rows.schema.names:
+        side = rows["side"].to_numpy(zero_copy_only=False)[useful]
+        search.across(useful[side], useful[~side])
+    else:
+        search.within(useful)
     ids = rows["point_id"].to_numpy()
     return pa.record_batch(
         {

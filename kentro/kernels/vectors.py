@@ -15,6 +15,10 @@ import pyarrow as pa
 
 # Distances are estimated in blocks that stay in the processor's cache.
 _BLOCK_CELLS = 1 << 16
+# Up to this many differences are faster to measure than to estimate. Each component also takes a
+# few NumPy calls, which cost about as much as this many cells.
+_FEW_COMPONENTS = 24_000
+_CELLS_PER_CALL = 1000
 # A few very long vectors must not make all others expensive, so each is padded only within its
 # class of lengths. These are the upper ends of the classes.
 _LENGTH_CLASSES = np.array([16, 128, 1024])
@@ -140,6 +144,17 @@ def _measure(
     return np.sqrt(squares)
 
 
+def _nearest_of_few(
+    points: np.ndarray, centers: np.ndarray, visible: Callable[[np.ndarray], np.ndarray] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    rows, table = np.arange(len(points)), distance_table(points, centers)
+    if visible is not None:
+        table = np.where(visible(rows), table, np.nan)
+    # Read as integers, non-negative doubles keep their order and NaN comes after them all.
+    index = table.view(np.uint64).argmin(axis=1)
+    return index, table[rows, index]
+
+
 def nearest(
     points: Vectors,
     centers: np.ndarray,
@@ -153,8 +168,11 @@ def nearest(
     function ``distance``; it is slow if most points have a much longer center as their nearest.
     """
     index, distance = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.nan)
-    if not len(centers):
+    if not (len(centers) and len(points)):
         return index, distance
+    width = max(points.width, centers.shape[1])
+    if (len(points) * len(centers) + _CELLS_PER_CALL) * width <= _FEW_COMPONENTS:
+        return _nearest_of_few(points.padded(width), widened(centers, width), visible)
     tolerance = 1 + _ROUNDING * centers.shape[1]
     for rows, vectors, squares, slack in estimates(points, centers):
         if visible is not None:

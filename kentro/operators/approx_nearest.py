@@ -86,9 +86,9 @@ def approx_nearest_center(
     there are no centers. With ``error=0`` the center is a nearest one.
     """
     pool = (
-        centers.groupBy(F.col("center").alias("features"))
+        centers.selectExpr("*", "xxhash64(center) AS point_id", "center AS features")
+        .groupBy("point_id", "features")
         .agg(F.min(F.struct("model_key", "center_id")).alias("source"))
-        .withColumn("point_id", F.xxhash64("features"))
     )
     levels, pool = _build_tree(materialize(as_one_model(pool)), leaf_centers)
     leaves = pool.selectExpr("model_key", "point_id AS center_id", "features AS center", "source")

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kentro.functions.vectors import collect_in_order
 from kentro.kernels.lloyd import Members, Settled, Stopping, Totals, iterate, settle
@@ -26,8 +25,9 @@ from kentro.operators.models import top_centers
 from kentro.operators.nearest import centers_as_points
 from kentro.operators.points import Points, by_model
 from kentro.plans.lineage import materialize
+from kentro.plans.sizing import table_bytes
 from kentro.plans.skew import GROUP_BYTES, Groups
-from kentro.plans.tasks import extended, from_blocks, map_groups, pack_blocks, to_block
+from kentro.plans.tasks import empty_table, from_blocks, map_groups, pack_blocks, to_block
 
 # One row per model: its clusters, and one entry per iteration so far.
 _FIT = (
@@ -39,9 +39,6 @@ _FIT = (
 # these hold, and a block with the undecided ones.
 _REPORT = "point_id bigint, totals binary, horizon double, undecided binary"
 
-# A centroid is expected to go on moving as it last did, plus this share of the average move.
-_RESTLESSNESS = 0.5
-
 # Beyond this many task loads of points, a model's totals are added up before they reach its task.
 _MAX_UNMERGED_TASKS = 32
 
@@ -109,7 +106,7 @@ def _advance(
         "centroids": to_column(step.centroids, step.lengths),
         "n_members": step.totals.counts,
         "weights": step.totals.weights,
-        "speeds": step.moves + _RESTLESSNESS * step.moves.mean(),
+        "speeds": step.speeds,
         "errors": np.array(errors),
         "n_empty": np.array(n_empty),
         "shifts": np.array(shifts),
@@ -145,7 +142,7 @@ def _report(blocks: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
         return fit
     rows, speeds = from_blocks(blocks["block"]), fit["speeds"][0].values.to_numpy()
     vectors = Vectors.of(rows["features"])
-    n_undecided = int(fit["undecided_share"][0].as_py() * len(rows)) if speeds.any() else 0
+    n_undecided = int(fit["budget"][0].as_py() * len(rows)) if speeds.any() else 0
     centroids, _ = _centroids(fit, vectors.width)
     totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, n_undecided)
     return _report_row(blocks, totals, horizon, rows.take(undecided))
@@ -175,7 +172,7 @@ def _fit_reported(
     totals = totals._replace(sums=widened(totals.sums, start[0].shape[1]))
     settled = Settled(totals, horizon * fit["speeds"][0].values.to_numpy())
     result = _advance(stopping, fit, members, start, settled)
-    return result.append_column("model_key", reports["model_key"][:1])
+    return with_columns(result, model_key=reports["model_key"][:1], budget=fit["budget"])
 
 
 def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
@@ -189,25 +186,24 @@ def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
 
 
 def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame:
-    key = StructType([groups.schema["model_key"]])
-    fit_schema, report_schema = extended(key, _FIT), extended(key, _REPORT)
-    share = (groups.task_bytes / F.col(GROUP_BYTES)).alias("undecided_share")
+    fit_schema = groups.keyed_schema(f"{_FIT}, budget double")
+    report_schema = groups.keyed_schema(_REPORT)
+    # The share of a model's points that may stay undecided.
+    budget = groups.task_bytes / F.col(GROUP_BYTES)
+    running = materialize(groups.with_sizes(fits).withColumn("budget", budget).drop(GROUP_BYTES))
     advance = partial(_fit_reported, stopping)
-    finished = []
+    finished = [empty_table(groups.spark, fit_schema)]
     blocks = pack_blocks(groups.heavy, groups.keys, "point_id").persist()
     try:
-        while not finished or fits.count():
-            centroids = groups.with_sizes(fits).select("model_key", "centroids", "speeds", share)
-            report = groups.map_heavy(blocks, _report, report_schema, centroids)
-            report = _few_per_model(groups, report)
-            fits = materialize(
-                map_groups(report, groups.keys, "point_id", advance, fit_schema, groups.tasks, fits)
-            )
+        while n_bytes := table_bytes(running):
+            reports = groups.map_heavy(blocks, _report, report_schema, running, n_bytes)
+            reports = _few_per_model(groups, reports)
+            fits = materialize(groups.map_reduced(reports, advance, fit_schema, running))
             finished.append(fits.where("finished"))
-            fits = fits.where("NOT finished")
+            running = fits.where("NOT finished")
     finally:
         blocks.unpersist()
-    return reduce(DataFrame.unionByName, finished).coalesce(groups.tasks)
+    return reduce(DataFrame.unionByName, finished).drop("budget").coalesce(groups.tasks)
 
 
 def lloyd(points: Points, seeds: DataFrame, stopping: Stopping = Stopping()) -> LloydFit:
@@ -229,13 +225,13 @@ def lloyd(points: Points, seeds: DataFrame, stopping: Stopping = Stopping()) ->
             "array()::array<double> AS shifts",
         )
     )
-    if groups.heavy is not None:
+    if groups.heavy is not None and groups.light is not None:
         fits = materialize(fits)
-    schema = extended(StructType([groups.schema["model_key"]]), _FIT)
+    schema = groups.keyed_schema(_FIT)
     return LloydFit(
         groups.combine(
             lambda: groups.map_light(partial(_fit_whole, stopping), schema, fits),
-            lambda: _fit_heavy(groups, groups.of_heavy(fits), stopping),
+            lambda: _fit_heavy(groups, fits, stopping),
         )
     )
 

@@ -55,7 +55,7 @@ def _page_by_page(
     match: Callable[[Groups, DataFrame], DataFrame],
 ) -> DataFrame:
     """Treat each page of an oversized model as a model of its own, and keep the best match."""
-    rows = points.combine(points.light_rows, lambda: points.heavy)
+    rows = points.all_rows()
     n_pages = F.coalesce("n_pages", F.lit(1))
     page_key = F.concat_ws(":", "page", F.col("model_key").cast("string"))
     paged_centers = (

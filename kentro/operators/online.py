@@ -32,7 +32,7 @@ from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_position
 from kentro.plans.sizing import collect_if_few, row_bytes
 from kentro.plans.skew import Groups
-from kentro.plans.tasks import extended, map_groups
+from kentro.plans.tasks import empty_table, extended
 
 MIN_K = 16
 DEFAULT_K = 30
@@ -40,6 +40,10 @@ DEFAULT_TARGET_K = 50
 
 Gate = Literal["sqrt", "linear"]
 
+# The columns of an assignment that mean something only under a two-stage rule.
+STAGE_COLUMNS = ("stage", "n_known")
+
+# Whether a saved cost can be used. NaN fails the second test, as Spark orders it above infinity.
 HAS_COST = "cost > 0 AND cost < double('Infinity')"
 
 _OUTCOME = (
@@ -92,6 +96,13 @@ def doubling_epochs(points: Points) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE 0 END") if ends else F.lit(0)
 
 
+def with_doubling_epochs(points: Points) -> DataFrame:
+    """Add ``epoch`` as in :func:`doubling_epochs`, but counting each model's points by itself."""
+    numbered = with_position(by_model(points), ["point_id"])
+    epoch = F.expr("if(position = 0, 0, length(bin(position)))")
+    return numbered.withColumn("epoch", epoch).drop("position", "group_size")
+
+
 def _inherited_history(models: DataFrame) -> DataFrame:
     """Saved models as history rows. One without a usable cost goes back to seeding.
 
@@ -148,13 +159,12 @@ def _complete_history(
         while parts := _split_off_lead(groups, stretch, share):
             stretch = materialize(parts[0])
             waiting.append(parts[1])
-        opened = map_groups(
-            stretch, groups.keys, "point_id", find_centers, outcome, groups.tasks, history, inputs
-        ).withColumnsRenamed(
+        opened = groups.map_reduced(stretch, find_centers, outcome, history, inputs)
+        opened = opened.withColumnsRenamed(
             {"features": "center", "point_id": "opened_at", "_epoch": "epoch", "model_cost": "cost"}
         )
         history = history.unionByName(opened.select(*history.columns))
-        history = materialize(history.coalesce(groups.tasks))
+        history = materialize(history.coalesce(min(groups.tasks, groups.n_heavy)))
         if not waiting:
             return history
         later_points = waiting.pop().withColumns(inputs)
@@ -196,8 +206,7 @@ def cluster_online(
     def heavy() -> DataFrame:
         rows = groups.heavy_rows_for_passes()
         if history is None:
-            start = rows.select("model_key").limit(0)
-            start = start.to(extended(start.schema, _HISTORY))
+            start = empty_table(groups.spark, groups.keyed_schema(_HISTORY))
         else:
             start = groups.of_heavy(history)
         complete = _complete_history(groups, rows, rule_inputs, rule, start)

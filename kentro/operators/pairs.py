@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kentro.functions import vectors
 from kentro.kernels.pairs import closest
@@ -24,6 +23,8 @@ CLOSEST_PAIRS = 10
 
 PAIR_ORDER = ("distance", "point_a", "point_b")
 
+_PAIR = "point_a bigint, point_b bigint, distance double"
+
 # Heavy models are cut along this unit vector. It is oblique to all axes, so that neither a
 # constant component nor a grid of whole numbers puts many points at the same height.
 _SLANT = 1 / np.sqrt([2, 3, 5, 7, 11, 13, 17, 19])
@@ -37,11 +38,6 @@ _SLACK = "1e-12 * greatest(array_max(features), -array_min(features))"
 _TILE_CENTERS = 1024
 
 
-def _pair_schema(groups: Groups) -> StructType:
-    key = StructType([groups.schema["model_key"]])
-    return extended(key, "point_a bigint, point_b bigint, distance double")
-
-
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     return first_rows(pairs, ["model_key"], PAIR_ORDER, count)
 
@@ -61,7 +57,7 @@ def _pairs_by_slabs(groups: Groups, count: int) -> DataFrame:
     A model is cut into task-sized slabs by height. The closest pairs within slabs set a reach,
     and only points within that reach of another slab meet that slab's points.
     """
-    search, schema = partial(closest, count), _pair_schema(groups)
+    search, schema = partial(closest, count), groups.keyed_schema(_PAIR)
     slab_rows = f"greatest(bigint(group_size * ({groups.task_bytes} / {GROUP_BYTES})), 1)"
     rows = groups.with_sizes(with_position(groups.only_heavy(), [F.expr(_HEIGHT), "point_id"]))
     rows = rows.selectExpr(
@@ -85,7 +81,12 @@ def _pairs_by_slabs(groups: Groups, count: int) -> DataFrame:
         groups.map_heavy(rows, _with_slabs_in_reach, border_schema, slabs)
         .withColumn("other", F.explode(F.sequence("first_slab", "last_slab")))
         .where("other != slab")
-        .selectExpr(*POINT_COLUMNS, "least(slab, other) AS low", "greatest(slab, other) AS high")
+        .selectExpr(
+            *POINT_COLUMNS,
+            "least(slab, other) AS low",
+            "greatest(slab, other) AS high",
+            "slab < other AS side",
+        )
     )
     keys = ["model_key", "low", "high"]
     across = map_groups(meetings, keys, "point_id", search, schema, groups.tasks)
@@ -96,7 +97,7 @@ def closest_pairs(points: Points, count: int = CLOSEST_PAIRS) -> DataFrame:
     """The ``count`` closest pairs of each model, exactly: by distance, then by their ids."""
 
     def within_tasks(groups: Groups) -> DataFrame:
-        return groups.map_light(partial(closest, count), _pair_schema(groups))
+        return groups.map_light(partial(closest, count), groups.keyed_schema(_PAIR))
 
     def heavy() -> DataFrame:
         # Of equal vectors, only the first count+1 can be part of the first count pairs.

@@ -82,7 +82,7 @@ def with_previous(groups: Groups, order: Order, columns: Sequence[str]) -> DataF
 
 def leading_positions(groups: Groups, order: Order, count: int) -> DataFrame:
     """Like :func:`with_position` after cutting each group to its first ``count`` rows."""
-    rows = groups.combine(groups.light_rows, lambda: groups.heavy)
+    rows = groups.all_rows()
     columns = {
         "position": F.col("rank").cast("bigint") - 1,
         "group_size": F.count("*").over(Window.partitionBy(*groups.keys)),

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro.plans.lineage import materialize, with_column_once
-from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes
-from kentro.plans.tasks import Kernel, map_groups, map_with_broadcast, without_copies
+from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes, table_bytes
+from kentro.plans.tasks import Kernel, extended, map_groups, map_with_broadcast, without_copies
 
 GROUP_BYTES = "_group_bytes"
 _SALT = "_salt"
@@ -47,6 +47,7 @@ class Groups:
     schema: StructType
     task_bytes: int
     largest_bytes: int
+    n_heavy: int
     tasks: int
     light: DataFrame | None
     heavy: DataFrame | None
@@ -62,7 +63,12 @@ class Groups:
         light, heavy = (rows and rows.select(*columns) for rows in (self.light, self.heavy))
         return replace(self, light=light, heavy=heavy, schema=(light or heavy).schema)
 
+    def keyed_schema(self, columns: str) -> StructType:
+        """The schema of the keys followed by more columns, given as DDL."""
+        return extended(StructType([self.schema[key] for key in self.keys]), columns)
+
     def only_heavy(self) -> Groups:
+        """The same table without its light groups."""
         return replace(self, light=None)
 
     def light_rows(self) -> DataFrame:
@@ -70,6 +76,10 @@ class Groups:
         rows = self.light.repartition(self.tasks, *self.keys)
         return rows.dropDuplicates([*self.keys, self.row_id]) if self.drop_copies else rows
 
+    def all_rows(self) -> DataFrame:
+        """The light and the heavy groups together."""
+        return self.combine(self.light_rows, lambda: self.heavy)
+
     def heavy_rows_for_passes(self) -> DataFrame:
         """The heavy groups, stored first if every pass would otherwise have to sift them again."""
         sifted = self.drop_copies or self.light is not None
@@ -117,14 +127,36 @@ class Groups:
         return map_groups(self.light, self.keys, row_id, run, schema, self.tasks, side, derived)
 
     def map_heavy(
-        self, rows: DataFrame, kernel: Kernel, schema: StructType, side: DataFrame
+        self,
+        rows: DataFrame,
+        kernel: Kernel,
+        schema: StructType,
+        side: DataFrame,
+        side_bytes: int | None = None,
     ) -> DataFrame:
-        """Call ``kernel`` on arbitrary slices of heavy groups, with all side rows of the key."""
-        if fits_broadcast(side):
+        """Call ``kernel`` on arbitrary slices of heavy groups, with all side rows of the key.
+
+        ``side_bytes`` is the size of ``side``, if the caller has measured it already.
+        """
+        if side_bytes is None:
+            side_bytes = table_bytes(side)
+        if side_bytes <= Limits.of(self.spark).broadcast_bytes:
             return map_with_broadcast(rows, self.keys, kernel, schema, side)
         rows, side = self.salted(rows, side)
         return map_groups(rows, [*self.keys, _SALT], self.row_id, kernel, schema, self.tasks, side)
 
+    def map_reduced(
+        self,
+        rows: DataFrame,
+        kernel: Kernel,
+        schema: StructType,
+        side: DataFrame,
+        derived: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Call ``kernel`` once per heavy group, on rows that have been reduced to fit a task."""
+        tasks = min(self.tasks, self.n_heavy)
+        return map_groups(rows, self.keys, self.row_id, kernel, schema, tasks, side, derived)
+
     def map_rows(self, kernel: Kernel, schema: StructType, side: DataFrame) -> DataFrame:
         """Call a kernel that treats each row by itself on all groups."""
         return self.combine(
@@ -137,6 +169,7 @@ class _Sizes(NamedTuple):
     total_bytes: int
     heavy_bytes: int
     largest_bytes: int
+    n_heavy: int
     heavy_groups: DataFrame | None
 
 
@@ -155,14 +188,14 @@ def _measure(rows: DataFrame, keys: Sequence[str], limits: Limits) -> _Sizes:
         heavy = listed.filter(is_heavy).drop_columns("_all")
         each = heavy[GROUP_BYTES].to_pylist()
         table = F.broadcast(rows.sparkSession.createDataFrame(heavy)) if each else None
-        return _Sizes(total, sum(each), max(each, default=0), table)
+        return _Sizes(total, sum(each), max(each, default=0), len(each), table)
 
     sizes = materialize(sizes)
     total = sizes.agg(F.max(GROUP_BYTES)).first()[0]
     table = sizes.where(f"NOT _all AND {GROUP_BYTES} > {limits.task_bytes(total)}").drop("_all")
-    of_heavy, largest = table.agg(F.sum(GROUP_BYTES), F.max(GROUP_BYTES)).first()
+    of_heavy, largest, n = table.agg(F.sum(GROUP_BYTES), F.max(GROUP_BYTES), F.count("*")).first()
     table = F.broadcast(table) if fits_broadcast(table) else table
-    return _Sizes(total, of_heavy or 0, largest or 0, table)
+    return _Sizes(total, of_heavy or 0, largest or 0, n, table)
 
 
 def split_groups(
@@ -193,6 +226,7 @@ def split_groups(
         schema=rows.schema,
         task_bytes=limits.task_bytes(sizes.total_bytes),
         largest_bytes=sizes.largest_bytes,
+        n_heavy=sizes.n_heavy,
         tasks=limits.tasks(sizes.total_bytes),
         light=light,
         heavy=heavy,

@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -167,3 +167,8 @@ def without_copies(batch: pa.RecordBatch, row_id: str) -> pa.RecordBatch:
 def extended(schema: StructType, columns: str) -> StructType:
     """``schema`` followed by more columns, given as DDL."""
     return StructType(schema.fields + StructType.fromDDL(columns).fields).toNullable()
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognizes as empty."""
+    return spark.createDataFrame([], schema).limit(0)

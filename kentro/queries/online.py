@@ -16,6 +16,7 @@ from kentro.operators.online import (
     doubling_epochs,
     online_rule,
     two_stage_rule,
+    with_doubling_epochs,
 )
 from kentro.operators.points import by_model, renumbered, valid_points
 from kentro.plans.lineage import materialize, scratch_path
@@ -71,6 +72,23 @@ def two_stage_linear_cluster_files(spark: SparkSession, data_dir: str) -> DataFr
     return _two_stage(spark, data_dir, "linear")
 
 
+def _two_stage_keyed(spark: SparkSession, data_dir: str, gate: Gate) -> DataFrame:
+    points = materialize(with_doubling_epochs(keyed_points(spark, data_dir)))
+    rule = two_stage_rule(TARGET_K[gate], gate)
+    assignments = cluster_online(by_model(points, drop_copies=False), rule, epoch=F.col("epoch"))
+    return assignments.select("point_id", "model_key", "stage", *_OUTCOME)
+
+
+def two_stage_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each point under an independent two-stage model per key."""
+    return _two_stage_keyed(spark, data_dir, "sqrt")
+
+
+def two_stage_kmeans_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each point under a two-stage model per key that uses the linear gate."""
+    return _two_stage_keyed(spark, data_dir, "linear")
+
+
 def compare_online_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers, error and load on stage 2 of the three online algorithms on the vector lines."""
     points = by_model(file_points(spark, data_dir), drop_copies=False)

@@ -42,6 +42,8 @@ def replay_table(
         "output_path": output_path or f"{work}/output",
         "checkpoint_path": f"{work}/checkpoint",
     }
+    if "line" in rows.columns:
+        arguments["file_format"] = "parquet"
     delivery = F.expr("batch_no" if "batch_no" in rows.columns else f"pmod(hash(*), {_PARTS})")
     replay({paths["input_path"]: rows}, delivery, lambda: job(spark, **paths, **arguments))
     return paths["output_path"]
@@ -104,7 +106,7 @@ def stream_timed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     log = keyed.log_table(spark, work)
     clock = keyed.stream_timed_snapshots(spark, f"{work}/run", work, f"{work}/checkpoint")
     try:
-        replay_table(spark, data_dir, "points", keyed.stream_cluster_points, f"{work}/run", k=K)
+        replay_table(spark, data_dir, "points", keyed.stream_messages, f"{work}/run", k=K)
         # The tick that is under way may still show earlier models; the one after it cannot.
         last_tick = len(log.steps()) + 2
         while len(log.steps()) < last_tick and not clock.awaitTermination(0.05):

@@ -39,8 +39,7 @@ DOCUMENT_WORD_COUNTS_SQL = f"SELECT word, count(*) AS occurrences FROM ({TOKENS_
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of each word, after all text lines have streamed by."""
-    job = word_streams.stream_word_count
-    output = replay_table(spark, data_dir, "text_lines", job, file_format="parquet")
+    output = replay_table(spark, data_dir, "text_lines", word_streams.stream_word_count)
     return word_streams.current_counts(spark, output)
 
 
@@ -54,6 +53,5 @@ GROUP BY word
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the streamed lines, from a summary of fixed size."""
-    job = word_streams.stream_frequent_words
-    output = replay_table(spark, data_dir, "text_lines", job, file_format="parquet")
+    output = replay_table(spark, data_dir, "text_lines", word_streams.stream_frequent_words)
     return words.frequent_words(word_streams.summary_table(spark, output).latest(), FREQUENT_SHARE)

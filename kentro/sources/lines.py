@@ -12,46 +12,54 @@ from kentro.sources.folders import Folders, publishing
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
 
+def located(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a batch or streaming text source with its place, for :func:`numbered`."""
+    return text.selectExpr(
+        "value AS line", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
+    )
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` and ``file_name`` of all files below ``path``, ready for :func:`numbered`.
+    """The :func:`located` lines of all files below ``path``."""
+    return located(spark.read.text(path, recursiveFileLookup=True))
 
-    A file's name is its path from ``path`` on. A sub-folder of ``part-`` files, as Spark and
-    Hadoop write them, counts as one file whose parts follow each other in name order.
-    """
-    scan = spark.read.text(path, recursiveFileLookup=True)
-    levels = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
+
+def _name_below(spark: SparkSession, path: str, url: str) -> Column:
+    levels = F.split(F.parse_url(url, F.lit("PATH")), "/")
     first = F.least(F.lit(Folders(spark).depth(path) + 2), F.size(levels))
     encoded = F.array_join(F.slice(levels, first, F.size(levels)), "/")
     name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return scan.select(
-        F.col("value").alias("line"),
-        F.regexp_replace(name, r"/part-[0-9][^/]*\z", "").alias("file_name"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    return F.regexp_replace(name, r"/part-[0-9][^/]*\z", "")
+
 
+def numbered(scan: DataFrame, path: str, counters: Mapping[str, Column]) -> DataFrame:
+    """Add ``file_name``, ``line_no`` from 1, and running counts over all files in name order.
 
-def numbered(scan: DataFrame, counters: Mapping[str, Column]) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, and running counts over all files in name order.
+    A file's name is its path from ``path`` on. A sub-folder of ``part-`` files, as Spark and
+    Hadoop write them, counts as one file whose parts follow each other in name order.
 
     Each entry of ``counters`` names a count and says which lines it includes. Lines are counted
     within their input split, and the totals of the earlier splits are added, so a huge file is
     never handled by one task. Only the one-row totals of the splits are summed in order.
     """
-    split = ["file_name", "_split"]
-    counted = {"line_no": F.lit(True), **counters}
-    totals = scan.groupBy(*split).agg(*(F.count_if(which).alias(n) for n, which in counted.items()))
-    in_file = Window.partitionBy("file_name").orderBy("_split")
-    scopes = {"line_no": in_file, **dict.fromkeys(counters, Window.orderBy(*split))}
+    split, counted = ["_file", "_start"], {"line_no": F.lit(True), **counters}
+    totals = (
+        scan.groupBy(*split)
+        .agg(*(F.count_if(which).alias(name) for name, which in counted.items()))
+        .withColumn("file_name", _name_below(scan.sparkSession, path, "_file"))
+    )
+    scopes = dict.fromkeys(counters, Window.orderBy("file_name", *split))
+    scopes["line_no"] = Window.partitionBy("file_name").orderBy(*split)
     earlier = [(F.sum(name).over(scopes[name]) - F.col(name)).alias(name) for name in counted]
-    offsets = totals.select(*split, F.struct(*earlier).alias("_earlier"))
+    offsets = totals.select(*split, "file_name", F.struct(*earlier).alias("_earlier"))
 
     so_far = Window.partitionBy(*split).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     numbers = {
         name: F.col("_earlier")[name] + F.count_if(which).over(so_far)
         for name, which in counted.items()
     }
-    return scan.join(offsets, split).withColumns(numbers).drop("_split", "_row", "_earlier")
+    in_order = scan.withColumn("_row", F.monotonically_increasing_id())
+    return in_order.join(offsets, split).withColumns(numbers).drop(*split, "_row", "_earlier")
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -67,7 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(spark, path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
     else:
-        lines = numbered(scan_text(spark, path), {"line_id": F.lit(True)})
+        lines = numbered(scan_text(spark, path), path, {"line_id": F.lit(True)})
     return lines.select("line_id", "file_name", "line")
 
 

@@ -67,4 +67,4 @@ def read_vector_files(spark: SparkSession, path: str) -> DataFrame:
     ``point_no`` counts the well-formed lines from 1, by file name and then by line.
     """
     parsed = with_features(scan_text(spark, path))
-    return numbered(parsed, {"point_no": F.isnotnull("features")})
+    return numbered(parsed, path, {"point_no": F.isnotnull("features")})

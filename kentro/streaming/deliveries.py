@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kentro.sources.lines import located, numbered
 from kentro.sources.steps import step_name
 from kentro.sources.tables import SCHEMAS
 
@@ -15,6 +18,10 @@ StepHandler = Callable[[str, DataFrame], None]
 # The same, with the number of the delivery in between.
 DeliveryHandler = Callable[[str, int, DataFrame], None]
 
+LineFormat = Literal["text", "parquet"]
+
+_IDS_PER_DELIVERY = 2**38
+
 # By default Spark skips a file that is a week older than the newest; late files must count.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "3650d"}
 
@@ -48,6 +55,35 @@ def start_deliveries(
     return start_steps(stream, checkpoint_path, in_order)
 
 
+def start_line_deliveries(
+    spark: SparkSession,
+    folder: str,
+    file_format: LineFormat,
+    checkpoint_path: str,
+    handle: DeliveryHandler,
+) -> StreamingQuery:
+    """Like :func:`start_deliveries`, for lines with the columns of the table ``vector_lines``.
+
+    Plain text files have no ids or delivery numbers. Those that arrive together count as one
+    delivery, and their lines get rising ids in the order of file name and place in the file.
+    """
+    if file_format == "parquet":
+        return start_deliveries(watch(spark, folder, "vector_lines"), checkpoint_path, handle)
+
+    def with_ids(step: str, batch: DataFrame) -> None:
+        batch_no = int(step)
+        lines = numbered(batch, folder, {"n": F.lit(True)}).selectExpr(
+            f"{batch_no * _IDS_PER_DELIVERY} + n AS line_id",
+            "file_name",
+            "line",
+            f"{batch_no} AS batch_no",
+        )
+        handle(step, batch_no, lines)
+
+    text = spark.readStream.options(**WATCH_OPTIONS).text(folder)
+    return start_steps(located(text), checkpoint_path, with_ids)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until a query has handled everything that is in its folder now."""
     # The first wait may end on a listing that was already under way.

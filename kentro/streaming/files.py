@@ -1,7 +1,9 @@
-"""Streaming jobs on arriving vector files, which come as Parquet files of numbered lines."""
+"""Streaming jobs on arriving vector files: plain text, or Parquet files of numbered lines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +15,15 @@ from kentro.plans.parallel import side_by_side
 from kentro.sources.steps import StepTable
 from kentro.sources.tables import SCHEMAS
 from kentro.sources.vector_files import malformed_lines, points_of, with_features
-from kentro.streaming.deliveries import start_deliveries, start_steps, watch
+from kentro.streaming.deliveries import DeliveryHandler, LineFormat, start_line_deliveries
 from kentro.streaming.online_run import OnlineRun
 
 
+def lines_table(spark: SparkSession, output_path: str) -> StepTable:
+    """All lines so far, with their ids."""
+    return StepTable(spark, f"{output_path}/lines", SCHEMAS["vector_lines"])
+
+
 def points_table(spark: SparkSession, output_path: str) -> StepTable:
     """The well-formed lines so far, as vectors."""
     schema = "line_id bigint, file_name string, batch_no int, features array<double>"
@@ -28,37 +35,55 @@ def quarantine_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/quarantine", SCHEMAS["vector_lines"])
 
 
-def stream_ingest(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str
-) -> StreamingQuery:
-    """Append arriving lines to the ``points`` table, or to the ``quarantine`` if malformed."""
-    points, quarantine = points_table(spark, output_path), quarantine_table(spark, output_path)
+def _parsing(
+    spark: SparkSession, output_path: str, use: Callable[[str, DataFrame], object]
+) -> DeliveryHandler:
+    """A handler that quarantines a step's malformed lines and passes the others to ``use``."""
+    quarantine = quarantine_table(spark, output_path)
 
-    def handle(step: str, parsed: DataFrame) -> None:
+    def handle(step: str, _batch_no: int, lines: DataFrame) -> None:
+        parsed = materialize(with_features(lines))
         side_by_side(
             spark,
-            lambda: points.commit(step, lambda: parsed.where("features IS NOT NULL")),
+            lambda: use(step, parsed.where("features IS NOT NULL")),
             lambda: quarantine.commit(step, lambda: malformed_lines(parsed)),
         )
 
-    lines = watch(spark, input_path, "vector_lines")
-    return start_steps(with_features(lines), checkpoint_path, handle)
+    return handle
+
+
+def _clustering(spark: SparkSession, rule: Rule, output_path: str) -> DeliveryHandler:
+    run = OnlineRun(spark, rule, output_path)
 
+    def cluster(step: str, parsed: DataFrame) -> None:
+        run.advance(step, points_of(parsed, "batch_no"), drop_copies=False)
 
-def _start_clustering(
-    spark: SparkSession, rule: Rule, input_path: str, output_path: str, checkpoint_path: str
+    return _parsing(spark, output_path, cluster)
+
+
+def stream_lines(
+    spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str
 ) -> StreamingQuery:
-    run, quarantine = OnlineRun(spark, rule, output_path), quarantine_table(spark, output_path)
+    """Number the lines of arriving text files, and append them to the table ``lines``."""
+    table = lines_table(spark, output_path)
 
     def handle(step: str, _batch_no: int, lines: DataFrame) -> None:
-        parsed = materialize(with_features(lines))
-        side_by_side(
-            spark,
-            lambda: run.advance(step, points_of(parsed, "batch_no"), drop_copies=False),
-            lambda: quarantine.commit(step, lambda: malformed_lines(parsed)),
-        )
+        table.commit(step, lambda: lines)
+
+    return start_line_deliveries(spark, input_path, "text", checkpoint_path, handle)
+
 
-    return start_deliveries(watch(spark, input_path, "vector_lines"), checkpoint_path, handle)
+def stream_ingest(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    file_format: LineFormat = "text",
+) -> StreamingQuery:
+    """Append arriving lines to the ``points`` table, or to the ``quarantine`` if malformed."""
+    points = points_table(spark, output_path)
+    handle = _parsing(spark, output_path, lambda step, parsed: points.commit(step, lambda: parsed))
+    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)
 
 
 def stream_cluster_files(
@@ -67,10 +92,12 @@ def stream_cluster_files(
     input_path: str,
     output_path: str,
     checkpoint_path: str,
+    file_format: LineFormat = "text",
     seed: int = DEFAULT_SEED,
 ) -> StreamingQuery:
     """Keep one online model over all arriving vector files, and append its ``assignments``."""
-    return _start_clustering(spark, online_rule(k, seed), input_path, output_path, checkpoint_path)
+    handle = _clustering(spark, online_rule(k, seed), output_path)
+    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)
 
 
 def stream_two_stage(
@@ -79,9 +106,10 @@ def stream_two_stage(
     input_path: str,
     output_path: str,
     checkpoint_path: str,
+    file_format: LineFormat = "text",
     gate: Gate = "sqrt",
     seed: int = DEFAULT_SEED,
 ) -> StreamingQuery:
     """Cluster arriving vector files in two stages; stage 1 learns of new centers per delivery."""
-    rule = two_stage_rule(target_k, gate, seed)
-    return _start_clustering(spark, rule, input_path, output_path, checkpoint_path)
+    handle = _clustering(spark, two_stage_rule(target_k, gate, seed), output_path)
+    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,12 @@ from kentro.operators.models import top_centers
 from kentro.operators.online import online_rule
 from kentro.operators.points import invalid_points, valid_points
 from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
-from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
 from kentro.sources import snapshot_log
 from kentro.sources.steps import VERSIONS_KEPT, StepTable, step_name
 from kentro.sources.tables import SCHEMAS
 from kentro.streaming.deliveries import start_deliveries, watch
-from kentro.streaming.online_run import (
-    STEPS_PER_VERSION,
-    OnlineRun,
-    assignments_table,
-    current_models,
-)
+from kentro.streaming.online_run import STEPS_PER_VERSION, OnlineRun
 
 # Takes a step, its delivery number, and the models that got points in it.
 Publisher = Callable[[str, int, DataFrame], None]
@@ -49,6 +42,12 @@ def centroids_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/centroids", schema, keep=VERSIONS_KEPT)
 
 
+def messages_table(spark: SparkSession, output_path: str) -> StepTable:
+    """Versions of all models' snapshot messages, of which the latest is the current one."""
+    schema = "model_key bigint, message string"
+    return StepTable(spark, f"{output_path}/messages", schema, keep=VERSIONS_KEPT)
+
+
 def log_table(spark: SparkSession, output_path: str) -> StepTable:
     """The text files of :func:`stream_timed_snapshots`."""
     return StepTable(spark, f"{output_path}/log", "line string", file_format="text")
@@ -78,6 +77,12 @@ def _start(
     return start_deliveries(watch(spark, input_path, "points"), checkpoint_path, handle)
 
 
+def _upsert(versions: StepTable, step: str, changed: DataFrame, fresh: DataFrame) -> None:
+    """Save a version in which ``fresh`` replaces all rows of the changed models."""
+    kept = versions.latest(before=step).join(changed, "model_key", "left_anti")
+    versions.commit(step, lambda: fresh.select(*kept.columns).unionByName(kept))
+
+
 def stream_cluster_points(
     spark: SparkSession,
     k: int,
@@ -121,9 +126,24 @@ def stream_centroids(
 
     def publish(step: str, batch_no: int, changed: DataFrame) -> None:
         fresh = cluster_rows(recluster(take_snapshots(changed), k), "model_key")
-        fresh = fresh.drop("weight").withColumn("batch_no", F.lit(batch_no))
-        kept = versions.latest(before=step).join(changed, "model_key", "left_anti")
-        versions.commit(step, lambda: fresh.unionByName(kept))
+        _upsert(versions, step, changed, fresh.withColumn("batch_no", F.lit(batch_no)))
+
+    return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path, publish)
+
+
+def stream_messages(
+    spark: SparkSession,
+    k: int,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    seed: int = DEFAULT_SEED,
+) -> StreamingQuery:
+    """Cluster arriving points, and keep the ``messages`` that list each model's top centers."""
+    versions = messages_table(spark, output_path)
+
+    def publish(step: str, _batch_no: int, changed: DataFrame) -> None:
+        _upsert(versions, step, changed, snapshot_log.snapshot_messages(take_snapshots(changed)))
 
     return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path, publish)
 
@@ -137,23 +157,15 @@ def stream_timed_snapshots(
 ) -> StreamingQuery:
     """Write the heaviest centers of a running job's models to a ``log``, by the wall clock.
 
-    ``run_path`` is the output path of any streaming job that clusters. Its newest models are
-    logged at every tick, whether or not points have arrived. If writing takes longer than the
-    interval, the ticks that were missed are left out.
+    ``run_path`` is the output path of ``stream_messages``. Its current messages are logged at
+    every tick, whether or not points have arrived. If writing takes longer than the interval,
+    the ticks that were missed are left out.
     """
-    progress, log = assignments_table(spark, run_path), log_table(spark, output_path)
-
-    @lru_cache(maxsize=1)
-    def messages_after(_n_steps: int) -> DataFrame:
-        snapshots = take_snapshots(current_models(spark, run_path))
-        return materialize(snapshot_log.snapshot_messages(snapshots))
-
-    def current_lines() -> DataFrame:
-        line = snapshot_log.log_line(F.current_timestamp(), F.col("message"))
-        return messages_after(len(progress.steps())).select(line.alias("line"))
+    messages, log = messages_table(spark, run_path), log_table(spark, output_path)
+    line = snapshot_log.log_line(F.current_timestamp(), F.col("message")).alias("line")
 
     def tick(_: DataFrame, number: int) -> None:
-        log.commit(step_name(number), current_lines)
+        log.commit(step_name(number), lambda: messages.latest().select(line))
 
     return (
         spark.readStream.format("rate-micro-batch")

@@ -13,7 +13,7 @@ from kentro.plans.tasks import without_copies
 from kentro.sources import snapshot_log
 from kentro.sources.steps import StepTable
 from kentro.sources.tables import SCHEMAS
-from kentro.streaming.deliveries import start_steps, watch
+from kentro.streaming.deliveries import LineFormat, start_line_deliveries, start_steps, watch
 
 
 def history_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -40,9 +40,10 @@ def stream_recluster(
     input_path: str,
     output_path: str,
     checkpoint_path: str,
+    file_format: LineFormat = "text",
     max_iterations: int = MAX_ITERATIONS,
 ) -> StreamingQuery:
-    """Append k ``centroids`` for each snapshot in arriving log lines."""
+    """Append k ``centroids`` for each snapshot in arriving log files or tables of their lines."""
     stopping, history = Stopping(max_iterations), history_table(spark, output_path)
     quarantine = StepTable(spark, f"{output_path}/quarantine", SCHEMAS["report_log"])
 
@@ -56,5 +57,10 @@ def stream_recluster(
             lambda: quarantine.commit(step, lambda: snapshot_log.unreadable_lines(parsed)),
         )
 
+    def handle_text(step: str, _batch_no: int, lines: DataFrame) -> None:
+        handle(step, snapshot_log.with_snapshot_text(lines))
+
+    if file_format == "text":
+        return start_line_deliveries(spark, input_path, "text", checkpoint_path, handle_text)
     lines = snapshot_log.with_snapshot_text(watch(spark, input_path, "report_log"))
     return start_steps(_first_arrivals(lines), checkpoint_path, handle)

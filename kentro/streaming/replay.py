@@ -13,15 +13,20 @@ from kentro.streaming.deliveries import drain
 _PREFIX = "delivery="
 
 
-def write_deliveries(rows: DataFrame, delivery: Column, folder: str) -> dict[int, str]:
+def write_deliveries(
+    rows: DataFrame, delivery: Column, folder: str, file_format: str = "parquet"
+) -> dict[int, str]:
     """Write each delivery to a sub-folder of its own, and return these in ascending order."""
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(folder, file_format)
     names = Folders(rows.sparkSession).names(folder, f"{_PREFIX}*")
     return dict(sorted((int(name.removeprefix(_PREFIX)), f"{folder}/{name}") for name in names))
 
 
 def replay(
-    inputs: Mapping[str, DataFrame], delivery: Column, start: Callable[[], StreamingQuery]
+    inputs: Mapping[str, DataFrame],
+    delivery: Column,
+    start: Callable[[], StreamingQuery],
+    file_format: str = "parquet",
 ) -> None:
     """Start a job, feed it tables as they once arrived, and stop it when it has handled them.
 
@@ -32,13 +37,18 @@ def replay(
     pending = {}
     for inbox, rows in inputs.items():
         folders.create(inbox)
-        pending[inbox] = write_deliveries(rows, delivery, f"{inbox}-pending")
-    query = start()
+        pending[inbox] = write_deliveries(rows, delivery, f"{inbox}-pending", file_format)
+    query = None
     try:
         for number in sorted(set().union(*pending.values())):
             for inbox, deliveries in pending.items():
                 if number in deliveries:
                     folders.move(deliveries[number], f"{inbox}/delivery-{number}")
+            query = query if query and query.isActive else start()
             drain(query)
+            if len(inputs) > 1:
+                # Several folders cannot be filled at one stroke, so the job waits for that.
+                query.stop()
     finally:
-        query.stop()
+        if query:
+            query.stop()

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kentro.operators.words import SUMMARY_SCHEMA, updated_summary, word_count
 from kentro.sources.steps import VERSIONS_KEPT, StepTable
-from kentro.streaming.deliveries import WATCH_OPTIONS, start_steps
-
-LineFormat = Literal["text", "parquet"]
+from kentro.streaming.deliveries import WATCH_OPTIONS, LineFormat, start_steps
 
 
 def _watch_lines(spark: SparkSession, folder: str, file_format: LineFormat) -> DataFrame:

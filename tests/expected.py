@@ -161,6 +161,16 @@ def two_stage_linear_cluster_files(tables):
     return pick(file_run(tables, "two_stage_linear")[1], "line_id stage role center_id distance")
 
 
+def two_stage_kmeans(tables, variant="two_stage"):
+    for rows in keyed_points(tables).values():
+        outcomes = run(OnlineModel(*VARIANTS[variant]), rows, lambda place: place.bit_count() == 1)
+        yield from pick(outcomes, "point_id model_key stage role center_id distance")
+
+
+def two_stage_kmeans_linear(tables):
+    return two_stage_kmeans(tables, "two_stage_linear")
+
+
 def compare_online_variants(tables):
     return [{"variant": name, **summary(*file_run(tables, name))} for name in VARIANTS]
 

@@ -128,6 +128,21 @@ def test_a_run_resumes_from_the_checkpoint_of_another(spark, odd_tables, tmp_pat
     assert_same_rows(outcome.union(rest).select(*in_one_go[0]), in_one_go)
 
 
+def test_a_first_run_leaves_a_sound_checkpoint(spark, odd_tables, tmp_path):
+    points = spark.read.parquet(table_path(odd_tables.folder, "points"))
+    early, late, first, second = (str(tmp_path / name) for name in ("early", "late", "1", "2"))
+    points.where("point_id < 4000").write.parquet(early)
+    points.where("point_id >= 4000").write.parquet(late)
+    clustering.cluster_points(spark, 30, early, first)
+    clustering.save_checkpoint(spark, f"{first}/assignments", first)
+    report = ingest.validate_checkpoint(spark, f"{first}/checkpoint", first)
+    assert set(tuples_of(report, "status")) == {("ok",), ("seeding",)}
+
+    rest = saved_models.resume_clustering(spark, late, f"{first}/checkpoint", second)
+    in_one_go = [row for row in expected.online_kmeans_keyed(odd_tables) if row["point_id"] >= 4000]
+    assert_same_rows(rest.select(*in_one_go[0]), in_one_go)
+
+
 def test_two_stage_run_continues_after_its_last_saved_delivery(spark, odd_tables, tmp_path):
     arguments = (table_path(odd_tables.folder, "points"), odd_tables.folder, str(tmp_path))
     with failing_commit("centers", after=1), pytest.raises(OSError):

@@ -14,6 +14,8 @@ QUERIES = [
     online.online_kmeans_global,
     online.two_stage_cluster_files,
     online.two_stage_linear_cluster_files,
+    online.two_stage_kmeans,
+    online.two_stage_kmeans_linear,
     online.compare_online_variants,
     online.centers_with_weights,
     online.heaviest_event_clusters,

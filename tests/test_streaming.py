@@ -36,6 +36,8 @@ def run_with_restarts(spark, odd_tables, tmp_path):
 
     def run(job, inputs, failing_table, is_first="batch_no <= 1", **arguments):
         paths = {name: str(tmp_path / name) for name in (*inputs, "output_path", "checkpoint_path")}
+        if inputs["input_path"] != "points":
+            arguments["file_format"] = "parquet"
 
         def deliver(name, condition):
             for parameter, table in inputs.items():
@@ -133,6 +135,30 @@ def test_log_lines_that_come_again_later_count_once(spark, odd_tables, run_with_
     assert_table_is(history, expected.stream_recluster(odd_tables))
 
 
+def test_plain_vector_files_are_clustered_in_arrival_order(spark, tmp_path):
+    inbox, output = tmp_path / "vectors", str(tmp_path / "output")
+    inbox.mkdir()
+    command = ["stream-cluster-files", "16", str(inbox), output, str(tmp_path / "state"), "--once"]
+    (inbox / "c.csv").write_text("3\n")
+    (inbox / "b.csv").write_text("1\n\n2\n")
+    cli.main(command)
+    (inbox / "a.csv").write_text("4\n")
+    cli.main(command)
+    assignments = assignments_table(spark, output).read()
+    assert tuples_of(assignments, "center_id", "features") == [(i, [i]) for i in (1, 2, 3, 4)]
+    assert tuples_of(files.quarantine_table(spark, output).read()) == [(2, "b.csv", "", 0)]
+
+
+def test_plain_log_files_are_followed(spark, tmp_path):
+    inbox, output = tmp_path / "logs", str(tmp_path / "output")
+    inbox.mkdir()
+    # This log is made up for the test.
+    (inbox / "worker.log").write_text("started\n - g: [[0], [1], [10], [11]]\n")
+    cli.main(["stream-recluster", "2", str(inbox), output, str(tmp_path / "state"), "--once"])
+    history = logs.history_table(spark, output).read()
+    assert tuples_of(history, "cluster_id", "centroid") == [(0, [10.5]), (1, [0.5])]
+
+
 def test_word_count_emits_only_changed_totals(spark, tmp_path):
     inbox, output = tmp_path / "lines", str(tmp_path / "output")
     inbox.mkdir()
