@@ -91,7 +91,7 @@ def count_words(spark: SparkSession, input_path: str, output_path: str) -> DataF
 
 def validate_vector_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write a ``report`` per vector file, and all malformed lines to the ``quarantine``."""
-    parsed = with_features(on_all_cores(read_lines(spark, input_path)))
+    parsed = with_features(read_lines(spark, input_path))
     report, _ = side_by_side(
         spark,
         lambda: write_table(validation.vector_file_report(parsed), f"{output_path}/report"),

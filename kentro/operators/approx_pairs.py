@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.functions.draws import DEFAULT_SEED
-from kentro.kernels.vectors import Vectors
+from kentro.kernels.vectors import Vectors, distance_table
 from kentro.operators.pairs import CLOSEST_PAIRS, PAIR_ORDER, closest_pairs
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import first_rows
 from kentro.plans.skew import as_one_model
 
-# The width of a projection's cells, in typical distances between two vectors.
+# Hashing is tuned on the distances within a sample of this many vectors. A projection's cells are
+# twice as wide as a low quantile of them, which neither outliers nor distant clusters inflate.
+_SAMPLE_ROWS = 256
+_NEAR_QUANTILE = 0.02
 _CELL_WIDTH = 2.0
+_MAX_PROJECTIONS = 64
 # Tables are searched a few at a time: that bounds the shuffle, and close finds make more needless.
 _TABLES_AT_ONCE = 8
 # Shuffling a vector into one more table costs about as much as comparing it with this many others.
@@ -75,14 +79,19 @@ class _HashFamily:
         return points.withColumn("model_key", F.explode(buckets("features")))
 
 
-def _size_and_typical_distance(points: DataFrame) -> tuple[int, float]:
-    """The number of points, and the root mean square distance between two of them."""
-    by_place = points.select(F.posexplode("features")).groupBy("pos")
-    moments = by_place.agg(
-        F.expr("count(*) AS n"), F.expr("sum(col) AS total"), F.expr("sum(col * col) AS power")
-    )
-    n, power, bias = moments.selectExpr("max(n)", "sum(power)", "sum(total * total)").first()
-    return (n, math.sqrt(2 * max(power / n - bias / n**2, 0))) if n else (0, 0.0)
+def _tuned_family(points: DataFrame, bucket_share: float, seed: int) -> _HashFamily:
+    """Hash functions under which a point shares its bucket with about this share of the others."""
+    distinct = points.select("features").distinct()
+    sample = distinct.orderBy(F.xxhash64("features")).limit(_SAMPLE_ROWS).toArrow()
+    matrix = Vectors.of(sample["features"].combine_chunks()).padded()
+    table = np.triu(distance_table(matrix, matrix))
+    distances = table[table > 0]
+    if not len(distances):
+        return _HashFamily(0, 1.0, seed)
+    width = _CELL_WIDTH * float(np.quantile(distances, _NEAR_QUANTILE))
+    chances = np.array([_same_cell_chance(distance, width) for distance in distances])
+    enough = (n for n in range(_MAX_PROJECTIONS) if (chances**n).mean() <= bucket_share)
+    return _HashFamily(next(enough, _MAX_PROJECTIONS), width, seed)
 
 
 def approx_closest_pairs(
@@ -107,12 +116,12 @@ def approx_closest_pairs(
         best = first_rows(pairs.distinct(), [], PAIR_ORDER, count)
         return best.select("rank", "point_a", "point_b", "distance")
 
-    n, typical = _size_and_typical_distance(points)
-    affordable_tables = n // (3 * bucket_rows)
-    if affordable_tables < _TABLES_AT_ONCE or not 0 < typical < math.inf:
+    n_points = points.count()
+    # Per point, a table costs a shuffle and half a bucket; the exact search, half of all points.
+    affordable_tables = n_points // (3 * bucket_rows)
+    if affordable_tables < _TABLES_AT_ONCE:
         return ranked(search(points))
-    n_projections = math.log(bucket_rows / n, _same_cell_chance(1, _CELL_WIDTH))
-    family = _HashFamily(math.ceil(n_projections), _CELL_WIDTH * typical, seed)
+    family = _tuned_family(points, bucket_rows / n_points, seed)
 
     found, n_searched, n_needed = None, 0, 1
     while n_searched < n_needed:

@@ -5,19 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.functions import vectors
 from kentro.kernels.pairs import closest
-from kentro.kernels.vectors import with_columns
 from kentro.operators.points import POINT_COLUMNS, Points, by_model, is_valid_point, valid_points
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import first_rows, with_position
 from kentro.plans.sizing import Limits
 from kentro.plans.skew import GROUP_BYTES, Groups, lookup
-from kentro.plans.tasks import extended, map_groups
+from kentro.plans.tasks import map_groups
 
 CLOSEST_PAIRS = 10
 
@@ -42,13 +40,25 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return first_rows(pairs, ["model_key"], PAIR_ORDER, count)
 
 
-def _with_slabs_in_reach(rows: pa.RecordBatch, slabs: pa.RecordBatch) -> pa.RecordBatch:
-    heights = rows["height"].to_numpy()
-    reach = slabs["reach"][0].as_py() * (1 + 1e-9) + rows["slack"].to_numpy()
-    bottoms, tops = np.sort(slabs["bottom"].to_numpy()), np.sort(slabs["top"].to_numpy())
-    first = np.searchsorted(tops, heights - reach)
-    last = np.searchsorted(bottoms, heights + reach, side="right") - 1
-    return with_columns(rows, first_slab=first, last_slab=last).filter(first < last)
+def _borders(slabs: DataFrame) -> DataFrame:
+    """For each slab and ``other`` one within reach, the heights ``low`` to ``high`` near that one.
+
+    There is one slab per task load of points, so even a huge model has few enough for a window.
+    """
+    bottoms = slabs.selectExpr("model_key", "bottom AS height", "slab AS begun")
+    tops = slabs.selectExpr("model_key", "top + reach AS height", "slab")
+    last_begun = F.max("begun").over(Window.partitionBy("model_key").orderBy("height"))
+    neighbors = (
+        bottoms.unionByName(tops, allowMissingColumns=True)
+        .withColumn("last", last_begun)
+        .where("last > slab")
+        .selectExpr("model_key", "slab AS a", "explode(sequence(slab + 1, last)) AS b")
+        .selectExpr("model_key", "stack(2, a, b, b, a) AS (slab, other)")
+    )
+    near = slabs.selectExpr(
+        "model_key", "slab AS other", "bottom - reach AS low", "top + reach AS high"
+    )
+    return neighbors.join(near, ["model_key", "other"])
 
 
 def _pairs_by_slabs(groups: Groups, count: int) -> DataFrame:
@@ -69,26 +79,25 @@ def _pairs_by_slabs(groups: Groups, count: int) -> DataFrame:
     within = map_groups(rows, ["model_key", "slab"], "point_id", search, schema, groups.tasks)
     within = materialize(_best(within, count))
 
-    reach = within.where(F.col("rank") == count).selectExpr("model_key", "distance AS reach")
+    bounds = within.where(F.col("rank") == count).select("model_key", "distance")
+    reach = "coalesce(distance, double('Infinity')) * (1 + 1e-9) + slack"
     slabs = materialize(
         rows.groupBy("model_key", "slab")
-        .agg(F.min("height").alias("bottom"), F.max("height").alias("top"))
-        .join(reach, "model_key", "left")
-        .fillna({"reach": float("inf")})
+        .agg(*map(F.expr, ["min(height) AS bottom", "max(height) AS top", "max(slack) AS slack"]))
+        .join(bounds, "model_key", "left")
+        .withColumn("reach", F.expr(reach))
     )
-    border_schema = extended(rows.schema, "first_slab bigint, last_slab bigint")
     meetings = (
-        groups.map_heavy(rows, _with_slabs_in_reach, border_schema, slabs)
-        .withColumn("other", F.explode(F.sequence("first_slab", "last_slab")))
-        .where("other != slab")
+        lookup(rows, materialize(_borders(slabs)), ["model_key", "slab"], "point_id")
+        .where("height BETWEEN low AND high")
         .selectExpr(
             *POINT_COLUMNS,
-            "least(slab, other) AS low",
-            "greatest(slab, other) AS high",
+            "least(slab, other) AS lower_slab",
+            "greatest(slab, other) AS upper_slab",
             "slab < other AS side",
         )
     )
-    keys = ["model_key", "low", "high"]
+    keys = ["model_key", "lower_slab", "upper_slab"]
     across = map_groups(meetings, keys, "point_id", search, schema, groups.tasks)
     return within.drop("rank").unionByName(across).distinct()
 

@@ -95,10 +95,7 @@ def collect_if_few(rows: DataFrame) -> pa.Table | None:
     return pa.Table.from_pylist([row.asDict() for row in found], to_arrow_schema(rows.schema))
 
 
-def on_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread rows before costly per-row work if their scan has fewer splits than there are cores.
-
-    ``like`` is that scan, if ``rows`` is something derived from it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if (like or rows).rdd.getNumPartitions() < cores else rows
+def on_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+    """Spread a scan of fewer splits than cores before costly per-row work; leave others alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan

@@ -38,6 +38,9 @@ class Groups:
     ``light`` or ``heavy`` is None if there are no such groups, so that no job is spent on them.
     With ``drop_copies``, ``heavy`` holds each ``row_id`` once, while ``light`` loses its copies
     only in the shuffle that brings each group together.
+
+    A group is heavy above ``task_bytes``. There are ``n_heavy`` of those, listed in
+    ``heavy_sizes``, with ``largest_bytes`` at most. A shuffle of the table has ``tasks`` parts.
     """
 
     spark: SparkSession
@@ -60,8 +63,9 @@ class Groups:
 
     def select(self, *columns: str) -> Groups:
         """The same groups with fewer columns, which must include the keys and the row id."""
-        light, heavy = (rows and rows.select(*columns) for rows in (self.light, self.heavy))
-        return replace(self, light=light, heavy=heavy, schema=(light or heavy).schema)
+        parts = {"light": self.light, "heavy": self.heavy}
+        narrow = {name: rows.select(*columns) for name, rows in parts.items() if rows is not None}
+        return replace(self, **narrow, schema=StructType([self.schema[name] for name in columns]))
 
     def keyed_schema(self, columns: str) -> StructType:
         """The schema of the keys followed by more columns, given as DDL."""

@@ -8,10 +8,10 @@ from kentro.functions.vectors import is_valid
 from kentro.operators.nearest import nearest_center
 from kentro.operators.points import valid_points
 from kentro.plans.lineage import materialize
-from kentro.plans.sizing import on_all_cores
 from kentro.plans.skew import as_one_model
 from kentro.sources.checkpoints import load_centers
-from kentro.sources.tables import read_table
+from kentro.sources.lines import read_lines
+from kentro.sources.tables import read_table, table_path
 from kentro.sources.vector_files import points_of, with_features
 
 K = 30
@@ -24,7 +24,7 @@ def keyed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed ``vector_lines`` as the points of one model, parsed once."""
-    lines = on_all_cores(read_table(spark, data_dir, "vector_lines").select("line_id", "line"))
+    lines = read_lines(spark, table_path(data_dir, "vector_lines"))
     return materialize(points_of(with_features(lines)))
 
 

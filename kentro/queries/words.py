@@ -14,7 +14,7 @@ FREQUENT_SHARE = 0.001
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,26 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are short, and clearing Spark's large default memory pages outlasts them.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
 
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """The running session, or a new one. Without ``master``, ``spark-submit`` decides."""
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one wherever ``spark-submit`` has put this process."""
     builder = SparkSession.builder.appName("kentro")
-    if master is not None:
-        builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, with one shuffle partition per core."""
+    size = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+    }
+    return get_session({**LOCAL_SETTINGS, **size, **(settings or {})})

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kentro.plans.sizing import on_all_cores
 from kentro.sources.folders import Folders, publishing
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -64,7 +65,8 @@ def numbered(scan: DataFrame, path: str, counters: Mapping[str, Column]) -> Data
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet file or a folder of them."""
-    return Folders(spark).first_file(path).endswith(".parquet")
+    named_so = path.rstrip("/").endswith(".parquet")
+    return named_so or Folders(spark).first_file(path).endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines of text files get the ids 1, 2, ... in the order of file name and place in the file.
     """
     if is_parquet(spark, path):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+        lines = on_all_cores(spark.read.schema(LINE_SCHEMA).parquet(path), "line_id")
     else:
         lines = numbered(scan_text(spark, path), path, {"line_id": F.lit(True)})
     return lines.select("line_id", "file_name", "line")

@@ -14,7 +14,6 @@ from kentro.functions.formatting import bracketed, format_vector
 from kentro.functions.parsing import NUMBER
 from kentro.functions.vectors import is_valid
 from kentro.plans.lineage import with_column_once
-from kentro.plans.sizing import on_all_cores
 from kentro.sources.lines import read_lines
 
 # The fixed parts of a snapshot line, and the header of each snapshot in a centroid report.
@@ -66,8 +65,7 @@ def parse_snapshots(lines: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Parse the snapshot lines of a line table or a folder of log files, each line once."""
-    lines = with_snapshot_text(read_lines(spark, path))
-    return parse_snapshots(on_all_cores(lines.distinct(), like=lines))
+    return parse_snapshots(with_snapshot_text(read_lines(spark, path)).distinct())
 
 
 def readable_snapshots(parsed: DataFrame) -> DataFrame:

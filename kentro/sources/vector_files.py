@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kentro.functions.parsing import parse_numbers
 from kentro.functions.vectors import is_valid
 from kentro.plans.lineage import materialize, with_column_once
-from kentro.plans.sizing import on_all_cores
 from kentro.plans.skew import as_one_model
 from kentro.sources.lines import numbered, read_lines, scan_text
 
@@ -54,7 +53,7 @@ def load_points(
     spark: SparkSession, path: str, on_malformed: OnMalformed, quarantine: str
 ) -> DataFrame:
     """The points of a line table or a folder of vector files, parsed once for many passes."""
-    parsed = with_features(on_all_cores(read_lines(spark, path)))
+    parsed = with_features(read_lines(spark, path))
     texts = (f"if(features IS NULL, {name}, NULL) AS {name}" for name in ("file_name", "line"))
     parsed = materialize(parsed.selectExpr("line_id", *texts, "features"))
     set_aside(malformed_lines(parsed), on_malformed, quarantine)

@@ -2,21 +2,17 @@ import os
 
 import pytest
 
-from kentro.session import get_session
+from kentro.plans.lineage import CHECKPOINT_DIR
+from kentro.session import local_session
 from tests.helpers import LAYOUTS, Tables, settings
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    shared = str(tmp_path_factory.mktemp("shared"))
+    # As on a cluster, a task that fails is tried again.
+    session = local_session(8, "4g", {CHECKPOINT_DIR: shared, "spark.master": "local[8,2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

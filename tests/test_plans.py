@@ -5,17 +5,20 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro.operators.nearest import nearest_center
 from kentro.operators.online import cluster_online, online_rule
 from kentro.operators.points import by_model
+from kentro.plans import tasks
 from kentro.plans.lineage import CHECKPOINT_DIR, materialize, scratch_path, shared_folder
 from kentro.plans.ordering import with_position, with_previous
 from kentro.plans.skew import lookup, split_groups
-from kentro.queries import neighbors, saved_models, vectors, words
-from tests.helpers import CENTERS, LAYOUTS, plan_of, settings, tuples_of
+from kentro.queries import centroids, neighbors, online, saved_models, vectors, words
+from tests import expected
+from tests.helpers import CENTERS, LAYOUTS, assert_same_rows, plan_of, settings, tuples_of
 
 HOT_ROWS = 4000
 
@@ -112,6 +115,24 @@ def test_row_by_row_work_stays_in_the_jvm_and_joins_on_keys(spark, small_tables,
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("query", [online.online_kmeans_keyed, centroids.lloyd_convergence])
+def test_results_survive_tasks_that_die_halfway(spark, odd_tables, monkeypatch, tmp_path, query):
+    gathered = tasks._gathered
+
+    def dying_once(results, schema):
+        for batch in gathered(results, schema):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                raise OSError("simulated loss of a task")
+
+    monkeypatch.setattr(tasks, "_gathered", dying_once)
+    with settings(spark, LAYOUTS["spread"]):
+        result = query(spark, odd_tables.folder)
+        assert_same_rows(result, getattr(expected, query.__name__)(odd_tables))
+    assert (tmp_path / "died").exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get(CHECKPOINT_DIR)
     before = {path for path, _, _ in os.walk(folder)}
