@@ -31,9 +31,10 @@ class _Search:
 
     def __init__(self, vectors: Vectors, count: int):
         self.vectors, self.count = vectors, count
-        self.places = vectors.padded(min(vectors.width, _SPLIT_AXES))
+        usual_length = int(np.sort(vectors.lengths)[len(vectors) * 9 // 10])
+        self.axes = vectors.padded(min(usual_length, _SPLIT_AXES)).T
         # The wider the vectors, the less dividing rules out, and the sooner a product pays.
-        self.leaf_rows = _LEAF_ROWS * min(1 + int(vectors.lengths.mean()) // _SPLIT_AXES, 4)
+        self.leaf_rows = _LEAF_ROWS * min(1 + usual_length // _SPLIT_AXES, 4)
         self.first = self.second = np.empty(0, dtype=np.int64)
         self.distance = np.empty(0)
         self.reach_squared = np.inf
@@ -57,27 +58,30 @@ class _Search:
         elif len(fewer):
             self._compare(fewer, more, True)
 
-    def _halves(self, rows: np.ndarray) -> list[np.ndarray]:
-        places = self.places[rows]
-        middle = len(rows) // 2
-        # Unlike the range, the mean deviation is not swayed by a few long or outlying vectors.
-        spread = np.abs(places - places.mean(axis=0)).sum(axis=0)
-        return np.split(rows[np.argpartition(places[:, spread.argmax()], middle)], [middle])
+    def _halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        axes, middle = self.axes.take(rows, axis=1), len(rows) // 2
+        # Unlike the range, the mean deviation is not swayed by a few outlying vectors.
+        spread = np.abs(axes - axes.mean(axis=1, keepdims=True)).sum(axis=1)
+        rows = rows[np.argpartition(axes[spread.argmax()], middle)]
+        return rows[:middle], rows[middle:]
 
     def _near(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The rows that are within reach of the bounding box of ``others``."""
-        places, box = self.places[rows], self.places[others]
-        gaps = places - places.clip(box.min(axis=0), box.max(axis=0))
-        return rows[np.einsum("ij,ij->i", gaps, gaps) <= self.reach_squared]
+        axes, box = self.axes.take(rows, axis=1), self.axes.take(others, axis=1)
+        gaps = axes - axes.clip(box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
+        return rows[np.square(gaps).sum(axis=0) <= self.reach_squared]
 
     def _compare(self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray | bool) -> None:
         """Bound all distances from below by a matrix product, and measure the few that matter."""
         both = self.vectors[np.concatenate([ours, theirs])].padded()
         left, right = np.split(both, [len(ours)])
-        near_left, near_right = np.split(both - both[0], [len(ours)])
-        bounds = near_left @ (-2 * near_right.T)
-        bounds += (1 - _ROUNDING) * np.einsum("ij,ij->i", near_left, near_left)[:, None]
-        bounds += (1 - _ROUNDING) * np.einsum("ij,ij->i", near_right, near_right)
+        moved = both - both[0]
+        norms, ones = (1 - _ROUNDING) * np.einsum("ij,ij->i", moved, moved), np.ones(len(both))
+        # |a|² + |b|² - 2ab as a single product.
+        bounds = (
+            np.column_stack([norms, ones, -2 * moved])[: len(ours)]
+            @ np.column_stack([ones, norms, moved])[len(ours) :].T
+        )
         cells = np.flatnonzero(~(bounds > self.reach_squared) & wanted)
         if len(cells) > self.count:
             cells = cells[np.argpartition(bounds.ravel()[cells], self.count)]

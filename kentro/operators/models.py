@@ -84,6 +84,23 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return first_rows(versions, ["model_key", "center_id"], newest_first, 1).drop("rank")
 
 
+def with_announced_centers(models: DataFrame, announced: DataFrame) -> DataFrame:
+    """The centers of a models frame, overridden and extended by one announced version each.
+
+    All centers of a model get the ``cost`` of its latest announcement, if there is one.
+    """
+    columns = ["model_key", "center_id", "center", "cost"]
+    costs = announced.groupBy("model_key").agg(F.max_by("cost", "opened_at").alias("new_cost"))
+    return (
+        models.where("center_id IS NOT NULL")
+        .join(announced, ["model_key", "center_id"], "left_anti")
+        .select(*columns)
+        .union(announced.select(*columns))
+        .join(costs, "model_key", "left")
+        .selectExpr("model_key", "center_id", "center", "coalesce(new_cost, cost) AS cost")
+    )
+
+
 def merge_center_feed(centers: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert announced centers; ``action`` says if each is ``kept``, ``replaced`` or ``inserted``.
 

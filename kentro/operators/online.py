@@ -120,6 +120,20 @@ def _inherited_history(models: DataFrame) -> DataFrame:
     )
 
 
+def _new_history(opened: DataFrame) -> DataFrame:
+    """The outcomes of points that became centers, as history rows."""
+    return opened.selectExpr(
+        "model_key",
+        "k",
+        "center_id",
+        "features AS center",
+        "point_id AS opened_at",
+        "_epoch AS epoch",
+        "model_cost AS cost",
+        "openings",
+    )
+
+
 def _split_off_lead(
     groups: Groups, stretch: DataFrame, share: float
 ) -> tuple[DataFrame, DataFrame] | None:
@@ -148,28 +162,42 @@ def _split_off_lead(
 
 
 def _complete_history(
-    groups: Groups, points: DataFrame, inputs: dict[str, Column], rule: Rule, history: DataFrame
+    groups: Groups,
+    points: DataFrame,
+    inputs: dict[str, Column],
+    rule: Rule,
+    inherited: DataFrame | None,
 ) -> DataFrame:
     """Find all centers of the heavy models, working from their earliest points onward."""
-    find_centers = partial(kernels.new_centers, rule)
-    screen = partial(kernels.contenders, rule)
-    outcome = extended(points.schema, f"_epoch bigint, {_OUTCOME}")
+    n_parts = min(groups.tasks, groups.n_heavy)
+
+    def contenders(later_points: DataFrame, history: DataFrame) -> DataFrame:
+        screen, rows = partial(kernels.contenders, rule), later_points.withColumns(inputs)
+        return materialize(groups.map_heavy(rows, screen, points.schema, history))
+
+    def grown(history: DataFrame, stretch: DataFrame) -> DataFrame:
+        outcome = extended(points.schema, f"_epoch bigint, {_OUTCOME}")
+        opened = groups.map_reduced(
+            stretch, partial(kernels.new_centers, rule), outcome, history, inputs
+        )
+        return materialize(history.unionByName(_new_history(opened)).coalesce(n_parts))
+
+    history = empty_table(groups.spark, groups.keyed_schema(_HISTORY))
     stretch, share, waiting = points, _LEAD_OF_POINTS, []
+    if inherited is not None:
+        history = materialize(groups.of_heavy(inherited).repartition(n_parts, "model_key"))
+        # Models that are past seeding can screen their points right away.
+        if history.dropna(subset="cost").select("model_key").distinct().count() == groups.n_heavy:
+            stretch, share = contenders(points, history), _LEAD_OF_CONTENDERS
     while True:
         while parts := _split_off_lead(groups, stretch, share):
-            stretch = materialize(parts[0])
-            waiting.append(parts[1])
-        opened = groups.map_reduced(stretch, find_centers, outcome, history, inputs)
-        opened = opened.withColumnsRenamed(
-            {"features": "center", "point_id": "opened_at", "_epoch": "epoch", "model_cost": "cost"}
-        )
-        history = history.unionByName(opened.select(*history.columns))
-        history = materialize(history.coalesce(min(groups.tasks, groups.n_heavy)))
+            lead, rest = parts
+            stretch = materialize(lead)
+            waiting.append(rest)
+        history = grown(history, stretch)
         if not waiting:
             return history
-        later_points = waiting.pop().withColumns(inputs)
-        stretch = materialize(groups.map_heavy(later_points, screen, points.schema, history))
-        share = _LEAD_OF_CONTENDERS
+        stretch, share = contenders(waiting.pop(), history), _LEAD_OF_CONTENDERS
 
 
 def cluster_online(
@@ -205,11 +233,7 @@ def cluster_online(
 
     def heavy() -> DataFrame:
         rows = groups.heavy_rows_for_passes()
-        if history is None:
-            start = empty_table(groups.spark, groups.keyed_schema(_HISTORY))
-        else:
-            start = groups.of_heavy(history)
-        complete = _complete_history(groups, rows, rule_inputs, rule, start)
+        complete = _complete_history(groups, rows, rule_inputs, rule, history)
         label = partial(kernels.label, rule)
         return groups.map_heavy(rows.withColumns(rule_inputs), label, outcome, complete)
 

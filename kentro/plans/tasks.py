@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 # Takes a group's rows, then its side rows if there is a side table.
 Kernel = Callable[..., pa.RecordBatch]
@@ -65,6 +65,15 @@ def _with_side_rows(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFr
     )
 
 
+def _shuffled(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    *owner, shard = keys
+    if not (owner and isinstance(rows.schema[shard].dataType, IntegralType)):
+        return rows.repartition(tasks, *keys)
+    # The numbered shards of a hot key are dealt out in turn; hashing would let several collide.
+    turn = F.pmod(F.hash(*owner), tasks) + F.pmod(shard, tasks)
+    return rows.repartitionById(tasks, turn.cast("int"))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -98,7 +107,7 @@ def map_groups(
     if has_side:
         rows, sort_order = _with_side_rows(rows, side, keys), [*keys, F.size(_SIDE), order]
     return (
-        rows.repartition(tasks, *keys)
+        _shuffled(rows, keys, tasks)
         .sortWithinPartitions(*sort_order)
         .withColumns(dict(derived or {}))
         .mapInArrow(lambda batches: _gathered(results(batches), arrow_schema), schema)

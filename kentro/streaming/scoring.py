@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.vectors import is_valid
-from kentro.operators.models import center_versions, newest_versions
+from kentro.operators.models import newest_versions, with_announced_centers
 from kentro.operators.nearest import nearest_center
 from kentro.operators.online import two_stage_rule
 from kentro.operators.points import valid_points
@@ -75,12 +75,6 @@ def stream_weights(
     return start_steps(watch(spark, input_path, "points"), checkpoint_path, handle)
 
 
-def _with_newest_cost(versions: DataFrame) -> DataFrame:
-    """Give all centers of a model the cost that came with its latest opening."""
-    costs = versions.groupBy("model_key").agg(F.expr("max_by(cost, struct(opened_at)) AS cost"))
-    return versions.drop("cost").join(costs, "model_key")
-
-
 def stream_screen(
     spark: SparkSession,
     input_path: str,
@@ -93,21 +87,23 @@ def stream_screen(
     """Screen arriving points while a feed of announced centers keeps the saved models current.
 
     A point sees the records of earlier deliveries, so the feed may run ahead of the points, but
-    not more than one delivery behind. Appends to the tables ``candidates`` and ``assigned``.
+    not more than one delivery behind. The newest record of each center is kept in ``announced``,
+    on top of the checkpoint. Points are appended to the tables ``candidates`` and ``assigned``.
     """
     rule = two_stage_rule(seed=seed)
-    saved = load_models(spark, models_path).where("center_id IS NOT NULL")
-    kept = StepTable(spark, f"{output_path}/centers", SCHEMAS["center_feed"], keep=VERSIONS_KEPT)
+    saved = load_models(spark, models_path)
+    kept = StepTable(spark, f"{output_path}/announced", SCHEMAS["center_feed"], VERSIONS_KEPT)
     candidates, assigned = candidates_table(spark, output_path), assigned_table(spark, output_path)
 
     def handle(step: str, batch_no: int, arrivals: DataFrame) -> None:
         if any(done > step for done in kept.steps()):
             return
-        in_force = F.expr(f"batch_no IS NULL OR batch_no < {batch_no}")
-        announced = arrivals.where(is_valid("center")).drop("point_id", "features", "sent_at")
-        versions = center_versions(kept.latest(before=step, default=saved), announced)
-        upserted = newest_versions(versions.where(in_force)).unionByName(versions.where(~in_force))
-        models = _with_newest_cost(kept.commit(step, lambda: upserted).where(in_force))
+        in_force = F.col("batch_no") < batch_no
+        earlier = kept.latest(before=step)
+        records = earlier.union(arrivals.where(is_valid("center")).select(*earlier.columns))
+        upserted = newest_versions(records.where(in_force)).union(records.where(~in_force))
+        announced = kept.commit(step, lambda: upserted).where(in_force)
+        models = materialize(with_announced_centers(saved, announced))
         screened = materialize(screen_candidates(valid_points(arrivals), models, rule))
         side_by_side(
             spark,
