@@ -37,16 +37,20 @@ def updated_models(models: DataFrame, assignments: DataFrame) -> DataFrame:
 
     ``changed`` marks the rows of the models that got points. A saved weight of null counts as 1.
     """
-    # The cost never falls, and the counter rises while the cost stays, so the greatest is last.
     run = assignments.groupBy("model_key", "center_id").agg(
         F.expr("min(if(role != 'assigned', features, NULL)) AS new_center"),
         F.expr("count(*) AS n_points"),
-        F.expr("max(struct(model_cost AS cost, openings, k)) AS state"),
     )
-    final_state = F.max("state").over(Window.partitionBy("model_key"))
+    # The cost never falls, and the counter rises while the cost stays, so the greatest is last.
+    final_states = (
+        assignments.groupBy("model_key", "model_cost", "k")
+        .agg(F.expr("max(openings) AS openings"))
+        .groupBy("model_key")
+        .agg(F.expr("max(struct(model_cost AS cost, openings, k)) AS state"))
+    )
     return (
         models.join(run, ["model_key", "center_id"], "full")
-        .withColumn("state", final_state)
+        .join(final_states, "model_key", "left")
         .where("center_id IS NOT NULL OR state IS NULL")
         .selectExpr(
             "model_key",

@@ -37,7 +37,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Else a join back to the source may not resolve.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kentro.plans.lineage import CHECKPOINT_DIR
 from kentro.session import local_session
-from tests.helpers import LAYOUTS, Tables, settings
+from tests.helpers import LAYOUTS, Tables, rows_of, settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -29,7 +30,7 @@ def odd_tables(tmp_path_factory):
     return Tables(str(folder))
 
 
-@pytest.fixture(params=["small", "odd"])
+@pytest.fixture(scope="module", params=["small", "odd"])
 def tables(request, spark):
     """The small standard tables as they are, and the odd ones with their hot keys spread out."""
     layout = {"small": "whole", "odd": "spread"}[request.param]
@@ -37,6 +38,21 @@ def tables(request, spark):
         yield request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def rows_from(request, spark, tables):
+    """The rows of a ``query``. Those of a module run a few at a time, as each leaves cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+
+    def run(query):
+        return rows_of(query(spark, tables.folder))
+
+    running = {query: pool.submit(run, query) for query in queries}
+    yield lambda query: running[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=LAYOUTS)
 def layout(request, spark):
     """Run a test once for each route that the size of the data could send it on."""

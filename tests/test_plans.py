@@ -71,6 +71,12 @@ def test_lookup_keeps_every_row_even_of_a_hot_null_key(spark, layout):
     assert ("Broadcast" in plan_of(joined)) == (layout != "salted")
 
 
+def test_a_stored_result_joins_its_source_without_adaptive_execution(spark, odd_tables):
+    with settings(spark, {**LAYOUTS["salted"], "spark.sql.adaptive.enabled": False}):
+        screened = saved_models.screen_candidates(spark, odd_tables.folder)
+        assert_same_rows(screened, odd_tables.sql(saved_models.SCREENED_POINTS_SQL))
+
+
 def test_an_empty_table_has_no_heavy_groups(skewed, layout):
     groups = split_groups(skewed.limit(0), ["model_key"], "point_id")
     assert groups.heavy is None

@@ -48,5 +48,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_brute_force(spark, tables, query):
-    assert_same_rows(query(spark, tables.folder), getattr(expected, query.__name__)(tables))
+def test_query_matches_brute_force(rows_from, tables, query):
+    assert_same_rows(rows_from(query), getattr(expected, query.__name__)(tables))

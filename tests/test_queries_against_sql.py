@@ -56,5 +56,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables.folder), tables.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(rows_from, tables, query):
+    assert_same_rows(rows_from(query), tables.sql(STATEMENTS[query]))
