@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,9 @@ def run_summary(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def sweep_k(points: Points, values: Sequence[int]) -> DataFrame:
     """The :func:`run_summary` of each model for each value of ``k``. The runs share one shuffle."""
-    groups = by_model(points)
-    runs = [cluster_online(groups, online_rule(k)) for k in values]
+    groups = by_model(points).for_many_passes()
+    plans = (partial(cluster_online, groups, online_rule(k)) for k in values)
+    runs = side_by_side(groups.spark, *plans)
     return run_summary(reduce(DataFrame.unionByName, runs), ["model_key", "k"]).drop("n_candidates")
 
 
@@ -132,7 +133,7 @@ def refined_versus_full(points: Points, rule: Rule, k: int) -> DataFrame:
     ``refined_error`` is that of one online pass whose heaviest centers are then reclustered, and
     ``lloyd_error`` that of Lloyd's algorithm on all points.
     """
-    groups = by_model(points)
+    groups = by_model(points).for_many_passes()
 
     def refined() -> DataFrame:
         snapshots = take_snapshots(centers_with_weights(cluster_online(groups, rule)))

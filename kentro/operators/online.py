@@ -232,7 +232,7 @@ def cluster_online(
         return groups.map_light(partial(kernels.cluster, rule), outcome, history, rule_inputs)
 
     def heavy() -> DataFrame:
-        rows = groups.heavy_rows_for_passes()
+        rows = groups.for_many_passes().heavy
         complete = _complete_history(groups, rows, rule_inputs, rule, history)
         label = partial(kernels.label, rule)
         return groups.map_heavy(rows.withColumns(rule_inputs), label, outcome, complete)

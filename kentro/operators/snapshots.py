@@ -31,7 +31,7 @@ def take_snapshots(centers: DataFrame, count: int = TOP_CENTERS) -> DataFrame:
             collect_in_order("weight", "center_no").alias("weights"),
         )
         # Snapshots are small but costly to process, so Spark should not merge their partitions.
-        .repartition(Limits.of(centers.sparkSession).shuffle_partitions, "model_key")
+        .repartition(Limits.of(centers.sparkSession).shuffle_partitions)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kentro.plans.lineage import materialize
@@ -88,3 +88,21 @@ def leading_positions(groups: Groups, order: Order, count: int) -> DataFrame:
         "group_size": F.count("*").over(Window.partitionBy(*groups.keys)),
     }
     return first_rows(rows, groups.keys, order, count).withColumns(columns).drop("rank")
+
+
+def with_sums_before(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over all earlier rows of the table."""
+
+    def sum_before(name: str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    # This table has one row per partition, so a single task may sum it up.
+    totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in columns))
+    carried = [sum_before(name, Window.orderBy("_range")).alias(name) for name in columns]
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    sums = {name: F.col("_carried")[name] + sum_before(name, in_range) for name in columns}
+    offsets = totals.select("_range", F.struct(*carried).alias("_carried"))
+    return ranged.join(offsets, "_range").withColumns(sums).drop("_range", "_carried")

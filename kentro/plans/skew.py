@@ -55,6 +55,7 @@ class Groups:
     light: DataFrame | None
     heavy: DataFrame | None
     heavy_sizes: DataFrame | None
+    heavy_is_sifted: bool
 
     def combine(self, light: Callable[[], DataFrame], heavy: Callable[[], DataFrame]) -> DataFrame:
         """The union of the results for the light and the heavy groups, where there are any."""
@@ -84,10 +85,11 @@ class Groups:
         """The light and the heavy groups together."""
         return self.combine(self.light_rows, lambda: self.heavy)
 
-    def heavy_rows_for_passes(self) -> DataFrame:
-        """The heavy groups, stored first if every pass would otherwise have to sift them again."""
-        sifted = self.drop_copies or self.light is not None
-        return materialize(self.heavy) if sifted else self.heavy
+    def for_many_passes(self) -> Groups:
+        """The same, with the heavy rows stored if each pass would else have to sift them again."""
+        if not self.heavy_is_sifted:
+            return self
+        return replace(self, heavy=materialize(self.heavy), heavy_is_sifted=False)
 
     def of_heavy(self, table: DataFrame) -> DataFrame:
         """The rows of another table that have the key of a heavy group."""
@@ -235,6 +237,7 @@ def split_groups(
         light=light,
         heavy=heavy,
         heavy_sizes=sizes.heavy_groups,
+        heavy_is_sifted=heavy is not None and heavy is not rows,
     )
 
 

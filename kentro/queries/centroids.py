@@ -29,7 +29,7 @@ def _lines_and_output(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 def lloyd_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's starting centroids, from its leading points and spread over all of them."""
-    points = by_model(keyed_points(spark, data_dir))
+    points = by_model(keyed_points(spark, data_dir)).for_many_passes()
     leading, spread = (
         centroids.lloyd_seeds(points, K, init).withColumn("init", F.lit(init))
         for init in ("leading", "spread")
@@ -116,7 +116,7 @@ def lloyd_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lloyd_kmeans_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids that Lloyd's algorithm finds for each model's points, by component."""
-    points = by_model(keyed_points(spark, data_dir))
+    points = by_model(keyed_points(spark, data_dir)).for_many_passes()
     fit = lloyd(points, centroids.lloyd_seeds(points, K, "spread"))
     return components(fit.centroids().drop("weight"), "centroid")
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kentro.plans.ordering import with_sums_before
 from kentro.plans.sizing import on_all_cores
 from kentro.sources.folders import Folders, publishing
 
@@ -41,7 +42,7 @@ def numbered(scan: DataFrame, path: str, counters: Mapping[str, Column]) -> Data
 
     Each entry of ``counters`` names a count and says which lines it includes. Lines are counted
     within their input split, and the totals of the earlier splits are added, so a huge file is
-    never handled by one task. Only the one-row totals of the splits are summed in order.
+    never handled by one task.
     """
     split, counted = ["_file", "_start"], {"line_no": F.lit(True), **counters}
     totals = (
@@ -49,10 +50,12 @@ def numbered(scan: DataFrame, path: str, counters: Mapping[str, Column]) -> Data
         .agg(*(F.count_if(which).alias(name) for name, which in counted.items()))
         .withColumn("file_name", _name_below(scan.sparkSession, path, "_file"))
     )
-    scopes = dict.fromkeys(counters, Window.orderBy("file_name", *split))
-    scopes["line_no"] = Window.partitionBy("file_name").orderBy(*split)
-    earlier = [(F.sum(name).over(scopes[name]) - F.col(name)).alias(name) for name in counted]
-    offsets = totals.select(*split, "file_name", F.struct(*earlier).alias("_earlier"))
+    in_file = Window.partitionBy("file_name").orderBy(*split)
+    offsets = (
+        with_sums_before(totals, ["file_name", *split], list(counters))
+        .withColumn("line_no", F.sum("line_no").over(in_file) - F.col("line_no"))
+        .select(*split, "file_name", F.struct(*counted).alias("_earlier"))
+    )
 
     so_far = Window.partitionBy(*split).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     numbers = {

@@ -6,12 +6,15 @@ key's points to one task, whereas each step here is an ordinary batch run that s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kentro.kernels.online import Rule
 from kentro.operators.models import opened_centers, updated_models
 from kentro.operators.online import cluster_online
 from kentro.operators.points import by_model
+from kentro.plans.parallel import side_by_side
 from kentro.sources.checkpoints import MODELS_SCHEMA
 from kentro.sources.steps import VERSIONS_KEPT, StepTable
 
@@ -61,7 +64,7 @@ class OnlineRun:
         initial: DataFrame | None = None,
         consolidate_every: int = STEPS_PER_VERSION,
     ):
-        self._spark, self._output_path = spark, output_path
+        self._spark = spark
         self._assignments = assignments_table(spark, output_path)
         self._centers = StepTable(spark, f"{output_path}/centers", _CENTERS_SCHEMA)
         self._models = _models_table(spark, output_path)
@@ -83,10 +86,11 @@ class OnlineRun:
             return cluster_online(by_model(points, drop_copies), self._rule, models)
 
         assignments = self._assignments.commit(step, cluster)
-        self._centers.commit(step, lambda: opened_centers(assignments))
-        recent_steps = self._centers.steps(after=base_step)
+        save_centers = partial(self._centers.commit, step, lambda: opened_centers(assignments))
+        recent_steps = self._assignments.steps(after=base_step)
         if recent_steps[-1] != step or len(recent_steps) < self._consolidate_every:
+            save_centers()
             return None
-        return self._models.commit(
-            step, lambda: current_models(self._spark, self._output_path, self._initial)
-        )
+        models = updated_models(base, self._assignments.read(after=base_step))
+        save_models = partial(self._models.commit, step, lambda: models)
+        return side_by_side(self._spark, save_models, save_centers)[0]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from kentro.operators.models import centers_with_weights, top_centers, updated_models
 from kentro.operators.online import cluster_online, doubling_epochs, online_rule, two_stage_rule
+from kentro.operators.points import to_points, valid_points
+from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
 from kentro.plans.lineage import materialize
 from kentro.sources.checkpoints import MODELS_SCHEMA
 from tests import expected
@@ -94,6 +96,16 @@ def test_stopping_and_resuming_changes_nothing(spark):
     assert tuples_of(models, *columns) == tuples_of(centers_with_weights(in_one_go), *columns)
 
 
+def test_operators_chain_from_a_plain_table_to_centroids(spark):
+    trips = spark.range(400).selectExpr(
+        "'city ' || id % 2 AS city", "id AS trip_id", "id * 7 % 90 AS minutes", "id / 8 AS fare"
+    )
+    points = valid_points(to_points(trips, "city", "trip_id", ["minutes", "fare"]))
+    snapshots = take_snapshots(centers_with_weights(cluster_online(points, online_rule(k=30))))
+    clusters = cluster_rows(recluster(snapshots, k=8), "model_key").groupBy("model_key").count()
+    assert tuples_of(clusters) == [("city 0", 8), ("city 1", 8)]
+
+
 def test_the_lower_id_wins_among_equally_heavy_centers(spark):
     weights = [(0, 1, 5), (0, 2, 9), (0, 3, 5), (0, 4, None)]
     centers = spark.createDataFrame(weights, "model_key bigint, center_id bigint, weight bigint")

@@ -14,7 +14,7 @@ from kentro.operators.online import cluster_online, online_rule
 from kentro.operators.points import by_model
 from kentro.plans import tasks
 from kentro.plans.lineage import CHECKPOINT_DIR, materialize, scratch_path, shared_folder
-from kentro.plans.ordering import with_position, with_previous
+from kentro.plans.ordering import with_position, with_previous, with_sums_before
 from kentro.plans.skew import lookup, split_groups
 from kentro.queries import centroids, neighbors, online, saved_models, vectors, words
 from tests import expected
@@ -63,6 +63,12 @@ def test_positions_and_predecessors_follow_the_order(skewed, layout):
         assert tuples_of(result, *columns) == tuples_of(plain, *columns)
 
 
+def test_sums_over_earlier_rows_cross_partitions(spark):
+    with settings(spark, LAYOUTS["spread"]):
+        rows = with_sums_before(spark.range(9000).selectExpr("id", "id AS n"), ["id"], ["n"])
+        assert tuples_of(rows) == [(i, i * (i - 1) // 2) for i in range(9000)]
+
+
 def test_lookup_keeps_every_row_even_of_a_hot_null_key(spark, layout):
     rows = spark.range(6000).selectExpr("nullif(id % 3, 0) AS key", "id")
     table = spark.createDataFrame([(1, "one"), (7, "seven")], "key bigint, name string")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kentro import cli
 from kentro.operators.online import online_rule
 from kentro.operators.points import valid_points
+from kentro.operators.snapshots import cluster_rows, recluster
 from kentro.operators.transforms import components
 from kentro.operators.words import frequent_words
 from kentro.queries import streams
@@ -159,6 +160,15 @@ def test_plain_log_files_are_followed(spark, tmp_path):
     assert tuples_of(history, "cluster_id", "centroid") == [(0, [10.5]), (1, [0.5])]
 
 
+def test_snapshots_of_any_stream_can_be_reclustered(spark, tmp_path):
+    snapshots = spark.sql("SELECT array(array(0d), array(2d)) AS centers, array(3L, 4L) AS weights")
+    snapshots.write.parquet(inbox := str(tmp_path / "snapshots"))
+    clusters = cluster_rows(recluster(spark.readStream.schema(snapshots.schema).parquet(inbox), 1))
+    output, progress = str(tmp_path / "clusters"), str(tmp_path / "progress")
+    run_once(lambda: clusters.writeStream.start(output, checkpointLocation=progress))
+    assert tuples_of(spark.read.parquet(output)) == [(0, [1], 2, 7)]
+
+
 def test_word_count_emits_only_changed_totals(spark, tmp_path):
     inbox, output = tmp_path / "lines", str(tmp_path / "output")
     inbox.mkdir()
