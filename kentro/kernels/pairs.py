@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from kentro.kernels.vectors import Vectors, squared_norms
+from kentro.kernels.vectors import UNDERFLOW, Vectors, squared_norms
 
 _LEAF_ROWS = 256
 # Space is divided along this many leading components. Distances always use all of them.
@@ -99,7 +99,7 @@ class _Search:
         best = np.lexsort((second, first, distance))[: self.count]
         self.first, self.second, self.distance = first[best], second[best], distance[best]
         if len(best) == self.count:
-            self.reach_squared = self.distance[-1] ** 2 * (1 + _ROUNDING)
+            self.reach_squared = self.distance[-1] ** 2 * (1 + _ROUNDING) + UNDERFLOW
 
 
 def closest(count: int, rows: pa.RecordBatch) -> pa.RecordBatch:

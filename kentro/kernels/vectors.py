@@ -24,6 +24,8 @@ _CELLS_PER_CALL = 1000
 _LENGTH_CLASSES = np.array([16, 128, 1024])
 # A generous bound on the relative rounding error that each component adds to an estimate.
 _ROUNDING = 1e-14
+# Below this, doubles lose digits, so a relative bound no longer holds.
+UNDERFLOW = np.finfo(float).tiny
 
 
 class Vectors:
@@ -123,7 +125,7 @@ def estimates(points: Vectors, centers: np.ndarray) -> Iterator[Estimates]:
             ours = np.ones((width + 2, len(vectors)))
             ours[:width] = vectors.T - origin[:, None]
             ours[-1] = np.square(ours[:width]).sum(axis=0)
-            slack = ours[-1] * (_ROUNDING * moved.shape[1])
+            slack = ours[-1] * (_ROUNDING * moved.shape[1]) + UNDERFLOW
             yield Estimates(rows[start : start + step], vectors, ours.T @ theirs, slack)
 
 

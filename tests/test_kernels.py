@@ -96,3 +96,18 @@ def test_settled_points_do_not_change_the_iterations(vectors, k, undecided_share
         assert np.array_equal(ours.lengths, theirs.lengths)
         assert np.array_equal(ours.totals.counts, theirs.totals.counts)
         assert ours.totals.errors == pytest.approx(theirs.totals.errors, abs=1e-4)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("extreme", [1e200, 1.7e308, 1e-200, 1e-160])
+def test_numbers_whose_squares_overflow_or_vanish(extreme):
+    rng = np.random.default_rng(0)
+    scales = rng.choice([1.0, extreme], (600, 1))
+    vectors = (rng.integers(-999, 999, (600, 2)) / 1000 * scales).tolist()
+    index, distance = nearest(as_vectors(vectors[60:]), as_vectors(vectors[:60]).padded())
+    centers = dict(enumerate(vectors[:60]))
+    assert list(zip(distance, index)) == [brute.nearest(point, centers) for point in vectors[60:]]
+
+    rows = pa.record_batch({"model_key": [0] * 600, "point_id": range(600), "features": vectors})
+    found = pairs.closest(10, rows).select(["distance", "point_a", "point_b"]).to_pylist()
+    assert [tuple(row.values()) for row in found] == brute.closest_pairs(dict(enumerate(vectors)))
