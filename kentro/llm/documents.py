@@ -40,12 +40,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of the struct ``result`` as a column, replacing any of the same name."""
+def with_fields(rows: DataFrame, result: Column, unless_null: str | None = None) -> DataFrame:
+    """Add each field of the struct ``result`` as a column, replacing any of the same name.
+
+    The column named ``unless_null`` keeps its old value where the field is null.
+    """
     name = unused_name(rows, "result")
     packed = rows.withColumn(name, result)
-    fields = packed.schema[name].dataType.names
-    return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    fields = {field: F.col(name)[field] for field in packed.schema[name].dataType.names}
+    if unless_null:
+        fields[unless_null] = F.coalesce(fields[unless_null], F.col(unless_null))
+    return packed.withColumns(fields).drop(name)
 
 
 def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:

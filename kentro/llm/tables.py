@@ -83,7 +83,7 @@ def lookup(
     """Join ``rows``, whose keys may be hot, to a table with one row per key.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    salted over all partitions, and that key's row of the table is copied to each of them.
+    salted as many ways as there are partitions, and that key's row of the table is copied to match.
     """
     spark = rows.sparkSession
     if table.n_bytes <= _broadcast_bytes(spark):

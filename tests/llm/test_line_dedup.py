@@ -7,31 +7,10 @@ from kentro.llm.line_dedup import remove_repeated_lines
 from kentro.llm.suffix_array import suffix_array
 from kentro.llm.tables import store
 from tests.helpers import LAYOUTS, settings
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import DOCS, in_order, odd_docs, odd_rows, prose
 
 
-def without_repeats(texts, min_lines, long_line):
-    """Slide a window over all lines, remembering every window."""
-    seen, results = set(), []
-    for text in texts:
-        lines = text.split("\n")
-        filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        doomed = set()
-        for place, (_, line) in enumerate(filled):
-            for width in {min_lines, 1 if len(line) >= long_line else min_lines}:
-                window = tuple(line for _, line in filled[place : place + width])
-                if len(window) == width:
-                    if window in seen:
-                        doomed.update(range(place, place + width))
-                    seen.add(window)
-        gone = {filled[place][0] for place in doomed}
-        for place in doomed & {place - 1 for place in doomed}:
-            gone.update(range(filled[place][0], filled[place + 1][0]))
-        kept = [line for number, line in enumerate(lines) if number not in gone]
-        results.append(("\n".join(kept), len(gone)))
-    return results
-
-
 @pytest.mark.parametrize("layout_name", ["whole", "salted"])
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark, layout_name):
     draw = random.Random(1)
