@@ -1,12 +1,27 @@
-"""Each operator with its production settings, over a folder of standard tables."""
+"""Each operator with its production settings, over a folder of standard tables.
+
+Vocabulary files are looked for in ``tokenizer_dir``, or else in the folder ``$TOKENIZER_DIR``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.llm.decontamination import decontaminate
+from kentro.llm.documents import text_or_empty
 from kentro.llm.line_dedup import remove_repeated_lines
+from kentro.llm.near_duplicates import Similarity, near_duplicate_groups
+from kentro.llm.pieces import sample_pieces
+from kentro.llm.pii import fit_detector, redact
+from kentro.llm.pii_examples import planted_examples
+from kentro.llm.quality import fit_quality_model, grade_documents
 from kentro.llm.sharding import assign_shards, copy_links
+from kentro.llm.token_store import read_index, read_tokens, write_token_store
+from kentro.llm.toxicity import fit_toxicity_model, score_toxicity
+from kentro.plans.lineage import scratch_path
 from kentro.sources.tables import read_table
 
 
@@ -14,6 +29,20 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out() -> Column:
+    """True for a fixed fifth of the ids, whose labels no model may learn from; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of ``labels`` that are not held out."""
+    return read_table(spark, sf_dir, "labels").where(~is_held_out())
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight shards of nearly equal bytes, with equal texts kept together."""
     docs = _documents(spark, sf_dir)
@@ -28,6 +57,96 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where texts are linked that share 80% of their word pairs."""
+    groups = near_duplicate_groups(_documents(spark, sf_dir), Similarity(shingle_words=2))
+    return groups.drop("key")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text without the runs of lines that occurred before it, and where those runs were."""
     return remove_repeated_lines(_documents(spark, sf_dir))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontaminate(_documents(spark, sf_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each text: counts and a hash of the firm findings, and all spans."""
+
+    def count(kind: str) -> Column:
+        found = F.filter("rule_spans", lambda span: span["kind"] == kind)
+        return F.size(found).cast("bigint").alias(f"n_{kind}")
+
+    def listing(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    docs = _documents(spark, sf_dir)
+    return redact(docs, fit_detector(planted_examples(docs))).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listing("rule_spans"), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all token ids to a new store in the shared folder, and describe them as read back."""
+    path, vocabulary = scratch_path(spark, "tokens"), _vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    write_token_store(_documents(spark, sf_dir), path, vocabulary, end_id=2)
+    return read_tokens(read_index(spark, path), path, packed=True).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grade texts as junk (0), sound but toxic (1) or sound (2), and keep those that are no junk."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    docs = _documents(spark, sf_dir)
+    model = fit_quality_model(docs, training_labels(spark, sf_dir).withColumn("grade", grade))
+    return grade_documents(docs, model, min_grade=1).select(
+        "doc_id", "expected_grade", "tail_probability", "kept", is_held_out().alias("held_out")
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each text is toxic, and whether it is at least one half."""
+    docs = _documents(spark, sf_dir)
+    return score_toxicity(docs, fit_toxicity_model(docs, training_labels(spark, sf_dir))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """A sampled segmentation of each text, and whether decoding it gives the text back."""
+    model_file = _vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    return sample_pieces(docs.select("doc_id", "text"), model_file, decode=True).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        F.crc32("decoded").alias("decoded_crc32"),
+        (F.col("decoded") == text_or_empty()).alias("lossless"),
+    )
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`checked_pieces` of all documents."""
+    return checked_pieces(_documents(spark, sf_dir), tokenizer_dir)
