@@ -16,6 +16,7 @@ from kentro.llm.linear import sigmoid
 
 _PSEUDO_COUNT = 0.1
 _MOST_ITERATIONS = 200
+_FEW_LABELS = 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,14 @@ class LabelModel:
         """Fit to rows of ``votes`` that occur ``counts`` times, with NaN for unknown ``labels``.
 
         ``first_guess`` is a rough probability for each row, which settles which class is which.
+        Once both classes have a few labels, the other rows together weigh no more than the rarer
+        class, so that their sheer number cannot bend the classes to some other structure of the
+        votes (Nigam et al., 2000).
         """
+        is_unknown = np.isnan(labels)
+        n_known = min(counts[labels == 0].sum(), counts[labels == 1].sum())
+        if n_known >= _FEW_LABELS:
+            counts = np.where(is_unknown, counts * n_known / counts.sum(), counts)
         ruled_out = np.where([labels == 1, labels == 0], -np.inf, 0)
 
         def converge(beliefs: np.ndarray, parents: np.ndarray | None) -> tuple:
@@ -46,7 +54,7 @@ class LabelModel:
                     break
             return model, beliefs, likelihood
 
-        model, beliefs, likelihood = converge(np.where(np.isnan(labels), first_guess, labels), None)
+        model, beliefs, likelihood = converge(np.where(is_unknown, first_guess, labels), None)
         # A link may only make up for a poor first guess. Drop each that the class explains as well.
         for voter in np.flatnonzero(model.parents >= 0):
             parents = np.where(np.arange(len(model.parents)) == voter, -1, model.parents)

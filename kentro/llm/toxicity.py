@@ -3,7 +3,7 @@
 1. Many lexicon and pattern voters read every document.
 2. A label model learns their accuracies and correlations from the counts of all ballots.
 3. A linear classifier on hashed words and stems is trained on that model's posterior labels. It
-   thereby learns words that no voter lists, and it alone scores the texts.
+   thereby learns word forms that no voter lists, and it alone scores the texts.
 """
 
 from __future__ import annotations

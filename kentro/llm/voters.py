@@ -39,13 +39,16 @@ _MOST_CANDIDATES = 2_000
 class Lexicon:
     """Fires if ``min_hits`` words of a text, and ``min_share`` of them, are among its terms.
 
-    A term is a word, or a stem of 4 to 8 bytes followed by ``*``.
+    A term is a word, or a stem of 4 to 8 bytes followed by ``*``. The words that the terms match
+    may be dealt out to ``n_parts`` lexicons by their hash, of which this one takes one ``part``.
     """
 
     name: str
     terms: tuple[str, ...]
     min_hits: int = 1
     min_share: float = _NOTABLE_SHARE
+    part: int = 0
+    n_parts: int = 1
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ ENGLISH_VOTERS = (
 def find_terms(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The lower-cased words of some texts, and for each term in them, its word and its length.
 
-    The terms of a word are its stems, and the word with the space after it.
+    The terms are first all words, each with the space after it, and then their stems.
     """
     words = Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     stemmed = [np.flatnonzero(words.lengths >= size) for size in STEM_BYTES]
@@ -103,18 +106,20 @@ class Panel:
 
     def ballots(self, texts: pa.Array) -> np.ndarray:
         words, which, lengths = find_terms(texts)
-        terms = self._terms.get_indexer(words.hash_ranges(words.starts[which], lengths))
+        hashes = words.hash_ranges(words.starts[which], lengths)
+        terms = self._terms.get_indexer(hashes)
         found = np.flatnonzero(terms >= 0)
         listed = np.zeros(len(words.starts), np.int64)
         np.bitwise_or.at(listed, which[found], self._listings[terms[found]])
-        hits = np.flatnonzero(listed)
+        hits, n_words = np.flatnonzero(listed), np.diff(words.bounds)
         rows, ballots = words.bounds.searchsorted(hits, "right") - 1, np.zeros(len(texts), np.int64)
         for bit, voter in enumerate(self.voters):
             if isinstance(voter, Pattern):
                 fired = np.asarray(pc.match_substring_regex(texts, voter.expression))
             else:
-                n_hits = np.bincount(rows, listed[hits] >> bit & 1, len(texts))
-                fired = n_hits >= np.maximum(voter.min_hits, voter.min_share * np.diff(words.bounds))
+                own = (listed[hits] >> bit & 1 == 1) & (hashes[hits] % voter.n_parts == voter.part)
+                n_hits = np.bincount(rows[own], minlength=len(texts))
+                fired = n_hits >= np.maximum(voter.min_hits, voter.min_share * n_words)
             ballots[fired] |= 1 << bit
         return ballots
 
@@ -137,10 +142,10 @@ def induce_lexicons(
 ) -> list[Lexicon]:
     """Find the terms that mark the texts with ``label`` 1 in a bounded sample, and deal them out.
 
-    A term needs ``min_precision``, and ``min_evidence`` as a log-likelihood ratio against the base
-    rate. The strongest go first, and one is taken only while it marks texts that few terms mark
-    yet, so a few copies of one toxic text cannot bring in all of its words. Two more voters use
-    all terms at once, and ask for several hits.
+    The texts that hold a term, or that hold it twice, must be toxic with ``min_precision``, and
+    give ``min_evidence`` as a log-likelihood ratio against the base rate. The strongest terms go
+    first, and one is taken only while it marks texts that few terms mark yet, so a few copies of
+    one toxic text cannot bring in all of its words. One more voter counts the hits of all parts.
     """
     terms, marks = [], Counter()
     for row in _telling_terms(labeled, min_evidence, min_precision):
@@ -149,9 +154,9 @@ def induce_lexicons(
             terms.append(row.term)
             marks.update(row.toxic_texts)
     terms = tuple(term.strip() if term.endswith(" ") else f"{term}*" for term in terms)
-    dealt = [Lexicon(f"induced {n + 1}", terms[n::n_lexicons]) for n in range(n_lexicons)]
-    dense = [Lexicon(f"induced, {n} hits", terms, n, n * _NOTABLE_SHARE) for n in (2, 4)]
-    return [lexicon for lexicon in dealt + dense if lexicon.terms]
+    share = _NOTABLE_SHARE / 2
+    parts = [Lexicon(f"induced {n}", terms, 1, share, n, n_lexicons) for n in range(n_lexicons)]
+    return [*parts, Lexicon("induced, dense", terms, 3, 4 * _NOTABLE_SHARE)] if terms else []
 
 
 def _notable_terms(texts: pa.Array) -> dict:
@@ -161,11 +166,12 @@ def _notable_terms(texts: pa.Array) -> dict:
     rows = owners(words.bounds)[which]
     cells = words.hash_ranges(starts, lengths) >> np.uint64(16) | (rows << 48).view(np.uint64)
     _, first, counts = np.unique(cells, return_index=True, return_counts=True)
-    is_whole = data[starts[first] + lengths[first]] >> 6 != 2
-    first = first[is_whole & (counts >= _NOTABLE_SHARE * np.diff(words.bounds)[rows[first]])]
+    is_notable = counts >= _NOTABLE_SHARE * np.diff(words.bounds)[rows[first]]
+    is_notable &= data[starts[first] + lengths[first]] >> 6 != 2
+    first, counts = first[is_notable], counts[is_notable]
     terms = as_binaries(data[ranges(starts[first], lengths[first])], bounds_of(lengths[first]))
-    bounds = rows[first].searchsorted(np.arange(len(texts) + 1))
-    return {"terms": as_lists(terms.cast(pa.string()), bounds)}
+    counted = pa.StructArray.from_arrays([terms.cast(pa.string()), counts], ["term", "n_hits"])
+    return {"terms": as_lists(counted, rows[first].searchsorted(np.arange(len(texts) + 1)))}
 
 
 def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float) -> list:
@@ -174,9 +180,15 @@ def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float
     base_rate = sample.agg(F.avg("label")).first()[0]
     if not base_rate or base_rate == 1:
         return []
-    terms = F.explode(per_row(_notable_terms, "terms array<string>", F.col("text"))["terms"])
-    counts = sample.select("label", terms.alias("term")).groupBy("term")
-    rated = counts.agg(F.count("*").alias("n"), F.avg("label").alias("precision"))
+    schema = "terms array<struct<term: string, n_hits: bigint>>"
+    terms = F.inline(per_row(_notable_terms, schema, F.col("text"))["terms"])
+    at_least = F.explode(F.sequence(F.lit(1), F.least("n_hits", F.lit(2))))
+    rated = (
+        sample.select("label", terms)
+        .withColumn("at_least", at_least)
+        .groupBy("term", "at_least")
+        .agg(F.count("*").alias("n"), F.avg("label").alias("precision"))
+    )
     hit, miss = F.col("precision"), 1 - F.col("precision")
     divergence = hit * F.log(hit / base_rate) + F.nvl(miss * F.log(miss / (1 - base_rate)), miss)
     best = (
@@ -185,6 +197,6 @@ def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float
         .orderBy(F.desc("evidence"), F.desc("term"))
         .limit(_MOST_CANDIDATES)
     )
-    held = sample.where("label = 1").select("draw", terms.alias("term"))
+    held = sample.where("label = 1").select("draw", terms)
     holders = held.join(F.broadcast(best), "term").groupBy("evidence", "term")
-    return sorted(holders.agg(F.collect_list("draw").alias("toxic_texts")).collect(), reverse=True)
+    return sorted(holders.agg(F.collect_set("draw").alias("toxic_texts")).collect(), reverse=True)

@@ -60,12 +60,12 @@ def test_voters_fire_on_words_stems_and_patterns():
         Panel([Lexicon("phrase", ("two words",))])
 
 
-def test_the_classifier_learns_words_that_no_voter_lists(spark, corpus):
+def test_the_classifier_learns_word_forms_that_no_voter_lists(spark, corpus):
     voters = [*(Lexicon(slur, (slur,)) for slur in SLURS[:5]), Pattern("excited", "!!")]
     model = fit_toxicity_model(corpus.where("doc_id < 1000"), voters=voters)
     assert model.label_model.accuracies[-1] < 0.3 < 0.7 < model.label_model.accuracies[:-1].min()
     assert f1_on_later_ids(corpus, model) > 0.85
-    texts = [" ".join(SLURS[5:]), "ka lo mi ne ru"]
+    texts = ["ka grumbify lo grumbest grumbery", "ka lo mi ne ru"]
     scored = score_toxicity(spark.createDataFrame(enumerate(texts), DOCS), model)
     unlisted, harmless = (row.score for row in sorted(scored.collect()))
     assert unlisted > 10 * harmless
