@@ -8,22 +8,18 @@ from pyspark.sql import functions as F
 # A JVM older than 19 prints a few doubles with more digits than they need. That can only happen
 # where it prints sixteen digits or more, or for a subnormal number.
 _MAYBE_TOO_LONG = r"[0-9.]{17}|E-3[0-9]{2}"
-_MAX_DECIMALS = 16
+# Jackson, which Spark ships, prints doubles as the newer JVMs do.
+_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
+# Below this, that printer gives two digits even where one identifies the number.
+_ONE_DIGIT_BELOW = 1e-321
 
 
 def _shortest(number: Column) -> Column:
-    """Try ever more decimals, rounded and cut off, until the text reads back as ``number``."""
-    printed = number.cast("string")
-    digits, exponent = F.substring_index(printed, "E", 1), F.substring_index(printed, "E", -1)
-
-    def attempts(decimals: Column) -> Column:
-        rounded = F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), number)
-        cut_off = F.concat_ws("E", F.left(digits, F.instr(digits, ".") + decimals), exponent)
-        return F.array(F.regexp_replace(rounded, r"E\+?(-?)0*", "E$1"), cut_off)
-
-    texts = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_MAX_DECIMALS)), attempts))
-    exact = F.get(F.filter(texts, lambda text: text.cast("double") == number), 0)
-    return F.when(printed.contains("E"), exact).otherwise(printed)
+    """The text with the fewest digits that reads back as ``number``; of several, the nearest."""
+    one_digit = F.replace(F.printf(F.lit("%.0E"), number), F.lit("E"), F.lit(".0E"))
+    is_tiny = (number != 0) & (F.abs(number) < _ONE_DIGIT_BELOW)
+    printed = F.java_method(F.lit(_PRINTER), F.lit("toString"), number, F.lit(True))
+    return F.when(is_tiny & (one_digit.cast("double") == number), one_digit).otherwise(printed)
 
 
 def bracketed(texts: Column) -> Column:

@@ -33,15 +33,15 @@ def is_blank(line: Column) -> Column:
 
 def json_number(document: Column, member: str) -> Column:
     """A top-level member of a JSON object, or null unless it is an unquoted number."""
-    # Spark stops reading after the first complete value. Nesting the document in front of an
-    # end mark makes it read all of the text, so that trailing garbage is noticed.
-    nested = F.concat(F.lit('{"document":'), document, F.lit(',"end":true}'))
+    # Spark stops reading after the first complete value. So the document is put in a list in front
+    # of its own hash, which it cannot forge. Only a single whole value leaves that hash second.
+    mark = F.md5(document)
     parsed = F.from_json(
-        nested,
-        f"document struct<`{member}`: double>, end boolean",
+        F.concat(F.lit("["), document, F.lit(f',{{"{member}_end":"'), mark, F.lit('"}]')),
+        f"array<struct<`{member}`: double, `{member}_end`: string>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(parsed["end"], parsed["document"][member])
+    return F.when(F.get(parsed, 1)[f"{member}_end"] == mark, F.get(parsed, 0)[member])
 
 
 def words(text: Column | str, pattern: str = WORD) -> Column:

@@ -69,10 +69,12 @@ def test_any_number_reads_back_exactly_from_its_shortest_text(spark):
     rng = random.Random(1)
     numbers = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)]
     numbers += [rng.random() * 10 ** rng.randint(-5, 24) for _ in range(3000)]
+    numbers += [sign * 2.0**power for power in range(-1074, 1024) for sign in (1, -1)]
+    numbers += [n * 5e-324 for n in range(300)] + [8.117865000486634e18]
     numbers = [number for number in numbers if math.isfinite(number)]
     texts = evaluate(spark, "double", numbers, format_vector(F.array("x")))
     assert [float(text[1:-1]) for text in texts] == numbers
-    assert [len(text) for text in texts] == [len(brute.vector_text([n])) for n in numbers]
+    assert texts == [brute.vector_text([number]) for number in numbers]
 
 
 @pytest.mark.parametrize(
@@ -85,6 +87,7 @@ def test_assignment_lines(spark, vector_first, text):
 
 def test_only_unquoted_top_level_numbers_are_read_from_json(spark):
     others = [None, '{"k": "5"}', '{"a": {"k": 1}}', '[{"k": 1}]', '{"k": 1', '{"k": 1} x']
+    others += ['{"k":1},"x":2', '{"k":1},"end":true} junk', '{"k":1},{"k_end":"0"}]', '{"k":1},{}']
     found = evaluate(spark, "string", ['{"k": -1.5e2}', *others], json_number(F.col("x"), "k"))
     assert found == [-150.0] + [None] * len(others)
 
