@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from kentro.kernels.sums import exact_parts, rounded
 from kentro.kernels.vectors import Vectors, estimates, nearest, squared_norms
 
 MAX_ITERATIONS = 100
@@ -20,7 +21,10 @@ _FOREVER = 1e100
 
 
 class Totals(NamedTuple):
-    """What each cluster's members add up to. ``lengths`` is that of its longest member."""
+    """What each cluster's members add up to. ``lengths`` is that of its longest member.
+
+    ``sums`` is a stack of matrices whose sum is exact, however the members were divided.
+    """
 
     sums: np.ndarray
     lengths: np.ndarray
@@ -30,7 +34,7 @@ class Totals(NamedTuple):
 
     def plus(self, other: Totals) -> Totals:
         return Totals(
-            self.sums + other.sums,
+            np.concatenate([self.sums, other.sums]),
             np.maximum(self.lengths, other.lengths),
             self.counts + other.counts,
             self.weights + other.weights,
@@ -40,7 +44,7 @@ class Totals(NamedTuple):
     def after_move(self, start: np.ndarray, centroids: np.ndarray) -> Totals:
         """The same members, with their errors measured from ``centroids`` instead of ``start``."""
         move = centroids - start
-        pull = ((self.sums - self.weights[:, None] * start) * move).sum(axis=1)
+        pull = ((self.sums.sum(axis=0) - self.weights[:, None] * start) * move).sum(axis=1)
         return self._replace(errors=self.errors - 2 * pull + self.weights * squared_norms(move))
 
 
@@ -73,17 +77,25 @@ class Iteration(NamedTuple):
 
 @dataclass(frozen=True)
 class Stopping:
-    """Stop at a fixed point, after ``max_iterations``, or once the shift is below ``tolerance``."""
+    """Stop at a fixed point, after ``max_iterations``, or once the shift is below ``tolerance``.
+
+    With a ``min_gain``, also stop once an iteration lowers the error by less than that share.
+    """
 
     max_iterations: int = MAX_ITERATIONS
     tolerance: float = 0.0
+    min_gain: float = 0.0
 
     def __post_init__(self):
         if self.max_iterations < 1:
             raise ValueError(f"max_iterations must be at least 1, not {self.max_iterations}")
 
-    def reached(self, n_iterations: int, shift: float) -> bool:
-        return n_iterations >= self.max_iterations or shift == 0 or shift < self.tolerance
+    def reached(self, n_iterations: int, shift: float | np.ndarray, errors: Sequence):
+        """Whether a run, or each of an array of runs, ends after these errors and this shift."""
+        ends = (n_iterations >= self.max_iterations) | (shift == 0) | (shift < self.tolerance)
+        if self.min_gain and len(errors) > 1:
+            return ends | (errors[-1] > (1 - self.min_gain) * errors[-2])
+        return ends
 
 
 def per_cluster(combine: np.ufunc, labels: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
@@ -102,11 +114,12 @@ class Members:
         firsts = np.cumsum(vectors.lengths) - vectors.lengths
         self._places = np.arange(len(self._rows)) - firsts[self._rows]
         components = vectors.values[vectors.starts[self._rows] + self._places]
-        self._weighted = components * weights[self._rows]
+        self._parts = exact_parts(components * weights[self._rows])
 
     def sums(self, labels: np.ndarray, k: int, width: int) -> np.ndarray:
         cells = labels[self._rows] * width + self._places
-        return per_cluster(np.add, cells, self._weighted, k * width).reshape(k, width)
+        sums = [np.bincount(cells, part, k * width) for part in self._parts]
+        return np.array(sums, dtype=float).reshape(len(sums), k, width)
 
     def totals(self, labels: np.ndarray, distance: np.ndarray, k: int, width: int) -> Totals:
         return Totals(
@@ -133,7 +146,7 @@ def iterate(
         if settled:
             totals = totals.plus(settled.totals.after_move(start, centroids))
         filled = totals.counts > 0
-        means = totals.sums * (1.0 / np.maximum(totals.weights, 1))[:, None]
+        means = rounded(totals.sums) * (1.0 / np.maximum(totals.weights, 1))[:, None]
         updated = np.where(filled[:, None], means, centroids)
         moves = np.sqrt(squared_norms(updated - centroids))
         centroids, lengths = updated, np.where(filled, totals.lengths, lengths)
@@ -145,8 +158,11 @@ def iterate(
 def converge(members: Members, seeds: Vectors, stopping: Stopping) -> Iteration:
     """The last iteration, for points that are all at hand."""
     start = seeds.padded(max(seeds.width, members.vectors.width))
-    steps = enumerate(iterate(members, start, seeds.lengths), start=1)
-    return next(step for number, step in steps if stopping.reached(number, step.shift))
+    errors = []
+    for step in iterate(members, start, seeds.lengths):
+        errors.append(step.totals.errors.sum())
+        if stopping.reached(len(errors), step.shift, errors):
+            return step
 
 
 def _horizons(

@@ -130,19 +130,18 @@ def estimates(points: Vectors, centers: np.ndarray) -> Iterator[Estimates]:
 
 
 def _measure(
-    vectors: np.ndarray, centers: np.ndarray, chosen: np.ndarray, to_the_last_bit: bool
+    vectors: np.ndarray, centers: np.ndarray, chosen: np.ndarray, exactly: np.ndarray
 ) -> np.ndarray:
-    """The distance from each vector to the center chosen for it."""
+    """The distance from each vector to the center chosen for it; some of them ``exactly``."""
     width = vectors.shape[1]
     squares = squared_norms(vectors - widened(centers[:, :width], width).take(chosen, axis=0))
     if centers.shape[1] > width:
         tails = np.square(centers[:, width:])
         extra = tails.sum(axis=1)[chosen]
-        if not to_the_last_bit:
-            squares += extra
-        elif len(longer := extra.nonzero()[0]):
-            terms = np.column_stack([squares[longer], tails[chosen[longer]]])
-            squares[longer] = terms.cumsum(axis=1)[:, -1]
+        longer = np.flatnonzero(exactly & (extra != 0))
+        terms = np.column_stack([squares[longer], tails[chosen[longer]]])
+        squares += extra
+        squares[longer] = terms.cumsum(axis=1)[:, -1]
     return np.sqrt(squares)
 
 
@@ -166,8 +165,9 @@ def nearest(
     """The index of each point's nearest center, the first on a tie, and the distance to it.
 
     ``visible(rows)`` tells which centers those rows may use. A point that has none to choose
-    from gets the distance NaN. ``to_the_last_bit`` makes the result equal to that of the column
-    function ``distance``; it is slow if most points have a much longer center as their nearest.
+    from gets the distance NaN. The index is always the one that the column function ``distance``
+    would give. So is the distance if ``to_the_last_bit`` is set, which is slow if most points have
+    a much longer center as their nearest.
     """
     index, distance = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.nan)
     if not (len(centers) and len(points)):
@@ -185,7 +185,8 @@ def nearest(
         if visible is not None:
             close &= allowed
         row, center = np.divmod(close.ravel().nonzero()[0], len(centers))
-        measured = _measure(vectors.take(row, axis=0), centers, center, to_the_last_bit)
+        exactly = to_the_last_bit | (np.bincount(row)[row] > 1)
+        measured = _measure(vectors.take(row, axis=0), centers, center, exactly)
         if (repeated := row[1:] == row[:-1]).any():
             best = np.lexsort((measured, row))[np.concatenate([[True], ~repeated])]
             row, center, measured = row[best], center[best], measured[best]

@@ -25,6 +25,9 @@ from kentro.plans.lineage import materialize
 from kentro.plans.skew import Groups, as_one_model
 from kentro.plans.tasks import map_groups
 
+# By default, learning stops once an iteration lowers the error by less than this share.
+MIN_GAIN = 1e-3
+
 _DRAWING_PASSES = 2
 _CANDIDATES_PER_CENTROID = 6
 _RESTARTS = 8
@@ -85,7 +88,10 @@ def _reduce_candidates(k: int, seed: int, rows: pa.RecordBatch) -> pa.RecordBatc
 
 
 def learn_centroids(
-    vectors: DataFrame, k: int, max_iterations: int = 10, seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    k: int,
+    stopping: Stopping = Stopping(min_gain=MIN_GAIN),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn ``k`` centroids of valid ``features``, or one per distinct vector if there are fewer.
 
@@ -106,7 +112,7 @@ def learn_centroids(
     reduce_to_k = partial(_reduce_candidates, k, seed)
     seeds = map_groups(weighed, ["model_key"], "point_id", reduce_to_k, schema, tasks=1)
 
-    centroids = lloyd(groups, seeds, Stopping(max_iterations)).stored().centroids().drop("weight")
+    centroids = lloyd(groups, seeds, stopping).stored().centroids().drop("weight")
     sizes = nearest_centroid(groups, centroids).groupBy("cluster_id").agg(n_rows)
     return centroids.join(sizes, "cluster_id", "left").selectExpr(
         "cluster_id", "centroid", "coalesce(n, 0) AS n_points"

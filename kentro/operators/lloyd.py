@@ -5,6 +5,7 @@ cached blocks, and a pass over them yields the totals of its clusters. Most poin
 their cluster and cannot leave it soon. So each pass also sets aside, up to the size of a task,
 the points nearest to a border, and the model then iterates on those and the totals for as long as
 the others provably stay put. The result is that of one pass per iteration, in far fewer passes.
+Sums are exact, so the clusters do not depend on the route or on how the points are divided.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def _advance(
         errors.append(step.totals.errors.sum())
         n_empty.append(np.count_nonzero(step.totals.counts == 0))
         shifts.append(step.shift)
-        if finished := stopping.reached(len(shifts), step.shift):
+        if finished := stopping.reached(len(shifts), step.shift, errors):
             break
     lists = {
         "centroids": to_column(step.centroids, step.lengths),
@@ -127,7 +128,10 @@ def _fit_whole(stopping: Stopping, rows: pa.RecordBatch, fit: pa.RecordBatch) ->
 def _report_row(
     source: pa.RecordBatch, totals: Totals, horizon: float, undecided: pa.RecordBatch
 ) -> pa.RecordBatch:
-    clusters = {**totals._asdict(), "sums": to_column(totals.sums, totals.lengths)}
+    n_parts, k, width = totals.sums.shape
+    parts = to_column(totals.sums.swapaxes(0, 1).reshape(-1, width), totals.lengths.repeat(n_parts))
+    sums = pa.ListArray.from_arrays(n_parts * np.arange(k + 1), parts)
+    clusters = {**totals._asdict(), "sums": sums}
     return with_columns(
         source.select(["model_key", "point_id"]).slice(0, 1),
         totals=to_block(pa.record_batch(clusters)),
@@ -150,10 +154,11 @@ def _report(blocks: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
 
 def _added_up(reports: pa.RecordBatch) -> tuple[Totals, float, pa.RecordBatch]:
     clusters = from_blocks(reports["totals"])
-    k, sums = len(clusters) // len(reports), Vectors.of(clusters["sums"])
+    k, parts = len(clusters) // len(reports), Vectors.of(clusters["sums"].flatten())
+    owners = clusters["sums"].value_parent_indices().to_numpy() % k
     totals = Totals(
-        sums.padded().reshape(len(reports), k, -1).sum(axis=0),
-        sums.lengths.reshape(-1, k).max(axis=0),
+        Members(parts, np.ones_like(owners)).sums(owners, k, max(parts.width, 1)),
+        clusters["lengths"].to_numpy().reshape(-1, k).max(axis=0),
         *(clusters[name].to_numpy().reshape(-1, k).sum(axis=0) for name in Totals._fields[2:]),
     )
     return totals, reports["horizon"].to_numpy().min(), from_blocks(reports["undecided"])
@@ -168,8 +173,8 @@ def _fit_reported(
 ) -> pa.RecordBatch:
     totals, horizon, undecided = _added_up(reports)
     members = Members(Vectors.of(undecided["features"]), _weights(undecided))
-    start = _centroids(fit, max(members.vectors.width, totals.sums.shape[1]))
-    totals = totals._replace(sums=widened(totals.sums, start[0].shape[1]))
+    start = _centroids(fit, max(members.vectors.width, totals.sums.shape[2]))
+    totals = totals._replace(sums=np.array([widened(x, start[0].shape[1]) for x in totals.sums]))
     settled = Settled(totals, horizon * fit["speeds"][0].values.to_numpy())
     result = _advance(stopping, fit, members, start, settled)
     return with_columns(result, model_key=reports["model_key"][:1], budget=fit["budget"])

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.functions.vectors import collect_in_order
-from kentro.kernels.lloyd import Members, Stopping, converge, per_cluster
-from kentro.kernels.vectors import Vectors, nearest, to_column
+from kentro.kernels import snapshots as kernels
+from kentro.kernels.lloyd import Stopping
 from kentro.operators.models import TOP_CENTERS, top_centers
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_previous
@@ -45,25 +44,9 @@ def recluster(snapshots: DataFrame, k: int, stopping: Stopping = Stopping()) ->
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
 
-    def reduce_one(centers: Vectors, weights: pa.Array | None) -> pa.StructArray:
-        count = min(k, len(centers))
-        seeds = centers[np.arange(count) * count // (count + 1)]
-        last = converge(Members(centers, np.ones(len(centers), dtype=np.int64)), seeds, stopping)
-        weights = np.zeros_like(last.labels) if weights is None else weights.to_numpy()
-        return pa.StructArray.from_arrays(
-            [
-                to_column(last.centroids, last.lengths),
-                last.totals.counts,
-                per_cluster(np.add, last.labels, weights, count),
-            ],
-            ["centroid", "n_members", "weight"],
-        )
-
     @F.arrow_udf(_CLUSTERS)
     def reduce_each(centers: pa.Array, weights: pa.Array) -> pa.Array:
-        results = [reduce_one(Vectors.of(c.values), w.values) for c, w in zip(centers, weights)]
-        offsets = np.cumsum([0, *map(len, results)])
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(results))
+        return kernels.recluster(centers, weights, k, stopping)
 
     # Marked so that the optimizer never runs it a second time for a filter on its result.
     return snapshots.withColumn("clusters", reduce_each.asNondeterministic()("centers", "weights"))
@@ -114,12 +97,7 @@ def centroid_drift(snapshots: DataFrame, k: int, stopping: Stopping = Stopping()
 
     @F.arrow_udf("mean_drift double, max_drift double")
     def drift(current: pa.Array, previous: pa.Array) -> pa.Array:
-        moves = [
-            nearest(Vectors.of(now.values), Vectors.of(before.values).padded())[1]
-            for now, before in zip(current, previous)
-        ]
-        columns = [np.array([summary(move) for move in moves]) for summary in (np.mean, np.max)]
-        return pa.StructArray.from_arrays(columns, ["mean_drift", "max_drift"])
+        return kernels.drift(current, previous)
 
     reclustered = recluster(_in_a_series(snapshots), k, stopping)
     centroids = reclustered.withColumn("centroids", F.col("clusters.centroid"))

@@ -128,7 +128,11 @@ def seeds(vectors, init, k=30):
     return [vectors[i * span // (k + 1)] for i in range(k)]
 
 
-def lloyd(vectors, start, weights=None, max_iterations=100, tolerance=0.0):
+def add_in_order(terms):
+    return terms.cumsum()[-1]
+
+
+def lloyd(vectors, start, weights=None, max_iterations=100, tolerance=0.0, add=math.fsum):
     """The final centroids, each point's cluster in the last assignment, and the history."""
     points, lengths = padded(vectors), np.array([len(vector) for vector in vectors])
     weights = np.array(weights or [1] * len(vectors))
@@ -138,8 +142,9 @@ def lloyd(vectors, start, weights=None, max_iterations=100, tolerance=0.0):
         labels, before = gaps.argmin(axis=1), list(centroids)
         for cluster in set(labels):
             own = labels == cluster
-            total = (points[own] * weights[own, None]).cumsum(axis=0)[-1]
-            centroids[cluster] = (total * (1.0 / weights[own].sum()))[: lengths[own].max()].tolist()
+            terms = points[own, : lengths[own].max()] * weights[own, None]
+            share = 1.0 / int(weights[own].sum())
+            centroids[cluster] = [float(add(component)) * share for component in terms.T]
         shift = sum(map(distance, before, centroids))
         history.append(
             {

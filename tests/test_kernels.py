@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kentro.kernels import lloyd, online, pairs
+from kentro.kernels import lloyd, online, pairs, snapshots, sums
 from kentro.kernels.vectors import Vectors, nearest
 from kentro.operators.online import online_rule, two_stage_rule
 from tests import brute_force as brute
@@ -98,6 +98,28 @@ def test_settled_points_do_not_change_the_iterations(vectors, k, undecided_share
         assert ours.totals.errors == pytest.approx(theirs.totals.errors, abs=1e-4)
 
 
+@thoroughly
+@given(st.lists(st.floats(-1e300, 1e300), max_size=50))
+def test_sums_are_rounded_only_once(terms):
+    parts = np.array(sums.exact_parts(np.array(terms)))
+    assert sums.rounded(parts.sum(axis=1, keepdims=True)) == [math.fsum(terms)]
+
+
+@thoroughly
+@given(st.lists(vector_lists(60), min_size=1, max_size=8), st.sampled_from([1, 4, 30]))
+def test_snapshots_in_step_equal_each_by_itself(sets, k):
+    sets = [[[x / 10 for x in vector] for vector in vectors] for vectors in sets]
+    weights = [[3] * len(vectors) if len(vectors) % 2 else None for vectors in sets]
+    listed = pa.array(weights, pa.list_(pa.int64()))
+    found = snapshots.recluster(pa.array(sets), listed, k, lloyd.Stopping()).to_pylist()
+    for clusters, vectors in zip(found, sets):
+        start = brute.seeds(vectors, "leading", k)
+        centroids, labels, _ = brute.lloyd(vectors, start, add=brute.add_in_order)
+        sizes = np.bincount(labels, minlength=len(start))
+        expected = zip(centroids, sizes, sizes * 3 * (len(vectors) % 2))
+        assert [tuple(cluster.values()) for cluster in clusters] == list(expected)
+
+
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
 @pytest.mark.parametrize("extreme", [1e200, 1.7e308, 1e-200, 1e-160])
 def test_numbers_whose_squares_overflow_or_vanish(extreme):

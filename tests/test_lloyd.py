@@ -54,6 +54,32 @@ def test_every_route_gives_the_same_iterations(spark, layout):
     assert_fit_matches_brute_force(spark, max_iterations=8)
 
 
+@pytest.mark.parametrize("lengths", [[1], [1] * 20 + [2, 20]], ids=["even", "ragged"])
+def test_rounding_never_flips_a_tie_between_routes(spark, layout, lengths):
+    rng = random.Random(1)
+    models = {
+        m: [[rng.randrange(30 + 10 * m) / 10] * lengths[i % len(lengths)] for i in range(1500)]
+        for m in range(6)
+    }
+    rows = [(m, i, vector) for m, vectors in models.items() for i, vector in enumerate(vectors)]
+    points = spark.createDataFrame(rows, POINTS)
+    fit = lloyd(points, lloyd_seeds(points, 30, "spread"), Stopping(4)).centroids()
+    expected = []
+    for m, vectors in models.items():
+        centroids, labels, _ = brute.lloyd(vectors, brute.seeds(vectors, "spread"), None, 4)
+        expected += [(m, i, centroid, (labels == i).sum()) for i, centroid in enumerate(centroids)]
+    assert tuples_of(fit, "model_key", "cluster_id", "centroid", "n_members") == expected
+
+
+def test_a_run_stops_once_an_iteration_gains_too_little(spark):
+    rng = random.Random(3)
+    points = as_points(spark, [[rng.random(), rng.random()] for _ in range(2000)])
+    fit = lloyd(points, lloyd_seeds(points, 20, "leading"), Stopping(min_gain=1e-3))
+    errors = [error for _, error in tuples_of(fit.history(), "iteration", "squared_error")]
+    gains = [1 - after / before for before, after in zip(errors, errors[1:])]
+    assert len(errors) > 10 and 0 < gains[-1] < 1e-3 <= min(gains[:-1])
+
+
 def test_the_totals_of_a_model_that_fills_many_tasks_are_merged(spark):
     with settings(spark, {MAX_TASK_BYTES: 600}):
         assert_fit_matches_brute_force(spark, max_iterations=2)
