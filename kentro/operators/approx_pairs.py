@@ -9,7 +9,7 @@ that a pair which would break the promised error shares no bucket in any of them
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,8 @@ _NEAR_QUANTILE = 0.02
 _CELL_WIDTH = 2.0
 _MAX_PROJECTIONS = 64
 # Tables are searched a few at a time: that bounds the shuffle, and close finds make more needless.
-_TABLES_AT_ONCE = 8
-# Shuffling a vector into one more table costs about as much as comparing it with this many others.
-_SHUFFLE_COST_ROWS = 2048
+_FIRST_TABLES, _TABLES_AT_ONCE = 4, 32
+_BUCKET_ROWS = 256
 
 
 def _same_cell_chance(distance: float, width: float) -> float:
@@ -99,13 +98,13 @@ def approx_closest_pairs(
     count: int = CLOSEST_PAIRS,
     error: float = 0.1,
     miss_chance: float = 1e-3,
-    bucket_rows: int = _SHUFFLE_COST_ROWS,
+    bucket_rows: int = _BUCKET_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``count`` pairs of all points, whatever their model, with their ``rank`` and ``distance``.
 
     Except with ``miss_chance``, the distance at each rank is at most ``1 + error`` times the true
-    one. If the table is so small that the tables would cost more, the search is exact instead.
+    one. In each hash table, a point is compared with about ``bucket_rows`` others.
     """
     points = as_one_model(points.select("point_id", "features"))
 
@@ -116,23 +115,17 @@ def approx_closest_pairs(
         best = first_rows(pairs.distinct(), [], PAIR_ORDER, count)
         return best.select("rank", "point_a", "point_b", "distance")
 
-    n_points = points.count()
-    # Per point, a table costs a shuffle and half a bucket; the exact search, half of all points.
-    affordable_tables = n_points // (3 * bucket_rows)
-    if affordable_tables < _TABLES_AT_ONCE:
-        return ranked(search(points))
-    family = _tuned_family(points, bucket_rows / n_points, seed)
-
-    found, n_searched, n_needed = None, 0, 1
+    family = _tuned_family(points, bucket_rows / max(points.count(), 1), seed)
+    found, n_searched, n_needed = None, 0, _FIRST_TABLES
     while n_searched < n_needed:
         tables = range(n_searched, min(n_needed, n_searched + _TABLES_AT_ONCE))
         pairs = search(family.hashed(points, tables))
         pairs = pairs if found is None else pairs.unionByName(found.drop("rank"))
         found, n_searched = materialize(ranked(pairs)), tables.stop
         n_found, farthest = found.selectExpr("count(*)", "max(distance)").first()
-        if n_found < count:
-            return ranked(search(points))
-        n_needed = family.tables_needed(farthest / (1 + error), miss_chance / count)
-        if n_needed - n_searched > affordable_tables:
-            return ranked(search(points))
+        if n_found == count:
+            n_needed = family.tables_needed(farthest / (1 + error), miss_chance / count)
+        elif family.n_projections:
+            # Too few points met. Start over with coarser buckets.
+            family, n_searched = replace(family, n_projections=family.n_projections // 2), 0
     return found

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.functions import vectors
 from kentro.kernels.pairs import closest
+from kentro.kernels.vectors import UNDERFLOW, Vectors
 from kentro.operators.points import POINT_COLUMNS, Points, by_model, is_valid_point, valid_points
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import first_rows, with_position
@@ -23,15 +26,13 @@ PAIR_ORDER = ("distance", "point_a", "point_b")
 
 _PAIR = "point_a bigint, point_b bigint, distance double"
 
-# Heavy models are cut along this unit vector. It is oblique to all axes, so that neither a
-# constant component nor a grid of whole numbers puts many points at the same height.
-_SLANT = 1 / np.sqrt([2, 3, 5, 7, 11, 13, 17, 19])
-_HEIGHT = " + ".join(
-    f"coalesce(get(features, {place}), 0d) * {weight}d"
-    for place, weight in enumerate(_SLANT / np.linalg.norm(_SLANT))
-)
-# Rounding moves a height by far less than this share of the vector's largest component.
-_SLACK = "1e-12 * greatest(array_max(features), -array_min(features))"
+# Heavy models are projected on this many of their main directions, fitted on a sample of points.
+# Any directions give the exact result, and good ones rule out more.
+_DIRECTIONS = 8
+_SAMPLE_ROWS = 1024
+_FITTED_COMPONENTS = 1024
+# Rounding moves a projection by far less than this share of the vector's largest component.
+_SLACK = "1e-10 * greatest(array_max(features), -array_min(features))"
 
 _TILE_CENTERS = 1024
 
@@ -40,56 +41,92 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return first_rows(pairs, ["model_key"], PAIR_ORDER, count)
 
 
+def _heights(points: DataFrame) -> Column:
+    """Each point's coordinates along orthonormal directions, first the one of most spread."""
+    drawn = points.orderBy(F.xxhash64("point_id")).limit(_SAMPLE_ROWS)
+    sample = drawn.select("model_key", F.slice("features", 1, _FITTED_COMPONENTS)).toArrow()
+    drawn = Vectors.of(sample.sort_by("model_key")[1].combine_chunks())
+    width = int(np.quantile(drawn.lengths, 0.9))
+    # Steps between points of a model, scaled so that a few outliers do not set the directions.
+    steps = np.diff(drawn.padded(width) / 2, axis=0)
+    steps /= np.abs(steps).max(axis=1, keepdims=True) + UNDERFLOW
+    directions = np.linalg.eigh(steps.T @ steps)[1][:, : -_DIRECTIONS - 1 : -1]
+
+    @F.arrow_udf("array<double>")
+    def project(features: pa.Array) -> pa.Array:
+        # Clipping brings no two points farther apart, and keeps the products finite.
+        heights = Vectors.of(features).padded(width).clip(-1e150, 1e150) @ directions
+        offsets = np.arange(len(heights) + 1) * heights.shape[1]
+        return pa.ListArray.from_arrays(offsets, heights.ravel())
+
+    return project("features")
+
+
+def _within_reach(lows: str, highs: str) -> Column:
+    """Whether a box comes within ``reach`` of the box from ``other_lows`` to ``other_highs``."""
+    gap = f"greatest(0d, other_lows[i] - {highs}[i], low - other_highs[i])"
+    return vectors.norm(F.expr(f"transform({lows}, (low, i) -> {gap})")) <= F.col("reach")
+
+
 def _borders(slabs: DataFrame) -> DataFrame:
-    """For each slab and ``other`` one within reach, the heights ``low`` to ``high`` near that one.
+    """For each slab and ``other`` one within reach, the box of that one's heights.
 
     There is one slab per task load of points, so even a huge model has few enough for a window.
     """
-    bottoms = slabs.selectExpr("model_key", "bottom AS height", "slab AS begun")
-    tops = slabs.selectExpr("model_key", "top + reach AS height", "slab")
+    bottoms = slabs.selectExpr("model_key", "lows[0] AS height", "slab AS begun")
+    tops = slabs.selectExpr("model_key", "highs[0] + reach AS height", "slab")
     last_begun = F.max("begun").over(Window.partitionBy("model_key").orderBy("height"))
-    neighbors = (
+    others = slabs.selectExpr(
+        "model_key", "slab AS other", "lows AS other_lows", "highs AS other_highs", "reach"
+    )
+    return (
         bottoms.unionByName(tops, allowMissingColumns=True)
         .withColumn("last", last_begun)
         .where("last > slab")
         .selectExpr("model_key", "slab AS a", "explode(sequence(slab + 1, last)) AS b")
         .selectExpr("model_key", "stack(2, a, b, b, a) AS (slab, other)")
+        .join(slabs.select("model_key", "slab", "lows", "highs"), ["model_key", "slab"])
+        .join(others, ["model_key", "other"])
+        .where(_within_reach("lows", "highs"))
+        .drop("lows", "highs")
     )
-    near = slabs.selectExpr(
-        "model_key", "slab AS other", "bottom - reach AS low", "top + reach AS high"
-    )
-    return neighbors.join(near, ["model_key", "other"])
 
 
 def _pairs_by_slabs(groups: Groups, count: int) -> DataFrame:
     """Candidate pairs of heavy models, which include their closest ones.
 
-    A model is cut into task-sized slabs by height. The closest pairs within slabs set a reach,
-    and only points within that reach of another slab meet that slab's points.
+    A model is cut into task-sized slabs along its main direction. The closest pairs within slabs
+    set a reach, and only points within that reach of another slab's box meet that slab's points.
     """
     search, schema = partial(closest, count), groups.keyed_schema(_PAIR)
     slab_rows = f"greatest(bigint(group_size * ({groups.task_bytes} / {GROUP_BYTES})), 1)"
-    rows = groups.with_sizes(with_position(groups.only_heavy(), [F.expr(_HEIGHT), "point_id"]))
-    rows = rows.selectExpr(
-        *POINT_COLUMNS,
-        f"position div {slab_rows} AS slab",
-        f"{_HEIGHT} AS height",
-        f"{_SLACK} AS slack",
-    )
-    within = map_groups(rows, ["model_key", "slab"], "point_id", search, schema, groups.tasks)
+    projected = groups.heavy.withColumn("heights", _heights(groups.heavy))
+    heavy = replace(groups, light=None, heavy=projected)
+    rows = groups.with_sizes(with_position(heavy, [F.col("heights")[0], "point_id"]))
+    rows = rows.selectExpr(*POINT_COLUMNS, "heights", f"position div {slab_rows} AS slab")
+    keys = ["model_key", "slab"]
+    within = map_groups(rows.drop("heights"), keys, "point_id", search, schema, groups.tasks)
     within = materialize(_best(within, count))
 
     bounds = within.where(F.col("rank") == count).select("model_key", "distance")
-    reach = "coalesce(distance, double('Infinity')) * (1 + 1e-9) + slack"
+    reach = "coalesce(distance, double('Infinity')) * (1 + 1e-9) + slack + 1e-150"
     slabs = materialize(
-        rows.groupBy("model_key", "slab")
-        .agg(*map(F.expr, ["min(height) AS bottom", "max(height) AS top", "max(slack) AS slack"]))
+        rows.select(*keys, F.expr(_SLACK).alias("slack"), F.posexplode("heights"))
+        .groupBy(*keys, "pos")
+        .agg(*map(F.expr, ["min(col) AS low", "max(col) AS high", "max(slack) AS slack"]))
+        .groupBy(*keys)
+        .agg(
+            vectors.collect_in_order("low", "pos").alias("lows"),
+            vectors.collect_in_order("high", "pos").alias("highs"),
+            F.max("slack").alias("slack"),
+        )
         .join(bounds, "model_key", "left")
         .withColumn("reach", F.expr(reach))
     )
     meetings = (
-        lookup(rows, materialize(_borders(slabs)), ["model_key", "slab"], "point_id")
-        .where("height BETWEEN low AND high")
+        lookup(rows, materialize(_borders(slabs)), keys, "point_id")
+        .where("heights[0] BETWEEN other_lows[0] - reach AND other_highs[0] + reach")
+        .where(_within_reach("heights", "heights"))
         .selectExpr(
             *POINT_COLUMNS,
             "least(slab, other) AS lower_slab",
@@ -140,19 +177,23 @@ def pairwise_distances(centers: DataFrame) -> DataFrame:
     centers = centers.select("model_key", "center_id", "center")
     bands = centers.groupBy("model_key").agg(F.ceil(F.count("*") / _TILE_CENTERS).alias("n_bands"))
     placed = lookup(centers, materialize(bands), ["model_key"], "center_id").selectExpr(
-        "model_key",
-        "center_id",
-        "center",
-        "pmod(xxhash64(center_id), n_bands) AS band",
-        "explode(sequence(0, n_bands - 1)) AS other_band",
+        "*", "pmod(xxhash64(center_id), n_bands) AS band"
     )
+    # Only the tiles with row_band <= column_band are formed.
+    own = "model_key", "center_id", "center", "band"
+    rows = placed.selectExpr(*own, "explode(sequence(band, n_bands - 1))")
+    columns = placed.selectExpr(*own, "explode(sequence(0, band))")
+    rows = rows.toDF("model_key", "id_a", "a", "row_band", "column_band")
+    columns = columns.toDF("model_key", "id_b", "b", "column_band", "row_band")
     tile = ["model_key", "row_band", "column_band"]
-    partitions = Limits.of(centers.sparkSession).shuffle_partitions
-    rows = placed.toDF("model_key", "center_a", "a", "row_band", "column_band")
-    columns = placed.toDF("model_key", "center_b", "b", "column_band", "row_band")
     return (
-        rows.repartition(partitions, *tile)
+        rows.repartition(Limits.of(centers.sparkSession).shuffle_partitions, *tile)
         .join(columns.hint("merge"), tile)
-        .where("center_a < center_b")
-        .select("model_key", "center_a", "center_b", vectors.distance("a", "b").alias("distance"))
+        .where("row_band < column_band OR id_a < id_b")
+        .select(
+            "model_key",
+            F.least("id_a", "id_b").alias("center_a"),
+            F.greatest("id_a", "id_b").alias("center_b"),
+            vectors.distance("a", "b").alias("distance"),
+        )
     )

@@ -7,8 +7,10 @@ import pytest
 from kentro.operators import approx_pairs, pairs
 from kentro.operators.approx_nearest import approx_nearest_center
 from kentro.operators.nearest import nearest_center, nearest_center_as_of
+from kentro.plans.sizing import MAX_TASK_BYTES
+from kentro.plans.tasks import map_groups
 from tests import brute_force as brute
-from tests.helpers import CENTERS, POINTS, tuples_of
+from tests.helpers import CENTERS, POINTS, settings, tuples_of
 
 
 def random_vectors(seed, count, width, spread=1000):
@@ -61,6 +63,45 @@ def test_closest_pairs_are_exact_in_awkward_shapes(spark, layout):
     ]
 
 
+def test_wide_clusters_are_searched_without_every_slab_meeting_every_other(spark, monkeypatch):
+    rng, shuffled = random.Random(5), []
+    middles = [[rng.gauss(0, 10) for _ in range(56)] for _ in range(20)]
+    vectors = {i: [7.0] * 8 + [rng.gauss(x, 1) for x in middles[i % 20]] for i in range(2000)}
+
+    def counted(rows, *arguments):
+        shuffled.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(pairs, "map_groups", counted)
+    with settings(spark, {MAX_TASK_BYTES: 55_000}):
+        found = pairs.closest_pairs(table(spark, POINTS, {0: vectors}))
+        assert tuples_of(found, "distance", "point_a", "point_b") == brute.closest_pairs(vectors)
+    # Of the 19 other slabs, a point must meet the two or so that hold more of its cluster.
+    assert shuffled[0] == len(vectors) and shuffled[1] < 2.5 * len(vectors)
+
+
+def test_pairs_compared_by_hashing_grow_slower_than_all_pairs(spark, monkeypatch):
+    rng, compared = random.Random(6), []
+
+    def watched(groups, count):
+        sizes = groups.all_rows().groupBy("model_key").count()
+        compared[-1] += sizes.selectExpr("sum(count * (count - 1) div 2)").first()[0]
+        return pairs.closest_pairs(groups, count)
+
+    monkeypatch.setattr(approx_pairs, "closest_pairs", watched)
+    for n_points in (1_000, 8_000):
+        vectors = {i: [rng.gauss(0, 1) for _ in range(16)] for i in range(n_points)}
+        compared.append(0)
+        assert approx_pairs.approx_closest_pairs(table(spark, POINTS, {0: vectors})).count() == 10
+    assert compared[1] / compared[0] < 8**1.5
+
+
+def test_hashing_returns_all_pairs_if_there_are_too_few(spark):
+    vectors = {1: [0.0], 2: [3.0], 3: [3.0, 4.0]}
+    found = approx_pairs.approx_closest_pairs(table(spark, POINTS, {0: vectors}), bucket_rows=1)
+    assert tuples_of(found, "distance", "point_a", "point_b") == brute.closest_pairs(vectors)
+
+
 def test_a_distance_table_of_several_tiles_has_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "_TILE_CENTERS", 8)
     centers = random_vectors(1, 30, 2, 5)
