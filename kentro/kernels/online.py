@@ -25,6 +25,10 @@ COST_GROWTH = 10
 
 ROLES = ("assigned", "opened", "seed")
 
+# Columns of points whose model shows only the last of its saved centers: the nearest of them all,
+# the distance to it (NaN for points of other models), and their number.
+SAVED_MATCH = ("_saved_id", "_saved_distance", "_n_saved")
+
 # How many points are screened at once, and how many go into one table of distances.
 _CHUNK_ROWS = 2048
 _TABLE_ROWS = 96
@@ -45,9 +49,9 @@ class Rule:
     screened: bool = False
     square_root: bool = False
 
-    def phase_length(self, k: int) -> int:
-        """How many openings it takes to raise the cost."""
-        return (k - 11) // 5 if self.two_stage else k
+    def phase_length(self, k, floor=math.floor):
+        """How many openings it takes to raise the cost. A column needs its own ``floor``."""
+        return floor((k - 11) / 5) if self.two_stage else k
 
     def passes(self, draw, distance, cost):
         """Whether a draw is lucky enough for a point at this distance from the model."""
@@ -61,18 +65,18 @@ def _smallest(values: np.ndarray) -> np.ndarray:
     return np.sort(values)
 
 
-def first_cost(seeds: np.ndarray) -> tuple[float, str]:
-    """Half the sum of squares of the smallest distances between seeds, and which ones it used."""
+def first_cost(seeds: np.ndarray) -> float:
+    """Half the sum of squares of the smallest distances between seeds, or of the positive ones."""
     smallest = positive = np.empty(0)
     for start in range(0, len(seeds), _TABLE_ROWS):
         table = distance_table(seeds[start : start + _TABLE_ROWS], seeds)
         pairs = table[np.tri(*table.shape, k=start - 1, dtype=bool)]
         smallest = _smallest(np.concatenate([smallest, pairs]))
         positive = _smallest(np.concatenate([positive, pairs[pairs > 0]]))
-    for basis, chosen in (("smallest", smallest), ("positive", positive)):
+    for chosen in (smallest, positive):
         if len(chosen) and (cost := float(np.cumsum(chosen * chosen)[-1]) / 2) > 0:
-            return cost, basis
-    return MIN_COST, "floor"
+            return cost
+    return MIN_COST
 
 
 class Points(NamedTuple):
@@ -83,11 +87,14 @@ class Points(NamedTuple):
     epochs: np.ndarray
     screen_draws: np.ndarray
     open_draws: np.ndarray
+    saved_distances: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Points:
         extras = (rows[name].to_numpy() for name in ("_epoch", "_screen_draw", "_open_draw"))
-        return cls(rows["point_id"].to_numpy(), Vectors.of(rows["features"]), *extras)
+        is_matched = "_saved_distance" in rows.schema.names
+        saved = rows["_saved_distance"].to_numpy() if is_matched else np.full(len(rows), np.nan)
+        return cls(rows["point_id"].to_numpy(), Vectors.of(rows["features"]), *extras, saved)
 
     def take(self, rows: np.ndarray | slice) -> Points:
         return Points(*(column[rows] for column in self))
@@ -134,7 +141,7 @@ class Model:
         self.costs += history["cost"].to_numpy(zero_copy_only=False).tolist()
         self.openings += history["openings"].to_numpy().tolist()
         if inherited >= self.n_seeds and math.isnan(self.costs[inherited]):
-            self.costs[inherited], _ = first_cost(self.centers[:inherited])
+            self.costs[inherited] = first_cost(self.centers[:inherited])
 
     @property
     def n_seeds(self) -> int:
@@ -145,25 +152,28 @@ class Model:
         opened = np.searchsorted(self.opened_at, ids, "right" if inclusive else "left")
         return len(self.ids) - len(self.opened_at) + opened
 
-    def _nearest(self, vectors: Vectors, n_centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        most = n_centers.max(initial=0)
-        if n_centers.min(initial=most) == most:
-            return nearest(vectors, self.centers[:most])
-        places = np.arange(most)
-        return nearest(vectors, self.centers[:most], lambda rows: places < n_centers[rows, None])
+    def _nearest(self, points: Points, n_centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's center among the first so many, or -1 for the saved one that it brought."""
+        places = np.arange(most := n_centers.max(initial=0))
+        all_visible = n_centers.min(initial=most) == most
+        visible = None if all_visible else lambda rows: places < n_centers[rows, None]
+        index, distance = nearest(points.vectors, self.centers[:most], visible)
+        saved = points.saved_distances <= distance
+        index[saved], distance[saved] = -1, points.saved_distances[saved]
+        return index, distance
 
     def assess(self, points: Points) -> Verdict:
         """Screen each point as of its epoch's start; place candidates as of their own turn."""
         n_live = self.n_centers_before(points.ids)
         if not self.rule.screened:
             everyone = np.ones(len(n_live), dtype=bool)
-            return Verdict(n_live, n_live, everyone, *self._nearest(points.vectors, n_live))
+            return Verdict(n_live, n_live, everyone, *self._nearest(points, n_live))
         n_known = len(self.ids) - len(self.epochs) + np.searchsorted(self.epochs, points.epochs)
-        index, distance = self._nearest(points.vectors, n_known)
+        index, distance = self._nearest(points, n_known)
         cost = np.take(self.costs, n_known)
         candidate = np.isnan(cost) | self.rule.passes(points.screen_draws, distance, cost)
         again = candidate & (n_live > n_known)
-        index[again], distance[again] = self._nearest(points.vectors[again], n_live[again])
+        index[again], distance[again] = self._nearest(points.take(again), n_live[again])
         return Verdict(n_known, n_live, candidate, index, distance)
 
     def contenders(self, points: Points) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +203,7 @@ class Model:
         self.costs += [math.nan] * len(seeds.ids)
         self.openings += [0] * len(seeds.ids)
         if len(self.ids) == self.n_seeds:
-            self.costs[-1], _ = first_cost(self.centers)
+            self.costs[-1] = first_cost(self.centers)
         return len(seeds.ids)
 
     def _contest(self, points: Points, distance: np.ndarray) -> None:
@@ -231,13 +241,18 @@ class Model:
         costs = np.array(self.costs)
         n_after = self.n_centers_before(points.ids, inclusive=True)
         is_center = n_after > verdict.n_live
+        index = np.where(is_center, verdict.n_live, verdict.index)
+        center_ids, n_known = self.ids[index], verdict.n_known
+        if "_saved_id" in rows.schema.names:
+            center_ids = np.where(index < 0, rows["_saved_id"].to_numpy(), center_ids)
+            n_known = n_known + rows["_n_saved"].to_numpy() - 1
         return with_columns(
             rows,
             stage=verdict.candidate + 1,
             role=is_center * (1 + np.isnan(costs[verdict.n_live])),
-            center_id=self.ids[np.where(is_center, verdict.n_live, verdict.index)],
+            center_id=center_ids,
             distance=np.where(is_center, 0.0, verdict.distance),
-            n_known=verdict.n_known,
+            n_known=n_known,
             k=np.full(len(n_after), self.k),
             model_cost=costs[n_after],
             openings=np.take(self.openings, n_after),

@@ -18,6 +18,7 @@ centers. The result is exactly that of taking the points one by one.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from kentro.functions.draws import DEFAULT_SEED, uniform_draw
 from kentro.kernels import online as kernels
-from kentro.kernels.online import ROLES, Rule
-from kentro.operators.points import Points, by_model
+from kentro.kernels.online import ROLES, SAVED_MATCH, Rule
+from kentro.operators.large_models import set_large_models_aside
+from kentro.operators.points import Points, by_model, renumbered
 from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_position
 from kentro.plans.sizing import collect_if_few, row_bytes
@@ -206,11 +208,13 @@ def cluster_online(
     models: DataFrame | None = None,
     epoch: Column | None = None,
     draw_on: str = "point_id",
+    models_are_small: bool = False,
 ) -> DataFrame:
     """Cluster valid points, starting afresh or from a models frame, and return their assignments.
 
     ``epoch`` numbers the epochs of a two-stage rule and must not fall as ``point_id`` rises.
     Without it, all points form one epoch. ``draw_on`` is the id that fixes a point's draws.
+    ``models_are_small`` skips measuring the models, for those that this rule has grown itself.
 
     Each point keeps its columns and gains:
 
@@ -220,8 +224,10 @@ def cluster_online(
     * ``k``, ``model_cost`` and ``openings``: the state of the model after the point.
     """
     groups = by_model(points)
-    outcome = extended(groups.schema, _OUTCOME)
     history = None if models is None else _inherited_history(models)
+    if history is not None and not models_are_small:
+        groups, history = set_large_models_aside(groups, history, rule)
+    outcome = extended(groups.schema, _OUTCOME)
     rule_inputs = {
         "_epoch": (F.lit(0) if epoch is None else epoch).cast("bigint"),
         "_screen_draw": uniform_draw(draw_on, 1, rule.seed) if rule.screened else F.lit(0.0),
@@ -237,10 +243,29 @@ def cluster_online(
         label = partial(kernels.label, rule)
         return groups.map_heavy(rows.withColumns(rule_inputs), label, outcome, complete)
 
-    return groups.combine(light, heavy).withColumns(
+    outcomes = groups.combine(light, heavy).drop(*SAVED_MATCH)
+    return outcomes.withColumns(
         {
             "role": F.lit(list(ROLES))[F.col("role")],
             "model_cost": F.expr("nanvl(model_cost, NULL)"),
             "cost": F.expr(f"if(role = {ROLES.index('opened')}, model_cost, NULL)"),
         }
     )
+
+
+def cluster_in_order(
+    points: DataFrame,
+    order: Sequence[str],
+    rule: Rule,
+    models: DataFrame | None = None,
+    models_are_small: bool = False,
+) -> DataFrame:
+    """Like :func:`cluster_online`, but taking stored points in the ``order`` of any columns.
+
+    Every row is a point, even if its id repeats. The id still fixes its draws.
+    """
+    order = ["_own_id" if name == "point_id" else name for name in order]
+    numbered = materialize(renumbered(points.withColumn("_own_id", F.col("point_id")), order))
+    groups = by_model(numbered, drop_copies=False)
+    assignments = cluster_online(groups, rule, models, None, "_own_id", models_are_small)
+    return assignments.withColumn("point_id", F.col("_own_id")).drop("_own_id")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.kernels.online import COST_GROWTH, EXTRA_SEEDS, first_cost
-from kentro.kernels.vectors import Vectors
+from kentro.functions.vectors import distance
+from kentro.kernels.online import COST_GROWTH, COST_PAIRS, EXTRA_SEEDS, MIN_COST
 from kentro.operators.online import DEFAULT_K, MIN_K
 from kentro.operators.points import distinct_points
 from kentro.plans.lineage import materialize
@@ -18,15 +17,28 @@ from kentro.plans.skew import lookup, split_groups
 def _first_cost(seeds: Column) -> Column:
     """The ``cost`` that an array of seeds gives, and its ``basis``."""
 
-    @F.arrow_udf("cost double, basis string")
-    def of_each(models: pa.Array) -> pa.Array:
-        costs = [
-            first_cost(Vectors.of(model.values).padded()) if model.is_valid else (None, "seeding")
-            for model in models
-        ]
-        return pa.array(costs, pa.struct({"cost": pa.float64(), "basis": pa.string()}))
+    def to_earlier_seeds(seed: Column, place: Column) -> Column:
+        return F.transform(F.slice(seeds, 1, place), lambda other: distance(seed, other))
 
-    return of_each(seeds)
+    def outcome(cost: Column, basis: str) -> Column:
+        return F.struct(cost.alias("cost"), F.lit(basis).alias("basis"))
+
+    def half_squares(gaps: Column) -> Column:
+        closest = F.slice(gaps, 1, COST_PAIRS)
+        return F.aggregate(closest, F.lit(0.0), lambda total, gap: total + gap * gap) / 2
+
+    def first_usable(gaps: Column) -> Column:
+        choices = F.array(
+            outcome(half_squares(gaps), "smallest"),
+            outcome(half_squares(F.array_remove(gaps, 0.0)), "positive"),
+            outcome(F.lit(MIN_COST), "floor"),
+        )
+        return F.filter(choices, lambda choice: choice["cost"] > 0)[0]
+
+    all_gaps = F.sort_array(F.flatten(F.transform(seeds, to_earlier_seeds)))
+    # As the only element of an array, the distances are computed once for all choices.
+    derived = F.transform(F.array(all_gaps), first_usable)[0]
+    return F.when(seeds.isNull(), outcome(F.lit(None).cast("double"), "seeding")).otherwise(derived)
 
 
 def bootstrap_centers(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -46,9 +58,10 @@ def initial_cost(seeds: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     models = seeds.groupBy("model_key").agg(F.collect_list("center").alias("seeds"))
     complete = F.when(F.size("seeds") == k + EXTRA_SEEDS, F.col("seeds"))
-    return models.select(
-        "model_key", F.size("seeds").alias("n_seeds"), _first_cost(complete).alias("start")
-    ).select("model_key", "n_seeds", "start.*")
+    start = F.inline(F.array(_first_cost(F.col("complete"))))
+    return models.withColumn("complete", complete).select(
+        "model_key", F.size("seeds").alias("n_seeds"), start
+    )
 
 
 def cost_schedule(centers: DataFrame, counters: DataFrame) -> DataFrame:

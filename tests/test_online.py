@@ -6,15 +6,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kentro.kernels import online as kernels
 from kentro.operators.models import centers_with_weights, top_centers, updated_models
 from kentro.operators.online import cluster_online, doubling_epochs, online_rule, two_stage_rule
 from kentro.operators.points import to_points, valid_points
 from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
 from kentro.plans.lineage import materialize
+from kentro.plans.sizing import MAX_TASK_BYTES
 from kentro.sources.checkpoints import MODELS_SCHEMA
 from tests import expected
 from tests.brute_force import OnlineModel
-from tests.helpers import POINTS, assert_same_rows, tuples_of
+from tests.helpers import POINTS, assert_same_rows, settings, tuples_of
 
 OUTCOME = "point_id role center_id distance cost"
 
@@ -96,6 +98,40 @@ def test_stopping_and_resuming_changes_nothing(spark):
     assert tuples_of(models, *columns) == tuples_of(centers_with_weights(in_one_go), *columns)
 
 
+@pytest.mark.parametrize(
+    "rule, brute_rule", [(online_rule(), (30, None)), (two_stage_rule(), (3, math.sqrt))]
+)
+def test_saved_models_larger_than_a_task_resume_exactly(spark, monkeypatch, rule, brute_rule):
+    rng = random.Random(7)
+
+    def place(spread=3000):
+        return [float(rng.randrange(spread)), float(rng.randrange(spread))]
+
+    saved = {
+        0: (0.0, [place() for _ in range(300)] + [[5.0], [5.0, 0.0], [5.0, 1.0]]),
+        1: (math.nan, [place(12) for _ in range(300)]),
+        2: (4e4, [place() for _ in range(300)]),
+        3: (None, [place() for _ in range(5)]),
+    }
+    rows = [(m, 30, f, 2, 2 * i, c, 1) for m, (f, cs) in saved.items() for i, c in enumerate(cs, 1)]
+    points = [{"model_key": i % 4, "point_id": i, "features": place()} for i in range(300)]
+    cluster, outcomes = kernels.cluster, []
+
+    def cluster_with_few_centers(rule, rows, history):
+        if len(history) > 5:
+            raise RuntimeError("A task got all centers of a large model")
+        return cluster(rule, rows, history)
+
+    monkeypatch.setattr(kernels, "cluster", cluster_with_few_centers)
+    for key, (cost, centers) in saved.items():
+        model = OnlineModel(*brute_rule, {2 * i: c for i, c in enumerate(centers, 1)}, cost, 2)
+        outcomes += expected.run(model, points[key::4])
+    columns, models = f"{OUTCOME} stage", spark.createDataFrame(rows, MODELS_SCHEMA)
+    with settings(spark, {MAX_TASK_BYTES: 12_000}):
+        result = cluster_online(spark.createDataFrame(points), rule, models)
+        assert_same_rows(result.select(*columns.split()), expected.pick(outcomes, columns))
+
+
 def test_operators_chain_from_a_plain_table_to_centroids(spark):
     trips = spark.range(400).selectExpr(
         "'city ' || id % 2 AS city", "id AS trip_id", "id * 7 % 90 AS minutes", "id / 8 AS fare"
