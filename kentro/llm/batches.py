@@ -133,8 +133,8 @@ class Words:
         raw, text_starts = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
         data = raw.tobytes().translate(table) + b" " * 8
         edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != SPACE, prepend=False))
-        starts = edges[::2].copy()
-        return cls(data, starts, edges[1::2] - starts, starts.searchsorted(text_starts), text_starts)
+        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        return cls(data, starts, lengths, starts.searchsorted(text_starts), text_starts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""

@@ -46,7 +46,8 @@ class BoostedTrees:
             for level in range(depth):
                 features, limits = _best_splits(examples, nodes, 1 << level, slopes, bends)
                 levels.append((features, limits))
-                nodes = 2 * nodes + (examples[np.arange(len(nodes)), features[nodes]] > limits[nodes])
+                values = examples[np.arange(len(nodes)), features[nodes]]
+                nodes = 2 * nodes + (values > limits[nodes])
             slope, bend = (np.bincount(nodes, sums, 1 << depth) for sums in (slopes, bends))
             leaves = -rate * slope / (bend + _LEAF_PENALTY)
             margins += leaves[nodes]

@@ -48,7 +48,7 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._may_cut:
-            whole = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
+            whole = self._tokenizer.encode_batch_fast(texts.tolist(), add_special_tokens=False)
             return [np.array([*encoding.ids, self._end_id], self.dtype) for encoding in whole]
         data, bounds = bytes_of(texts)
         cuts = _cuts(data, bounds)

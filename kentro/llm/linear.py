@@ -21,7 +21,7 @@ _BLOCK_ROWS = 512
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix whose row ``n`` has the ``values`` and ``columns`` in ``bounds[n]:bounds[n + 1]``."""
+    """A matrix. Row ``n`` has the ``values`` and ``columns`` in ``bounds[n]:bounds[n + 1]``."""
 
     columns: np.ndarray
     values: np.ndarray

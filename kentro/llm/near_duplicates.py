@@ -175,7 +175,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Let each of a pool's first ``n_roving`` blocks meet all others; return links between labels."""
+    """Let each of a pool's first ``n_roving`` blocks meet all others, and link their labels."""
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def links_within(tile: pa.Table) -> pa.Table:

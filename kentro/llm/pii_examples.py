@@ -73,8 +73,8 @@ class _Author:
     def example(self) -> tuple[str, list[Span]]:
         draw, text, spans = self._draw, self._words(), []
         for _ in range(draw.randint(1, 3)):
-            kind, is_cued = draw.choice(KINDS) if draw.random() < 0.55 else None, draw.random() < 0.3
-            if is_cued:
+            kind = draw.choice(KINDS) if draw.random() < 0.55 else None
+            if is_cued := draw.random() < 0.3:
                 cue = draw.choice(CUES.get(kind, OTHER_CUES))
                 text += draw.choice([cue, cue.title()]) + draw.choice([" ", ": ", " is ", " = "])
             value = self._personal(kind, is_cued) if kind else self._look_alike(is_cued)

@@ -104,7 +104,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all token ids to a new store in the shared folder, and describe them as read back."""
-    path, vocabulary = scratch_path(spark, "tokens"), _vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    path = scratch_path(spark, "tokens")
+    vocabulary = _vocabulary("byte_bpe_50k.json", tokenizer_dir)
     write_token_store(_documents(spark, sf_dir), path, vocabulary, end_id=2)
     return read_tokens(read_index(spark, path), path, packed=True).select(
         "doc_id",
@@ -115,7 +116,7 @@ def stored_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Grade texts as junk (0), sound but toxic (1) or sound (2), and keep those that are no junk."""
+    """Grade texts as junk (0), sound but toxic (1) or sound (2), and keep all but the junk."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
     docs = _documents(spark, sf_dir)
     model = fit_quality_model(docs, training_labels(spark, sf_dir).withColumn("grade", grade))

@@ -97,8 +97,8 @@ class SuffixAutomaton:
     def items_of(self, windows: np.ndarray) -> np.ndarray:
         """The distinct items that hold any of these windows."""
         windows = np.unique(windows)
-        starts = self.window_bounds[windows]
-        return np.unique(self.window_items[ranges(starts, self.window_bounds[windows + 1] - starts)])
+        starts, ends = self.window_bounds[windows], self.window_bounds[windows + 1]
+        return np.unique(self.window_items[ranges(starts, ends - starts)])
 
     def _lanes(self, known: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut the stretches of known words into lanes: where each starts, reports and ends.
@@ -168,7 +168,7 @@ class _Builder:
         return new
 
     def _exact(self, state: int, symbol: int) -> int:
-        """The state whose longest run is that of ``state`` plus ``symbol``, split off if need be."""
+        """The state whose longest run is that of ``state`` plus ``symbol``; a clone if need be."""
         target, depth = self.moves[state][symbol], self.depths[state] + 1
         if self.depths[target] == depth:
             return target

@@ -56,7 +56,8 @@ def fit_toxicity_model(
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
-    known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).cast("int").alias("label"))
+    is_toxic = F.max("toxic").cast("int") > 0
+    known = labels.groupBy("doc_id").agg(is_toxic.cast("int").alias("label"))
     panel = Panel([*voters, *induce_lexicons(training_sample(docs, sample, known))])
 
     def with_ballots(rows: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def fit_toxicity_model(
     design, drawn = Design.collect(with_ballots(training_sample(docs, sample)), _features)
     posterior = label_model.posterior(panel.votes(drawn["ballot"].to_numpy()))
     targets = np.where(np.isnan(_labels(drawn)), posterior, _labels(drawn))
-    return ToxicityModel(*_fit_classifier(design, targets, penalty), panel.voters, label_model)
+    return ToxicityModel(*_fit_linear(design, targets, penalty), panel.voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +102,7 @@ def _features(texts: pa.Array) -> SparseRows:
     return SparseRows.of_hashes(owners(words.bounds)[which], hashes, totals)
 
 
-def _fit_classifier(design: Design, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_linear(design: Design, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets.
 
     Features are scaled by how much likelier they are in toxic texts (Wang and Manning, "Baselines

@@ -29,10 +29,12 @@ def test_findings_equal_brute_force(spark, coverage, page_bytes):
     def babble(count):
         return "".join(draw.choice("abCcé") + draw.choice([" ", ", ", "\n"]) for _ in range(count))
 
-    items = [(n, babble(draw.randint(5, 24))) for n in range(40)] + [(100, "Lone!"), (101, "a lone")]
+    items = [(n, babble(draw.randint(5, 24))) for n in range(40)]
+    items += [(100, "Lone!"), (101, "a lone")]
     texts = [babble(draw.randint(0, 60)) for _ in range(150)] + [babble(3_000), "a LONE x lone"]
     texts += [f"{babble(3)}{text[draw.randrange(9) :]} new {babble(4)}" for _, text in items]
-    docs, benchmark = spark.createDataFrame(enumerate(texts), DOCS), spark.createDataFrame(items, ITEMS)
+    docs = spark.createDataFrame(enumerate(texts), DOCS)
+    benchmark = spark.createDataFrame(items, ITEMS)
     found = decontaminate(docs, benchmark, 7, coverage, page_bytes).collect()
 
     assert sorted(row.doc_id for row in found) == list(range(len(texts)))

@@ -60,5 +60,6 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
 def test_empty_sketches_are_like_each_other_only(spark):
     empty, full = sketch(F.col("a")), sketch(F.col("b"), fraction=1.0)
     pairs = [(empty, empty), (empty, full), (full, empty)]
-    measures = [m(*pair) for m in (fingerprints.containment, fingerprints.resemblance) for pair in pairs]
+    estimators = fingerprints.containment, fingerprints.resemblance
+    measures = [estimate(*pair) for estimate in estimators for pair in pairs]
     assert list(evaluate(spark, None, "word", *measures)) == [1, 0, 0, 1, 0, 0]

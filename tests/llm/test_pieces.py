@@ -56,7 +56,8 @@ def test_a_draw_depends_on_the_row_key_and_the_seed_alone(spark):
     docs = spark.createDataFrame([(doc_id, text) for doc_id in range(40)], DOCS)
 
     def drawn(rows, seed):
-        return {r.doc_id: tuple(r.piece_ids) for r in sample_pieces(rows, MODEL, seed=seed).collect()}
+        encoded = sample_pieces(rows, MODEL, seed=seed).collect()
+        return {row.doc_id: tuple(row.piece_ids) for row in encoded}
 
     first = drawn(docs, 0)
     assert drawn(docs.where("doc_id % 3 = 1").repartition(11), 0).items() <= first.items()

@@ -16,7 +16,7 @@ from tests.helpers import plan_of
 from tests.llm.brute_force import rule_spans
 from tests.llm.corpora import DOCS, in_order, odd_docs, odd_rows
 
-FRAGMENTS = [*"a.@-+ (0é_:", "b@c.de", "1.2", "255.", "256", "+49 30 1", "4242 ", "42424242", "[at]"]
+FRAGMENTS = [*"a.@-+ (0é_:", *"b@c.de|1.2|255.|256|+49 30 1|4242 |42424242|[at]".split("|")]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,8 @@ def test_odd_rows_stay_as_they_are(spark, detector):
 
 
 def test_texts_that_make_plain_expressions_backtrack(spark, detector):
-    texts = ["a" * 300_000 + "@", "1" * 300_000, "0" * 5_000 + ".1.1.1", "a@" * 50_000, "1." * 9_000]
+    texts = ["a" * 300_000 + "@", "1" * 300_000, "0" * 5_000 + ".1.1.1", "a@" * 50_000]
+    texts.append("1." * 9_000)
     found = sorted(redact(spark.createDataFrame(enumerate(texts), DOCS), detector).collect())
     assert [len(row.rule_spans) for row in found] == [0, 0, 1, 0, 2_250]
 

@@ -56,7 +56,8 @@ def test_odd_rows_and_odd_ratings(spark):
 @pytest.mark.parametrize("ratings, grade", [([], 0), ([(4, 3)], 3)])
 def test_fewer_than_two_grades(spark, ratings, grade):
     model = fit_quality_model(odd_docs(spark), spark.createDataFrame(ratings, RATINGS))
-    assert {r.expected_grade for r in grade_documents(odd_docs(spark), model, 1).collect()} == {grade}
+    graded = grade_documents(odd_docs(spark), model, 1).collect()
+    assert {row.expected_grade for row in graded} == {grade}
     assert grade_documents(spark.createDataFrame([], DOCS), model, 1).collect() == []
 
 

@@ -74,7 +74,8 @@ def test_personal_data(rows_from, texts):
         assert row[1:5] == tuple(kinds[kind] for kind in ("email", "ip", "card", "phone"))
         assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
-        assert not row.spans or "@" in texts[row.doc_id] or sum(map(str.isdigit, texts[row.doc_id])) > 6
+        n_digits = sum(map(str.isdigit, texts[row.doc_id]))
+        assert not row.spans or "@" in texts[row.doc_id] or n_digits > 6
     assert any(row.spans for row in rows)
 
 
@@ -130,7 +131,8 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, small_tables,
     }
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     extra = [(doc_id, text, "en", None, len(text)) for doc_id, text in planted.items()]
-    results = stage_by_stage(spark, docs.union(spark.createDataFrame(extra, docs.schema)), folder, tmp_path)
+    docs = docs.union(spark.createDataFrame(extra, docs.schema))
+    results = stage_by_stage(spark, docs, folder, tmp_path)
 
     left = [{row.doc_id for row in rows if row.doc_id < 0} for rows in results]
     assert [set(planted) - ids for ids in left] == [{-8}, {-8, -7}, *[{-8, -7, -5}] * 3]
@@ -146,7 +148,7 @@ def test_odd_rows_pass_every_stage(spark, small_tables, tmp_path):
     *_, cleaned, encoded = stage_by_stage(spark, unlabeled, small_tables.folder, tmp_path)
     expected = set(odd_rows()) - {(None, dict(odd_rows())[4])}
     assert in_order([row.text] for row in cleaned) == in_order([text] for _, text in expected)
-    assert {(row.score, row.own, row.n_hit, row.n_chars) for row in cleaned} == {("mine", 1, 2, None)}
+    assert {(r.score, r.own, r.n_hit, r.n_chars) for r in cleaned} == {("mine", 1, 2, None)}
     assert len(encoded) == len(expected) and all(row.lossless for row in encoded)
 
 

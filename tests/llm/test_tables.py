@@ -8,7 +8,7 @@ from tests.helpers import LAYOUTS, plan_of, settings
 
 
 def test_a_hot_key_is_salted_over_many_tasks_even_without_adaptive_execution(spark):
-    rows = spark.range(6_000).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(6_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS k")
     with settings(spark, {**LAYOUTS["salted"], "spark.sql.adaptive.enabled": False}):
         table = store(spark.range(3_000).selectExpr("id AS k", "-id AS v"))
         joined = lookup(rows, table, ["k"], 6_000, "left")

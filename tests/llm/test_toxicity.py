@@ -52,10 +52,12 @@ def test_accuracies_and_correlations_are_learned_without_labels():
 
 
 def test_voters_fire_on_words_stems_and_patterns():
-    voters = [Lexicon("once", ("Grumb*", "öd")), Lexicon("twice", ("grumb*",), 2), Pattern("p", "!!")]
+    voters = [Lexicon("once", ("Grumb*", "öd")), Lexicon("twice", ("grumb*",), 2)]
+    voters.append(Pattern("excited", "!!"))
     texts = ["", "GRUMBLE on", "ÖD, grumb-grumb!!", "öde grum", "grumb " + "calm " * 600]
     assert list(Panel(voters).ballots(pa.array(texts))) == [0, 0b001, 0b111, 0, 0]
-    assert Panel(ENGLISH_VOTERS).ballots(pa.array(["Shut up, you are such an idiot"]))[0] == 0b1010001
+    abuse = pa.array(["Shut up, you are such an idiot"])
+    assert Panel(ENGLISH_VOTERS).ballots(abuse)[0] == 0b1010001
     with pytest.raises(ValueError):
         Panel([Lexicon("phrase", ("two words",))])
 
@@ -81,7 +83,8 @@ def test_labels_induce_the_lexicons_of_an_unknown_language(corpus):
 
 def test_odd_rows_and_odd_labels(spark):
     labels = [(4, 1), (4, 0), (5, None), (None, 1), (1, 0), (6, 0), (7, 0), (99, 1)]
-    model = fit_toxicity_model(odd_docs(spark), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    model = fit_toxicity_model(odd_docs(spark), labels)
     found = score_toxicity(odd_docs(spark), model).collect()
     assert len(found) == len(odd_rows())
     assert all(0 <= row.score <= 1 and row.result == "mine" for row in found)
