@@ -38,6 +38,7 @@ JOBS = (
     saved_models.assign_points,
     saved_models.publish_snapshots,
     saved_models.resume_clustering,
+    saved_models.backfill_clustering,
     saved_models.resume_two_stage,
     saved_models.route_candidates,
     saved_models.upsert_centers,

@@ -11,7 +11,7 @@ from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.vectors import is_valid
 from kentro.kernels.lloyd import MAX_ITERATIONS, Stopping
 from kentro.operators.centroids import Init, lloyd_seeds
-from kentro.operators.learning import label_vectors, learn_centroids
+from kentro.operators.learning import MIN_GAIN, label_vectors, learn_centroids
 from kentro.operators.lloyd import LloydFit, lloyd
 from kentro.operators.models import centers_with_weights
 from kentro.operators.nearest import nearest_centroid
@@ -29,8 +29,7 @@ from kentro.sources.vector_files import OnMalformed, load_points
 
 
 def _write_report(reclustered: DataFrame, title: str, output_path: str) -> None:
-    heading = F.concat_ws(" ", F.lit(title), title)
-    block = snapshot_log.report_block(heading, F.col("clusters.centroid"))
+    block = snapshot_log.report_block(F.col("clusters.centroid"), F.lit(title), title)
     write_lines(reclustered.select(block), f"{output_path}/report")
 
 
@@ -144,10 +143,17 @@ def learn_files(
     output_path: str,
     on_malformed: OnMalformed = "fail",
     seed: int = DEFAULT_SEED,
+    min_gain: float = MIN_GAIN,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Learn k good ``centroids`` for vector files, from a random start."""
+    """Learn k good ``centroids`` for vector files, from a random start.
+
+    Learning stops once an iteration lowers the squared error by less than the share ``min_gain``,
+    or after ``max_iterations``.
+    """
+    stopping = Stopping(max_iterations, min_gain=min_gain)
     points = load_points(spark, input_path, on_malformed, f"{output_path}/quarantine")
-    return write_table(learn_centroids(points, k, seed=seed), f"{output_path}/centroids")
+    return write_table(learn_centroids(points, k, stopping, seed), f"{output_path}/centroids")
 
 
 def _table_vectors(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
@@ -161,9 +167,16 @@ def learn_table(
     output_path: str,
     features: Sequence[str],
     seed: int = DEFAULT_SEED,
+    min_gain: float = MIN_GAIN,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Learn k good ``centroids`` from columns of any table, skipping rows that are not finite."""
-    centroids = learn_centroids(_table_vectors(spark, input_path, features), k, seed=seed)
+    """Learn k good ``centroids`` from columns of any table, skipping rows that are not finite.
+
+    Learning stops once an iteration lowers the squared error by less than the share ``min_gain``,
+    or after ``max_iterations``.
+    """
+    stopping = Stopping(max_iterations, min_gain=min_gain)
+    centroids = learn_centroids(_table_vectors(spark, input_path, features), k, stopping, seed)
     return write_table(centroids, f"{output_path}/centroids")
 
 

@@ -100,9 +100,16 @@ def cluster_and_reassign(
     return write_table(reassign_to_final_centers(assignments), f"{output_path}/corrected")
 
 
-def save_checkpoint(spark: SparkSession, assignments_path: str, output_path: str) -> DataFrame:
-    """Turn the assignments of a batch or streaming run into a ``checkpoint`` to resume from."""
+def save_checkpoint(
+    spark: SparkSession, k: int, assignments_path: str, output_path: str
+) -> DataFrame:
+    """Turn the assignments of a first run with this ``k`` into a ``checkpoint`` to resume from.
+
+    The run may have been a batch job or a stream. Both tables appear together or not at all.
+    """
+    k, assignments = online_rule(k).k, spark.read.parquet(assignments_path)
+    checked = F.when(F.col("k") == k, k).otherwise(F.raise_error(f"The run did not use k={k}"))
     nothing = empty_table(spark, StructType.fromDDL(MODELS_SCHEMA))
-    models = materialize(updated_models(nothing, spark.read.parquet(assignments_path)))
+    models = materialize(updated_models(nothing, assignments.withColumn("k", checked)))
     save_models(models, f"{output_path}/checkpoint")
     return load_models(spark, f"{output_path}/checkpoint")

@@ -33,10 +33,17 @@ from kentro.sources.vector_files import (
 
 
 def ingest_vector_files(
-    spark: SparkSession, input_path: str, output_path: str, on_malformed: OnMalformed = "fail"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    on_malformed: OnMalformed = "fail",
+    merge_parts: bool = False,
 ) -> DataFrame:
-    """Read a folder of vector files into a table of numbered ``points``."""
-    lines = materialize(read_vector_files(spark, input_path))
+    """Read a folder of vector files into a table of numbered ``points``.
+
+    With ``merge_parts``, a sub-folder of ``part-`` files counts as one file.
+    """
+    lines = read_vector_files(spark, input_path, merge_parts)
     set_aside(malformed_lines(lines).drop("point_no"), on_malformed, f"{output_path}/quarantine")
     points = lines.where("features IS NOT NULL")
     return write_table(

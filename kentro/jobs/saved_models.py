@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,14 @@ from kentro.functions.vectors import is_valid
 from kentro.operators import screening
 from kentro.operators.models import merge_center_feed, updated_models
 from kentro.operators.nearest import nearest_center
-from kentro.operators.online import STAGE_COLUMNS, cluster_online, online_rule, two_stage_rule
-from kentro.operators.points import invalid_points, valid_points
+from kentro.operators.online import (
+    STAGE_COLUMNS,
+    cluster_in_order,
+    cluster_online,
+    online_rule,
+    two_stage_rule,
+)
+from kentro.operators.points import distinct_points, invalid_points, valid_points
 from kentro.operators.snapshots import take_snapshots
 from kentro.plans.lineage import materialize, scratch_path
 from kentro.plans.parallel import side_by_side
@@ -20,14 +29,11 @@ from kentro.sources import snapshot_log
 from kentro.sources.checkpoints import load_centers, load_models, save_models
 from kentro.sources.folders import Folders, publishing
 from kentro.sources.lines import write_lines
-from kentro.sources.steps import step_name
 from kentro.sources.tables import read_as, write_table
+from kentro.streaming.deliveries import delivery_name
 from kentro.streaming.online_run import OnlineRun, assignments_table, current_models
 from kentro.streaming.replay import write_deliveries
 
-# Delivery numbers are 32-bit; this makes any of them fit a step name.
-_DELIVERY_OFFSET = 2**31
-
 
 def assign_points(
     spark: SparkSession,
@@ -57,6 +63,24 @@ def publish_snapshots(spark: SparkSession, checkpoint_path: str, output_path: st
     return messages
 
 
+def _resume(
+    points: DataFrame,
+    checkpoint_path: str,
+    output_path: str,
+    cluster: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    spark = points.sparkSession
+    models = load_models(spark, checkpoint_path)
+    with publishing(spark, output_path) as draft:
+        stored, _ = side_by_side(
+            spark,
+            lambda: write_table(cluster(models).drop(*STAGE_COLUMNS), f"{draft}/assignments"),
+            lambda: write_table(invalid_points(points), f"{draft}/quarantine"),
+        )
+        save_models(materialize(updated_models(models, stored)), f"{draft}/checkpoint")
+    return spark.read.schema(stored.schema).parquet(f"{output_path}/assignments")
+
+
 def resume_clustering(
     spark: SparkSession,
     input_path: str,
@@ -69,16 +93,28 @@ def resume_clustering(
     The ``assignments``, the ``quarantine`` and the next ``checkpoint`` appear together or not at
     all, so a failed run can simply be repeated and counts no point twice.
     """
-    points, models = read_as(spark, input_path, "points"), load_models(spark, checkpoint_path)
-    with publishing(spark, output_path) as draft:
-        assignments = cluster_online(valid_points(points), online_rule(seed=seed), models)
-        stored, _ = side_by_side(
-            spark,
-            lambda: write_table(assignments.drop(*STAGE_COLUMNS), f"{draft}/assignments"),
-            lambda: write_table(invalid_points(points), f"{draft}/quarantine"),
-        )
-        save_models(materialize(updated_models(models, stored)), f"{draft}/checkpoint")
-    return spark.read.schema(stored.schema).parquet(f"{output_path}/assignments")
+    points, rule = read_as(spark, input_path, "points"), online_rule(seed=seed)
+    cluster = partial(cluster_online, valid_points(points), rule)
+    return _resume(points, checkpoint_path, output_path, cluster)
+
+
+def backfill_clustering(
+    spark: SparkSession,
+    input_path: str,
+    last_batch_no: int,
+    checkpoint_path: str,
+    output_path: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Catch saved models up on all deliveries up to ``last_batch_no``, in one batch run.
+
+    Points are taken by delivery and then by id, as a stream would have taken them, so a stream can
+    go on from the new ``checkpoint``. The output is that of ``resume_clustering``.
+    """
+    points = read_as(spark, input_path, "points").where(F.col("batch_no") <= last_batch_no)
+    valid = materialize(distinct_points(valid_points(points, "batch_no")))
+    cluster = partial(cluster_in_order, valid, ["batch_no", "point_id"], online_rule(seed=seed))
+    return _resume(points, checkpoint_path, output_path, cluster)
 
 
 def resume_two_stage(
@@ -96,10 +132,10 @@ def resume_two_stage(
     points = valid_points(read_as(spark, input_path, "points"), "batch_no")
     initial = materialize(load_models(spark, checkpoint_path))
     run = OnlineRun(spark, two_stage_rule(seed=seed), output_path, initial)
-    deliveries = write_deliveries(points, F.col("batch_no"), scratch_path(spark, "deliveries"))
-    for batch_no, path in deliveries.items():
-        delivery = spark.read.schema(points.schema).parquet(path)
-        run.advance(step_name(batch_no + _DELIVERY_OFFSET), delivery)
+    staged = scratch_path(spark, "deliveries")
+    for batch_no, path in write_deliveries(points, F.col("batch_no"), staged).items():
+        run.advance(delivery_name(batch_no), spark.read.schema(points.schema).parquet(path))
+    Folders(spark).remove(staged)
     if not Folders(spark).exists(f"{output_path}/checkpoint"):
         final = materialize(current_models(spark, output_path, initial))
         save_models(final, f"{output_path}/checkpoint")

@@ -35,7 +35,7 @@ def centers_with_weights(assignments: DataFrame) -> DataFrame:
 def updated_models(models: DataFrame, assignments: DataFrame) -> DataFrame:
     """A models frame after the online run that started from it and gave ``assignments``.
 
-    ``changed`` marks the rows of the models that got points. A saved weight of null counts as 1.
+    A saved weight of null counts as 1.
     """
     run = assignments.groupBy("model_key", "center_id").agg(
         F.expr("min(if(role != 'assigned', features, NULL)) AS new_center"),
@@ -60,7 +60,6 @@ def updated_models(models: DataFrame, assignments: DataFrame) -> DataFrame:
             "center_id",
             "coalesce(center, new_center) AS center",
             "coalesce(n_points + if(center IS NULL, 0, coalesce(weight, 1)), weight) AS weight",
-            "state IS NOT NULL AS changed",
         )
     )
 

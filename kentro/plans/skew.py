@@ -72,10 +72,6 @@ class Groups:
         """The schema of the keys followed by more columns, given as DDL."""
         return extended(StructType([self.schema[key] for key in self.keys]), columns)
 
-    def only_heavy(self) -> Groups:
-        """The same table without its light groups."""
-        return replace(self, light=None)
-
     def light_rows(self) -> DataFrame:
         """The light groups, each in one partition."""
         rows = self.light.repartition(self.tasks, *self.keys)
@@ -253,6 +249,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
     )
 
 
+def only_models_of(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows of other tables whose model has any of these points.
+
+    Unless the models are too many to broadcast, it drops all other rows before any shuffle.
+    """
+    keys = points.select("model_key").distinct()
+    if (listed := collect_if_few(keys)) is not None:
+        keys = F.broadcast(points.sparkSession.createDataFrame(listed, keys.schema))
+    elif fits_broadcast(keys := materialize(keys)):
+        keys = F.broadcast(keys)
+    return lambda table: table.join(keys, "model_key", "left_semi").select(table.columns)
+
+
 def as_one_model(rows: DataFrame) -> DataFrame:
     """Give all rows the ``model_key`` 0.
 

@@ -12,13 +12,14 @@ from kentro.kernels.online import Rule
 from kentro.operators import evaluation, models, seeding
 from kentro.operators.online import (
     Gate,
+    cluster_in_order,
     cluster_online,
     doubling_epochs,
     online_rule,
     two_stage_rule,
     with_doubling_epochs,
 )
-from kentro.operators.points import by_model, renumbered, valid_points
+from kentro.operators.points import by_model, valid_points
 from kentro.plans.lineage import materialize, scratch_path
 from kentro.plans.parallel import side_by_side
 from kentro.queries.ingest import to_points
@@ -116,11 +117,20 @@ def centers_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.centers_with_weights(assignments)
 
 
+def save_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each center, with its model's counters, of the checkpoint that a first online run saves."""
+    output = scratch_path(spark, "first-run")
+    clustering.cluster_points(spark, K, table_path(data_dir, "points"), output)
+    saved = clustering.save_checkpoint(spark, K, f"{output}/assignments", output)
+    return saved.where("center_id IS NOT NULL").select(
+        "model_key", "center_id", "center", "weight", "k", "cost", "openings"
+    )
+
+
 def heaviest_event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event type, the ten online clusters that hold the most events."""
-    events = to_points(spark, data_dir).withColumn("event_id", F.col("point_id"))
-    points = by_model(materialize(renumbered(events, ["event_id", "features"])), drop_copies=False)
-    assignments = cluster_online(points, online_rule(K), draw_on="event_id")
+    events = to_points(spark, data_dir)
+    assignments = cluster_in_order(events, ["point_id", "features"], online_rule(K))
     return models.top_centers(models.centers_with_weights(assignments), 10).selectExpr(
         "model_key AS event_type",
         "rank",

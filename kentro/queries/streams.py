@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kentro.functions.parsing import json_number
+from kentro.jobs.saved_models import backfill_clustering
+from kentro.operators.points import POINT_COLUMNS, to_points
 from kentro.operators.transforms import components
 from kentro.plans.lineage import scratch_path
 from kentro.queries.inputs import K
 from kentro.queries.online import TARGET_K
 from kentro.queries.shared_sql import WITH_INPUTS_SQL, distance_sql, screened_sql
-from kentro.sources.checkpoints import load_centers
-from kentro.sources.snapshot_log import parse_snapshots
-from kentro.sources.tables import read_table
+from kentro.sources.folders import Folders
+from kentro.sources.snapshot_log import parse_snapshots, read_report, with_snapshot_text
+from kentro.sources.tables import read_table, table_path
 from kentro.streaming import files, keyed, logs, scoring
+from kentro.streaming.clustering import cluster_stream
+from kentro.streaming.deliveries import WATCH_OPTIONS, drain
 from kentro.streaming.online_run import assignments_table
 from kentro.streaming.replay import replay
 
+LAST_BACKFILLED_DELIVERY = 4
+
 # A table that does not record its deliveries arrives in this many parts.
 _PARTS = 4
 
@@ -33,10 +40,12 @@ def replay_table(
     table: str,
     job: Callable[..., StreamingQuery],
     output_path: str | None = None,
+    still_due: str = "true",
     **arguments: Any,
 ) -> str:
-    """Stream a whole table through ``job``, and return the job's output path."""
-    rows, work = read_table(spark, data_dir, table), scratch_path(spark, job.__name__)
+    """Stream the rows of a table that are ``still_due`` through ``job``; return its output path."""
+    rows = read_table(spark, data_dir, table).where(still_due)
+    work = scratch_path(spark, job.__name__)
     paths = {
         "input_path": f"{work}/input",
         "output_path": output_path or f"{work}/output",
@@ -88,6 +97,60 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.select("point_id", "model_key", "batch_no", *_OUTCOME, "cost")
 
 
+def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's outcome if a batch run catches the saved models up, and a stream takes over."""
+    past, last = scratch_path(spark, "backfill"), LAST_BACKFILLED_DELIVERY
+    backfilled = backfill_clustering(spark, table_path(data_dir, "points"), last, data_dir, past)
+    handover = {"still_due": f"batch_no > {last}", "models_path": f"{past}/checkpoint"}
+    live = replay_table(spark, data_dir, "points", keyed.stream_cluster_points, k=K, **handover)
+
+    def of_run(assignments: DataFrame, run: str) -> DataFrame:
+        keys = "point_id", "model_key", "batch_no"
+        return assignments.select(*keys, F.lit(run).alias("run"), *_OUTCOME, "cost")
+
+    streamed = assignments_table(spark, live).read()
+    return of_run(backfilled, "backfill").union(of_run(streamed, "stream"))
+
+
+def stream_cluster_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's outcome in a stream of its own making, taken from a sink of its own choice."""
+    events, work = read_table(spark, data_dir, "events"), scratch_path(spark, "event-stream")
+    inbox, sink = f"{work}/input", f"{work}/sink"
+    cuts = events.approxQuantile("event_id", [n / _PARTS for n in range(1, _PARTS)], 0.01)
+    delivery = sum(((F.col("event_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    Folders(spark).create(inbox)
+
+    arriving = spark.readStream.load(inbox, "parquet", events.schema, **WATCH_OPTIONS)
+    features = ["value", json_number(F.col("props"), "k")]
+    points = to_points(arriving, "event_type", "event_id", features).select(*POINT_COLUMNS)
+    clustered = cluster_stream(K, points, f"{work}/run", f"{work}/checkpoint")
+    try:
+        replay({inbox: events}, delivery, lambda: clustered.query)
+    finally:
+        clustered.query.stop()
+    outcomes = clustered.assignments.selectExpr(
+        "model_key AS event_type", "point_id AS event_id", "features", *_OUTCOME, "cost"
+    )
+    writer = outcomes.writeStream.trigger(availableNow=True)
+    writer.start(sink, "parquet", checkpointLocation=f"{sink}-progress").awaitTermination()
+    return spark.read.schema(outcomes.schema).parquet(sink)
+
+
+def stream_centroid_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report of a job that follows the log of a job that clusters the vector lines."""
+    work = scratch_path(spark, "centroid-report")
+    log, report = keyed.log_table(spark, f"{work}/run"), logs.report_table(spark, work)
+    Folders(spark).create(report.path)
+    follower = logs.stream_recluster(spark, K, log.path, work, f"{work}/state", write_report=True)
+    try:
+        job = files.stream_cluster_files
+        replay_table(spark, data_dir, "vector_lines", job, f"{work}/run", k=K, write_log=True)
+        drain(follower)
+    finally:
+        follower.stop()
+    return components(read_report(spark, report.path), "centroid")
+
+
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest centers of each running model after every delivery that changed it."""
     output = replay_table(spark, data_dir, "points", keyed.stream_snapshots, k=K)
@@ -97,7 +160,7 @@ def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running model's k centroids once all points have streamed in, by component."""
     output = replay_table(spark, data_dir, "points", keyed.stream_centroids, k=K)
-    return components(keyed.centroids_table(spark, output).latest(), "centroid")
+    return components(keyed.centroids_table(spark, output).current(), "centroid")
 
 
 def stream_timed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +176,8 @@ def stream_timed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             pass
     finally:
         clock.stop()
-    return parse_snapshots(log.read()).select("snapshot_ts", "gauge", "centers", "weights")
+    snapshots = parse_snapshots(with_snapshot_text(log.read()))
+    return snapshots.select("snapshot_ts", "gauge", "centers", "weights")
 
 
 def stream_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +189,7 @@ def stream_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cluster_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each saved center once all points have streamed in."""
     output = replay_table(spark, data_dir, "points", scoring.stream_weights, models_path=data_dir)
-    unchanged = scoring.saved_weights(load_centers(spark, data_dir))
-    return scoring.weights_table(spark, output).latest(default=unchanged)
+    return scoring.weights_table(spark, data_dir, output).current()
 
 
 RUNNING_WEIGHTS_SQL = f"""{WITH_INPUTS_SQL}

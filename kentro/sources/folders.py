@@ -6,6 +6,7 @@ Publishing relies on an atomic folder rename, as Spark's own streaming checkpoin
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -54,6 +55,12 @@ class Folders:
         if not self._system(source).rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def stamp(self, path: str, pattern: str) -> None:
+        """Give the entries of a folder that match a glob pattern one and the same time: now."""
+        system, now = self._system(path), time.time_ns() // 10**6
+        for entry in system.globStatus(self._path(path, pattern)) or []:
+            system.setTimes(entry.getPath(), now, -1)
+
     def remove(self, path: str) -> None:
         """Delete a folder. Only for one that the caller itself wrote in this run."""
         self._system(path).delete(self._path(path), True)

@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kentro.plans.lineage import materialize
 from kentro.plans.ordering import with_sums_before
 from kentro.plans.sizing import on_all_cores
+from kentro.plans.skew import lookup
 from kentro.sources.folders import Folders, publishing
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -17,7 +19,10 @@ LINE_SCHEMA = "line_id bigint, file_name string, line string"
 def located(text: DataFrame) -> DataFrame:
     """Each ``line`` of a batch or streaming text source with its place, for :func:`numbered`."""
     return text.selectExpr(
-        "value AS line", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start"
+        "value AS line",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _start",
+        "_metadata.file_modification_time AS _written",
     )
 
 
@@ -30,40 +35,47 @@ def _name_below(spark: SparkSession, path: str, url: str) -> Column:
     levels = F.split(F.parse_url(url, F.lit("PATH")), "/")
     first = F.least(F.lit(Folders(spark).depth(path) + 2), F.size(levels))
     encoded = F.array_join(F.slice(levels, first, F.size(levels)), "/")
-    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(name, r"/part-[0-9][^/]*\z", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def numbered(scan: DataFrame, path: str, counters: Mapping[str, Column]) -> DataFrame:
+def numbered(
+    scan: DataFrame,
+    path: str,
+    counters: Mapping[str, Column],
+    merge_parts: bool = False,
+    oldest_first: bool = False,
+) -> DataFrame:
     """Add ``file_name``, ``line_no`` from 1, and running counts over all files in name order.
 
-    A file's name is its path from ``path`` on. A sub-folder of ``part-`` files, as Spark and
-    Hadoop write them, counts as one file whose parts follow each other in name order.
+    A file's name is its path from ``path`` on. With ``merge_parts``, a sub-folder of ``part-``
+    files, as Spark and Hadoop write them, counts as one file. With ``oldest_first``, files are
+    ordered by when they were last written, and only then by name.
 
-    Each entry of ``counters`` names a count and says which lines it includes. Lines are counted
-    within their input split, and the totals of the earlier splits are added, so a huge file is
-    never handled by one task.
+    Each entry of ``counters`` names a count and says which lines it includes; it is null for the
+    others. The scan runs once and is stored. Lines are counted within their input split, and only
+    the totals of the splits are shuffled, so a huge file is never handled by one task.
     """
     split, counted = ["_file", "_start"], {"line_no": F.lit(True), **counters}
-    totals = (
-        scan.groupBy(*split)
-        .agg(*(F.count_if(which).alias(name) for name, which in counted.items()))
-        .withColumn("file_name", _name_below(scan.sparkSession, path, "_file"))
-    )
+    # This id rises by one each time that it is evaluated, so it counts only the chosen lines.
+    ids = {name: F.when(which, F.monotonically_increasing_id()) for name, which in counted.items()}
+    lines = materialize(scan.withColumns(ids))
+
+    file_name = _name_below(scan.sparkSession, path, "_file")
+    if merge_parts:
+        file_name = F.regexp_replace(file_name, r"/part-[0-9][^/]*\z", "")
+    firsts = F.struct(*(F.min(name).alias(name) for name in counted)).alias("_first")
+    totals = lines.groupBy(*split, "_written").agg(firsts, *(F.count(n).alias(n) for n in counted))
+    order = [*["_written"] * oldest_first, "file_name", *split]
     in_file = Window.partitionBy("file_name").orderBy(*split)
-    offsets = (
-        with_sums_before(totals, ["file_name", *split], list(counters))
+    shifts = [(F.col(name) + 1 - F.col("_first")[name]).alias(name) for name in counted]
+    offsets = materialize(
+        with_sums_before(totals.withColumn("file_name", file_name), order, list(counters))
         .withColumn("line_no", F.sum("line_no").over(in_file) - F.col("line_no"))
-        .select(*split, "file_name", F.struct(*counted).alias("_earlier"))
+        .select(*split, "file_name", F.struct(*shifts).alias("_shift"))
     )
-
-    so_far = Window.partitionBy(*split).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    numbers = {
-        name: F.col("_earlier")[name] + F.count_if(which).over(so_far)
-        for name, which in counted.items()
-    }
-    in_order = scan.withColumn("_row", F.monotonically_increasing_id())
-    return in_order.join(offsets, split).withColumns(numbers).drop(*split, "_row", "_earlier")
+    numbers = {name: F.col(name) + F.col("_shift")[name] for name in counted}
+    shifted = lookup(lines, offsets, split, "line_no").withColumns(numbers)
+    return shifted.drop(*split, "_written", "_shift")
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:

@@ -7,18 +7,18 @@ The name before the colon is the gauge. The list of weights is optional.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kentro.functions.formatting import bracketed, format_vector
 from kentro.functions.parsing import NUMBER
 from kentro.functions.vectors import is_valid
 from kentro.plans.lineage import with_column_once
-from kentro.sources.lines import read_lines
+from kentro.sources.lines import numbered, read_lines, scan_text
 
 # The fixed parts of a snapshot line, and the header of each snapshot in a centroid report.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
-LEVEL_AND_LOGGER = "INFO  kentro.snapshots"
+LOGGER = "kentro.snapshots"
 GAUGE_SUFFIX = ".kms"
 REPORT_HEADER = "=======Centroids======="
 
@@ -94,12 +94,22 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def log_line(time: Column, message: Column) -> Column:
+def log_line(time: Column, message: Column, level: str = "INFO") -> Column:
     """A message behind its time, level and logger."""
-    return F.concat(F.date_format(time, TIME_FORMAT), F.lit(f" {LEVEL_AND_LOGGER} - "), message)
+    return F.concat(F.date_format(time, TIME_FORMAT), F.lit(f" {level:5} {LOGGER} - "), message)
 
 
-def report_block(title: Column, centroids: Column) -> Column:
+def report_block(centroids: Column, *title: Column | str) -> Column:
     """A header line and one line per centroid, as one text so that they stay together."""
-    header = F.concat(F.lit(f"{REPORT_HEADER} "), title)
+    header = F.concat_ws(" ", F.lit(REPORT_HEADER), *title)
     return F.concat_ws("\n", header, F.transform(centroids, format_vector))
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``centroid`` of a report, with its ``block_no`` from 1 and its ``cluster_id``."""
+    counters = {"line_id": F.lit(True), "centroid_no": ~F.col("line").startswith(REPORT_HEADER)}
+    lines = numbered(scan_text(spark, path), path, counters).where("centroid_no IS NOT NULL")
+    n_headers = F.col("line_id") - F.col("centroid_no")
+    place = F.row_number().over(Window.partitionBy(n_headers).orderBy("line_id"))
+    centroid = F.split(F.btrim("line", F.lit("[]")), ",").cast("array<double>")
+    return lines.select(n_headers, place - 1, centroid).toDF("block_no", "cluster_id", "centroid")

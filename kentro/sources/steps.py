@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro.sources.folders import Folders, publishing
 
 # Enough versions of a state that a slow reader can finish with the one it started on.
 VERSIONS_KEPT = 10
+# After this many steps, their changes are folded into a whole version of the state.
+STEPS_PER_VERSION = 20
 
 _PREFIX = "step="
 # Sorts after the name of any step.
@@ -39,20 +42,21 @@ class StepTable:
         keep: int | None = None,
         file_format: str = "parquet",
     ):
-        self._spark, self._folders, self.path = spark, Folders(spark), path
-        self._schema, self._format = StructType.fromDDL(schema), file_format
+        self.spark, self._folders, self.path = spark, Folders(spark), path
+        self.schema, self._format = StructType.fromDDL(schema), file_format
         self._keep, self._written = keep, deque()
 
     def _step_path(self, step: str) -> str:
         return f"{self.path}/{_PREFIX}{step}"
 
-    def _load(self, steps: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+    def load(self, steps: list[str]) -> DataFrame:
+        """The rows of the named steps."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.load([self._step_path(step) for step in steps], self._format)
 
-    def steps(self, after: str = "", before: str = _END) -> list[str]:
-        """The names of the steps so far, in order; optionally only those between two others."""
-        names = self._folders.names(self.path, f"{_PREFIX}*")
+    def steps(self, after: str = "", before: str = _END, ending: str = "") -> list[str]:
+        """The names of the steps so far, in order; optionally only some between two others."""
+        names = self._folders.names(self.path, f"{_PREFIX}*{ending}")
         return [step for name in names if after < (step := name.removeprefix(_PREFIX)) < before]
 
     def has(self, step: str) -> bool:
@@ -61,10 +65,10 @@ class StepTable:
     def commit(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Compute and store ``step`` unless it is there already, and return it as stored."""
         if not self.has(step):
-            with publishing(self._spark, self._step_path(step)) as draft:
-                compute().select(*self._schema.names).write.save(draft, self._format)
+            with publishing(self.spark, self._step_path(step)) as draft:
+                compute().select(*self.schema.names).write.save(draft, self._format)
             self._retire_old_versions(step)
-        return self._load([step])
+        return self.load([step])
 
     def _retire_old_versions(self, newest: str) -> None:
         if self._keep is not None:
@@ -74,7 +78,7 @@ class StepTable:
 
     def read(self, after: str = "", before: str = _END) -> DataFrame:
         """The rows of all :meth:`steps`."""
-        return self._load(self.steps(after, before))
+        return self.load(self.steps(after, before))
 
     def latest(self, before: str = _END, default: DataFrame | None = None) -> DataFrame:
         """The newest step, or the newest before a given one; else ``default`` or no rows."""
@@ -85,4 +89,49 @@ class StepTable:
     ) -> tuple[str, DataFrame]:
         """Like :meth:`latest`, together with the step's name, which is empty if there is none."""
         newest = self.steps(before=before)[-1:]
-        return "".join(newest), self._load(newest) if newest or default is None else default
+        return "".join(newest), self.load(newest) if newest or default is None else default
+
+
+class UpsertTable:
+    """A state in which each step replaces all rows of some keys, and writes only those.
+
+    The changes are a step table at ``path``. Every ``compact_every`` steps they are folded into a
+    whole version beside it, which bounds what a reader must merge. ``initial`` is the state before
+    the first step.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = ("model_key",),
+        initial: DataFrame | None = None,
+        compact_every: int = STEPS_PER_VERSION,
+    ):
+        n_changes = compact_every * VERSIONS_KEPT
+        self._changes = StepTable(spark, path, f"{schema}, as_of string", keep=n_changes)
+        self._versions = StepTable(spark, f"{path}_compacted", schema, keep=VERSIONS_KEPT)
+        self._keys, self._initial, self._compact_every = list(keys), initial, compact_every
+
+    def upsert(self, step: str, compute: Callable[[], DataFrame]) -> None:
+        """Store the new rows of the keys that ``step`` changes, unless that has been done."""
+        version = max(self._versions.steps(), default="")
+        if step > version:
+            self._changes.commit(step, lambda: compute().withColumn("as_of", F.lit(step)))
+            pending = self._changes.steps(after=version)
+            if pending[-1] == step and len(pending) >= self._compact_every:
+                self._versions.commit(step, self.current)
+
+    def current(
+        self, before: str = _END, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The state now or ``before`` a step. ``only`` picks some keys before any are merged."""
+        version, whole = self._versions.latest_step(before, self._initial)
+        if not (pending := self._changes.steps(version, before)):
+            return only(whole)
+        changes = only(self._changes.load(pending))
+        is_newest = F.col("as_of") == F.max("as_of").over(Window.partitionBy(*self._keys))
+        newest = changes.withColumn("is_newest", is_newest).where("is_newest")
+        unchanged = only(whole).join(changes, self._keys, "left_anti")
+        return newest.select(whole.columns).unionByName(unchanged)

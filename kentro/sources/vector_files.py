@@ -60,10 +60,11 @@ def load_points(
     return points_of(parsed)
 
 
-def read_vector_files(spark: SparkSession, path: str) -> DataFrame:
+def read_vector_files(spark: SparkSession, path: str, merge_parts: bool = False) -> DataFrame:
     """All lines of a folder of vector files, with ``features``, ``line_no`` and ``point_no``.
 
-    ``point_no`` counts the well-formed lines from 1, by file name and then by line.
+    ``point_no`` counts the well-formed lines from 1, by file name and then by line. With
+    ``merge_parts``, a sub-folder of ``part-`` files counts as one file.
     """
     parsed = with_features(scan_text(spark, path))
-    return numbered(parsed, path, {"point_no": F.isnotnull("features")})
+    return numbered(parsed, path, {"point_no": F.isnotnull("features")}, merge_parts)

@@ -1,6 +1,7 @@
 """Streaming jobs on folders of arriving files. Each function starts one and returns its query.
 
-A *delivery* is all rows with one ``batch_no``. Its files must appear in the watched folder at
-once, for instance by moving in their sub-folder. Results are step tables in the output folder
-(see ``kentro.sources.steps``), so a restart neither loses nor repeats any of them.
+A *delivery* is all rows with one ``batch_no``. Its files should appear in the watched folder at
+once, for instance by moving in their sub-folder. If they come in parts, the later points are simply
+the next ones, and repeated rows still count once. Results are step tables in the output folder (see
+``kentro.sources.steps``), so a restart neither loses nor repeats any of them.
 """

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kentro.sources.folders import Folders
 from kentro.sources.lines import located, numbered
-from kentro.sources.steps import step_name
+from kentro.sources.steps import VERSIONS_KEPT, StepTable, step_name
 from kentro.sources.tables import SCHEMAS
 
 # Takes the name of a step and its rows. After a failure it is called again with the same ones.
@@ -20,65 +22,103 @@ DeliveryHandler = Callable[[str, int, DataFrame], None]
 
 LineFormat = Literal["text", "parquet"]
 
-_IDS_PER_DELIVERY = 2**38
+STEP_BYTES = "spark.kentro.stepBytes"
+_DEFAULT_STEP_BYTES = 16 << 30
+
+# Delivery numbers are 32-bit; this makes any of them fit a step name.
+_DELIVERY_OFFSET = 2**31
 
 # By default Spark skips a file that is a week older than the newest; late files must count.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "3650d"}
 
 
-def watch(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def step_bytes(spark: SparkSession) -> int:
+    """About how much of a backlog one step takes, where the input has no deliveries of its own."""
+    return int(spark.conf.get(STEP_BYTES, str(_DEFAULT_STEP_BYTES)))
+
+
+def watch(spark: SparkSession, folder: str, table: str, **options: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the schema declared for ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS).parquet(folder)
+    return spark.readStream.load(folder, "parquet", SCHEMAS[table], **WATCH_OPTIONS, **options)
+
+
+def follow(table: StepTable) -> DataFrame:
+    """A stream of the rows of a step table in Parquet, each once its step is complete."""
+    Folders(table.spark).create(table.path)
+    return table.spark.readStream.load(table.path, "parquet", table.schema, **WATCH_OPTIONS)
 
 
-def start_steps(stream: DataFrame, checkpoint_path: str, handle: StepHandler) -> StreamingQuery:
+def start_steps(
+    stream: DataFrame, checkpoint_path: str, handle: StepHandler, output_mode: str = "append"
+) -> StreamingQuery:
     """Start a query that handles each micro-batch as one step."""
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda batch, batch_id: handle(step_name(batch_id), batch))
         .start()
     )
 
 
+def delivery_name(batch_no: int) -> str:
+    """A name that sorts like the number of a delivery."""
+    return step_name(batch_no + _DELIVERY_OFFSET)
+
+
 def start_deliveries(
     stream: DataFrame, checkpoint_path: str, handle: DeliveryHandler
 ) -> StreamingQuery:
-    """Start a query that handles each delivery as one step, even if several arrive together."""
+    """Start a query that handles each delivery as one step, so a backlog is worked off in turn."""
 
     def in_order(batch_step: str, batch: DataFrame) -> None:
-        numbers = sorted(row.batch_no for row in batch.select("batch_no").distinct().collect())
-        for place, batch_no in enumerate(numbers):
+        for (batch_no,) in sorted(batch.select("batch_no").distinct().collect()):
             rows = batch.where(f"batch_no = {batch_no}")
-            handle(f"{batch_step}_{step_name(place)}", batch_no, rows)
+            handle(f"{batch_step}_{delivery_name(batch_no)}", batch_no, rows)
 
     return start_steps(stream, checkpoint_path, in_order)
 
 
-def start_line_deliveries(
+def unseen(points: DataFrame, step: str, *results: StepTable) -> DataFrame:
+    """The points of a step, less those that an earlier part of its delivery put in ``results``."""
+    for table in results:
+        if parts := table.steps(before=step, ending=step[step.rindex("_") :]):
+            points = points.join(table.load(parts), ["model_key", "point_id"], "left_anti")
+    return points
+
+
+def start_text_deliveries(
     spark: SparkSession,
     folder: str,
-    file_format: LineFormat,
     checkpoint_path: str,
     handle: DeliveryHandler,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    **counters: Column,
 ) -> StreamingQuery:
-    """Like :func:`start_deliveries`, for lines with the columns of the table ``vector_lines``.
+    """Like :func:`start_deliveries`, for plain text files, which have no ids or delivery numbers.
 
-    Plain text files have no ids or delivery numbers. Those that arrive together count as one
-    delivery, and their lines get rising ids in the order of file name and place in the file.
+    Lines get a ``line_id`` from 1 without gaps: by the time that their file was last written, then
+    by its ``file_name``, then by their place in it. So ids do not depend on which files are picked
+    up together; only ``batch_no`` tells that. ``counters`` number some of the lines likewise, once
+    ``parse`` has added columns. A backlog is handled in steps of bounded size.
     """
-    if file_format == "parquet":
-        return start_deliveries(watch(spark, folder, "vector_lines"), checkpoint_path, handle)
+    counters = {"line_id": F.lit(True), **counters}
+    schema = ", ".join(f"{name} bigint" for name in [*counters, "n_bytes"])
+    progress = StepTable(spark, f"{checkpoint_path}/counts", schema, keep=VERSIONS_KEPT)
 
     def with_ids(step: str, batch: DataFrame) -> None:
-        batch_no = int(step)
-        lines = numbered(batch, folder, {"n": F.lit(True)}).selectExpr(
-            f"{batch_no * _IDS_PER_DELIVERY} + n AS line_id",
-            "file_name",
-            "line",
-            f"{batch_no} AS batch_no",
-        )
-        handle(step, batch_no, lines)
+        before = progress.latest(before=step).first() or dict.fromkeys(counters, 0)
+        lines = numbered(parse(batch), folder, counters, oldest_first=True)
+        totals = [(F.count(name) + before[name]).alias(name) for name in counters]
+        n_bytes = F.sum(F.octet_length("line") + 1).alias("n_bytes")
+        after = progress.commit(step, lambda: lines.agg(*totals, n_bytes)).first()
+        lines = lines.withColumns({name: F.col(name) + before[name] for name in counters})
+        n_parts = math.ceil((after.n_bytes or 0) / step_bytes(spark))
+        first, n_lines = before["line_id"] + 1, after.line_id - before["line_id"]
+        for part in range(n_parts):
+            start, end = (first + n_lines * share // n_parts for share in (part, part + 1))
+            rows = lines.where(F.col("line_id").between(start, end - 1))
+            rows = rows.withColumn("batch_no", F.lit(int(step)))
+            handle(f"{step}_{step_name(part)}", int(step), rows)
 
     text = spark.readStream.options(**WATCH_OPTIONS).text(folder)
     return start_steps(located(text), checkpoint_path, with_ids)

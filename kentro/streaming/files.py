@@ -5,18 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kentro.functions.draws import DEFAULT_SEED
+from kentro.functions.formatting import format_assignment
 from kentro.kernels.online import Rule
 from kentro.operators.online import Gate, online_rule, two_stage_rule
+from kentro.operators.snapshots import take_snapshots
 from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
+from kentro.sources.snapshot_log import log_line, snapshot_messages
 from kentro.sources.steps import StepTable
 from kentro.sources.tables import SCHEMAS
 from kentro.sources.vector_files import malformed_lines, points_of, with_features
-from kentro.streaming.deliveries import DeliveryHandler, LineFormat, start_line_deliveries
-from kentro.streaming.online_run import OnlineRun
+from kentro.streaming.deliveries import LineFormat, start_deliveries, start_text_deliveries, watch
+from kentro.streaming.keyed import log_table
+from kentro.streaming.online_run import OnlineRun, initial_models
+
+# Takes the name of a step and its well-formed lines.
+LineUser = Callable[[str, DataFrame], object]
 
 
 def lines_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -35,30 +43,70 @@ def quarantine_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/quarantine", SCHEMAS["vector_lines"])
 
 
-def _parsing(
-    spark: SparkSession, output_path: str, use: Callable[[str, DataFrame], object]
-) -> DeliveryHandler:
-    """A handler that quarantines a step's malformed lines and passes the others to ``use``."""
+def assignment_lines_table(spark: SparkSession, output_path: str) -> StepTable:
+    """Text files with one line like ``(3,[1.0, 2.0])`` for every point so far."""
+    return StepTable(spark, f"{output_path}/lines", "line string", file_format="text")
+
+
+def _start_parsing(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    file_format: LineFormat,
+    use: LineUser,
+) -> StreamingQuery:
+    """Quarantine each step's malformed lines, and pass the others with a ``point_no`` to ``use``.
+
+    That is a line's own id, or in plain text its number among all well-formed lines so far.
+    """
     quarantine = quarantine_table(spark, output_path)
 
-    def handle(step: str, _batch_no: int, lines: DataFrame) -> None:
-        parsed = materialize(with_features(lines))
+    def handle(step: str, _batch_no: int, parsed: DataFrame) -> None:
         side_by_side(
             spark,
             lambda: use(step, parsed.where("features IS NOT NULL")),
             lambda: quarantine.commit(step, lambda: malformed_lines(parsed)),
         )
 
-    return handle
+    def parse_and_handle(step: str, batch_no: int, lines: DataFrame) -> None:
+        parsed = materialize(with_features(lines))
+        handle(step, batch_no, parsed.withColumn("point_no", F.col("line_id")))
 
+    if file_format == "parquet":
+        lines = watch(spark, input_path, "vector_lines")
+        return start_deliveries(lines, checkpoint_path, parse_and_handle)
+    return start_text_deliveries(
+        spark, input_path, checkpoint_path, handle, with_features, point_no=F.isnotnull("features")
+    )
 
-def _clustering(spark: SparkSession, rule: Rule, output_path: str) -> DeliveryHandler:
-    run = OnlineRun(spark, rule, output_path)
+
+def _clustering(
+    spark: SparkSession,
+    rule: Rule,
+    output_path: str,
+    models_path: str,
+    write_lines: bool,
+    write_log: bool,
+) -> LineUser:
+    run = OnlineRun(spark, rule, output_path, initial_models(spark, models_path))
+    lines, log = assignment_lines_table(spark, output_path), log_table(spark, output_path)
+    vector_first = rule.two_stage and not rule.square_root
+    line = format_assignment(F.col("center_id"), F.col("features"), vector_first).alias("line")
+
+    def logged(step: str) -> DataFrame:
+        messages = snapshot_messages(take_snapshots(run.changed_centers(step)))
+        return messages.select(log_line(F.current_timestamp(), F.col("message")).alias("line"))
 
     def cluster(step: str, parsed: DataFrame) -> None:
-        run.advance(step, points_of(parsed, "batch_no"), drop_copies=False)
+        points = points_of(parsed.withColumn("line_id", F.col("point_no")), "batch_no")
+        assignments = run.advance(step, points, drop_copies=False)
+        if write_lines:
+            lines.commit(step, lambda: assignments.select(line))
+        if write_log:
+            log.commit(step, lambda: logged(step))
 
-    return _parsing(spark, output_path, cluster)
+    return cluster
 
 
 def stream_lines(
@@ -70,7 +118,7 @@ def stream_lines(
     def handle(step: str, _batch_no: int, lines: DataFrame) -> None:
         table.commit(step, lambda: lines)
 
-    return start_line_deliveries(spark, input_path, "text", checkpoint_path, handle)
+    return start_text_deliveries(spark, input_path, checkpoint_path, handle)
 
 
 def stream_ingest(
@@ -82,8 +130,11 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Append arriving lines to the ``points`` table, or to the ``quarantine`` if malformed."""
     points = points_table(spark, output_path)
-    handle = _parsing(spark, output_path, lambda step, parsed: points.commit(step, lambda: parsed))
-    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)
+
+    def append(step: str, parsed: DataFrame) -> None:
+        points.commit(step, lambda: parsed)
+
+    return _start_parsing(spark, input_path, output_path, checkpoint_path, file_format, append)
 
 
 def stream_cluster_files(
@@ -94,10 +145,19 @@ def stream_cluster_files(
     checkpoint_path: str,
     file_format: LineFormat = "text",
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
+    write_lines: bool = False,
+    write_log: bool = False,
 ) -> StreamingQuery:
-    """Keep one online model over all arriving vector files, and append its ``assignments``."""
-    handle = _clustering(spark, online_rule(k, seed), output_path)
-    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)
+    """Keep one online model over all arriving vector files, and append its ``assignments``.
+
+    The model starts afresh, or from key 0 of the checkpoint in ``models_path``. ``write_lines``
+    also appends text ``lines`` like ``(3,[1.0, 2.0])``. ``write_log`` appends the heaviest centers
+    to a ``log`` after each delivery with a point, which ``stream_recluster`` can follow.
+    """
+    rule = online_rule(k, seed)
+    cluster = _clustering(spark, rule, output_path, models_path, write_lines, write_log)
+    return _start_parsing(spark, input_path, output_path, checkpoint_path, file_format, cluster)
 
 
 def stream_two_stage(
@@ -109,7 +169,15 @@ def stream_two_stage(
     file_format: LineFormat = "text",
     gate: Gate = "sqrt",
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
+    write_lines: bool = False,
+    write_log: bool = False,
 ) -> StreamingQuery:
-    """Cluster arriving vector files in two stages; stage 1 learns of new centers per delivery."""
-    handle = _clustering(spark, two_stage_rule(target_k, gate, seed), output_path)
-    return start_line_deliveries(spark, input_path, file_format, checkpoint_path, handle)
+    """Cluster arriving vector files in two stages; stage 1 learns of new centers per delivery.
+
+    The options are those of ``stream_cluster_files``. With the ``linear`` gate, text lines read
+    ``([1.0, 2.0],3)``.
+    """
+    rule = two_stage_rule(target_k, gate, seed)
+    cluster = _clustering(spark, rule, output_path, models_path, write_lines, write_log)
+    return _start_parsing(spark, input_path, output_path, checkpoint_path, file_format, cluster)

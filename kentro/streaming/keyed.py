@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ from kentro.operators.points import invalid_points, valid_points
 from kentro.operators.snapshots import cluster_rows, recluster, take_snapshots
 from kentro.plans.parallel import side_by_side
 from kentro.sources import snapshot_log
-from kentro.sources.steps import VERSIONS_KEPT, StepTable, step_name
+from kentro.sources.steps import StepTable, UpsertTable, step_name
 from kentro.sources.tables import SCHEMAS
-from kentro.streaming.deliveries import start_deliveries, watch
-from kentro.streaming.online_run import STEPS_PER_VERSION, OnlineRun
+from kentro.streaming.deliveries import start_deliveries, unseen, watch
+from kentro.streaming.online_run import OnlineRun, initial_models
 
-# Takes a step, its delivery number, and the models that got points in it.
-Publisher = Callable[[str, int, DataFrame], None]
+# Takes a step, its delivery number, and the run that has just made it.
+Publisher = Callable[[str, int, OnlineRun], None]
 
 
 def snapshots_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -34,22 +35,23 @@ def snapshots_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/snapshots", schema)
 
 
-def centroids_table(spark: SparkSession, output_path: str) -> StepTable:
-    """Versions of all models' centroids, of which the latest is the current one."""
+def centroids_table(spark: SparkSession, output_path: str) -> UpsertTable:
+    """The centroids of all models."""
     schema = (
         "model_key bigint, cluster_id int, centroid array<double>, n_members bigint, batch_no int"
     )
-    return StepTable(spark, f"{output_path}/centroids", schema, keep=VERSIONS_KEPT)
+    return UpsertTable(spark, f"{output_path}/centroids", schema)
 
 
-def messages_table(spark: SparkSession, output_path: str) -> StepTable:
-    """Versions of all models' snapshot messages, of which the latest is the current one."""
+def messages_table(spark: SparkSession, output_path: str) -> UpsertTable:
+    """The snapshot messages of all models."""
+    # The clock reads all of them far more often than they change, so it gets whole versions.
     schema = "model_key bigint, message string"
-    return StepTable(spark, f"{output_path}/messages", schema, keep=VERSIONS_KEPT)
+    return UpsertTable(spark, f"{output_path}/messages", schema, compact_every=1)
 
 
 def log_table(spark: SparkSession, output_path: str) -> StepTable:
-    """The text files of :func:`stream_timed_snapshots`."""
+    """Text files with the snapshots that a job has logged."""
     return StepTable(spark, f"{output_path}/log", "line string", file_format="text")
 
 
@@ -59,17 +61,17 @@ def _start(
     input_path: str,
     output_path: str,
     checkpoint_path: str,
+    models_path: str,
     publish: Publisher | None = None,
 ) -> StreamingQuery:
-    # Publishing needs the weights, which only a whole version of the models has.
-    run = OnlineRun(spark, rule, output_path, consolidate_every=1 if publish else STEPS_PER_VERSION)
+    run = OnlineRun(spark, rule, output_path, initial_models(spark, models_path))
     quarantine = StepTable(spark, f"{output_path}/quarantine", SCHEMAS["points"])
 
     def handle(step: str, batch_no: int, points: DataFrame) -> None:
         def cluster() -> None:
-            models = run.advance(step, valid_points(points, "batch_no"))
-            if publish and models is not None:
-                publish(step, batch_no, models.where("changed"))
+            run.advance(step, unseen(valid_points(points, "batch_no"), step, run.assignments))
+            if publish:
+                publish(step, batch_no, run)
 
         invalid = invalid_points(points)
         side_by_side(spark, cluster, lambda: quarantine.commit(step, lambda: invalid))
@@ -77,12 +79,6 @@ def _start(
     return start_deliveries(watch(spark, input_path, "points"), checkpoint_path, handle)
 
 
-def _upsert(versions: StepTable, step: str, changed: DataFrame, fresh: DataFrame) -> None:
-    """Save a version in which ``fresh`` replaces all rows of the changed models."""
-    kept = versions.latest(before=step).join(changed, "model_key", "left_anti")
-    versions.commit(step, lambda: fresh.select(*kept.columns).unionByName(kept))
-
-
 def stream_cluster_points(
     spark: SparkSession,
     k: int,
@@ -90,9 +86,14 @@ def stream_cluster_points(
     output_path: str,
     checkpoint_path: str,
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
 ) -> StreamingQuery:
-    """Cluster arriving points with one lasting model per key, and append their ``assignments``."""
-    return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path)
+    """Cluster arriving points with one lasting model per key, and append their ``assignments``.
+
+    The models start afresh, or from the checkpoint in ``models_path``.
+    """
+    rule = online_rule(k, seed)
+    return _start(spark, rule, input_path, output_path, checkpoint_path, models_path)
 
 
 def stream_snapshots(
@@ -102,15 +103,16 @@ def stream_snapshots(
     output_path: str,
     checkpoint_path: str,
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
 ) -> StreamingQuery:
     """Cluster arriving points, and append ``snapshots`` of the models that a delivery changed."""
-    history = snapshots_table(spark, output_path)
+    rule, history = online_rule(k, seed), snapshots_table(spark, output_path)
 
-    def publish(step: str, batch_no: int, changed: DataFrame) -> None:
+    def publish(step: str, batch_no: int, run: OnlineRun) -> None:
         stamp = {"batch_no": F.lit(batch_no), "snapshot_ts": F.current_timestamp()}
-        history.commit(step, lambda: top_centers(changed).withColumns(stamp))
+        history.commit(step, lambda: top_centers(run.changed_centers(step)).withColumns(stamp))
 
-    return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path, publish)
+    return _start(spark, rule, input_path, output_path, checkpoint_path, models_path, publish)
 
 
 def stream_centroids(
@@ -120,15 +122,19 @@ def stream_centroids(
     output_path: str,
     checkpoint_path: str,
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
 ) -> StreamingQuery:
     """Cluster arriving points, and keep each model's k ``centroids`` up to date."""
-    versions = centroids_table(spark, output_path)
+    rule, centroids = online_rule(k, seed), centroids_table(spark, output_path)
+
+    def publish(step: str, batch_no: int, run: OnlineRun) -> None:
+        def fresh() -> DataFrame:
+            reclustered = recluster(take_snapshots(run.changed_centers(step)), k)
+            return cluster_rows(reclustered, "model_key").withColumn("batch_no", F.lit(batch_no))
 
-    def publish(step: str, batch_no: int, changed: DataFrame) -> None:
-        fresh = cluster_rows(recluster(take_snapshots(changed), k), "model_key")
-        _upsert(versions, step, changed, fresh.withColumn("batch_no", F.lit(batch_no)))
+        centroids.upsert(step, fresh)
 
-    return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path, publish)
+    return _start(spark, rule, input_path, output_path, checkpoint_path, models_path, publish)
 
 
 def stream_messages(
@@ -138,14 +144,17 @@ def stream_messages(
     output_path: str,
     checkpoint_path: str,
     seed: int = DEFAULT_SEED,
+    models_path: str = "",
 ) -> StreamingQuery:
     """Cluster arriving points, and keep the ``messages`` that list each model's top centers."""
-    versions = messages_table(spark, output_path)
+    rule, messages = online_rule(k, seed), messages_table(spark, output_path)
 
-    def publish(step: str, _batch_no: int, changed: DataFrame) -> None:
-        _upsert(versions, step, changed, snapshot_log.snapshot_messages(take_snapshots(changed)))
+    def publish(step: str, _batch_no: int, run: OnlineRun) -> None:
+        messages.upsert(
+            step, lambda: snapshot_log.snapshot_messages(take_snapshots(run.changed_centers(step)))
+        )
 
-    return _start(spark, online_rule(k, seed), input_path, output_path, checkpoint_path, publish)
+    return _start(spark, rule, input_path, output_path, checkpoint_path, models_path, publish)
 
 
 def stream_timed_snapshots(
@@ -159,13 +168,23 @@ def stream_timed_snapshots(
 
     ``run_path`` is the output path of ``stream_messages``. Its current messages are logged at
     every tick, whether or not points have arrived. If writing takes longer than the interval,
-    the ticks that were missed are left out.
+    or the job was stopped, the next tick adds a warning that says how many were missed.
     """
     messages, log = messages_table(spark, run_path), log_table(spark, output_path)
-    line = snapshot_log.log_line(F.current_timestamp(), F.col("message")).alias("line")
-
-    def tick(_: DataFrame, number: int) -> None:
-        log.commit(step_name(number), lambda: messages.latest().select(line))
+    now, last_tick = F.current_timestamp(), int(max(log.steps(), default=0))
+
+    def lines(n_missed: int) -> DataFrame:
+        snapshots = messages.current().select(snapshot_log.log_line(now, F.col("message")))
+        if n_missed > 0:
+            warning = snapshot_log.log_line(now, F.lit(f"missed ticks: {n_missed}"), "WARN")
+            snapshots = spark.range(1, numPartitions=1).select(warning).union(snapshots)
+        return snapshots.toDF("line")
+
+    def tick(_batch: DataFrame, _batch_id: int) -> None:
+        nonlocal last_tick
+        due = int(time.time() // interval_seconds)
+        log.commit(step_name(due), lambda: lines(due - 1 - (last_tick or due)))
+        last_tick = due
 
     return (
         spark.readStream.format("rate-micro-batch")

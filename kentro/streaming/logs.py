@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kentro.kernels.lloyd import MAX_ITERATIONS, Stopping
@@ -11,9 +15,19 @@ from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
 from kentro.plans.tasks import without_copies
 from kentro.sources import snapshot_log
+from kentro.sources.folders import Folders
 from kentro.sources.steps import StepTable
 from kentro.sources.tables import SCHEMAS
-from kentro.streaming.deliveries import LineFormat, start_line_deliveries, start_steps, watch
+from kentro.streaming.deliveries import (
+    LineFormat,
+    start_steps,
+    start_text_deliveries,
+    step_bytes,
+    watch,
+)
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def history_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -25,6 +39,23 @@ def history_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/centroids", schema)
 
 
+def report_table(spark: SparkSession, output_path: str) -> StepTable:
+    """Text files with a header and one line per centroid for every snapshot so far."""
+    return StepTable(spark, f"{output_path}/report", "line string", file_format="text")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that start in this block keep their state in RocksDB, off the heap."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)
+
+
 def _first_arrivals(lines: DataFrame) -> DataFrame:
     """Each line once, however late it is repeated. There is no watermark, so none is dropped."""
     # The streaming operator does not combine before its shuffle, so a flood of copies is thinned.
@@ -42,14 +73,23 @@ def stream_recluster(
     checkpoint_path: str,
     file_format: LineFormat = "text",
     max_iterations: int = MAX_ITERATIONS,
+    write_report: bool = False,
 ) -> StreamingQuery:
-    """Append k ``centroids`` for each snapshot in arriving log files or tables of their lines."""
+    """Append k ``centroids`` for each snapshot in arriving log files or tables of their lines.
+
+    ``write_report`` also appends them to a text ``report``, one block per snapshot in log order.
+    """
     stopping, history = Stopping(max_iterations), history_table(spark, output_path)
     quarantine = StepTable(spark, f"{output_path}/quarantine", SCHEMAS["report_log"])
+    report = report_table(spark, output_path)
+    block = snapshot_log.report_block(F.col("clusters.centroid")).alias("line")
 
     def handle(step: str, lines: DataFrame) -> None:
         parsed = materialize(snapshot_log.parse_snapshots(lines))
         reclustered = recluster(snapshot_log.readable_snapshots(parsed), k, stopping)
+        if write_report:
+            reclustered = materialize(reclustered.drop("centers", "weights"))
+            report.commit(step, lambda: reclustered.orderBy("line_id").select(block))
         centroids = cluster_rows(reclustered, "line_id", "gauge", "snapshot_ts")
         side_by_side(
             spark,
@@ -60,7 +100,11 @@ def stream_recluster(
     def handle_text(step: str, _batch_no: int, lines: DataFrame) -> None:
         handle(step, snapshot_log.with_snapshot_text(lines))
 
+    # The job that writes the log may not have logged anything yet.
+    Folders(spark).create(input_path)
     if file_format == "text":
-        return start_line_deliveries(spark, input_path, "text", checkpoint_path, handle_text)
-    lines = snapshot_log.with_snapshot_text(watch(spark, input_path, "report_log"))
-    return start_steps(_first_arrivals(lines), checkpoint_path, handle)
+        return start_text_deliveries(spark, input_path, checkpoint_path, handle_text)
+    log = watch(spark, input_path, "report_log", maxBytesPerTrigger=step_bytes(spark))
+    lines = _first_arrivals(snapshot_log.with_snapshot_text(log))
+    with _state_on_disk(spark):
+        return start_steps(lines, checkpoint_path, handle)

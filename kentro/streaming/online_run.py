@@ -6,54 +6,68 @@ key's points to one task, whereas each step here is an ordinary batch run that s
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kentro.kernels.online import Rule
-from kentro.operators.models import opened_centers, updated_models
-from kentro.operators.online import cluster_online
+from kentro.operators.models import cluster_weights, opened_centers, updated_models
+from kentro.operators.online import cluster_in_order, cluster_online
 from kentro.operators.points import by_model
-from kentro.plans.parallel import side_by_side
-from kentro.sources.checkpoints import MODELS_SCHEMA
-from kentro.sources.steps import VERSIONS_KEPT, StepTable
-
-STEPS_PER_VERSION = 20
-
-_CENTERS_SCHEMA = (
-    "model_key bigint, k int, cost double, openings bigint, center_id bigint, center array<double>"
+from kentro.plans.lineage import materialize
+from kentro.plans.skew import only_models_of
+from kentro.sources.checkpoints import load_models
+from kentro.sources.steps import STEPS_PER_VERSION, VERSIONS_KEPT, StepTable
+
+_POINTS = "model_key bigint, point_id bigint, features array<double>, batch_no int"
+_OUTCOME = (
+    "stage int, role string, center_id bigint, distance double, cost double, n_known bigint, "
+    "k int, model_cost double, openings bigint"
 )
+_CENTER = "k int, cost double, openings bigint, center_id bigint, center array<double>"
 
 
-def assignments_table(spark: SparkSession, output_path: str) -> StepTable:
+def assignments_table(
+    spark: SparkSession, output_path: str, points_schema: str = _POINTS
+) -> StepTable:
     """The outcome of every point so far; see ``cluster_online`` for the columns."""
-    schema = (
-        "model_key bigint, point_id bigint, features array<double>, batch_no int, stage int, "
-        "role string, center_id bigint, distance double, cost double, n_known bigint, k int, "
-        "model_cost double, openings bigint"
-    )
-    return StepTable(spark, f"{output_path}/assignments", schema)
+    return StepTable(spark, f"{output_path}/assignments", f"{points_schema}, {_OUTCOME}")
+
+
+def _keyed(assignments: StepTable, columns: str) -> str:
+    return f"model_key {assignments.schema['model_key'].dataType.simpleString()}, {columns}"
 
 
-def _models_table(spark: SparkSession, output_path: str) -> StepTable:
-    schema = f"{MODELS_SCHEMA}, changed boolean"
-    return StepTable(spark, f"{output_path}/models", schema, keep=VERSIONS_KEPT)
+def _models_table(assignments: StepTable, output_path: str) -> StepTable:
+    schema = _keyed(assignments, f"{_CENTER}, weight bigint")
+    return StepTable(assignments.spark, f"{output_path}/models", schema, keep=VERSIONS_KEPT)
+
+
+def initial_models(spark: SparkSession, models_path: str) -> DataFrame | None:
+    """The checkpoint that a run starts from, joined once for all steps; None for an empty path."""
+    return materialize(load_models(spark, models_path)) if models_path else None
 
 
 def current_models(
-    spark: SparkSession, output_path: str, initial: DataFrame | None = None
+    spark: SparkSession,
+    output_path: str,
+    initial: DataFrame | None = None,
+    points_schema: str = _POINTS,
 ) -> DataFrame:
     """The models frame of a run as it stands, weights included. The run may still be going."""
-    step, models = _models_table(spark, output_path).latest_step(default=initial)
-    return updated_models(models, assignments_table(spark, output_path).read(after=step))
+    assignments = assignments_table(spark, output_path, points_schema)
+    step, models = _models_table(assignments, output_path).latest_step(default=initial)
+    return updated_models(models, assignments.read(after=step))
 
 
 class OnlineRun:
     """A run in its output folder.
 
     Each step appends its ``assignments``, and its new ``centers`` with the cost and counter that
-    followed them, so it writes only what is new. Every ``consolidate_every`` steps these are
-    folded into a new version of the whole ``models``, which bounds what a later step must read.
+    followed them. So it shuffles only the models that have points in it, and writes only what is
+    new. Every ``consolidate_every`` steps these are folded into a new version of the whole
+    ``models``, which bounds what a later step must read.
     """
 
     def __init__(
@@ -63,34 +77,50 @@ class OnlineRun:
         output_path: str,
         initial: DataFrame | None = None,
         consolidate_every: int = STEPS_PER_VERSION,
+        points_schema: str = _POINTS,
     ):
-        self._spark = spark
-        self._assignments = assignments_table(spark, output_path)
-        self._centers = StepTable(spark, f"{output_path}/centers", _CENTERS_SCHEMA)
-        self._models = _models_table(spark, output_path)
+        self.assignments = table = assignments_table(spark, output_path, points_schema)
+        gains = _keyed(table, "center_id bigint, weight bigint")
+        self._centers = StepTable(spark, f"{output_path}/centers", _keyed(table, _CENTER))
+        self._gains = StepTable(spark, f"{output_path}/gains", gains)
+        self._models = _models_table(table, output_path)
         self._rule, self._initial, self._consolidate_every = rule, initial, consolidate_every
 
-    def advance(self, step: str, points: DataFrame, drop_copies: bool = True) -> DataFrame | None:
-        """Cluster the valid points of a step as one epoch. A repeat only completes what is missing.
+    def advance(
+        self, step: str, points: DataFrame, drop_copies: bool = True, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Cluster the valid points of a step as one epoch, and return their assignments.
 
-        Returns the version of the models that this step saves, if it is the newest one. There,
-        ``changed`` marks the models that got points since the version before.
+        With an ``order``, stored points are taken as by ``cluster_in_order``. A repeat of a step
+        only completes what is missing.
         """
-        if self._models.steps(after=step):
-            return None
         base_step, base = self._models.latest_step(before=step, default=self._initial)
 
         def cluster() -> DataFrame:
-            recent = self._centers.read(after=base_step, before=step)
-            models = recent.unionByName(base.select(*recent.columns))
-            return cluster_online(by_model(points, drop_copies), self._rule, models)
-
-        assignments = self._assignments.commit(step, cluster)
-        save_centers = partial(self._centers.commit, step, lambda: opened_centers(assignments))
-        recent_steps = self._assignments.steps(after=base_step)
-        if recent_steps[-1] != step or len(recent_steps) < self._consolidate_every:
-            save_centers()
-            return None
-        models = updated_models(base, self._assignments.read(after=base_step))
-        save_models = partial(self._models.commit, step, lambda: models)
-        return side_by_side(self._spark, save_models, save_centers)[0]
+            recent, are_own = self._centers.read(base_step, step), self._initial is None
+            models = only_models_of(points)(recent.unionByName(base.select(*recent.columns)))
+            if order:
+                return cluster_in_order(points, order, self._rule, models, are_own)
+            groups = by_model(points, drop_copies)
+            return cluster_online(groups, self._rule, models, models_are_small=are_own)
+
+        assignments = self.assignments.commit(step, cluster)
+        self._centers.commit(step, lambda: opened_centers(assignments))
+        steps = self.assignments.steps(after=base_step)
+        if steps[-1] == step and len(steps) >= self._consolidate_every:
+            self._models.commit(step, lambda: updated_models(base, self.assignments.load(steps)))
+        return assignments
+
+    def changed_centers(self, step: str) -> DataFrame:
+        """Each ``center`` and its ``weight`` just after a step, for the models that it changed."""
+        base_step, base = self._models.latest_step(before=step, default=self._initial)
+        steps = [*self.assignments.steps(base_step, step), step]
+        for missing in sorted(set(steps) - set(self._gains.steps(after=base_step))):
+            self._gains.commit(missing, lambda: cluster_weights(self.assignments.load([missing])))
+        parts = base.where("center_id IS NOT NULL").fillna({"weight": 1})
+        for table in (self._centers, self._gains):
+            parts = parts.unionByName(table.load(steps), allowMissingColumns=True)
+        changed = only_models_of(self._gains.load([step]))(parts)
+        return changed.groupBy("model_key", "center_id").agg(
+            F.first("center", ignorenulls=True).alias("center"), F.sum("weight").alias("weight")
+        )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kentro.sources.folders import Folders
@@ -13,40 +13,57 @@ from kentro.streaming.deliveries import drain
 _PREFIX = "delivery="
 
 
-def write_deliveries(
-    rows: DataFrame, delivery: Column, folder: str, file_format: str = "parquet"
-) -> dict[int, str]:
-    """Write each delivery to a sub-folder of its own, and return these in ascending order."""
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(folder, file_format)
-    names = Folders(rows.sparkSession).names(folder, f"{_PREFIX}*")
+def list_deliveries(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The ``delivery=...`` sub-folders of a folder, in ascending order."""
+    names = Folders(spark).names(folder, f"{_PREFIX}*")
     return dict(sorted((int(name.removeprefix(_PREFIX)), f"{folder}/{name}") for name in names))
 
 
+def write_deliveries(rows: DataFrame, delivery: Column, folder: str) -> dict[int, str]:
+    """Write each delivery to a sub-folder of its own, and return these in ascending order."""
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    return list_deliveries(rows.sparkSession, folder)
+
+
 def replay(
-    inputs: Mapping[str, DataFrame],
-    delivery: Column,
-    start: Callable[[], StreamingQuery],
-    file_format: str = "parquet",
+    inputs: Mapping[str, DataFrame], delivery: Column, start: Callable[[], StreamingQuery]
 ) -> None:
     """Start a job, feed it tables as they once arrived, and stop it when it has handled them.
 
     ``inputs`` maps each folder that the job watches to its table. ``delivery`` is a whole number
-    that says when a row arrives. The job gets each delivery only after it has finished the last.
+    that says when a row arrives.
+    """
+    pending = {
+        inbox: write_deliveries(rows, delivery, f"{inbox}-pending")
+        for inbox, rows in inputs.items()
+    }
+    feed(next(iter(inputs.values())).sparkSession, pending, start)
+
+
+def feed(
+    spark: SparkSession,
+    pending: Mapping[str, Mapping[int, str]],
+    start: Callable[[], StreamingQuery],
+    stamp: str = "",
+) -> None:
+    """Move numbered deliveries into the folders that a job watches, waiting for it after each.
+
+    Files that match the glob pattern ``stamp`` get the time of their delivery.
     """
-    folders = Folders(next(iter(inputs.values())).sparkSession)
-    pending = {}
-    for inbox, rows in inputs.items():
+    folders = Folders(spark)
+    for inbox in pending:
         folders.create(inbox)
-        pending[inbox] = write_deliveries(rows, delivery, f"{inbox}-pending", file_format)
     query = None
     try:
         for number in sorted(set().union(*pending.values())):
             for inbox, deliveries in pending.items():
                 if number in deliveries:
+                    if stamp:
+                        folders.stamp(deliveries[number], stamp)
                     folders.move(deliveries[number], f"{inbox}/delivery-{number}")
             query = query if query and query.isActive else start()
             drain(query)
-            if len(inputs) > 1:
+            if len(pending) > 1:
                 # Several folders cannot be filled at one stroke, so the job waits for that.
                 query.stop()
     finally:

@@ -15,21 +15,27 @@ from kentro.operators.points import valid_points
 from kentro.operators.screening import screen_candidates
 from kentro.plans.lineage import materialize
 from kentro.plans.parallel import side_by_side
+from kentro.plans.skew import only_models_of
 from kentro.sources.checkpoints import load_centers, load_models
-from kentro.sources.steps import VERSIONS_KEPT, StepTable
+from kentro.sources.steps import StepTable, UpsertTable
 from kentro.sources.tables import SCHEMAS
-from kentro.streaming.deliveries import start_deliveries, start_steps, watch
+from kentro.streaming.deliveries import start_deliveries, unseen, watch
 
+_CENTER_KEYS = ["model_key", "center_id"]
+_MATCHED = "model_key bigint, point_id bigint, center_id bigint"
 _SCREENED = (
     "point_id bigint, model_key bigint, features array<double>, is_candidate boolean, "
     "center_id bigint, distance double"
 )
 
 
-def weights_table(spark: SparkSession, output_path: str) -> StepTable:
-    """Versions of the weights of all saved centers, of which the latest is the current one."""
+def weights_table(spark: SparkSession, models_path: str, output_path: str) -> UpsertTable:
+    """The weights of all saved centers. A saved weight of null counts as 1."""
     schema = "model_key bigint, center_id bigint, weight bigint, last_batch_no int"
-    return StepTable(spark, f"{output_path}/weights", schema, keep=VERSIONS_KEPT)
+    saved = load_centers(spark, models_path).selectExpr(
+        *_CENTER_KEYS, "coalesce(weight, 1) AS weight", "int(NULL) AS last_batch_no"
+    )
+    return UpsertTable(spark, f"{output_path}/weights", schema, _CENTER_KEYS, saved)
 
 
 def candidates_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -42,37 +48,29 @@ def assigned_table(spark: SparkSession, output_path: str) -> StepTable:
     return StepTable(spark, f"{output_path}/assigned", _SCREENED)
 
 
-def saved_weights(centers: DataFrame) -> DataFrame:
-    """The weights before any point has arrived. A saved weight of null counts as 1."""
-    return centers.selectExpr(
-        "model_key", "center_id", "coalesce(weight, 1) AS weight", "int(NULL) AS last_batch_no"
-    )
-
-
 def stream_weights(
     spark: SparkSession, input_path: str, models_path: str, output_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Add arriving points to the ``weights`` of their nearest saved centers."""
-    centers, versions = load_centers(spark, models_path), weights_table(spark, output_path)
-    keys = ["model_key", "center_id"]
-
-    def weights_after(step: str, points: DataFrame) -> DataFrame:
-        gains = (
-            nearest_center(valid_points(points, "batch_no"), centers)
-            .groupBy(*keys)
-            .agg(F.count("*").alias("gain"), F.max("batch_no").alias("batch_no"))
-        )
-        before = versions.latest(before=step, default=saved_weights(centers))
-        return before.join(gains, keys, "left").selectExpr(
-            *keys,
-            "weight + coalesce(gain, 0) AS weight",
-            "greatest(last_batch_no, batch_no) AS last_batch_no",
-        )
+    centers = load_centers(spark, models_path)
+    weights = weights_table(spark, models_path, output_path)
+    matches = StepTable(spark, f"{output_path}/matches", _MATCHED)
+
+    def handle(step: str, batch_no: int, arrivals: DataFrame) -> None:
+        def changed_weights() -> DataFrame:
+            points = unseen(valid_points(arrivals), step, matches)
+            touched = only_models_of(points)
+            matched = matches.commit(step, lambda: nearest_center(points, touched(centers)))
+            gains = matched.groupBy(_CENTER_KEYS).agg(F.count("*").alias("gain"))
+            return gains.join(weights.current(step, touched), _CENTER_KEYS).selectExpr(
+                *_CENTER_KEYS,
+                "weight + gain AS weight",
+                f"greatest(last_batch_no, {batch_no}) AS last_batch_no",
+            )
 
-    def handle(step: str, points: DataFrame) -> None:
-        versions.commit(step, lambda: weights_after(step, points))
+        weights.upsert(step, changed_weights)
 
-    return start_steps(watch(spark, input_path, "points"), checkpoint_path, handle)
+    return start_deliveries(watch(spark, input_path, "points"), checkpoint_path, handle)
 
 
 def stream_screen(
@@ -91,20 +89,22 @@ def stream_screen(
     on top of the checkpoint. Points are appended to the tables ``candidates`` and ``assigned``.
     """
     rule = two_stage_rule(seed=seed)
-    saved = load_models(spark, models_path)
-    kept = StepTable(spark, f"{output_path}/announced", SCHEMAS["center_feed"], VERSIONS_KEPT)
+    saved = materialize(load_models(spark, models_path))
+    kept = UpsertTable(spark, f"{output_path}/announced", SCHEMAS["center_feed"])
     candidates, assigned = candidates_table(spark, output_path), assigned_table(spark, output_path)
 
     def handle(step: str, batch_no: int, arrivals: DataFrame) -> None:
-        if any(done > step for done in kept.steps()):
+        if candidates.has(step) and assigned.has(step):
             return
-        in_force = F.col("batch_no") < batch_no
-        earlier = kept.latest(before=step)
-        records = earlier.union(arrivals.where(is_valid("center")).select(*earlier.columns))
-        upserted = newest_versions(records.where(in_force)).union(records.where(~in_force))
-        announced = kept.commit(step, lambda: upserted).where(in_force)
-        models = materialize(with_announced_centers(saved, announced))
-        screened = materialize(screen_candidates(valid_points(arrivals), models, rule))
+        touched, in_force = only_models_of(arrivals), F.col("batch_no") < batch_no
+        earlier = materialize(kept.current(step, touched))
+        announced = newest_versions(earlier.where(in_force))
+        news = arrivals.where(is_valid("center")).select(earlier.columns)
+        records = announced.union(earlier.where(~in_force)).join(news, "model_key", "left_semi")
+        kept.upsert(step, lambda: news.unionByName(records))
+        models = materialize(with_announced_centers(touched(saved), announced))
+        points = unseen(valid_points(arrivals), step, candidates, assigned)
+        screened = materialize(screen_candidates(points, models, rule))
         side_by_side(
             spark,
             lambda: candidates.commit(step, lambda: screened.where("is_candidate")),

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kentro.operators.words import SUMMARY_SCHEMA, updated_summary, word_count
 from kentro.sources.steps import VERSIONS_KEPT, StepTable
-from kentro.streaming.deliveries import WATCH_OPTIONS, LineFormat, start_steps
+from kentro.streaming.deliveries import WATCH_OPTIONS, LineFormat, start_steps, step_bytes
 
 
 def _watch_lines(spark: SparkSession, folder: str, file_format: LineFormat) -> DataFrame:
-    return spark.readStream.load(folder, file_format, "line string", **WATCH_OPTIONS)
+    options = {**WATCH_OPTIONS, "maxBytesPerTrigger": step_bytes(spark)}
+    return spark.readStream.load(folder, file_format, "line string", **options)
 
 
 def updates_table(spark: SparkSession, output_path: str) -> StepTable:
@@ -48,7 +49,7 @@ def stream_word_count(
         updates.commit(step, lambda: totals)
 
     counts = word_count(_watch_lines(spark, input_path, file_format), "line")
-    return start_steps(counts, checkpoint_path, handle)
+    return start_steps(counts, checkpoint_path, handle, "update")
 
 
 def stream_frequent_words(

@@ -106,8 +106,8 @@ def restored(tables, two_stage=False):
     return models
 
 
-def component_rows(vectors, start, weights=None, weighted=False, **labels):
-    centroids, clusters, _ = brute.lloyd(vectors, start, weights if weighted else None)
+def component_rows(vectors, start, weights=None, weighted=False, add=math.fsum, **labels):
+    centroids, clusters, _ = brute.lloyd(vectors, start, weights if weighted else None, add=add)
     for cluster_id, centroid in enumerate(centroids):
         members = (clusters == cluster_id).nonzero()[0]
         weight = weights and sum(weights[member] for member in members)
@@ -117,7 +117,8 @@ def component_rows(vectors, start, weights=None, weighted=False, **labels):
 
 
 def reclustered(vectors, weights=None, **labels):
-    return list(component_rows(vectors, brute.seeds(vectors, "leading"), weights, **labels))
+    start = brute.seeds(vectors, "leading")
+    return list(component_rows(vectors, start, weights, add=brute.add_in_order, **labels))
 
 
 def refined(model, **labels):
@@ -293,7 +294,9 @@ def merge_assignments(tables):
 
 @cache
 def lloyd_kmeans(tables):
-    return pick(reclustered(column(file_points(tables))), "cluster_id pos value n_members")
+    vectors = column(file_points(tables))
+    components = component_rows(vectors, brute.seeds(vectors, "leading"))
+    return pick(components, "cluster_id pos value n_members")
 
 
 def lloyd_convergence(tables):
@@ -408,3 +411,34 @@ def stream_current_centroids(tables):
     for key, (batch_no, model) in final_streamed_models(tables).items():
         components = refined(model, model_key=key, batch_no=batch_no)
         yield from pick(components, "model_key cluster_id pos value n_members batch_no")
+
+
+def save_checkpoint(tables):
+    for key, (model, _) in keyed_runs(tables).items():
+        counters = {"k": 30, "cost": model.cost, "openings": model.openings}
+        for i, center in model.centers.items():
+            saved = {"center_id": i, "center": center, "weight": model.weights[i]}
+            yield {"model_key": key, **saved, **counters}
+
+
+def stream_after_backfill(tables):
+    models = restored(tables)
+    for key, rows in keyed_points(tables, "batch_no, point_id").items():
+        rows = [{**row, "run": "stream" if row["batch_no"] > 4 else "backfill"} for row in rows]
+        columns = "point_id model_key batch_no run role center_id distance cost"
+        yield from pick(run(models[key], rows), columns)
+
+
+def stream_cluster_events(tables):
+    events = tables.sql(f"{EVENT_POINTS_SQL} ORDER BY point_id, features")
+    for kind, rows in grouped(events).items():
+        rows = [{**row, "event_type": kind, "event_id": row["point_id"]} for row in rows]
+        columns = "event_type event_id features role center_id distance cost"
+        yield from pick(run(OnlineModel(30), rows), columns)
+
+
+def stream_centroid_report(tables):
+    model, lines = OnlineModel(30), file_points(tables, "batch_no, line_id")
+    for block_no, (_, delivery) in enumerate(groupby(lines, itemgetter("batch_no")), start=1):
+        run(model, delivery)
+        yield from pick(refined(model, block_no=block_no), "block_no cluster_id pos value")

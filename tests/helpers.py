@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from kentro.plans.sizing import BROADCAST_BYTES, MAX_TASK_BYTES, MIN_TASK_BYTES
@@ -77,21 +78,24 @@ def tuples_of(frame, *columns):
     return sorted(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
 
 
+def _kind(value):
+    return type(value.item() if isinstance(value, np.generic) else value)
+
+
 def _is_close(left, right):
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(map(_is_close, left, right))
-    if isinstance(left, float) and right is not None:
+    if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
+    return left == right and _kind(left) == _kind(right)
 
 
 def assert_same_rows(actual, expected):
-    """Assert that two bags of rows have the same columns and, rounding aside, the same values."""
+    """Assert that two bags of rows have the same columns, types and, rounding aside, values."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    if not expected:
-        return
+    assert expected, "an empty result proves nothing"
     names = list(expected[0])
     assert list(actual[0]) == names, f"columns {list(actual[0])} instead of {names}"
     inexact = {name for row in expected for name in names if isinstance(row[name], (float, list))}

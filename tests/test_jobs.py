@@ -134,7 +134,7 @@ def test_a_first_run_leaves_a_sound_checkpoint(spark, odd_tables, tmp_path):
     points.where("point_id < 4000").write.parquet(early)
     points.where("point_id >= 4000").write.parquet(late)
     clustering.cluster_points(spark, 30, early, first)
-    clustering.save_checkpoint(spark, f"{first}/assignments", first)
+    clustering.save_checkpoint(spark, 30, f"{first}/assignments", first)
     report = ingest.validate_checkpoint(spark, f"{first}/checkpoint", first)
     assert set(tuples_of(report, "status")) == {("ok",), ("seeding",)}
 

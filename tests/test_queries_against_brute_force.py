@@ -44,6 +44,10 @@ QUERIES = [
     streams.stream_online_kmeans,
     streams.stream_snapshots,
     streams.stream_current_centroids,
+    streams.stream_after_backfill,
+    streams.stream_cluster_events,
+    streams.stream_centroid_report,
+    online.save_checkpoint,
 ]
 
 

@@ -1,5 +1,6 @@
 """Text files, worker logs and published output. The log lines are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,13 +8,14 @@ import pytest
 from kentro.sources.folders import publishing
 from kentro.sources.lines import read_lines, write_lines
 from kentro.sources.snapshot_log import read_log, readable_snapshots, unreadable_lines
-from kentro.sources.steps import StepTable, step_name
+from kentro.sources.steps import StepTable, UpsertTable, step_name
 from kentro.sources.tables import sequence
 from kentro.sources.vector_files import read_vector_files
-from tests.helpers import settings, tuples_of
+from tests.helpers import plan_of, settings, tuples_of
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+@pytest.mark.parametrize("merge_parts", [False, True])
+def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, merge_parts):
     folder = tmp_path / "in put"
     (folder / "c").mkdir(parents=True)
     (folder / "b +%.csv").write_text("".join(f"{i},1\n" if i % 7 else "\n" for i in range(3000)))
@@ -21,15 +23,16 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (folder / "c" / "part-00001.txt").write_text("4001\n")
     (folder / "c" / "part-00000.txt").write_text("4000\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        points = read_vector_files(spark, str(folder)).where("features IS NOT NULL")
+        points = read_vector_files(spark, str(folder), merge_parts).where("features IS NOT NULL")
         found = tuples_of(points, "point_no", "file_name", "line_no", "features")
     lines = [
         ("Z.csv", 2, [-1]),
         *(("b +%.csv", i + 1, [i, 1]) for i in range(3000) if i % 7),
-        ("c", 1, [4000]),
-        ("c", 2, [4001]),
+        ("c", 1, [4000]) if merge_parts else ("c/part-00000.txt", 1, [4000]),
+        ("c", 2, [4001]) if merge_parts else ("c/part-00001.txt", 1, [4001]),
     ]
     assert found == [(number, *line) for number, line in enumerate(lines, start=1)]
+    assert not re.search("FileScan|RLIKE|Window|Exchange (hash|range)", plan_of(points))
 
 
 def test_a_single_file_can_be_read_too(spark, tmp_path):
@@ -90,3 +93,15 @@ def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
     for number in (1, 2, 3):
         table.commit(step_name(number), lambda: spark.range(1))
     assert table.steps() == [step_name(0), step_name(2), step_name(3)]
+
+
+def test_an_upsert_writes_only_its_keys_until_the_table_is_compacted(spark, tmp_path):
+    schema = "model_key bigint, value int"
+    table = UpsertTable(spark, str(tmp_path / "state"), schema, compact_every=3)
+    changes = [[(1, 10), (1, 11), (2, 20)], [(1, 12)], [(3, 30)], [(2, 21)]]
+    for number in (0, 1, 1, 2, 0, 3):
+        table.upsert(step_name(number), lambda: spark.createDataFrame(changes[number], schema))
+    assert tuples_of(table.current()) == [(1, 12), (2, 21), (3, 30)]
+    assert tuples_of(table.current(before=step_name(2))) == [(1, 12), (2, 20)]
+    assert spark.read.parquet(str(tmp_path / "state")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "state_compacted")).count() == 3

@@ -1,6 +1,10 @@
 """A streaming job that fails halfway through a delivery loses and repeats nothing on restart."""
 
+import math
+import os
 import random
+import re
+import time
 from collections import Counter
 
 import pytest
@@ -8,19 +12,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kentro import cli
-from kentro.operators.online import online_rule
+from kentro.operators.online import cluster_online, online_rule
 from kentro.operators.points import valid_points
 from kentro.operators.snapshots import cluster_rows, recluster
 from kentro.operators.transforms import components
 from kentro.operators.words import frequent_words
 from kentro.queries import streams
 from kentro.sources.steps import step_name
-from kentro.sources.tables import read_table
-from kentro.streaming import files, keyed, logs, scoring, words
-from kentro.streaming.deliveries import drain
+from kentro.sources.tables import SCHEMAS, read_table
+from kentro.streaming import files, keyed, logs, online_run, scoring, words
+from kentro.streaming.clustering import two_stage_cluster_stream
+from kentro.streaming.deliveries import STEP_BYTES, drain
 from kentro.streaming.online_run import OnlineRun, assignments_table, current_models
+from tests import brute_force as brute
 from tests import expected
-from tests.helpers import assert_same_rows, failing_commit, tuples_of
+from tests.helpers import assert_same_rows, failing_commit, plan_of, settings, tuples_of
 
 
 def run_once(start):
@@ -31,6 +37,20 @@ def run_once(start):
         query.stop()
 
 
+def arrive(path, text, second):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+    os.utime(path, (1_700_000_000 + second,) * 2)
+
+
+def job_paths(folder):
+    return [str(folder / name) for name in ("input", "output", "checkpoint")]
+
+
+def deliver_points(spark, path, rows):
+    spark.createDataFrame([(*row, None) for row in rows], SCHEMAS["points"]).write.parquet(path)
+
+
 @pytest.fixture
 def run_with_restarts(spark, odd_tables, tmp_path):
     """Stop a job after its first input, let it fail on all the rest, and then start it again."""
@@ -107,7 +127,7 @@ def test_repeated_steps_and_consolidation_leave_a_run_unchanged(spark, odd_table
 
 def test_current_centroids(spark, odd_tables, run_with_restarts):
     output = run_with_restarts(keyed.stream_centroids, {"input_path": "points"}, "centroids", k=30)
-    current = components(keyed.centroids_table(spark, output).latest(), "centroid")
+    current = components(keyed.centroids_table(spark, output).current(), "centroid")
     assert_table_is(current, expected.stream_current_centroids(odd_tables))
 
 
@@ -115,7 +135,7 @@ def test_weights(spark, odd_tables, run_with_restarts):
     output = run_with_restarts(
         scoring.stream_weights, {"input_path": "points"}, "weights", models_path=odd_tables.folder
     )
-    weights = scoring.weights_table(spark, output).latest()
+    weights = scoring.weights_table(spark, odd_tables.folder, output).current()
     assert_table_is(weights, odd_tables.sql(streams.RUNNING_WEIGHTS_SQL))
 
 
@@ -129,33 +149,149 @@ def test_screening_with_feedback(spark, odd_tables, run_with_restarts):
     assert_table_is(scoring.assigned_table(spark, output).read(), screened[False])
 
 
-def test_log_lines_that_come_again_later_count_once(spark, odd_tables, run_with_restarts):
+def test_log_lines_that_come_again_later_count_once(spark, odd_tables, run_with_restarts, tmp_path):
     inputs = {"input_path": "report_log"}
     output = run_with_restarts(logs.stream_recluster, inputs, "quarantine", "line_id > 30", k=30)
     history = components(logs.history_table(spark, output).read(), "centroid")
     assert_table_is(history, expected.stream_recluster(odd_tables))
+    assert list(tmp_path.glob("checkpoint_path/state/**/*.sst"))
 
 
 def test_plain_vector_files_are_clustered_in_arrival_order(spark, tmp_path):
     inbox, output = tmp_path / "vectors", str(tmp_path / "output")
     inbox.mkdir()
     command = ["stream-cluster-files", "16", str(inbox), output, str(tmp_path / "state"), "--once"]
-    (inbox / "c.csv").write_text("3\n")
-    (inbox / "b.csv").write_text("1\n\n2\n")
+    arrive(inbox / "c.csv", "3\n", second=1)
+    arrive(inbox / "b.csv", "1\n\n2\n", second=1)
     cli.main(command)
-    (inbox / "a.csv").write_text("4\n")
+    arrive(inbox / "a.csv", "4\n", second=2)
     cli.main(command)
     assignments = assignments_table(spark, output).read()
     assert tuples_of(assignments, "center_id", "features") == [(i, [i]) for i in (1, 2, 3, 4)]
     assert tuples_of(files.quarantine_table(spark, output).read()) == [(2, "b.csv", "", 0)]
 
 
+def test_text_files_give_the_same_lines_however_they_are_picked_up(spark, tmp_path):
+    rng = random.Random(8)
+    vectors = [[float(rng.randrange(5000)), float(rng.randrange(5000))] for _ in range(300)]
+    texts = ["x,y\n" + "".join(f"{x},{y}\n" for x, y in vectors[n : n + 150]) for n in (0, 150)]
+    model = brute.OnlineModel(30)
+    centers = [model.take(point_no, v)["center_id"] for point_no, v in enumerate(vectors, 1)]
+    wanted = sorted((f"({i},{brute.vector_text(v)})",) for i, v in zip(centers, vectors))
+
+    def run(folder):
+        paths = job_paths(folder)
+        run_once(lambda: files.stream_cluster_files(spark, 30, *paths, write_lines=True))
+
+    apart, together = tmp_path / "apart", tmp_path / "together"
+    for second, name in enumerate(["z.csv", "a.csv"]):
+        for folder in (apart, together):
+            arrive(folder / "input" / name, texts[second], second)
+        run(apart)
+    with settings(spark, {STEP_BYTES: 1500}):
+        with failing_commit("lines", after=1), pytest.raises(StreamingQueryException):
+            run(together)
+        run(together)
+    tables = [files.assignment_lines_table(spark, str(f / "output")) for f in (apart, together)]
+    assert [len(table.steps()) for table in tables] == [2, 3]
+    assert [tuples_of(table.read()) for table in tables] == [wanted, wanted]
+
+
+def test_lines_are_numbered_once_across_a_failure(spark, tmp_path):
+    paths = job_paths(tmp_path)
+    arrive(tmp_path / "input" / "b", "one\ntwo\n", second=1)
+    with failing_commit("lines", once_written=True), pytest.raises(StreamingQueryException):
+        run_once(lambda: files.stream_lines(spark, *paths))
+    arrive(tmp_path / "input" / "a", "three", second=2)
+    run_once(lambda: files.stream_lines(spark, *paths))
+    lines = tuples_of(files.lines_table(spark, paths[1]).read())
+    assert lines == [(1, "b", "one", 0), (2, "b", "two", 0), (3, "a", "three", 1)]
+
+
+def test_copies_in_two_parts_of_a_delivery_count_once(spark, odd_tables, tmp_path):
+    (inbox, output, progress), saved = job_paths(tmp_path), odd_tables.folder
+    for part, ids in enumerate([(1, 2), (1, 2, 3)]):
+        deliver_points(spark, f"{inbox}/{part}", [(i, 0, [float(i)], 5) for i in ids])
+        run_once(lambda: keyed.stream_cluster_points(spark, 30, inbox, output, progress))
+        run_once(lambda: scoring.stream_weights(spark, inbox, saved, output, f"{progress}2"))
+    assignments = assignments_table(spark, output).read()
+    assert tuples_of(assignments, "point_id", "center_id") == [(1, 1), (2, 2), (3, 3)]
+    weights = scoring.weights_table(spark, odd_tables.folder, output)
+    now, at_first = (rows.agg(F.sum("weight")) for rows in (weights.current(), weights.current("")))
+    assert now.first()[0] - at_first.first()[0] == 3
+
+
+def test_a_delivery_shuffles_and_writes_only_its_own_model(spark, tmp_path, monkeypatch):
+    paths, sides = job_paths(tmp_path), []
+    deliver_points(spark, f"{paths[0]}/0", [(key, key, [1.0], 0) for key in range(10_001)])
+    deliver_points(spark, f"{paths[0]}/1", [(20_000, 7, [9.0], 1)])
+
+    def watched(points, rule, models, **options):
+        sides.append(models)
+        return cluster_online(points, rule, models, **options)
+
+    monkeypatch.setattr(online_run, "cluster_online", watched)
+    run_once(lambda: keyed.stream_centroids(spark, 30, *paths))
+    assert tuples_of(sides[1], "model_key") == [(7,)]
+    assert "hashpartitioning" not in plan_of(sides[1])
+    written = [str(step) for step in tmp_path.glob("output/*/step=*49") if "quar" not in str(step)]
+    assert len(written) == 4
+    assert all(set(tuples_of(spark.read.parquet(step), "model_key")) == {(7,)} for step in written)
+    assert keyed.centroids_table(spark, paths[1]).current().count() == 10_002
+
+
+def test_a_stateful_stream_of_the_caller_survives_a_failure(spark, tmp_path):
+    inbox, output, progress = job_paths(tmp_path)
+    rng, schema = random.Random(9), "model_key string, point_id bigint, features array<double>"
+    rows = [("a", i, [float(rng.randrange(999))], i // 60) for i in range(120)]
+
+    def start():
+        points = spark.readStream.json(f"{inbox}/*", f"{schema}, batch_no int").dropDuplicates()
+        return two_stage_cluster_stream(50, points, output, progress)
+
+    def deliver(batch_no):
+        table = spark.createDataFrame(rows[: 60 * (batch_no + 1)], f"{schema}, batch_no int")
+        table.write.json(f"{inbox}/{batch_no}")
+
+    deliver(0)
+    with failing_commit("centers"), pytest.raises(StreamingQueryException):
+        run_once(lambda: start().query)
+    deliver(1)
+    clustered = start()
+    run_once(lambda: clustered.query)
+    run_once(lambda: clustered.assignments.writeStream.start(None, "memory", queryName="passed_on"))
+    points = [dict(zip(["model_key", "point_id", "features", "batch_no"], row)) for row in rows]
+    outcomes = expected.run_by_delivery(brute.OnlineModel(7, math.sqrt), points)
+    assert_table_is(spark.table("passed_on"), outcomes)
+
+
+def test_an_idle_clock_logs_or_accounts_for_every_second(spark, tmp_path):
+    message = spark.sql("SELECT 1L AS model_key, '1.kms: [[1.0]] [1]' AS message")
+    keyed.messages_table(spark, str(tmp_path)).upsert(step_name(0), lambda: message)
+    log = keyed.log_table(spark, str(tmp_path))
+    for n_ticks, pause in ((5, 2), (6, 0)):
+        clock = keyed.stream_timed_snapshots(spark, *[str(tmp_path)] * 2, str(tmp_path / "clock"))
+        while len(log.steps()) < n_ticks and not clock.awaitTermination(0.05):
+            pass
+        clock.stop()
+        time.sleep(pause)
+    ticks, text = list(map(int, log.steps())), str(tuples_of(log.read()))
+    n_missed = sum(map(int, re.findall(r"WARN .*?missed ticks: (\d+)", text)))
+    assert text.count(".kms") == len(ticks) == ticks[-1] - ticks[0] + 1 - n_missed
+    assert n_missed >= 1 and ticks[4] - ticks[1] <= 4
+
+
 def test_plain_log_files_are_followed(spark, tmp_path):
     inbox, output = tmp_path / "logs", str(tmp_path / "output")
     inbox.mkdir()
     # This log is made up for the test.
     (inbox / "worker.log").write_text("started\n - g: [[0], [1], [10], [11]]\n")
-    cli.main(["stream-recluster", "2", str(inbox), output, str(tmp_path / "state"), "--once"])
+    command = ["stream-recluster", "2", str(inbox), output, str(tmp_path / "state"), "--once"]
+    with failing_commit("centroids"), pytest.raises(StreamingQueryException):
+        cli.main([*command, "--write-report"])
+    cli.main([*command, "--write-report"])
+    report = "".join(part.read_text() for part in tmp_path.glob("output/report/step=*/part-*"))
+    assert report == "=======Centroids=======\n[10.5]\n[0.5]\n"
     history = logs.history_table(spark, output).read()
     assert tuples_of(history, "cluster_id", "centroid") == [(0, [10.5]), (1, [0.5])]
 
