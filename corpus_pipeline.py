@@ -20,6 +20,7 @@ from kentro.llm.near_duplicates import drop_near_duplicates
 from kentro.llm.queries import checked_pieces, training_labels
 from kentro.llm.toxicity import fit_toxicity_model, score_toxicity
 from kentro.plans.lineage import scratch_path
+from kentro.sources.folders import Folders
 from kentro.sources.tables import read_table, write_table
 
 
@@ -74,8 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes a table in the shared folder for the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    """Apply all stages to ``documents``.
+
+    Each writes a new table in the shared folder, which is removed once the next stage has its own.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = scratch_path(spark, f"corpus-{name}")
+        docs = write_table(stage(spark, docs, sf_dir), path)
+        if previous:
+            Folders(spark).remove(previous)
+        previous = path
     return docs
