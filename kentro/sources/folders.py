@@ -35,6 +35,10 @@ class Folders:
         found = self._system(path).globStatus(self._path(path, pattern)) or []
         return sorted(entry.getPath().getName() for entry in found)
 
+    def uri(self, path: str) -> str:
+        """``path`` in full, as Spark reads it: with its file system, and from the root."""
+        return self._system(path).makeQualified(self._path(path)).toUri().toASCIIString()
+
     def depth(self, path: str) -> int:
         """How many levels below the root of its file system ``path`` lies."""
         return self._system(path).makeQualified(self._path(path)).depth()

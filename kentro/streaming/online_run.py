@@ -7,6 +7,7 @@ key's points to one task, whereas each step here is an ordinary batch run that s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from kentro.operators.models import cluster_weights, opened_centers, updated_mod
 from kentro.operators.online import cluster_in_order, cluster_online
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
+from kentro.plans.parallel import side_by_side
 from kentro.plans.skew import only_models_of
 from kentro.sources.checkpoints import load_models
 from kentro.sources.steps import STEPS_PER_VERSION, VERSIONS_KEPT, StepTable
@@ -98,11 +100,16 @@ class OnlineRun:
 
         def cluster() -> DataFrame:
             recent, are_own = self._centers.read(base_step, step), self._initial is None
-            models = only_models_of(points)(recent.unionByName(base.select(*recent.columns)))
+            models = recent.unionByName(base.select(*recent.columns))
             if order:
+                models = only_models_of(points)(models)
                 return cluster_in_order(points, order, self._rule, models, are_own)
-            groups = by_model(points, drop_copies)
-            return cluster_online(groups, self._rule, models, models_are_small=are_own)
+            touched, groups = side_by_side(
+                points.sparkSession,
+                partial(only_models_of, points),
+                partial(by_model, points, drop_copies),
+            )
+            return cluster_online(groups, self._rule, touched(models), models_are_small=are_own)
 
         assignments = self.assignments.commit(step, cluster)
         self._centers.commit(step, lambda: opened_centers(assignments))
