@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.llm.documents import let
+from kentro.llm.tables import lookup, store
 
 _HASH_RANGE = 1 << 63
 
@@ -68,6 +69,18 @@ def containment(part: Column, whole: Column) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
+    """For each ``doc_id`` of ``sketched``, its ``containment`` in all texts of ``corpus`` together.
+
+    Both have a column ``sketch``. The merged sketch of the corpus stays a distributed table. Rows
+    that share an id, even a null one, count as one text, and an empty sketch gives null.
+    """
+    merged = store(corpus.selectExpr("explode(sketch) AS hash", "true AS hit").distinct())
+    hashes = store(sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct())
+    found = lookup(hashes.rows, merged, ["hash"], hashes.n_rows, "left").groupBy("doc_id")
+    return found.agg(F.try_divide(F.count("hit"), F.count("hash")).alias("containment"))
+
+
 def resemblance(left: Column, right: Column) -> Column:
     """The estimated Jaccard similarity of two texts' shingles; 1 for two empty sketches."""
     shared, either = F.array_intersect(left, right), F.array_union(left, right)

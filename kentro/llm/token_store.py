@@ -22,14 +22,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ from kentro.llm.byte_pairs import TokenEncoder
 from kentro.llm.sampling import SampleSize, training_sample
 from kentro.llm.tables import lookup, store
 from kentro.plans.sizing import Limits, table_bytes
+from kentro.sources.folders import Folders
 
 MAGIC = b"KENTOKS1"
 
@@ -65,20 +68,21 @@ def write_token_store(
     last, and rows with equal ids are ordered by a hash of their text. Other columns are left out.
     An empty table gives an empty store.
     """
-    system, folder = _file_system(path)
+    uri = Folders(docs.sparkSession).uri(path)
+    system, folder = _file_system(uri)
     if system.get_file_info(folder).type != FileType.NotFound:
         raise FileExistsError(path)
-    definition = _read(tokenizer_file).decode()
+    definition = Path(tokenizer_file).read_text("utf-8")
     encoder = TokenEncoder(definition, end_id)
     examples = training_sample(docs, sample).select("draw", "text").toArrow().sort_by("draw")
     dictionary = _train(encoder.encode(examples["text"].combine_chunks()), dictionary_bytes, level)
     system.create_dir(f"{folder}/frames")
-    _write(f"{path}/dictionary.zstd", dictionary)
+    _write(f"{uri}/dictionary.zstd", dictionary)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encode = TokenEncoder(definition, end_id).encode
-            yield from _write_frames(chain([first], batches), path, encode, dictionary, level)
+            yield from _write_frames(chain([first], batches), uri, encode, dictionary, level)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     n_files = Limits.of(docs.sparkSession).tasks(table_bytes(texts))
@@ -91,7 +95,7 @@ def write_token_store(
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
     }
-    _write(f"{path}/manifest.json", json.dumps(manifest, indent=2).encode())
+    _write(f"{uri}/manifest.json", json.dumps(manifest, indent=2).encode())
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -105,15 +109,16 @@ def read_tokens(index: DataFrame, path: str, packed: bool = False) -> DataFrame:
     The ids are an array, or with ``packed`` a binary of little-endian unsigned 32-bit numbers.
     Reading fails if a file was written with another dictionary, or a frame is damaged.
     """
-    manifest = json.loads(_read(f"{path}/manifest.json"))
-    dictionary = _read(f"{path}/dictionary.zstd")
+    uri = Folders(index.sparkSession).uri(path)
+    manifest = json.loads(_read(f"{uri}/manifest.json"))
+    dictionary = _read(f"{uri}/dictionary.zstd")
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"{path} holds another dictionary than it was written with")
 
     def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         for places in chain.from_iterable(map(_nearby, batches)):
-            raw = [decompressor.decompress(frame) for frame in _frames(places, path, dictionary)]
+            raw = [decompressor.decompress(frame) for frame in _frames(places, uri, dictionary)]
             ids = np.frombuffer(b"".join(raw), f"<u{manifest['id_bytes']}").astype("<u4")
             bounds = bounds_of([len(document) for document in raw]) // manifest["id_bytes"]
             column = as_binaries(ids, 4 * bounds) if packed else as_lists(ids.view("<i4"), bounds)
@@ -126,19 +131,18 @@ def read_tokens(index: DataFrame, path: str, packed: bool = False) -> DataFrame:
     return in_order.mapInArrow(read_part, f"doc_id bigint, start bigint, ids {kind}")
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    has_scheme = ":" in path.partition("/")[0]
-    return FileSystem.from_uri(path) if has_scheme else (LocalFileSystem(), path)
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _read(path: str) -> bytes:
-    system, name = _file_system(path)
+def _read(uri: str) -> bytes:
+    system, name = _file_system(uri)
     with system.open_input_stream(name, compression=None) as stream:
         return stream.read()
 
 
-def _write(path: str, content: bytes) -> None:
-    system, name = _file_system(path)
+def _write(uri: str, content: bytes) -> None:
+    system, name = _file_system(uri)
     with system.open_output_stream(name, compression=None) as stream:
         stream.write(content)
 
@@ -158,7 +162,7 @@ def _train(documents: list[np.ndarray], size: int, level: int) -> bytes:
 
 def _write_frames(
     batches: Iterator[pa.RecordBatch],
-    path: str,
+    uri: str,
     encode: Callable[[pa.Array], list[np.ndarray]],
     dictionary: bytes,
     level: int,
@@ -167,7 +171,7 @@ def _write_frames(
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
     file = f"part-{TaskContext.get().partitionId():08}-{uuid.uuid4().hex[:8]}.bin"
-    system, folder = _file_system(path)
+    system, folder = _file_system(uri)
     with system.open_output_stream(f"{folder}/frames/{file}", compression=None) as stream:
         offset, start = stream.write(_header(dictionary)), 0
         for batch in batches:
@@ -210,10 +214,10 @@ def _nearby(places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start += count
 
 
-def _frames(places: pa.RecordBatch, path: str, dictionary: bytes) -> list[bytes]:
+def _frames(places: pa.RecordBatch, uri: str, dictionary: bytes) -> list[bytes]:
     starts = places["offset"].to_numpy()
     ends = starts + places["n_bytes"].to_numpy()
-    system, name = _file_system(f"{path}/frames/{places['file'][0].as_py()}")
+    system, name = _file_system(f"{uri}/frames/{places['file'][0].as_py()}")
     with system.open_input_file(name) as file:
         if file.read(len(header := _header(dictionary))) != header:
             raise ValueError(f"{name} was not written with the dictionary of its store")

@@ -57,6 +57,16 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     assert text == "".join(f"{value:016X}" for value in whole)
 
 
+def test_containment_in_the_merged_sketch_of_a_corpus(spark):
+    draw = random.Random(4)
+    sources = [prose(draw, 500) for _ in range(20)]
+    texts = [f"{sources[3]} {sources[9]}", f"{sources[0]} {prose(draw, 500)}"]
+    texts += [prose(draw, 99), None]
+    docs, corpus = (spark.createDataFrame(enumerate(rows), DOCS) for rows in (texts, sources * 2))
+    found = fingerprints.containment_in_corpus(with_sketches(docs), with_sketches(corpus))
+    assert dict(found.collect()) == pytest.approx({0: 1, 1: 0.5, 2: 0, 3: None}, abs=0.1)
+
+
 def test_empty_sketches_are_like_each_other_only(spark):
     empty, full = sketch(F.col("a")), sketch(F.col("b"), fraction=1.0)
     pairs = [(empty, empty), (empty, full), (full, empty)]
