@@ -32,6 +32,7 @@ MOST_VOTERS = 20
 
 # A long text holds almost any word somewhere, so hits count only from this share of its words.
 _NOTABLE_SHARE = 1 / 500
+_MOST_WORDS_COUNTED = 5
 _MOST_CANDIDATES = 2_000
 
 
@@ -138,14 +139,15 @@ def _hash_of(term: str) -> int:
 
 
 def induce_lexicons(
-    labeled: DataFrame, n_lexicons: int = 6, min_evidence: float = 6.0, min_precision: float = 0.6
+    labeled: DataFrame, n_lexicons: int = 6, min_evidence: float = 10.0, min_precision: float = 0.6
 ) -> list[Lexicon]:
     """Find the terms that mark the texts with ``label`` 1 in a bounded sample, and deal them out.
 
-    The texts that hold a term, or that hold it twice, must be toxic with ``min_precision``, and
-    give ``min_evidence`` as a log-likelihood ratio against the base rate. The strongest terms go
-    first, and one is taken only while it marks texts that few terms mark yet, so a few copies of
-    one toxic text cannot bring in all of its words. One more voter counts the hits of all parts.
+    A text counts once for each different word with the term, up to five times. Those counts must
+    be toxic with ``min_precision``, and give ``min_evidence`` as a log-likelihood ratio against the
+    base rate. The strongest terms go first, and one is taken only while it marks three texts that
+    few terms mark yet, so copies of one toxic text cannot bring in all of its words. One more voter
+    counts the hits of all parts.
     """
     terms, marks = [], Counter()
     for row in _telling_terms(labeled, min_evidence, min_precision):
@@ -160,18 +162,22 @@ def induce_lexicons(
 
 
 def _notable_terms(texts: pa.Array) -> dict:
-    """The distinct terms of each text that reach a notable share and end with a whole character."""
+    """The terms that a notable share of a text's words hold, with how many different ones do."""
     words, which, lengths = find_terms(texts)
-    data, starts = np.frombuffer(words.data, np.uint8), words.starts[which]
     rows = owners(words.bounds)[which]
-    cells = words.hash_ranges(starts, lengths) >> np.uint64(16) | (rows << 48).view(np.uint64)
-    _, first, counts = np.unique(cells, return_index=True, return_counts=True)
-    is_notable = counts >= _NOTABLE_SHARE * np.diff(words.bounds)[rows[first]]
-    is_notable &= data[starts[first] + lengths[first]] >> 6 != 2
-    first, counts = first[is_notable], counts[is_notable]
-    terms = as_binaries(data[ranges(starts[first], lengths[first])], bounds_of(lengths[first]))
-    counted = pa.StructArray.from_arrays([terms.cast(pa.string()), counts], ["term", "n_hits"])
-    return {"terms": as_lists(counted, rows[first].searchsorted(np.arange(len(texts) + 1)))}
+    hashes = words.hash_ranges(words.starts[which], lengths)
+    cells = hashes >> np.uint64(16) | (rows << 48).view(np.uint64)
+    is_first = np.zeros(len(words.starts), bool)
+    is_first[np.unique(cells[: len(is_first)], return_index=True)[1]] = True
+    counted = np.flatnonzero(is_first[which])
+    _, first, counts = np.unique(cells[counted], return_index=True, return_counts=True)
+    rows, starts, lengths = (x[counted[first]] for x in (rows, words.starts[which], lengths))
+    data = np.frombuffer(words.data, np.uint8)
+    is_whole = data[starts + lengths] >> 6 != 2
+    kept = is_whole & (counts >= _NOTABLE_SHARE * np.diff(words.bounds)[rows])
+    terms = as_binaries(data[ranges(starts[kept], lengths[kept])], bounds_of(lengths[kept]))
+    found = pa.StructArray.from_arrays([terms.cast(pa.string()), counts[kept]], ["term", "n_words"])
+    return {"terms": as_lists(found, rows[kept].searchsorted(np.arange(len(texts) + 1)))}
 
 
 def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float) -> list:
@@ -180,15 +186,11 @@ def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float
     base_rate = sample.agg(F.avg("label")).first()[0]
     if not base_rate or base_rate == 1:
         return []
-    schema = "terms array<struct<term: string, n_hits: bigint>>"
+    schema = "terms array<struct<term: string, n_words: bigint>>"
     terms = F.inline(per_row(_notable_terms, schema, F.col("text"))["terms"])
-    at_least = F.explode(F.sequence(F.lit(1), F.least("n_hits", F.lit(2))))
-    rated = (
-        sample.select("label", terms)
-        .withColumn("at_least", at_least)
-        .groupBy("term", "at_least")
-        .agg(F.count("*").alias("n"), F.avg("label").alias("precision"))
-    )
+    weight = F.least("n_words", F.lit(_MOST_WORDS_COUNTED))
+    precision = (F.sum(weight * F.col("label")) / F.sum(weight)).alias("precision")
+    rated = sample.select("label", terms).groupBy("term").agg(F.sum(weight).alias("n"), precision)
     hit, miss = F.col("precision"), 1 - F.col("precision")
     divergence = hit * F.log(hit / base_rate) + F.nvl(miss * F.log(miss / (1 - base_rate)), miss)
     best = (
@@ -199,4 +201,4 @@ def _telling_terms(labeled: DataFrame, min_evidence: float, min_precision: float
     )
     held = sample.where("label = 1").select("draw", terms)
     holders = held.join(F.broadcast(best), "term").groupBy("evidence", "term")
-    return sorted(holders.agg(F.collect_set("draw").alias("toxic_texts")).collect(), reverse=True)
+    return sorted(holders.agg(F.collect_list("draw").alias("toxic_texts")).collect(), reverse=True)
