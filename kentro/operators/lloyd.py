@@ -25,8 +25,8 @@ from kentro.kernels.vectors import Vectors, to_column, widened, with_columns
 from kentro.operators.models import top_centers
 from kentro.operators.nearest import centers_as_points
 from kentro.operators.points import Points, by_model
-from kentro.plans.lineage import materialize
-from kentro.plans.sizing import table_bytes
+from kentro.plans.lineage import materialize, materialize_and_measure
+from kentro.plans.sizing import row_bytes
 from kentro.plans.skew import GROUP_BYTES, Groups
 from kentro.plans.tasks import empty_table, from_blocks, map_groups, pack_blocks, to_block
 
@@ -195,15 +195,17 @@ def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame
     report_schema = groups.keyed_schema(_REPORT)
     # The share of a model's points that may stay undecided.
     budget = groups.task_bytes / F.col(GROUP_BYTES)
-    running = materialize(groups.with_sizes(fits).withColumn("budget", budget).drop(GROUP_BYTES))
+    fits = groups.with_sizes(fits).withColumn("budget", budget).drop(GROUP_BYTES)
+    running, size = materialize_and_measure(fits, running=F.sum(row_bytes(fits)))
     advance = partial(_fit_reported, stopping)
     finished = [empty_table(groups.spark, fit_schema)]
+    running_bytes = F.sum(F.when(~F.col("finished"), row_bytes(finished[0])))
     blocks = pack_blocks(groups.heavy, groups.keys, "point_id").persist()
     try:
-        while n_bytes := table_bytes(running):
-            reports = groups.map_heavy(blocks, _report, report_schema, running, n_bytes)
-            reports = _few_per_model(groups, reports)
-            fits = materialize(groups.map_reduced(reports, advance, fit_schema, running))
+        while size["running"]:
+            reports = groups.map_heavy(blocks, _report, report_schema, running, size["running"])
+            fits = groups.map_reduced(_few_per_model(groups, reports), advance, fit_schema, running)
+            fits, size = materialize_and_measure(fits, running=running_bytes)
             finished.append(fits.where("finished"))
             running = fits.where("NOT finished")
     finally:

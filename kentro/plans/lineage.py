@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,6 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and aggregate the ``measures`` over the rows in the same action."""
+    observed, named = Observation(), [value.alias(name) for name, value in measures.items()]
+    stored = materialize(rows.observe(observed, *named))
+    # Spark observes nothing if it can tell without running the plan that there are no rows.
+    return stored, observed.get or stored.agg(*named).first().asDict()
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, however it is used later.
 

@@ -11,9 +11,16 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared = str(tmp_path_factory.mktemp("shared"))
-    # As on a cluster, a task that fails is tried again.
-    session = local_session(8, "4g", {CHECKPOINT_DIR: shared, "spark.master": "local[8,2]"})
+    own_settings = {
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[8,2]",
+        # On tables this small, the JVM's optimizing compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+    }
+    session = local_session(8, "4g", own_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
