@@ -61,8 +61,8 @@ class Design:
             return {name: as_lists(field, rows.bounds) for name, field in fields.items()}
 
         features = per_row(kernel, "columns array<int>, values array<float>", F.col("text"))
-        described = sample.withColumn("features", features).drop("text")
-        table = described.select("*", "features.*").drop("features").toArrow().sort_by("draw")
+        described = sample.orderBy("draw").withColumn("features", features).drop("text")
+        table = described.select("*", "features.*").drop("features").toArrow()
         batches = table.to_batches(_BLOCK_ROWS)
         is_used = np.zeros(N_FEATURES, bool)
         for batch in batches:

@@ -114,16 +114,20 @@ def _fit_linear(design: Design, targets: np.ndarray, penalty: float) -> tuple[np
     # Each feature is also credited with a few average occurrences, which tempers the rare ones.
     share = (toxic + 0.3 * base_rate) / (everywhere + 0.3)
     scales = np.maximum(np.log(share / (1 - share) * (1 - base_rate) / base_rate), 0) ** 2
+    useful = np.flatnonzero(scales)
+
+    def scaled(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(useful, weights, len(scales)) * scales
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = point[0], point[1:]
-        scores = design.dot(weights * scales) + bias
+        scores = design.dot(scaled(weights)) + bias
         errors = sigmoid(scores) - targets
         # The empty text counts as one more example, a harmless one.
         loss = np.logaddexp(0, np.append(scores, bias)).sum() - scores @ targets
-        by_weight = design.column_sums(errors) * scales + penalty * weights
+        by_weight = (design.column_sums(errors) * scales)[useful] + penalty * weights
         gradient = np.append(errors.sum() + sigmoid(bias), by_weight)
         return loss + penalty / 2 * weights @ weights, gradient
 
-    best = minimize(objective, np.zeros(len(scales) + 1))
-    return design.for_all_features(best[1:] * scales), float(best[0])
+    best = minimize(objective, np.zeros(len(useful) + 1))
+    return design.for_all_features(scaled(best[1:])), float(best[0])
