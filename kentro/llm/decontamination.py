@@ -66,9 +66,9 @@ def decontaminate(
 def _pages(benchmark: DataFrame, page_bytes: int) -> Iterator[pa.Table]:
     """The items, in at least one page. Each exceeds ``page_bytes`` by one item at most."""
     items = benchmark.select(F.col("item_id").cast("string"), readable_text().alias("text"))
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    lined_up = with_weight_before(items.distinct(), [], ["text", "item_id"], size)
-    paged = store(lined_up.withColumn("page", F.floor(F.col("before") / page_bytes))).rows
+    items, size = store(items.distinct()), F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
+    lined_up = with_weight_before(items.rows, [], ["text", "item_id"], size, items.n_rows)
+    paged = materialize(lined_up.withColumn("page", F.floor(F.col("before") / page_bytes)))
     for page in range((paged.agg(F.max("page")).first()[0] or 0) + 1):
         yield paged.where(F.col("page") == page).select("item_id", "text").toArrow()
 

@@ -62,7 +62,7 @@ def assign_shards(
     capacities = [(total + shard) // n_shards for shard in range(n_shards)]
     labels = _propagate(*_graph(rows, links, n_shards), capacities, max_rounds)
     placed = store(_fill(_within_capacity(rows, labels, capacities), capacities), rows.n_rows)
-    slotted = with_weight_before(placed.rows, ["shard"], ["key", "row"], F.lit(1))
+    slotted = with_weight_before(placed.rows, ["shard"], ["key", "row"], F.lit(1), rows.n_rows)
     return slotted.select(
         "key", "key.doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot")
     )
@@ -160,8 +160,9 @@ def _admit(wishes: Stored, wants_to_move: Column, capacities: list[int]) -> Data
     """All nodes after one round, in which those with most to gain use the quotas first."""
     movers, route = wishes.rows.where(wants_to_move), ["shard", "target"]
     quotas = store(_quotas(movers, _room(wishes.rows, capacities)), len(capacities) ** 2)
-    queued = with_weight_before(movers, route, ["node"], F.col("size"), _magnitude("gain"))
-    fits = F.col("before") + F.col("size") / 2 <= F.col("quota")
+    size = F.col("size")
+    queued = with_weight_before(movers, route, ["node"], size, wishes.n_rows, _magnitude("gain"))
+    fits = F.col("before") + size / 2 <= F.col("quota")
     decided = lookup(queued, quotas, route, wishes.n_rows).withColumn("has_moved", fits)
     staying = wishes.rows.where(~wants_to_move).withColumn("has_moved", F.lit(False))
     shard = F.when(F.col("has_moved"), F.col("target")).otherwise(F.col("shard"))
@@ -169,25 +170,26 @@ def _admit(wishes: Stored, wants_to_move: Column, capacities: list[int]) -> Data
     return everyone.select("node", "size", shard.alias("shard"), "has_moved")
 
 
-def _within_capacity(rows: Stored, labels: Stored, capacities: list[int]) -> DataFrame:
+def _within_capacity(rows: Stored, labels: Stored, capacities: list[int]) -> Stored:
     """Add the ``shard`` of linked rows. An overfull shard lets go of its least attached ones."""
     linked = lookup(rows.rows.where("node IS NOT NULL"), labels, ["node"], rows.n_rows, "left")
     everyone = linked.unionByName(rows.rows.where("node IS NULL"), allowMissingColumns=True)
-    labeled = store(everyone, rows.n_rows).rows
-    if min(_room(labeled, capacities)) >= 0:
+    labeled = store(everyone, rows.n_rows)
+    if min(_room(labeled.rows, capacities)) >= 0:
         return labeled
-    housed, loose = labeled.where("shard IS NOT NULL"), labeled.where("shard IS NULL")
-    size = F.col("size")
-    queued = with_weight_before(housed, ["shard"], ["key", "row"], size, _magnitude("inside"))
+    housed, loose = labeled.rows.where("shard IS NOT NULL"), labeled.rows.where("shard IS NULL")
+    size, attachment = F.col("size"), _magnitude("inside")
+    queued = with_weight_before(housed, ["shard"], ["key", "row"], size, rows.n_rows, attachment)
     fits = F.col("before") + size <= number_array(capacities)[F.col("shard")]
     trimmed = queued.withColumn("shard", F.when(fits, F.col("shard"))).drop("before")
-    return store(loose.unionByName(trimmed), rows.n_rows).rows
+    return store(loose.unionByName(trimmed), rows.n_rows)
 
 
-def _fill(rows: DataFrame, capacities: list[int]) -> DataFrame:
+def _fill(table: Stored, capacities: list[int]) -> DataFrame:
     """Line up the rows without a shard, and cut the line to the room that each shard has left."""
-    cuts = list(accumulate(_room(rows, capacities)))[:-1]
-    loose = with_weight_before(rows.where("shard IS NULL"), [], ["key", "row"], F.col("size"))
+    cuts = list(accumulate(_room(table.rows, capacities)))[:-1]
+    housed, loose = table.rows.where("shard IS NOT NULL"), table.rows.where("shard IS NULL")
+    queued = with_weight_before(loose, [], ["key", "row"], F.col("size"), table.n_rows)
     middle = F.col("before") + F.shiftright("size", 1)
-    dealt = loose.withColumn("shard", count_at_most(cuts, middle)).drop("before")
-    return rows.where("shard IS NOT NULL").unionByName(dealt).drop("node", "inside")
+    dealt = queued.withColumn("shard", count_at_most(cuts, middle)).drop("before")
+    return housed.unionByName(dealt).drop("node", "inside")

@@ -110,15 +110,16 @@ def with_weight_before(
     queue: Sequence[str],
     identity: Sequence[str],
     weight: Column,
+    about: int,
     priority: Column | None = None,
 ) -> DataFrame:
     """Line up the rows of each ``queue`` and add ``before``, the total weight ahead of each row.
 
     Rows of a higher ``priority``, which should take few values, stand first. The rest of the order
-    is a reproducible shuffle by the first of the ``identity`` columns. A queue is summed up in
-    blocks, and only the totals of its blocks meet in one task.
+    is a reproducible shuffle by the first of the ``identity`` columns. A queue of n rows is summed
+    up in about √n blocks, so that neither a block nor the totals of all blocks burden one task.
     """
-    bits = (8 * Limits.of(rows.sparkSession).shuffle_partitions).bit_length()
+    bits = about.bit_length() // 2 + 1
     ticket = F.xxhash64(identity[0])
     rows = rows.withColumns(
         {

@@ -22,7 +22,7 @@ def test_a_hot_key_is_salted_over_many_tasks_even_without_adaptive_execution(spa
 
 def test_weights_add_up_along_each_queue_by_priority(spark):
     rows = spark.range(500).selectExpr("id", "id % 2 AS queue", "id % 3 AS rank", "id % 7 + 1 AS w")
-    lined_up = with_weight_before(rows, ["queue"], ["id"], F.col("w"), F.col("rank"))
+    lined_up = with_weight_before(rows, ["queue"], ["id"], F.col("w"), 500, F.col("rank"))
     for queue in (0, 1):
         found = lined_up.where(f"queue = {queue}").orderBy("before").collect()
         assert [row.before for row in found] == [0, *(row.before + row.w for row in found[:-1])]
