@@ -26,7 +26,7 @@ from kentro.llm.batches import as_lists, bounds_of, per_row, readable_text
 from kentro.llm.components import connected_components, relabel
 from kentro.llm.documents import digest, document_key, text_or_empty, unused_name
 from kentro.llm.similarity_sketch import band_keys, merge_similar, shingle_sets, sketches
-from kentro.llm.tables import Stored, lookup, store
+from kentro.llm.tables import NARROW_ROW_BYTES, Stored, lookup, store
 from kentro.plans.sizing import on_all_cores
 
 # However short the texts, a block gets about this many at most.
@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and get the same result.
     """
     rows = store(_sketch(docs, similarity))
-    nodes = store(_distinct_texts(rows.rows), rows.n_rows)
+    nodes = store(_distinct_texts(rows.rows), rows.n_bytes // NARROW_ROW_BYTES)
     labeled = nodes.rows.select("digest", "key", F.col("node").alias("label"))
     for labels in _link(docs, nodes, similarity):
         labeled = relabel(labeled, "label", labels, nodes.n_rows)

@@ -1,7 +1,7 @@
 """Measured intermediate tables, and the joins and running sums that hot keys cannot stall.
 
-Everything here is plain DataFrame code. ``about`` is a rough number of rows, which decides only
-how work is spread, never its result.
+Everything here is plain DataFrame code. ``about`` is a rough size, in rows of
+``NARROW_ROW_BYTES``. It decides only how work is spread, never its result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kentro.plans.lineage import materialize
 from kentro.plans.sizing import Limits, row_bytes
 
-_NARROW_ROW_BYTES = 64
+NARROW_ROW_BYTES = 64
 
 # A key is hot if a sample holds this many of its rows, as it would of a key that fills a task.
 _HOT_SAMPLE_ROWS = 100
@@ -41,14 +41,13 @@ class Stored:
 def _in_few_tasks(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Keep a small table from being split into as many files and tasks as the corpus is."""
     limits = Limits.of(rows.sparkSession)
-    tasks = limits.tasks(n_bytes)
-    return rows.coalesce(tasks) if tasks <= limits.cores else rows
+    return rows.coalesce(limits.tasks(n_bytes)) if n_bytes <= limits.max_task_bytes else rows
 
 
 def store(rows: DataFrame, about: int | None = None) -> Stored:
     """Compute ``rows`` into the shared folder and measure them, in one action."""
     if about is not None:
-        rows = _in_few_tasks(rows, about * _NARROW_ROW_BYTES)
+        rows = _in_few_tasks(rows, about * NARROW_ROW_BYTES)
     size = Observation()
     measures = F.count("*").alias("n_rows"), F.sum(row_bytes(rows)).alias("n_bytes")
     stored = materialize(rows.observe(size, *measures))
@@ -68,7 +67,7 @@ def _broadcast_bytes(spark: SparkSession) -> int:
 
 def _hot_hashes(rows: DataFrame, on: Sequence[str], about: int) -> list[int]:
     """The hashes of the keys that have more rows than one task should take."""
-    task_rows = Limits.of(rows.sparkSession).max_task_bytes // _NARROW_ROW_BYTES
+    task_rows = Limits.of(rows.sparkSession).max_task_bytes // NARROW_ROW_BYTES
     if about <= task_rows:
         return []
     sample = rows.select(*on).sample(min(1.0, _HOT_SAMPLE_ROWS / max(task_rows, 1)), seed=0)
