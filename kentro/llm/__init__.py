@@ -9,5 +9,7 @@ They take a DataFrame with the columns ``doc_id`` and ``text``, and agree on awk
   named like a column of its result is replaced.
 - An empty table gives an empty result with the usual columns.
 
+Words and shingles are compared by 64-bit hashes, and whole lines and texts by 128-bit ones.
+
 Nothing else in the library depends on this package.
 """

@@ -11,10 +11,10 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kentro.plans.lineage import materialize
+from kentro.plans.lineage import materialize_and_measure
 from kentro.plans.sizing import Limits, row_bytes
 
 NARROW_ROW_BYTES = 64
@@ -48,13 +48,9 @@ def store(rows: DataFrame, about: int | None = None) -> Stored:
     """Compute ``rows`` into the shared folder and measure them, in one action."""
     if about is not None:
         rows = _in_few_tasks(rows, about * NARROW_ROW_BYTES)
-    size = Observation()
-    measures = F.count("*").alias("n_rows"), F.sum(row_bytes(rows)).alias("n_bytes")
-    stored = materialize(rows.observe(size, *measures))
-    # Spark observes nothing if it can tell without running the plan that there are no rows.
-    measured = size.get or stored.agg(*measures).first().asDict()
-    n_bytes = measured["n_bytes"] or 0
-    return Stored(_in_few_tasks(stored, n_bytes), measured["n_rows"], n_bytes)
+    n_bytes = F.nvl(F.sum(row_bytes(rows)), F.lit(0))
+    stored, size = materialize_and_measure(rows, n_rows=F.count("*"), n_bytes=n_bytes)
+    return Stored(_in_few_tasks(stored, size["n_bytes"]), **size)
 
 
 def _broadcast_bytes(spark: SparkSession) -> int:

@@ -27,7 +27,7 @@ from kentro.llm.tables import store
 
 STEM_BYTES = range(4, 9)
 
-# Ballots are counted on the driver, and this many voters can cast a million different ones.
+# The count of every ballot is collected, and this many voters can cast a million different ones.
 MOST_VOTERS = 20
 
 # A long text holds almost any word somewhere, so hits count only from this share of its words.

@@ -1,9 +1,11 @@
 """The ready-made queries and the pipeline on the small standard tables."""
 
 import hashlib
+import os
 import random
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -18,6 +20,21 @@ from tests.llm.test_pieces import PROCESSOR
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_token_store import ids_of
 
+QUERIES = [
+    queries.balanced_shards,
+    queries.near_duplicates,
+    queries.deduplicated_lines,
+    queries.benchmark_overlap,
+    queries.personal_data,
+    queries.stored_tokens,
+    queries.sampled_pieces,
+]
+CLASSIFIERS = {
+    queries.quality_grades: ("quality", "kept"),
+    queries.toxicity_scores: ("toxic", "predicted"),
+}
+MORE_LABELS = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -32,14 +49,22 @@ def texts(small_tables):
     return dict(pairs(small_tables, "doc_id, text", "documents"))
 
 
+@pytest.fixture(scope="module")
+def running(spark, small_tables):
+    """All queries at once, as each leaves cores idle. The classifiers get more labels."""
+    folders = dict.fromkeys(QUERIES, small_tables.folder) | dict.fromkeys(CLASSIFIERS, MORE_LABELS)
+    with ThreadPoolExecutor(len(folders)) as pool:
+        yield {q: pool.submit(lambda q=q: q(spark, folders[q]).collect()) for q in folders}
+
+
 @pytest.fixture
-def rows_from(spark, small_tables, texts):
-    def run(query):
-        rows = sorted(query(spark, small_tables.folder).collect())
+def rows_from(running, texts):
+    def one_per_document(query):
+        rows = sorted(running[query].result())
         assert [row.doc_id for row in rows] == list(texts)
         return rows
 
-    return run
+    return one_per_document
 
 
 def test_balanced_shards(rows_from, texts):
@@ -87,14 +112,11 @@ def test_stored_tokens(rows_from, texts):
         start += len(ids)
 
 
-@pytest.mark.parametrize(
-    "query, label, decision",
-    [(queries.quality_grades, "quality", "kept"), (queries.toxicity_scores, "toxic", "predicted")],
-)
-def test_held_out_accuracy(spark, small_tables, query, label, decision):
-    folder = small_tables.folder.replace("sf0.001", "sf0.01")
-    labels = {r["doc_id"]: r[label] for r in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
-    rows = query(spark, folder).collect()
+@pytest.mark.parametrize("query", CLASSIFIERS)
+def test_held_out_accuracy(running, query):
+    (label, decision), rows = CLASSIFIERS[query], running[query].result()
+    table = pq.read_table(f"{MORE_LABELS}/labels.parquet")
+    labels = {row["doc_id"]: row[label] for row in table.to_pylist()}
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
     for value in (0, 1):
