@@ -50,7 +50,7 @@ def rows_from(request, spark, tables):
     """The rows of a ``query``. Those of a module run a few at a time, as each leaves cores idle."""
     tests = [item for item in request.session.items if item.module is request.module]
     queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
 
     def run(query):
         return rows_of(query(spark, tables.folder))

@@ -1,20 +1,44 @@
 """Queries whose exact result is open keep the accuracy that they promise."""
 
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
+from kentro.plans.lineage import materialize
 from kentro.queries import centroids, neighbors, streams, words
 from tests import brute_force as brute
 from tests import expected
 from tests.expected import column, grouped
 from tests.helpers import rows_of
 
+QUERIES = [
+    neighbors.approx_closest_pairs,
+    neighbors.approx_nearest_center,
+    neighbors.approx_distance_quantiles,
+    words.approx_frequent_words,
+    centroids.learn_file_clusters,
+    centroids.learn_table_centroids,
+    centroids.learn_embedding_clusters,
+]
 
-def test_approx_closest_pairs_are_within_a_tenth_at_every_rank(spark, tables):
+
+@pytest.fixture(scope="module")
+def result_of(spark, tables):
+    """The stored result of a query. All run at once, as each leaves cores idle."""
+
+    def run(query):
+        return materialize(query(spark, tables.folder))
+
+    with ThreadPoolExecutor(len(QUERIES)) as pool:
+        running = {query: pool.submit(run, query) for query in QUERIES}
+    return lambda query: running[query].result()
+
+
+def test_approx_closest_pairs_are_within_a_tenth_at_every_rank(result_of, tables):
     points = {row["vec_id"]: row["features"] for row in expected.embedding_points(tables)}
-    found = rows_of(neighbors.approx_closest_pairs(spark, tables.folder).orderBy("rank"))
+    found = rows_of(result_of(neighbors.approx_closest_pairs).orderBy("rank"))
     assert column(found, "rank") == list(range(1, 11))
     pairs = [(row["distance"], row["vec_a"], row["vec_b"]) for row in found]
     assert pairs == sorted(set(pairs))
@@ -24,21 +48,21 @@ def test_approx_closest_pairs_are_within_a_tenth_at_every_rank(spark, tables):
         assert distance <= 1.1 * best
 
 
-def test_approx_nearest_center_is_within_a_tenth_for_every_line(spark, tables):
+def test_approx_nearest_center_is_within_a_tenth_for_every_line(result_of, tables):
     lines, pool = expected.file_points(tables), expected.read(tables, "FROM centers")
     gaps = brute.distance_matrix(column(lines), column(pool, "center"))
     places = {(row["model_key"], row["center_id"]): place for place, row in enumerate(pool)}
-    found = rows_of(neighbors.approx_nearest_center(spark, tables.folder).orderBy("line_id"))
+    found = rows_of(result_of(neighbors.approx_nearest_center).orderBy("line_id"))
     assert column(found, "line_id") == column(lines, "line_id")
     for row, to_all in zip(found, gaps):
         assert row["distance"] == pytest.approx(to_all[places[row["model_key"], row["center_id"]]])
         assert row["distance"] <= 1.1 * to_all.min()
 
 
-def test_distance_quantiles_stand_near_their_rank(spark, tables):
+def test_distance_quantiles_stand_near_their_rank(result_of, tables):
     select = "SELECT model_key, distance FROM matches WHERE distance IS NOT NULL ORDER BY distance"
     models = grouped(expected.read(tables, select))
-    found = rows_of(neighbors.approx_distance_quantiles(spark, tables.folder))
+    found = rows_of(result_of(neighbors.approx_distance_quantiles))
     assert sorted(column(found, "model_key")) == sorted(models)
     for row in found:
         distances = column(models[row["model_key"]], "distance")
@@ -51,10 +75,10 @@ def test_distance_quantiles_stand_near_their_rank(spark, tables):
             assert first - slack <= share * len(distances) <= last + slack
 
 
-def test_frequent_words_are_all_found_and_closely_counted(spark, tables):
+def test_frequent_words_are_all_found_and_closely_counted(result_of, tables):
     counts = {row["word"]: row["occurrences"] for row in tables.sql(words.LINE_WORD_COUNTS_SQL)}
     total = sum(counts.values())
-    found = dict(words.approx_frequent_words(spark, tables.folder).collect())
+    found = dict(result_of(words.approx_frequent_words).collect())
     assert {word for word, count in counts.items() if count >= 0.001 * total} <= set(found)
     for word, estimate in found.items():
         assert counts[word] >= 0.0009 * total
@@ -70,21 +94,21 @@ def assert_good_centroids(found, vectors, baseline):
     assert brute.squared_error(vectors, learned) <= 1.25 * brute.squared_error(vectors, baseline)
 
 
-def test_centroids_learned_from_files_rival_lloyd(spark, tables):
+def test_centroids_learned_from_files_rival_lloyd(result_of, tables):
     vectors = column(expected.file_points(tables))
     baseline = expected.centroids_in(expected.lloyd_kmeans(tables))
-    assert_good_centroids(centroids.learn_file_clusters(spark, tables.folder), vectors, baseline)
+    assert_good_centroids(result_of(centroids.learn_file_clusters), vectors, baseline)
 
 
-def test_centroids_learned_from_a_fact_table_rival_lloyd(spark, tables):
+def test_centroids_learned_from_a_fact_table_rival_lloyd(result_of, tables):
     names = centroids.LINE_ITEM_FEATURES
     select = f"SELECT [{', '.join(names)}] AS features FROM lineitem"
     vectors = column(tables.sql(f"{select} WHERE isfinite({' + '.join(names)}) ORDER BY features"))
     baseline, _, _ = brute.lloyd(vectors, brute.seeds(vectors, "spread"))
-    assert_good_centroids(centroids.learn_table_centroids(spark, tables.folder), vectors, baseline)
+    assert_good_centroids(result_of(centroids.learn_table_centroids), vectors, baseline)
 
 
-def test_clusters_learned_from_embeddings_rival_lloyd(spark, tables):
+def test_clusters_learned_from_embeddings_rival_lloyd(result_of, tables):
     points = expected.embedding_points(tables)
     vectors = column(points)
     matrix = brute.padded(vectors)
@@ -93,7 +117,7 @@ def test_clusters_learned_from_embeddings_rival_lloyd(spark, tables):
         clusters = (matrix[labels == label] for label in set(labels))
         return sum(((members - members.mean(axis=0)) ** 2).sum() for members in clusters)
 
-    found = rows_of(centroids.learn_embedding_clusters(spark, tables.folder).orderBy("vec_id"))
+    found = rows_of(result_of(centroids.learn_embedding_clusters).orderBy("vec_id"))
     assert column(found, "vec_id") == column(points, "vec_id")
     labels = np.array(column(found, "cluster_id"))
     assert set(labels) <= set(range(30))
