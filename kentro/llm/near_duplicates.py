@@ -10,12 +10,15 @@ No step lists the pairs of a bucket:
 4. First, every block meets the first block of its pool. That is linear work, and it connects the
    bulk of any large group. Then the nodes that it left outside meet the whole pool, so no link
    is lost.
+5. If many are left outside, as among pages of one template, their shingles are counted first.
+   Those that no other node has prove, for most of them, that no comparison can succeed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,11 @@ from kentro.plans.sizing import on_all_cores
 
 # However short the texts, a block gets about this many at most.
 _BLOCK_NODES = 512
+# From this many blocks outside the bulk, counting their shingles costs less than comparing them.
+_CROWD_BLOCKS = 8
+
+# What a node still has to meet: everything, all but others of its own kind, or nothing.
+_ROVING, _BULK, _DISTANT, _ALONE = range(4)
 
 
 @dataclass(frozen=True)
@@ -56,6 +64,10 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Find each row's group: all documents that a chain of near duplicates leads to.
@@ -126,36 +138,58 @@ def _link(docs: DataFrame, nodes: Stored, similarity: Similarity) -> list[Stored
     texts = _texts_of(docs, nodes.rows.join(members.rows.hint("merge"), "node", "left_semi"))
     about = members.n_rows
 
-    def n_blocks(weight: Column) -> Column:
-        return F.ceil(weight / similarity.block_bytes)
-
-    def compare(blocks: DataFrame) -> Stored:
-        return connected_components(store(_compare_blocks(blocks, texts, similarity)))
-
-    sizes = members.rows.groupBy("pivot").agg(n_blocks(F.sum("weight")).alias("n_blocks"))
-    pooled = lookup(members.rows, store(sizes, about), ["pivot"], about)
-    pooled = store(pooled.withColumn("label", F.col("node")), about).rows
-    block = F.pmod(F.xxhash64("node"), "n_blocks")
-    first = compare(pooled.withColumns({"block": block, "n_roving": F.lit(1)}))
-
-    # In a pool of up to two blocks, all nodes have met by now.
-    large = store(relabel(pooled.where("n_blocks > 2"), "label", first, about), about)
-    if not large.n_rows:
+    def compare(nodes_of_kinds: DataFrame) -> Stored:
+        tiles = _tiles(nodes_of_kinds, texts, similarity.block_bytes, about)
+        return connected_components(store(_links_within(tiles, similarity)))
+
+    pools = store(members.rows.groupBy("pivot").agg(F.sum("weight").alias("total")), about)
+    pooled = lookup(members.rows, pools, ["pivot"], about).withColumn("label", F.col("node"))
+    pooled, n_blocks = store(pooled, about).rows, F.ceil(F.col("total") / similarity.block_bytes)
+    in_first_block = F.pmod(F.hash("node"), n_blocks) == 0
+    first = compare(pooled.withColumn("kind", F.when(in_first_block, _ROVING).otherwise(_BULK)))
+
+    large = store(relabel(pooled.where(n_blocks > 1), "label", first, about), about).rows
+    shares = large.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
+    outside = (F.sum("weight") - F.max("weight")).alias("outside")
+    splits = shares.groupBy("pivot").agg(F.max_by("label", "weight").alias("bulk"), outside)
+    splits = store(splits.where("outside > 0"), about)
+    if not splits.n_rows:
         return [first]
-    shares = large.rows.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
-    splits = shares.groupBy("pivot").agg(
-        F.max_by("label", "weight").alias("bulk"),
-        n_blocks(F.max("weight")).alias("n_bulk"),
-        n_blocks(F.sum("weight") - F.max("weight")).alias("n_roving"),
+    split, kind = lookup(large, splits, ["pivot"], about), F.lit(_ROVING)
+    is_crowded = F.col("outside") > _CROWD_BLOCKS * similarity.block_bytes
+    if not splits.rows.where(is_crowded).isEmpty():
+        crowd = texts.join(split.where(is_crowded).hint("merge"), "node", "left_semi")
+        split = lookup(split, store(_outsiders(crowd, similarity)), ["node"], about, "left")
+        kind = F.coalesce(F.when(is_crowded, F.col("kind")), kind)
+    kind = F.when(F.col("label") == F.col("bulk"), _BULK).otherwise(kind)
+    return [first, compare(split.withColumn("kind", kind).where(F.col("kind") != _ALONE))]
+
+
+def _outsiders(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``kind`` of each ``node`` that has too many shingles which no other of the crowd has.
+
+    Two sets reach a threshold t only if they differ in at most (1 - t) / t of what they share. A
+    node whose private shingles alone exceed that allowance is linked with none of the crowd, and
+    two that each use up more than half of it are not linked with each other.
+    """
+
+    def kernel(texts: pa.Array) -> dict:
+        shingles, bounds = shingle_sets(texts, similarity.shingle_words)
+        return {"all": as_lists(shingles.view(np.int64), bounds)}
+
+    sets = crowd.select("node", per_row(kernel, "all array<bigint>", F.col("text")).alias("set"))
+    private = (
+        sets.select("node", F.size("set.all").alias("size"), F.explode("set.all").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("n = 1")
+        .groupBy("node", "size")
+        .count()
     )
-    split = lookup(large.rows, store(splits.where("n_roving > 0"), about), ["pivot"], about)
-    in_bulk = F.col("n_roving") + F.pmod(F.xxhash64("node"), "n_bulk")
-    outside = F.pmod(F.xxhash64("node"), "n_roving")
-    blocks = {
-        "block": F.when(F.col("label") == F.col("bulk"), in_bulk).otherwise(outside),
-        "n_blocks": F.col("n_roving") + F.col("n_bulk"),
-    }
-    return [first, compare(split.withColumns(blocks))]
+    above, whole = similarity.exact_threshold.as_integer_ratio()
+    used, allowance = above * F.col("count"), (whole - above) * (F.col("size") - F.col("count"))
+    kind = F.when(used > allowance, _ALONE).otherwise(_DISTANT)
+    return private.where(2 * used > allowance).select("node", kind.alias("kind"))
 
 
 def _pool_members(nodes: Stored, n_bands: int) -> Stored:
@@ -174,30 +208,40 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return store(found.dropDuplicates(["key"]).drop("key")).rows
 
 
-def _compare_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Let each of a pool's first ``n_roving`` blocks meet all others, and link their labels."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+def _tiles(members: DataFrame, texts: DataFrame, block_bytes: int, about: int) -> DataFrame:
+    """Cut each ``kind`` of a pool into blocks, and copy every text to the tiles of its block.
 
-    def links_within(tile: pa.Table) -> pa.Table:
+    A tile is two blocks, ``low`` and ``high``, that have to meet.
+    """
+    weights = (F.sum(F.when(F.col("kind") == kind, F.col("weight"))) for kind in range(_ALONE))
+    counts = [F.ceil(F.nvl(weight, F.lit(0)) / block_bytes) for weight in weights]
+    bounds = F.array(*accumulate(counts, initial=F.lit(0))).alias("bounds")
+    placed = lookup(members, store(members.groupBy("pivot").agg(bounds), about), ["pivot"], about)
+
+    def blocks(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
+    start, end = (F.col("bounds")[F.col("kind") + step] for step in (0, 1))
+    block, n_blocks = start + F.pmod(F.xxhash64("node"), end - start), F.col("bounds")[_ALONE]
+    # A pool of one block meets an empty second one.
+    all_others = F.array_remove(blocks(F.lit(0), F.greatest(n_blocks, F.lit(2))), block)
+    other_kinds = F.concat(blocks(F.lit(0), start), blocks(end, n_blocks))
+    others = F.when(F.col("kind") == _ROVING, all_others).otherwise(other_kinds)
+    copies = placed.join(texts.hint("merge"), "node").withColumn("other", F.explode(others))
+    tile = F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high")
+    return copies.select("pivot", *tile, "label", "bands", "text")
+
+
+def _links_within(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` that connect the labels of all near duplicates in each tile."""
+
+    def compare(tile: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
         bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         before = tile["label"].to_numpy()
-        after = merge_similar(shingles, bounds, bands, before, threshold)
+        after = merge_similar(shingles, bounds, bands, before, similarity.exact_threshold)
         once = np.unique(before, return_index=True)[1]
         once = once[before[once] != after[once]]
         return pa.table({"a": after[once], "b": before[once]})
 
-    # A pool of one block meets an empty second one.
-    n_met = F.when(F.col("block") < F.col("n_roving"), F.greatest("n_blocks", F.lit(2)))
-    others = F.sequence(F.lit(0), n_met.otherwise(F.col("n_roving")) - 1)
-    return (
-        blocks.join(texts.hint("merge"), "node")
-        .withColumn("other", F.explode(F.array_remove(others, F.col("block"))))
-        .select(
-            *("pivot", "label", "bands", "text"),
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
-        .groupBy("pivot", "low", "high")
-        .applyInArrow(links_within, "a bigint, b bigint")
-    )
+    return tiles.groupBy("pivot", "low", "high").applyInArrow(compare, "a bigint, b bigint")

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kentro.llm import near_duplicates
 from kentro.llm.components import connected_components
 from kentro.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from kentro.llm.similarity_sketch import shingle_sets, sketches
@@ -66,6 +67,25 @@ def test_groups_equal_brute_force(spark, shingle_words, block_bytes, layout_name
         assert in_order(found.collect()) == near_duplicate_rows(rows, shingle_words)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    draw, tiles, copies = random.Random(3), near_duplicates._tiles, []
+    template = prose(draw, 100)
+    texts = [f"{template} {prose(draw, draw.randint(16, 40))}" for _ in range(600)]
+    texts += [f"{template} {prose(draw, 5)}", f"{texts[0]} too", edited(draw, texts[1], 1)]
+
+    def counted(*arguments):
+        copies.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS), Similarity(block_bytes=4_000))
+    assert in_order(found.drop("key").collect()) == near_duplicate_rows(rows, 5)
+    linear_pass, exact_rest = copies
+    # Pools have about twenty blocks, so letting all of them meet would take ten times as many.
+    assert exact_rest < 2 * linear_pass
+
+
 def test_a_long_path_is_one_component(spark):
     pairs = [(n, n + 1) for n in range(60)] + [(100, 101)]
     links = store(spark.createDataFrame(pairs, "a bigint, b bigint"))
