@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.llm.batches import as_lists, per_row, run_sums
+from kentro.llm.batches import as_lists, bounds_of, per_row, run_sums
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -91,6 +91,15 @@ class Design:
             start += len(counts)
         return sums
 
+    def only(self, is_kept: np.ndarray) -> Design:
+        """The same rows with only some of the columns."""
+        places, blocks = np.cumsum(is_kept, dtype=np.int32) - 1, []
+        for block in self.blocks:
+            kept = is_kept[block.columns]
+            bounds = bounds_of(run_sums(kept, block.bounds))
+            blocks.append(SparseRows(places[block.columns[kept]], block.values[kept], bounds))
+        return Design(blocks, self.used[is_kept])
+
     def for_all_features(self, weights: np.ndarray) -> np.ndarray:
         """Weights of the used columns, with 0 for all others."""
         full = np.zeros(N_FEATURES, np.float32)

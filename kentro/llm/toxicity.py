@@ -26,6 +26,7 @@ from kentro.plans.sizing import on_all_cores
 
 # Shares are taken of this many words more than a text has, so that a very short one is not extreme.
 _EXTRA_WORDS = 50
+_MIN_ODDS_RATIO = 1.5
 
 
 @dataclass(frozen=True)
@@ -106,28 +107,26 @@ def _fit_linear(design: Design, targets: np.ndarray, penalty: float) -> tuple[np
     """Logistic regression on soft targets.
 
     Features are scaled by how much likelier they are in toxic texts (Wang and Manning, "Baselines
-    and Bigrams", ACL 2012). Those that are not likelier drop out, so that harmless words cannot
+    and Bigrams", ACL 2012). Those that are hardly likelier drop out, so harmless words cannot
     outweigh abuse, and the penalty spares the few that matter.
     """
     toxic, everywhere = design.column_sums(targets), design.column_sums(np.ones(len(targets)))
     base_rate = (toxic.sum() + 1) / (everywhere.sum() + 2)
     # Each feature is also credited with a few average occurrences, which tempers the rare ones.
     share = (toxic + 0.3 * base_rate) / (everywhere + 0.3)
-    scales = np.maximum(np.log(share / (1 - share) * (1 - base_rate) / base_rate), 0) ** 2
-    useful = np.flatnonzero(scales)
-
-    def scaled(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(useful, weights, len(scales)) * scales
+    odds_ratios = share / (1 - share) * (1 - base_rate) / base_rate
+    is_telling = odds_ratios >= _MIN_ODDS_RATIO
+    design, scales = design.only(is_telling), np.log(odds_ratios[is_telling]) ** 2
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = point[0], point[1:]
-        scores = design.dot(scaled(weights)) + bias
+        scores = design.dot(weights * scales) + bias
         errors = sigmoid(scores) - targets
         # The empty text counts as one more example, a harmless one.
         loss = np.logaddexp(0, np.append(scores, bias)).sum() - scores @ targets
-        by_weight = (design.column_sums(errors) * scales)[useful] + penalty * weights
+        by_weight = design.column_sums(errors) * scales + penalty * weights
         gradient = np.append(errors.sum() + sigmoid(bias), by_weight)
         return loss + penalty / 2 * weights @ weights, gradient
 
-    best = minimize(objective, np.zeros(len(useful) + 1))
-    return design.for_all_features(scaled(best[1:])), float(best[0])
+    best = minimize(objective, np.zeros(len(scales) + 1))
+    return design.for_all_features(best[1:] * scales), float(best[0])
