@@ -83,7 +83,7 @@ def _tuned_family(points: DataFrame, bucket_share: float, seed: int) -> _HashFam
     distinct = points.select("features").distinct()
     sample = distinct.orderBy(F.xxhash64("features")).limit(_SAMPLE_ROWS).toArrow()
     matrix = Vectors.of(sample["features"].combine_chunks()).padded()
-    table = np.triu(distance_table(matrix, matrix))
+    table = np.triu(np.atleast_2d(distance_table(matrix, matrix)))
     distances = table[table > 0]
     if not len(distances):
         return _HashFamily(0, 1.0, seed)

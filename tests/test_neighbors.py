@@ -100,6 +100,7 @@ def test_hashing_returns_all_pairs_if_there_are_too_few(spark):
     vectors = {1: [0.0], 2: [3.0], 3: [3.0, 4.0]}
     found = approx_pairs.approx_closest_pairs(table(spark, POINTS, {0: vectors}), bucket_rows=1)
     assert tuples_of(found, "distance", "point_a", "point_b") == brute.closest_pairs(vectors)
+    assert approx_pairs.approx_closest_pairs(table(spark, POINTS, {})).isEmpty()
 
 
 def test_a_distance_table_of_several_tiles_has_each_pair_once(spark, monkeypatch):
