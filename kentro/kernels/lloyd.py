@@ -200,7 +200,9 @@ def settle(
     """
     labels, distance = nearest(vectors, centroids, to_the_last_bit=False)
     horizon, undecided = 0.0, np.zeros(len(vectors), dtype=bool)
-    if n_undecided:
+    if n_undecided >= len(vectors):
+        horizon, undecided = _FOREVER, ~undecided
+    elif n_undecided:
         horizons = _horizons(vectors, centroids, labels, speeds)
         horizon = float(np.partition(horizons, n_undecided)[n_undecided])
         undecided = horizons < horizon

@@ -2,9 +2,12 @@
 
 A light model iterates to its end inside one task. A heavy model stays spread over the cluster as
 cached blocks, and a pass over them yields the totals of its clusters. Most points lie deep inside
-their cluster and cannot leave it soon. So each pass also sets aside, up to the size of a task,
-the points nearest to a border, and the model then iterates on those and the totals for as long as
-the others provably stay put. The result is that of one pass per iteration, in far fewer passes.
+their cluster and cannot leave it soon. So a full pass also sets aside the *border*, the share of
+the points that is nearest to another cluster, and the model then iterates on the border and the
+totals for as long as the others provably stay put. A border that exceeds a task stays spread out
+too, and passes over it alone narrow it down in the same way. The result is that of one full pass
+per iteration, in far fewer of them, however large the model is.
+
 Sums are exact, so the clusters do not depend on the route or on how the points are divided.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +25,14 @@ from pyspark.sql import functions as F
 
 from kentro.functions.vectors import collect_in_order
 from kentro.kernels.lloyd import Members, Settled, Stopping, Totals, iterate, settle
-from kentro.kernels.vectors import Vectors, to_column, widened, with_columns
+from kentro.kernels.vectors import Vectors, squared_norms, to_column, widened, with_columns
 from kentro.operators.models import top_centers
 from kentro.operators.nearest import centers_as_points
 from kentro.operators.points import Points, by_model
 from kentro.plans.lineage import materialize, materialize_and_measure
-from kentro.plans.sizing import row_bytes
+from kentro.plans.sizing import Limits, row_bytes
 from kentro.plans.skew import GROUP_BYTES, Groups
-from kentro.plans.tasks import empty_table, from_blocks, map_groups, pack_blocks, to_block
+from kentro.plans.tasks import Kernel, empty_table, from_blocks, map_groups, pack_blocks, to_block
 
 # One row per model: its clusters, and one entry per iteration so far.
 _FIT = (
@@ -36,9 +40,11 @@ _FIT = (
     "speeds array<double>, errors array<double>, n_empty array<bigint>, shifts array<double>, "
     "finished boolean"
 )
-# What a pass reports on some points: a block with the totals of the settled ones, for how long
-# these hold, and a block with the undecided ones.
-_REPORT = "point_id bigint, totals binary, horizon double, undecided binary"
+# What a pass reports on some points: a block of their clusters, and one of the undecided points.
+_REPORT = "point_id bigint, clusters binary, undecided binary"
+
+# The share of a model's points in a border that stays spread out. A wider one lasts longer.
+_BORDER_SHARE = 1 / 8
 
 # Beyond this many task loads of points, a model's totals are added up before they reach its task.
 _MAX_UNMERGED_TASKS = 32
@@ -125,59 +131,120 @@ def _fit_whole(stopping: Stopping, rows: pa.RecordBatch, fit: pa.RecordBatch) ->
     return result.append_column("model_key", rows["model_key"][:1])
 
 
-def _report_row(
-    source: pa.RecordBatch, totals: Totals, horizon: float, undecided: pa.RecordBatch
-) -> pa.RecordBatch:
-    n_parts, k, width = totals.sums.shape
-    parts = to_column(totals.sums.swapaxes(0, 1).reshape(-1, width), totals.lengths.repeat(n_parts))
-    sums = pa.ListArray.from_arrays(n_parts * np.arange(k + 1), parts)
-    clusters = {**totals._asdict(), "sums": sums}
-    return with_columns(
-        source.select(["model_key", "point_id"]).slice(0, 1),
-        totals=to_block(pa.record_batch(clusters)),
-        horizon=np.array([horizon]),
-        undecided=to_block(undecided),
-    )
+class _Report(NamedTuple):
+    """Some points of a model: the ``totals`` of the settled ones, and the ``undecided`` others.
 
+    The totals hold while each of the ``centroids`` stays within its ``leeway``. The border that the
+    report was made from holds while each stays within its ``border_leeway``.
+    """
 
-def _report(blocks: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
-    """One pass over some blocks of a model, unless it has finished."""
+    centroids: np.ndarray
+    totals: Totals
+    leeway: np.ndarray
+    border_leeway: np.ndarray
+    undecided: pa.RecordBatch
+
+    @classmethod
+    def on(cls, rows: pa.RecordBatch, fit: pa.RecordBatch, n_undecided: int) -> _Report:
+        vectors, speeds = Vectors.of(rows["features"]), fit["speeds"][0].values.to_numpy()
+        centroids, _ = _centroids(fit, vectors.width)
+        n_undecided = n_undecided if speeds.any() else 0
+        totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, n_undecided)
+        return cls(centroids, totals, horizon * speeds, horizon * speeds, rows.take(undecided))
+
+    @classmethod
+    def added_up(cls, reports: pa.RecordBatch) -> _Report:
+        """One report for all points of several that the same pass has made."""
+        clusters = from_blocks(reports["clusters"])
+        k, parts = len(clusters) // len(reports), Vectors.of(clusters["sums"].flatten())
+        owners = clusters["sums"].value_parent_indices().to_numpy() % k
+
+        def by_report(name: str) -> np.ndarray:
+            return clusters[name].to_numpy().reshape(-1, k)
+
+        centroids = Vectors.of(clusters["centroid"]).padded()[:k]
+        totals = Totals(
+            Members(parts, np.ones_like(owners)).sums(owners, *centroids.shape),
+            by_report("lengths").max(axis=0),
+            *(by_report(name).sum(axis=0) for name in Totals._fields[2:]),
+        )
+        leeways = (by_report(name).min(axis=0) for name in ("leeway", "border_leeway"))
+        return cls(centroids, totals, *leeways, from_blocks(reports["undecided"]))
+
+    @property
+    def width(self) -> int:
+        return self.centroids.shape[1]
+
+    def widened(self, width: int) -> _Report:
+        """The same, padded to at least ``width`` components."""
+        width = max(width, self.width)
+        totals = self.totals._replace(sums=np.array([widened(x, width) for x in self.totals.sums]))
+        return self._replace(centroids=widened(self.centroids, width), totals=totals)
+
+    def leeway_left(self, centroids: np.ndarray) -> np.ndarray:
+        """How much further than to these places the centroids may move while the border holds."""
+        return self.border_leeway - np.sqrt(squared_norms(centroids - self.centroids))
+
+    def as_row(self, source: pa.RecordBatch) -> pa.RecordBatch:
+        """One row, under the key and the first id of the rows that it was made from."""
+        (n_parts, k, width), lengths = self.totals.sums.shape, self.totals.lengths
+        parts = self.totals.sums.swapaxes(0, 1).reshape(-1, width)
+        sums = to_column(parts, lengths.repeat(n_parts))
+        clusters = {
+            **self.totals._asdict(),
+            "sums": pa.ListArray.from_arrays(n_parts * np.arange(k + 1), sums),
+            "centroid": to_column(self.centroids, np.full(k, width)),
+            "leeway": self.leeway,
+            "border_leeway": self.border_leeway,
+        }
+        return with_columns(
+            source.select(["model_key", "point_id"]).slice(0, 1),
+            clusters=to_block(pa.record_batch(clusters)),
+            undecided=to_block(self.undecided),
+        )
+
+
+def _full_pass(least_share: float, blocks: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
+    """Report on some blocks of a model, unless it has finished, and leave its border undecided."""
     if not fit.num_rows:
         return fit
-    rows, speeds = from_blocks(blocks["block"]), fit["speeds"][0].values.to_numpy()
-    vectors = Vectors.of(rows["features"])
-    n_undecided = int(fit["budget"][0].as_py() * len(rows)) if speeds.any() else 0
-    centroids, _ = _centroids(fit, vectors.width)
-    totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, n_undecided)
-    return _report_row(blocks, totals, horizon, rows.take(undecided))
-
-
-def _added_up(reports: pa.RecordBatch) -> tuple[Totals, float, pa.RecordBatch]:
-    clusters = from_blocks(reports["totals"])
-    k, parts = len(clusters) // len(reports), Vectors.of(clusters["sums"].flatten())
-    owners = clusters["sums"].value_parent_indices().to_numpy() % k
-    totals = Totals(
-        Members(parts, np.ones_like(owners)).sums(owners, k, max(parts.width, 1)),
-        clusters["lengths"].to_numpy().reshape(-1, k).max(axis=0),
-        *(clusters[name].to_numpy().reshape(-1, k).sum(axis=0) for name in Totals._fields[2:]),
-    )
-    return totals, reports["horizon"].to_numpy().min(), from_blocks(reports["undecided"])
+    rows, share = from_blocks(blocks["block"]), max(fit["budget"][0].as_py(), least_share)
+    return _Report.on(rows, fit, int(share * len(rows))).as_row(blocks)
+
+
+def _border_pass(reports: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
+    """Bring reports of a full pass up to date, and leave undecided only what fits the budget."""
+    if not fit.num_rows:
+        return fit
+    border = _Report.added_up(reports)
+    n_points = border.totals.counts.sum() + len(border.undecided)
+    report = _Report.on(border.undecided, fit, int(fit["budget"][0].as_py() * n_points))
+    report, border = report.widened(border.width), border.widened(report.width)
+    totals = report.totals.plus(border.totals.after_move(border.centroids, report.centroids))
+    left = border.leeway_left(report.centroids)
+    leeway = np.minimum(report.leeway, left)
+    return _Report(report.centroids, totals, leeway, left, report.undecided).as_row(reports)
 
 
 def _merge(reports: pa.RecordBatch) -> pa.RecordBatch:
-    return _report_row(reports, *_added_up(reports))
+    return _Report.added_up(reports).as_row(reports)
 
 
 def _fit_reported(
     stopping: Stopping, reports: pa.RecordBatch, fit: pa.RecordBatch
 ) -> pa.RecordBatch:
-    totals, horizon, undecided = _added_up(reports)
-    members = Members(Vectors.of(undecided["features"]), _weights(undecided))
-    start = _centroids(fit, max(members.vectors.width, totals.sums.shape[2]))
-    totals = totals._replace(sums=np.array([widened(x, start[0].shape[1]) for x in totals.sums]))
-    settled = Settled(totals, horizon * fit["speeds"][0].values.to_numpy())
-    result = _advance(stopping, fit, members, start, settled)
-    return with_columns(result, model_key=reports["model_key"][:1], budget=fit["budget"])
+    report = _Report.added_up(reports)
+    start = _centroids(fit, report.width)
+    report = report.widened(start[0].shape[1])
+    members = Members(Vectors.of(report.undecided["features"]), _weights(report.undecided))
+    result = _advance(stopping, fit, members, start, Settled(report.totals, report.leeway))
+    left = report.leeway_left(_centroids(result, report.width)[0])
+    return with_columns(
+        result,
+        model_key=reports["model_key"][:1],
+        budget=fit["budget"],
+        border_holds=pa.array([bool((left >= 0).all())]),
+    )
 
 
 def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
@@ -191,26 +258,41 @@ def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
 
 
 def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame:
-    fit_schema = groups.keyed_schema(f"{_FIT}, budget double")
+    fit_schema = groups.keyed_schema(f"{_FIT}, budget double, border_holds boolean")
     report_schema = groups.keyed_schema(_REPORT)
-    # The share of a model's points that may stay undecided.
+    # The share of a model's points that fits one task.
     budget = groups.task_bytes / F.col(GROUP_BYTES)
     fits = groups.with_sizes(fits).withColumn("budget", budget).drop(GROUP_BYTES)
-    running, size = materialize_and_measure(fits, running=F.sum(row_bytes(fits)))
+    running, state = materialize_and_measure(fits, n_bytes=F.sum(row_bytes(fits)))
     advance = partial(_fit_reported, stopping)
     finished = [empty_table(groups.spark, fit_schema)]
-    running_bytes = F.sum(F.when(~F.col("finished"), row_bytes(finished[0])))
+    measures = {
+        "n_bytes": F.sum(F.when(~F.col("finished"), row_bytes(finished[0]))),
+        "borders_hold": F.expr("bool_and(finished OR border_holds)"),
+    }
+
+    def report(rows: DataFrame, kernel: Kernel) -> DataFrame:
+        return groups.map_heavy(rows, kernel, report_schema, running, state["n_bytes"])
+
+    most_task_bytes = Limits.of(groups.spark).max_task_bytes
     blocks = pack_blocks(groups.heavy, groups.keys, "point_id").persist()
     try:
-        while size["running"]:
-            reports = groups.map_heavy(blocks, _report, report_schema, running, size["running"])
+        while state["n_bytes"]:
+            if groups.largest_bytes * _BORDER_SHARE <= most_task_bytes:
+                reports = report(blocks, partial(_full_pass, 0))
+            else:
+                if not state.get("borders_hold"):
+                    # A cache would not do: a border that is computed again may be cut elsewhere.
+                    borders = materialize(report(blocks, partial(_full_pass, _BORDER_SHARE)))
+                reports = report(borders, _border_pass)
             fits = groups.map_reduced(_few_per_model(groups, reports), advance, fit_schema, running)
-            fits, size = materialize_and_measure(fits, running=running_bytes)
+            fits, state = materialize_and_measure(fits, **measures)
             finished.append(fits.where("finished"))
             running = fits.where("NOT finished")
     finally:
         blocks.unpersist()
-    return reduce(DataFrame.unionByName, finished).drop("budget").coalesce(groups.tasks)
+    all_fits = reduce(DataFrame.unionByName, finished)
+    return all_fits.drop("budget", "border_holds").coalesce(groups.tasks)
 
 
 def lloyd(points: Points, seeds: DataFrame, stopping: Stopping = Stopping()) -> LloydFit:

@@ -1,6 +1,7 @@
 """Lloyd's algorithm and the learning of centroids."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +11,9 @@ from kentro.operators.learning import label_vectors, learn_centroids
 from kentro.operators.lloyd import lloyd
 from kentro.plans.lineage import materialize
 from kentro.plans.sizing import MAX_TASK_BYTES
+from kentro.plans.skew import Groups
 from tests import brute_force as brute
-from tests.helpers import POINTS, assert_same_rows, settings, tuples_of
+from tests.helpers import LAYOUTS, POINTS, assert_same_rows, settings, tuples_of
 
 
 def as_points(spark, vectors):
@@ -85,6 +87,22 @@ def test_the_totals_of_a_model_that_fills_many_tasks_are_merged(spark):
         assert_fit_matches_brute_force(spark, max_iterations=2)
 
 
+@pytest.mark.parametrize("route", ["spread", "salted"])
+def test_a_model_of_many_task_loads_iterates_mostly_on_its_border(spark, route):
+    rng = random.Random(5)
+    vectors = [[rng.random() for _ in range(rng.choice([2] * 200 + [1, 3]))] for _ in range(5000)]
+    points = as_points(spark, vectors)
+    seeds = materialize(lloyd_seeds(points, 6, "spread"))
+    whole = lloyd(points, seeds, Stopping(20)).stored()
+    counted = patch.object(Groups, "map_heavy", autospec=True, side_effect=Groups.map_heavy)
+    with settings(spark, LAYOUTS[route]), counted as passes:
+        spread = lloyd(points, seeds, Stopping(20)).stored()
+    assert tuples_of(spread.centroids()) == tuples_of(whole.centroids())
+    assert_same_rows(spread.history(), [row.asDict() for row in whole.history().collect()])
+    n_full_passes = sum("block" in call.args[1].columns for call in passes.call_args_list)
+    assert n_full_passes <= whole.history().count() / 2
+
+
 def test_models_without_seeds_are_left_out(spark):
     points = spark.createDataFrame([(0, 1, [1.0]), (1, 2, [2.0])], POINTS)
     fit = lloyd(points, lloyd_seeds(points.where("model_key = 1"), 3, "spread"))
