@@ -31,7 +31,7 @@ from kentro.kernels.online import ROLES, SAVED_MATCH, Rule
 from kentro.operators.large_models import set_large_models_aside
 from kentro.operators.points import Points, by_model, renumbered
 from kentro.plans.lineage import materialize
-from kentro.plans.ordering import with_position
+from kentro.plans.ordering import values_at, with_position
 from kentro.plans.sizing import collect_if_few, row_bytes
 from kentro.plans.skew import Groups
 from kentro.plans.tasks import empty_table, extended
@@ -91,9 +91,9 @@ def two_stage_rule(
 def doubling_epochs(points: Points) -> Column:
     """The epochs of a single model's points if they end after the 1st, 2nd, 4th, 8th, ... point."""
     ids = by_model(points).select("model_key", "point_id")
-    last_points = with_position(ids, ["point_id"]).where("bit_count(position + 1) = 1")
+    distinct = ids.for_many_passes().all_rows()
     # There is one end per power of two. The latest comes first, as it settles half of the points.
-    ends = sorted((row.point_id for row in last_points.collect()), reverse=True)
+    ends = values_at(distinct, "point_id", [2**power - 1 for power in reversed(range(63))])
     cases = [f"WHEN point_id > {end}L THEN {len(ends) - age}" for age, end in enumerate(ends)]
     return F.expr(f"CASE {' '.join(cases)} ELSE 0 END") if ends else F.lit(0)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from kentro.plans.skew import Groups, lookup
 
 Order = Sequence[Column | str]
 
+# About how many ranges one pass of `values_at` counts, and so how many rows it collects.
+_RANGES_PER_PASS = 16_384
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
@@ -90,6 +95,53 @@ def leading_positions(groups: Groups, order: Order, count: int) -> DataFrame:
     return first_rows(rows, groups.keys, order, count).withColumns(columns).drop("rank")
 
 
+class _Range(NamedTuple):
+    """Values from ``low`` to ``high``: how many sort ``before`` them, and their number ``n``."""
+
+    before: int
+    low: int
+    high: int
+    n: int
+
+
+def _cut_finer(values: DataFrame, ranges: Sequence[_Range]) -> list[_Range]:
+    """Cut ranges into parts of equal width, and count those that hold a ``value``. One action."""
+    value, n_parts = F.col("value"), max(4, _RANGES_PER_PASS // len(ranges))
+
+    def part(of: _Range) -> Column:
+        place = F.shiftright(value, ((of.high - of.low) // n_parts).bit_length())
+        return F.when(value.between(of.low, of.high), F.array(F.lit(of.before), place))
+
+    placed = values.withColumn("part", F.coalesce(*map(part, ranges))).where("part IS NOT NULL")
+    counts = placed.groupBy(F.col("part")[0], F.col("part")[1])
+    parts, taken = [], {}
+    for start, _, low, high, n in sorted(counts.agg(*_extent(value)).collect()):
+        parts.append(_Range(taken.get(start, start), low, high, n))
+        taken[start] = parts[-1].before + n
+    return parts
+
+
+def _extent(value: Column) -> list[Column]:
+    return [F.min(value), F.max(value), F.count(value)]
+
+
+def values_at(rows: DataFrame, column: str, positions: Sequence[int]) -> list[int]:
+    """The distinct whole numbers of a column at a few 0-based positions of their ascending order.
+
+    Nothing is sorted and only counts are shuffled: each pass counts the values in finer ranges, and
+    goes on with those that hold a position. Positions past the last value are left out.
+    """
+    values = rows.select(F.col(column).cast("bigint").alias("value"))
+    whole = _Range(0, *values.agg(*_extent(F.col("value"))).first())
+    holders = {position: whole for position in positions if position < whole.n}
+    # A range without gaps tells all of its values.
+    while gapped := {held for held in holders.values() if held.high - held.low >= held.n}:
+        ranges = sorted({*holders.values(), *_cut_finer(values, list(gapped))} - gapped)
+        starts = [held.before for held in ranges]
+        holders = {position: ranges[bisect_right(starts, position) - 1] for position in holders}
+    return [holders[at].low + at - holders[at].before for at in positions if at in holders]
+
+
 def with_sums_before(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
     """Replace each of ``columns`` by its sum over all earlier rows of the table."""
 

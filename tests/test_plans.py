@@ -14,7 +14,7 @@ from kentro.operators.online import cluster_online, online_rule
 from kentro.operators.points import by_model
 from kentro.plans import tasks
 from kentro.plans.lineage import CHECKPOINT_DIR, materialize, scratch_path, shared_folder
-from kentro.plans.ordering import with_position, with_previous, with_sums_before
+from kentro.plans.ordering import values_at, with_position, with_previous, with_sums_before
 from kentro.plans.skew import lookup, split_groups
 from kentro.queries import centroids, neighbors, online, saved_models, vectors, words
 from tests import expected
@@ -63,6 +63,23 @@ def test_positions_and_predecessors_follow_the_order(skewed, layout):
         assert tuples_of(result, *columns) == tuples_of(plain, *columns)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [],
+        [7],
+        range(-50, 3000),
+        [i**5 for i in range(-3000, 3000)],
+        [-(2**63), *range(2**40, 2**40 + 60_000, 3), *(2**62 + 2**i for i in range(61)), 2**63 - 1],
+    ],
+    ids=["none", "one", "gapless", "thinning", "clumps and extremes"],
+)
+def test_values_at_positions_are_those_of_a_sort(spark, values):
+    rows = spark.createDataFrame([(value,) for value in reversed(values)], "id bigint")
+    positions = [*(2**power - 1 for power in range(63)), *range(len(values))[-40:]]
+    assert values_at(rows, "id", positions) == [values[p] for p in positions if p < len(values)]
+
+
 def test_sums_over_earlier_rows_cross_partitions(spark):
     with settings(spark, LAYOUTS["spread"]):
         rows = with_sums_before(spark.range(9000).selectExpr("id", "id AS n"), ["id"], ["n"])
