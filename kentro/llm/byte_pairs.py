@@ -64,7 +64,10 @@ class TokenEncoder:
             # Frequent words turn up early, so the older half is the one to keep.
             half = len(self._parts) // 2
             self._parts, self._ids = self._parts[:half], self._ids[:half]
-        places = np.array(pc.index_in(parts, self._parts).fill_null(-1))
+        # Arrow hashes the second argument anew in each call, so that must be the smaller one.
+        wanted = pc.index_in(self._parts, parts)
+        places = np.full(len(parts), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         new = parts.filter(places < 0)
         places[places < 0] = len(self._parts) + np.arange(len(new))
         self._parts = pa.concat_arrays([self._parts, new])
@@ -72,25 +75,37 @@ class TokenEncoder:
         return self._ids.take(places)
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        texts, ids = parts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(texts), _PARTS_PER_CALL):
+        """Each string has a fixed cost, so a part that opens a word is joined to the one before."""
+        (data, edges), ids = bytes_of(parts), []
+        is_apart = np.append(~_word_starts(data, edges)[edges[:-1]], True)
+        is_apart[::_PARTS_PER_CALL] = True
+        for start in range(0, len(parts), _PARTS_PER_CALL):
+            own = slice(start, start + _PARTS_PER_CALL + 1)
+            strings = as_binaries(data, edges[own][is_apart[own]]).cast(pa.string()).tolist()
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [texts[start : start + _PARTS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
+                [strings], is_pretokenized=True, add_special_tokens=False
             )
             ids += encoding.ids
         ids = np.array(ids, self.dtype)
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(bytes_of(parts)[1])
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(edges)
         return as_binaries(ids, bounds * ids.itemsize)
 
 
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == SPACE) & (classes[1:] & _BLANK == 0)
+def _classes(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte of some texts, and for their end, whether it is the space before a word."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data[:-1] == SPACE) & (_classes(data[1:]) & _BLANK == 0)
     # The word after a text's last space belongs to the next text.
-    is_cut[bounds[1:] - 1] = False
+    is_start[bounds[1:] - 1] = False
+    return is_start
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    classes, is_cut = _classes(data), _word_starts(data, bounds)
     is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] & _STOP != 0)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -34,6 +34,15 @@ def test_encoding_by_parts_equals_encoding_whole_texts(texts):
     assert [ids.tolist() for ids in found] == list(map(ids_of, texts))
 
 
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch):
+    monkeypatch.setattr("kentro.llm.byte_pairs._CACHE_BYTES", 50_000)
+    draw, encoder = random.Random(2), TokenEncoder(Path(VOCABULARY).read_text(), end_id=2)
+    for _ in range(8):
+        texts = ["".join(draw.choices(AWKWARD, k=draw.randrange(12))) for _ in range(3000)]
+        found = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids.tolist() for ids in found] == list(map(ids_of, texts))
+
+
 def test_other_tokenizers_and_wide_ids():
     definition = Path(VOCABULARY).with_name("word_bpe_49k.json").read_text()
     (ids,) = TokenEncoder(definition, 70_000).encode(pa.array(["Some words, and more."]))
