@@ -17,11 +17,15 @@ _PADDING = " \t\r\f\v"
 _NO_RUNS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 40) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, long_line: int = 40, min_copies: int = 5
+) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that has occurred before.
 
-    A line of ``long_line`` characters or more is a run by itself. "Before" means in a document
-    with a lower id, or further up in the same one, so the first occurrence of any line stays.
+    A line is a run by itself if it has ``long_line`` characters or more, or if it occurs at least
+    ``min_copies`` times in all documents together. So short headers and footers go, while a short
+    line that a few texts share by chance stays. "Before" means in a document with a lower id, or
+    further up in the same one, so the first occurrence of any line stays.
     Lines are compared without the white space around them. Blank lines neither count nor
     interrupt a run, and go only where they lie inside one.
 
@@ -32,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    runs = _repeated_runs(_stretches(docs, min_lines, long_line), min_lines)
+    runs = _repeated_runs(_stretches(docs, min_lines, long_line, min_copies), min_lines)
     per_document = runs.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_runs")
     )
@@ -48,15 +52,15 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _is_long(line_id: Column) -> Column:
+def _stands_alone(line_id: Column) -> Column:
     return line_id % 2 == 1
 
 
-def _stretches(docs: DataFrame, min_lines: int, long_line: int) -> Stored:
+def _stretches(docs: DataFrame, min_lines: int, long_line: int, min_copies: int) -> Stored:
     """The longest stretches of lines that each occur more than once, numbered in reading order.
 
     Returns ``sequence``, the document's ``key``, and the ``line_numbers`` and ids (``symbols``) of
-    the lines. Long lines have odd ids.
+    the lines. Long lines and frequent ones, which are runs by themselves, have odd ids.
     """
 
     def describe(line: Column) -> Column:
@@ -70,13 +74,16 @@ def _stretches(docs: DataFrame, min_lines: int, long_line: int) -> Stored:
     described = F.transform(filled, describe).cast(
         "array<struct<line_no: int, digest: binary, is_long: boolean>>"
     )
-    documents = store(docs.select(document_key().alias("key"), described.alias("lines")))
+    keyed = docs.select(document_key().alias("key"), described.alias("lines"))
+    # Repeated rows are one document, so they must not make its lines frequent.
+    documents = store(keyed.dropDuplicates(["key"]))
     n_lines = documents.n_bytes // 40
     lines = documents.rows.select("key", F.posexplode("lines").alias("place", "line"))
     lines = lines.select("key", "place", "line.*")
 
     repeated = lines.groupBy("digest", "is_long").count().where("count > 1")
-    line_id = 2 * F.monotonically_increasing_id() + F.col("is_long").cast("int")
+    stands_alone = F.col("is_long") | (F.col("count") >= min_copies)
+    line_id = 2 * F.monotonically_increasing_id() + stands_alone.cast("int")
     line_ids = store(repeated.select("digest", line_id.alias("line_id")), n_lines)
     known = lookup(lines.drop("is_long"), line_ids, ["digest"], n_lines)
 
@@ -86,7 +93,7 @@ def _stretches(docs: DataFrame, min_lines: int, long_line: int) -> Stored:
         .groupBy("key", "stretch")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_id"))).alias("lines"))
         .selectExpr("key", "stretch", "lines.line_no AS line_numbers", "lines.line_id AS symbols")
-        .where((F.size("symbols") >= min_lines) | F.exists("symbols", _is_long))
+        .where((F.size("symbols") >= min_lines) | F.exists("symbols", _stands_alone))
     )
     numbered = with_rank(stretches, ["key", "stretch"], "sequence").drop("stretch")
     return store(numbered, n_lines)
@@ -96,7 +103,7 @@ def _repeated_runs(stretches: Stored, min_lines: int) -> DataFrame:
     """The maximal ranges of lines to delete: ``key``, ``start`` and ``end``."""
     suffixes = suffix_array(stretches.select("sequence", "symbols"))
     depths = F.array(
-        F.when(_is_long(F.col("symbol")), 1), F.when(F.col("length") >= min_lines, min_lines)
+        F.when(_stands_alone(F.col("symbol")), 1), F.when(F.col("length") >= min_lines, min_lines)
     )
     listed = suffixes.rows.withColumn("depth", F.explode(F.array_distinct(F.array_compact(depths))))
     copies = later_occurrences(listed, suffixes.n_rows)

@@ -1,6 +1,7 @@
 """Plain, slow statements of what the operators compute."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 
@@ -20,15 +21,17 @@ def near_duplicate_rows(rows, width):
     return sorted((n, len(sets[n]), group[n], group[n] == n) for n in sets)
 
 
-def without_repeats(texts, min_lines, long_line):
+def without_repeats(texts, min_lines, long_line, min_copies):
     """Slide a window over all lines, remembering every window."""
+    copies = Counter(line.strip() for text in texts for line in text.split("\n"))
     seen, results = set(), []
     for text in texts:
         lines = text.split("\n")
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         doomed = set()
         for place, (_, line) in enumerate(filled):
-            for width in {min_lines, 1 if len(line) >= long_line else min_lines}:
+            stands_alone = len(line) >= long_line or copies[line] >= min_copies
+            for width in {min_lines, 1 if stands_alone else min_lines}:
                 window = tuple(line for _, line in filled[place : place + width])
                 if len(window) == width:
                     if window in seen:

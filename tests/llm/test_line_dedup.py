@@ -28,8 +28,10 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark, layout_name):
     assert (len({row.part for row in found}) > 1) or layout_name == "whole"
 
 
+# No line reaches the larger number of copies, so there short lines go only as part of a run.
+@pytest.mark.parametrize("min_copies", [5, 10_000])
 @pytest.mark.parametrize("min_lines, layout_name", [(1, "whole"), (2, "spread"), (3, "salted")])
-def test_deletions_equal_brute_force(spark, min_lines, layout_name):
+def test_deletions_equal_brute_force(spark, min_lines, layout_name, min_copies):
     draw = random.Random(min_lines)
     common = ["a", "b ", " b", "c\r", "", "  ", prose(draw, 15), prose(draw, 15)]
 
@@ -41,8 +43,22 @@ def test_deletions_equal_brute_force(spark, min_lines, layout_name):
     draw.shuffle(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     with settings(spark, LAYOUTS[layout_name]):
-        found = sorted(remove_repeated_lines(docs, min_lines).collect())
-    assert [(r.text, r.n_removed_lines) for r in found] == without_repeats(texts, min_lines, 40)
+        found = sorted(remove_repeated_lines(docs, min_lines, min_copies=min_copies).collect())
+    expected = without_repeats(texts, min_lines, 40, min_copies)
+    assert [(r.text, r.n_removed_lines) for r in found] == expected
+
+
+def test_a_frequent_short_line_goes_and_a_rare_one_stays(spark):
+    rows = [(n, f"Home\nown {n}\nYes.") for n in range(4)] + [(4, "own 4\n Home ")]
+    found = sorted(remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())
+    expected = [rows[0][1], "own 1\nYes.", "own 2\nYes.", "own 3\nYes.", "own 4"]
+    assert [row.text for row in found] == expected
+
+
+def test_repeated_rows_do_not_make_a_line_frequent(spark):
+    rows = [(1, "Yes.\nfirst")] * 9 + [(2, "second\nYes.")]
+    found = sorted(remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())
+    assert [(row.doc_id, row.text) for row in found] == rows
 
 
 def test_runs_are_maximal_and_the_first_copy_stays(spark):

@@ -79,7 +79,7 @@ def test_near_duplicates(rows_from, texts):
 
 def test_deduplicated_lines(rows_from, texts):
     found = [(row.text, row.n_removed_lines) for row in rows_from(queries.deduplicated_lines)]
-    assert found == brute_force.without_repeats(texts.values(), 2, 40)
+    assert found == brute_force.without_repeats(texts.values(), 2, 40, 5)
 
 
 def test_benchmark_overlap(rows_from, texts, small_tables):
