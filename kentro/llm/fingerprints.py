@@ -8,6 +8,8 @@ FracMinHash", 2022). Everything here is a column expression or DataFrame code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +62,26 @@ def downscale(hashes: Column, fraction: float) -> Column:
     return F.filter(hashes, lambda value: value <= int(fraction * _HASH_RANGE) - 1)
 
 
-def containment(part: Column, whole: Column) -> Column:
+def _exact(
+    measure: Callable[[Column, Column], Column], texts: tuple[Column, Column], shingle_words: int
+) -> Column:
+    """``measure`` on all shingles of two texts; without shingles, 1 if they are equal, else 0."""
+    left, right = (F.coalesce(text.cast("string"), F.lit("")) for text in texts)
+    share = measure(sketch(left, shingle_words, 1.0), sketch(right, shingle_words, 1.0))
+    return F.coalesce(share, (left == right).cast("double"))
+
+
+def containment(
+    part: Column, whole: Column, texts: tuple[Column, Column] | None = None, shingle_words: int = 5
+) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too.
 
-    An empty sketch is contained in another empty one (1) and in no other (0).
+    An empty ``part`` tells nothing about its text and gives null. Given both ``texts``, and the
+    ``shingle_words`` they were sketched with, such a pair is compared on all its shingles instead.
+    A wordless text is then contained in an equal text (1) and in no other (0).
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.coalesce(share, _exact(containment, texts, shingle_words)) if texts else share
 
 
 def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -81,10 +96,16 @@ def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     return found.agg(F.try_divide(F.count("hit"), F.count("hash")).alias("containment"))
 
 
-def resemblance(left: Column, right: Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 for two empty sketches."""
+def resemblance(
+    left: Column, right: Column, texts: tuple[Column, Column] | None = None, shingle_words: int = 5
+) -> Column:
+    """The estimated Jaccard similarity of two texts' shingles.
+
+    Two empty sketches give null, or with ``texts`` the exact value, as in :func:`containment`.
+    """
     shared, either = F.array_intersect(left, right), F.array_union(left, right)
-    return F.coalesce(F.try_divide(F.size(shared), F.size(either)), F.lit(1.0))
+    share = F.try_divide(F.size(shared), F.size(either))
+    return F.coalesce(share, _exact(resemblance, texts, shingle_words)) if texts else share
 
 
 def to_hex(hashes: Column) -> Column:

@@ -67,9 +67,32 @@ def test_containment_in_the_merged_sketch_of_a_corpus(spark):
     assert dict(found.collect()) == pytest.approx({0: 1, 1: 0.5, 2: 0, 3: None}, abs=0.1)
 
 
-def test_empty_sketches_are_like_each_other_only(spark):
-    empty, full = sketch(F.col("a")), sketch(F.col("b"), fraction=1.0)
-    pairs = [(empty, empty), (empty, full), (full, empty)]
+def test_empty_texts_are_like_each_other_only(spark):
+    a, b = F.col("a"), F.col("b")
+    empty, full = sketch(a), sketch(b, fraction=1.0)
+    pairs = [(empty, empty, (a, a)), (empty, full, (a, b)), (full, empty, (b, a))]
     estimators = fingerprints.containment, fingerprints.resemblance
     measures = [estimate(*pair) for estimate in estimators for pair in pairs]
     assert list(evaluate(spark, None, "word", *measures)) == [1, 0, 0, 1, 0, 0]
+
+
+def test_empty_sketches_alone_give_no_estimate(spark):
+    a, b = (sketch(F.col(name), fraction=1e-9) for name in "ab")
+    measures = fingerprints.containment(a, b), fingerprints.resemblance(a, b)
+    assert list(evaluate(spark, "one text", "another", a, b, *measures)) == [[], [], None, None]
+
+
+@pytest.mark.parametrize(
+    "left, right, expected",
+    [
+        ("a b c", "a b c", [1, 1]),
+        ("a b c", "x y z", [0, 0]),
+        ("a b c", "a b y z", [0.5, 0.25]),
+        (" ", "", [0, 0]),
+    ],
+)
+def test_texts_with_empty_sketches_are_compared_exactly(spark, left, right, expected):
+    texts = F.col("a"), F.col("b")
+    a, b = (sketch(text, 2, fraction=1e-9) for text in texts)
+    measures = fingerprints.containment(a, b, texts, 2), fingerprints.resemblance(a, b, texts, 2)
+    assert list(evaluate(spark, left, right, a, b, *measures)) == [[], [], *expected]
