@@ -18,7 +18,7 @@ from kentro.queries.inputs import K
 from kentro.queries.online import TARGET_K
 from kentro.queries.shared_sql import WITH_INPUTS_SQL, distance_sql, screened_sql
 from kentro.sources.folders import Folders
-from kentro.sources.snapshot_log import parse_snapshots, read_report, with_snapshot_text
+from kentro.sources.snapshot_log import read_report
 from kentro.sources.tables import read_table, table_path
 from kentro.streaming import files, keyed, logs, scoring
 from kentro.streaming.clustering import cluster_stream
@@ -176,8 +176,7 @@ def stream_timed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             pass
     finally:
         clock.stop()
-    snapshots = parse_snapshots(with_snapshot_text(log.read()))
-    return snapshots.select("snapshot_ts", "gauge", "centers", "weights")
+    return log.snapshots()
 
 
 def stream_recluster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from kentro.functions.formatting import bracketed, format_vector
 from kentro.functions.parsing import NUMBER
 from kentro.functions.vectors import is_valid
-from kentro.plans.lineage import with_column_once
+from kentro.plans.lineage import materialize, with_column_once
+from kentro.plans.skew import lookup
 from kentro.sources.lines import numbered, read_lines, scan_text
+from kentro.sources.steps import StepTable
 
 # The fixed parts of a snapshot line, and the header of each snapshot in a centroid report.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 LOGGER = "kentro.snapshots"
 GAUGE_SUFFIX = ".kms"
 REPORT_HEADER = "=======Centroids======="
+# Followed by the name of an earlier step, this message logs all snapshots of that step again.
+REPEAT_MESSAGE = "same snapshots as in step "
 
 _VECTOR = rf"\[ *+{NUMBER} *+(?:, *+{NUMBER} *+)*+\]"
 _VECTOR_LIST = rf"\A\[{_VECTOR}(?: *+, *+{_VECTOR})*+\]"
@@ -28,6 +32,7 @@ _WEIGHT = r" *+[+-]?+[0-9]++ *+"
 _WEIGHT_LIST = rf"\A \[({_WEIGHT}(?:,{_WEIGHT})*+)\]"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
 _GAUGE = r"(?s)\A(?>.*? - )(.*?): "
+_REPEAT = rf"{_TIME} INFO  {LOGGER} - {REPEAT_MESSAGE}(\w+)\z"
 
 
 def with_snapshot_text(lines: DataFrame) -> DataFrame:
@@ -35,6 +40,10 @@ def with_snapshot_text(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").contains("[["))
 
 
+def _time_of(line: Column) -> Column:
+    return F.translate(F.regexp_extract(line, _TIME, 0), ",", ".").try_cast("timestamp_ntz")
+
+
 def parse_snapshots(lines: DataFrame) -> DataFrame:
     """Add ``snapshot_ts``, ``gauge``, ``centers`` and ``weights`` to lines with snapshot text.
 
@@ -52,10 +61,9 @@ def parse_snapshots(lines: DataFrame) -> DataFrame:
     lines = with_column_once(lines, "_weights", F.split(weight_text, ",").try_cast("array<bigint>"))
     one_each = (F.size("_weights") == F.size("_vectors")) & F.forall("_weights", F.isnotnull)
 
-    time = F.translate(F.regexp_extract(line, _TIME, 0), ",", ".")
     return lines.withColumns(
         {
-            "snapshot_ts": time.try_cast("timestamp_ntz"),
+            "snapshot_ts": _time_of(line),
             "gauge": F.when(line.rlike(_GAUGE), F.regexp_extract(line, _GAUGE, 1)),
             "centers": F.when(F.forall("_vectors", is_valid), F.col("_vectors")),
             "weights": F.when(one_each, F.col("_weights")),
@@ -99,6 +107,46 @@ def log_line(time: Column, message: Column, level: str = "INFO") -> Column:
     return F.concat(F.date_format(time, TIME_FORMAT), F.lit(f" {level:5} {LOGGER} - "), message)
 
 
+class SnapshotLog(StepTable):
+    """A log in steps of text, where one ``REPEAT_MESSAGE`` may stand for any number of snapshots.
+
+    Its size on disk follows how often the snapshots change, not how often they are logged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "line string", file_format="text")
+
+    def _stored(self, steps: list[str]) -> DataFrame:
+        step = F.regexp_extract("_metadata.file_path", r"step=([^/]*)/[^/]*\z", 1)
+        return self.load(steps).select("line", step.alias("step"))
+
+    def _repeats(self, steps: list[str]) -> DataFrame:
+        """Each ``repeat`` line of some steps, with the ``source`` step that it names."""
+        source = F.regexp_extract("line", _REPEAT, 1).alias("source")
+        lines = self.load(steps).where(F.col("line").rlike(_REPEAT))
+        return materialize(lines.select(source, F.col("line").alias("repeat")))
+
+    def read(self, *bounds: str, **named_bounds: str) -> DataFrame:
+        """Every logged ``line`` of the :meth:`steps`, with the repeated snapshots written out."""
+        steps = self.steps(*bounds, **named_bounds)
+        sources = with_snapshot_text(self._stored(self.steps())).withColumnRenamed("step", "source")
+        repeated = lookup(sources, self._repeats(steps), ["source"], "line").dropna(subset="repeat")
+        line = F.overlay("line", F.regexp_extract("repeat", _TIME, 0), 1)
+        return self.load(steps).where(~F.col("line").rlike(_REPEAT)).union(repeated.select(line))
+
+    def snapshots(self) -> DataFrame:
+        """``snapshot_ts``, ``gauge``, ``centers`` and ``weights`` of every logged snapshot.
+
+        These are the snapshots of :meth:`read`, but each is parsed once however often it repeats.
+        """
+        steps = self.steps()
+        repeats = self._repeats(steps).withColumnRenamed("source", "step")
+        turns = repeats.unionByName(repeats.select("step").distinct(), allowMissingColumns=True)
+        parsed = parse_snapshots(with_snapshot_text(self._stored(steps))).drop("line")
+        time = F.coalesce(_time_of(F.col("repeat")), "snapshot_ts").alias("snapshot_ts")
+        return lookup(parsed, turns, ["step"], "gauge").select(time, "gauge", "centers", "weights")
+
+
 def report_block(centroids: Column, *title: Column | str) -> Column:
     """A header line and one line per centroid, as one text so that they stay together."""
     header = F.concat_ws(" ", F.lit(REPORT_HEADER), *title)

@@ -123,6 +123,10 @@ class UpsertTable:
             if pending[-1] == step and len(pending) >= self._compact_every:
                 self._versions.commit(step, self.current)
 
+    def last_step(self) -> str:
+        """The name of the newest step, which is empty if there is none. This runs no job."""
+        return max([*self._changes.steps(), *self._versions.steps()], default="")
+
     def current(
         self, before: str = _END, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:

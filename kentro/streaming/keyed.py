@@ -45,14 +45,14 @@ def centroids_table(spark: SparkSession, output_path: str) -> UpsertTable:
 
 def messages_table(spark: SparkSession, output_path: str) -> UpsertTable:
     """The snapshot messages of all models."""
-    # The clock reads all of them far more often than they change, so it gets whole versions.
+    # The clock reads all of them after every change, so it gets whole versions.
     schema = "model_key bigint, message string"
     return UpsertTable(spark, f"{output_path}/messages", schema, compact_every=1)
 
 
-def log_table(spark: SparkSession, output_path: str) -> StepTable:
+def log_table(spark: SparkSession, output_path: str) -> snapshot_log.SnapshotLog:
     """Text files with the snapshots that a job has logged."""
-    return StepTable(spark, f"{output_path}/log", "line string", file_format="text")
+    return snapshot_log.SnapshotLog(spark, f"{output_path}/log")
 
 
 def _start(
@@ -163,27 +163,43 @@ def stream_timed_snapshots(
     output_path: str,
     checkpoint_path: str,
     interval_seconds: int = 1,
+    in_full: bool = False,
 ) -> StreamingQuery:
     """Write the heaviest centers of a running job's models to a ``log``, by the wall clock.
 
     ``run_path`` is the output path of ``stream_messages``. Its current messages are logged at
     every tick, whether or not points have arrived. If writing takes longer than the interval,
     or the job was stopped, the next tick adds a warning that says how many were missed.
+
+    While no model changes, a tick is stored as one line that repeats the last one stored in full.
+    ``log_table`` reads every model's line of every tick back. For readers of the bare files,
+    ``in_full`` stores them all, which takes as much disk again at every tick.
     """
     messages, log = messages_table(spark, run_path), log_table(spark, output_path)
     now, last_tick = F.current_timestamp(), int(max(log.steps(), default=0))
-
-    def lines(n_missed: int) -> DataFrame:
-        snapshots = messages.current().select(snapshot_log.log_line(now, F.col("message")))
+    stored_version = stored_step = ""
+
+    def lines(n_missed: int, is_repeat: bool) -> DataFrame:
+        if is_repeat:
+            repeat = snapshot_log.log_line(now, F.lit(snapshot_log.REPEAT_MESSAGE + stored_step))
+            snapshots = spark.range(1, numPartitions=1).select(repeat)
+        else:
+            snapshots = messages.current().select(snapshot_log.log_line(now, F.col("message")))
         if n_missed > 0:
             warning = snapshot_log.log_line(now, F.lit(f"missed ticks: {n_missed}"), "WARN")
             snapshots = spark.range(1, numPartitions=1).select(warning).union(snapshots)
         return snapshots.toDF("line")
 
     def tick(_batch: DataFrame, _batch_id: int) -> None:
-        nonlocal last_tick
+        nonlocal last_tick, stored_version, stored_step
         due = int(time.time() // interval_seconds)
-        log.commit(step_name(due), lambda: lines(due - 1 - (last_tick or due)))
+        if not log.has(step := step_name(due)):
+            # The version is read before its rows, so a change in between is stored once more.
+            version = messages.last_step()
+            is_repeat = bool(version) and version == stored_version and not in_full
+            log.commit(step, lambda: lines(due - 1 - (last_tick or due), is_repeat))
+            if not is_repeat:
+                stored_version, stored_step = version, step
         last_tick = due
 
     return (

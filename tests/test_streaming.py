@@ -18,6 +18,7 @@ from kentro.operators.snapshots import cluster_rows, recluster
 from kentro.operators.transforms import components
 from kentro.operators.words import frequent_words
 from kentro.queries import streams
+from kentro.sources.snapshot_log import parse_snapshots, with_snapshot_text
 from kentro.sources.steps import step_name
 from kentro.sources.tables import SCHEMAS, read_table
 from kentro.streaming import files, keyed, logs, online_run, scoring, words
@@ -281,6 +282,44 @@ def test_an_idle_clock_logs_or_accounts_for_every_second(spark, tmp_path):
     assert n_missed >= 1 and ticks[4] - ticks[1] <= 4
 
 
+def test_unchanged_snapshots_are_logged_at_every_tick_but_stored_once(spark, tmp_path):
+    folder = str(tmp_path)
+    messages, log = keyed.messages_table(spark, folder), keyed.log_table(spark, folder)
+
+    def change(n_models, weight):
+        message = f"concat(id, '.kms: [[1.0]] [{weight}]') AS message"
+        rows = spark.range(n_models, numPartitions=1).selectExpr("id AS model_key", message)
+        messages.upsert(step_name(weight), lambda: rows)
+
+    def wait_for_ticks(count):
+        last = len(log.steps()) + count
+        while len(log.steps()) < last and not clock.awaitTermination(0.05):
+            pass
+
+    def n_stored():
+        return sum(part.read_text().count(".kms") for part in tmp_path.glob("log/step=*/part-*"))
+
+    assert log.read().isEmpty() and log.snapshots().isEmpty()
+    change(3, weight=1)
+    clock = keyed.stream_timed_snapshots(spark, folder, folder, f"{folder}/clock")
+    wait_for_ticks(3)
+    change(1, weight=2)
+    wait_for_ticks(3)
+    clock.stop()
+    assert n_stored() <= 3 * 3
+    snapshots, parsed = log.snapshots(), parse_snapshots(with_snapshot_text(log.read()))
+    logged = tuples_of(snapshots)
+    assert logged == tuples_of(parsed, *snapshots.columns)
+    assert list(Counter(row[0] for row in logged).values()) == [3] * len(log.steps())
+    assert [row[3] for row in logged[:3] + logged[-3:]] == [[1], [1], [1], [2], [1], [1]]
+
+    n_lines, n_ticks = n_stored(), len(log.steps())
+    clock = keyed.stream_timed_snapshots(spark, folder, folder, f"{folder}/clock", in_full=True)
+    wait_for_ticks(2)
+    clock.stop()
+    assert n_stored() - n_lines == 3 * (len(log.steps()) - n_ticks)
+
+
 def test_plain_log_files_are_followed(spark, tmp_path):
     inbox, output = tmp_path / "logs", str(tmp_path / "output")
     inbox.mkdir()
