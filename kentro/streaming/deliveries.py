@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kentro.sources.folders import Folders
 from kentro.sources.lines import located, numbered
@@ -31,21 +34,47 @@ _DELIVERY_OFFSET = 2**31
 # By default Spark skips a file that is a week older than the newest; late files must count.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "3650d"}
 
+_WATCH_SETTINGS = {
+    # A stream lists its whole folder at every poll. Past this many sub-folders Spark does so with
+    # a task for each, which reports to the driver again and again what has long been handled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+    # At Spark's 4 MiB, every pass over a step of tiny files takes one task per 32 of them.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
+}
+
 
 def step_bytes(spark: SparkSession) -> int:
     """About how much of a backlog one step takes, where the input has no deliveries of its own."""
     return int(spark.conf.get(STEP_BYTES, str(_DEFAULT_STEP_BYTES)))
 
 
+def arriving(spark: SparkSession, read: Callable[[DataStreamReader], DataFrame]) -> DataFrame:
+    """The stream of files that ``read`` opens, whose polls run no tasks however many there are.
+
+    The source gets a session of its own, so that the caller's settings stay as they are and other
+    scans still list in parallel. What the caller has set explicitly also holds for the source.
+    """
+    own, view = spark.newSession(), f"arriving_{uuid.uuid4().hex}"
+    for name, value in {**_WATCH_SETTINGS, **spark.conf.getAll}.items() - own.conf.getAll.items():
+        # A builder may have left settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    read(own.readStream.options(**WATCH_OPTIONS)).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def watch(spark: SparkSession, folder: str, table: str, **options: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the schema declared for ``table``."""
-    return spark.readStream.load(folder, "parquet", SCHEMAS[table], **WATCH_OPTIONS, **options)
+    return arriving(spark, lambda files: files.load(folder, "parquet", SCHEMAS[table], **options))
 
 
 def follow(table: StepTable) -> DataFrame:
     """A stream of the rows of a step table in Parquet, each once its step is complete."""
     Folders(table.spark).create(table.path)
-    return table.spark.readStream.load(table.path, "parquet", table.schema, **WATCH_OPTIONS)
+    return arriving(table.spark, lambda files: files.load(table.path, "parquet", table.schema))
 
 
 def start_steps(
@@ -120,8 +149,8 @@ def start_text_deliveries(
             rows = rows.withColumn("batch_no", F.lit(int(step)))
             handle(f"{step}_{step_name(part)}", int(step), rows)
 
-    text = spark.readStream.options(**WATCH_OPTIONS).text(folder)
-    return start_steps(located(text), checkpoint_path, with_ids)
+    text = arriving(spark, lambda files: located(files.text(folder)))
+    return start_steps(text, checkpoint_path, with_ids)
 
 
 def drain(query: StreamingQuery) -> None:

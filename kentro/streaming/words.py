@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kentro.operators.words import SUMMARY_SCHEMA, updated_summary, word_count
 from kentro.sources.steps import VERSIONS_KEPT, StepTable
-from kentro.streaming.deliveries import WATCH_OPTIONS, LineFormat, start_steps, step_bytes
+from kentro.streaming.deliveries import LineFormat, arriving, start_steps, step_bytes
 
 
 def _watch_lines(spark: SparkSession, folder: str, file_format: LineFormat) -> DataFrame:
-    options = {**WATCH_OPTIONS, "maxBytesPerTrigger": step_bytes(spark)}
-    return spark.readStream.load(folder, file_format, "line string", **options)
+    options = {"maxBytesPerTrigger": step_bytes(spark)}
+    return arriving(spark, lambda files: files.load(folder, file_format, "line string", **options))
 
 
 def updates_table(spark: SparkSession, output_path: str) -> StepTable:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kentro import cli
@@ -23,7 +24,7 @@ from kentro.sources.steps import step_name
 from kentro.sources.tables import SCHEMAS, read_table
 from kentro.streaming import files, keyed, logs, online_run, scoring, words
 from kentro.streaming.clustering import two_stage_cluster_stream
-from kentro.streaming.deliveries import STEP_BYTES, drain
+from kentro.streaming.deliveries import STEP_BYTES, drain, watch
 from kentro.streaming.online_run import OnlineRun, assignments_table, current_models
 from tests import brute_force as brute
 from tests import expected
@@ -198,6 +199,28 @@ def test_text_files_give_the_same_lines_however_they_are_picked_up(spark, tmp_pa
     assert [tuples_of(table.read()) for table in tables] == [wanted, wanted]
 
 
+def test_many_small_folders_do_not_take_a_task_each(spark, tmp_path):
+    n_files, paths, tracker = 300, job_paths(tmp_path), spark.sparkContext.statusTracker()
+    for number in range(1, n_files + 1):
+        arrive(tmp_path / "input" / f"{number:03d}" / "part", f"{number}\n", second=1)
+    own_settings, query = spark.conf.getAll, files.stream_lines(spark, *paths)
+    assert query.id in [running.id for running in spark.streams.active]
+    run_once(lambda: query)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files / 10
+    lines = tuples_of(files.lines_table(spark, paths[1]).read(), "line_id", "line")
+    assert lines == [(number, str(number)) for number in range(1, n_files + 1)]
+    assert spark.conf.getAll == own_settings and SparkSession.builder.getOrCreate() is spark
+
+
+def test_a_session_that_was_built_with_application_settings_can_watch(spark, tmp_path):
+    options = {"spark.task.maxFailures": "7"}
+    built = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    points = watch(built, str(tmp_path), "points")
+    assert points.isStreaming and points.sparkSession is built
+
+
 def test_lines_are_numbered_once_across_a_failure(spark, tmp_path):
     paths = job_paths(tmp_path)
     arrive(tmp_path / "input" / "b", "one\ntwo\n", second=1)
