@@ -12,7 +12,7 @@ from kentro.functions.vectors import is_valid
 from kentro.kernels.lloyd import MAX_ITERATIONS, Stopping
 from kentro.operators.centroids import Init, lloyd_seeds
 from kentro.operators.learning import MIN_GAIN, label_vectors, learn_centroids
-from kentro.operators.lloyd import LloydFit, lloyd
+from kentro.operators.lloyd import ROOM_TO_ITERATE, LloydFit, lloyd
 from kentro.operators.models import centers_with_weights
 from kentro.operators.nearest import nearest_centroid
 from kentro.operators.online import STAGE_COLUMNS, cluster_online, online_rule
@@ -126,7 +126,7 @@ def lloyd_files(
     """Run Lloyd's algorithm on all points of vector files; write ``centroids`` and ``history``."""
     stopping = Stopping(max_iterations, tolerance)
     points = load_points(spark, input_path, on_malformed, f"{output_path}/quarantine")
-    groups = by_model(points, drop_copies=False)
+    groups = by_model(points, drop_copies=False, room=ROOM_TO_ITERATE)
     fit = lloyd(groups, lloyd_seeds(groups, k, init), stopping).stored()
     side_by_side(
         spark,

@@ -32,7 +32,19 @@ from kentro.operators.points import Points, by_model
 from kentro.plans.lineage import materialize, materialize_and_measure
 from kentro.plans.sizing import Limits, row_bytes
 from kentro.plans.skew import GROUP_BYTES, Groups
-from kentro.plans.tasks import Kernel, empty_table, from_blocks, map_groups, pack_blocks, to_block
+from kentro.plans.tasks import (
+    Kernel,
+    empty_table,
+    from_blocks,
+    in_portions,
+    map_groups,
+    pack_blocks,
+    to_block,
+)
+
+# A task that iterates holds its points this many times: as they came, padded, and in exact parts.
+# Pass it as the ``room`` of ``by_model`` when measuring points for :func:`lloyd`.
+ROOM_TO_ITERATE = 4
 
 # One row per model: its clusters, and one entry per iteration so far.
 _FIT = (
@@ -208,8 +220,12 @@ def _full_pass(least_share: float, blocks: pa.RecordBatch, fit: pa.RecordBatch)
     """Report on some blocks of a model, unless it has finished, and leave its border undecided."""
     if not fit.num_rows:
         return fit
-    rows, share = from_blocks(blocks["block"]), max(fit["budget"][0].as_py(), least_share)
-    return _Report.on(rows, fit, int(share * len(rows))).as_row(blocks)
+    share = max(fit["budget"][0].as_py(), least_share)
+    reports = [
+        _Report.on(rows, fit, int(share * len(rows))).as_row(blocks)
+        for rows in in_portions(blocks["block"])
+    ]
+    return reports[0] if len(reports) == 1 else _merge(pa.concat_batches(reports))
 
 
 def _border_pass(reports: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch:
@@ -247,9 +263,9 @@ def _fit_reported(
     )
 
 
-def _few_per_model(groups: Groups, reports: DataFrame) -> DataFrame:
-    """Merge the n reports of a very large model into about the square root of n."""
-    task_loads = groups.largest_bytes // groups.task_bytes
+def _few_per_model(groups: Groups, reports: DataFrame, share: float) -> DataFrame:
+    """Merge the n reports on a ``share`` of a very large model into about the square root of n."""
+    task_loads = int(share * groups.largest_bytes) // groups.task_bytes
     if task_loads <= _MAX_UNMERGED_TASKS:
         return reports
     sharded = reports.withColumn("shard", F.pmod(F.xxhash64("point_id"), math.isqrt(task_loads)))
@@ -274,18 +290,24 @@ def _fit_heavy(groups: Groups, fits: DataFrame, stopping: Stopping) -> DataFrame
     def report(rows: DataFrame, kernel: Kernel) -> DataFrame:
         return groups.map_heavy(rows, kernel, report_schema, running, state["n_bytes"])
 
-    most_task_bytes = Limits.of(groups.spark).max_task_bytes
-    blocks = pack_blocks(groups.heavy, groups.keys, "point_id").persist()
+    limits, task_loads = Limits.of(groups.spark), math.ceil(groups.heavy_bytes / groups.task_bytes)
+    border_tasks = max(limits.cores, math.ceil(task_loads * _BORDER_SHARE))
+    blocks = pack_blocks(groups.heavy, groups.keys, "point_id")
+    if groups.heavy_bytes > limits.max_task_bytes:
+        # A partition of blocks reaches Python in one piece, and the input's may be of any size.
+        blocks = blocks.repartition(max(limits.cores, task_loads))
+    blocks = blocks.persist()
     try:
         while state["n_bytes"]:
-            if groups.largest_bytes * _BORDER_SHARE <= most_task_bytes:
-                reports = report(blocks, partial(_full_pass, 0))
+            if groups.largest_bytes * _BORDER_SHARE <= limits.max_task_bytes:
+                reports = _few_per_model(groups, report(blocks, partial(_full_pass, 0)), 1)
             else:
                 if not state.get("borders_hold"):
                     # A cache would not do: a border that is computed again may be cut elsewhere.
                     borders = materialize(report(blocks, partial(_full_pass, _BORDER_SHARE)))
-                reports = report(borders, _border_pass)
-            fits = groups.map_reduced(_few_per_model(groups, reports), advance, fit_schema, running)
+                reports = report(borders.coalesce(border_tasks), _border_pass)
+                reports = _few_per_model(groups, reports, _BORDER_SHARE)
+            fits = groups.map_reduced(reports, advance, fit_schema, running)
             fits, state = materialize_and_measure(fits, **measures)
             finished.append(fits.where("finished"))
             running = fits.where("NOT finished")
@@ -301,7 +323,7 @@ def lloyd(points: Points, seeds: DataFrame, stopping: Stopping = Stopping()) ->
     A tie goes to the lowest cluster id, and an empty cluster keeps its centroid. If the points
     have a ``weight`` column, of whole numbers from 1 up, each counts that many times.
     """
-    groups = by_model(points)
+    groups = by_model(points, room=ROOM_TO_ITERATE)
     start = collect_in_order("centroid", "cluster_id").alias("centroids")
     fits = (
         seeds.groupBy("model_key")
@@ -334,4 +356,5 @@ def refine_weighted(centers: DataFrame, k: int, stopping: Stopping = Stopping())
     seeds = top_centers(weighed, k).selectExpr(
         "model_key", "rank - 1 AS cluster_id", "center AS centroid"
     )
-    return lloyd(by_model(centers_as_points(weighed, "weight"), drop_copies=False), seeds, stopping)
+    groups = by_model(centers_as_points(weighed, "weight"), drop_copies=False, room=ROOM_TO_ITERATE)
+    return lloyd(groups, seeds, stopping)

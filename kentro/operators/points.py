@@ -59,15 +59,16 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.dropDuplicates(["point_id", "model_key"])
 
 
-def by_model(points: Points, drop_copies: bool = True) -> Groups:
+def by_model(points: Points, drop_copies: bool = True, room: int = 1) -> Groups:
     """Measure the models of valid points, which several operators may then share.
 
     Rows of a model that have the same ``point_id`` count once. If the ids are known to be
-    unique, ``drop_copies=False`` spares large models the shuffle that this takes.
+    unique, ``drop_copies=False`` spares large models the shuffle that this takes. A model goes to
+    a single task only if it fits there ``room`` times over.
     """
     if isinstance(points, Groups):
         return points
-    return split_groups(points, ["model_key"], "point_id", drop_copies)
+    return split_groups(points, ["model_key"], "point_id", drop_copies, room)
 
 
 def renumbered(points: DataFrame, order: Sequence[str]) -> DataFrame:

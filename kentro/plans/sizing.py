@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,11 @@ class Limits:
         cores = spark.sparkContext.defaultParallelism
         return cls(*sizes, cores, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
+    def with_room_for(self, copies: int) -> Limits:
+        """The limits for tasks that hold their rows several times over while they work on them."""
+        most = min(max(self.max_task_bytes // copies, self.min_task_bytes), self.max_task_bytes)
+        return replace(self, max_task_bytes=most)
+
     def task_bytes(self, total_bytes: int) -> int:
         """The largest group that one task takes whole: a core's fair share, within the limits."""
         return min(max(total_bytes // self.cores, self.min_task_bytes), self.max_task_bytes)

@@ -40,7 +40,8 @@ class Groups:
     only in the shuffle that brings each group together.
 
     A group is heavy above ``task_bytes``. There are ``n_heavy`` of those, listed in
-    ``heavy_sizes``, with ``largest_bytes`` at most. A shuffle of the table has ``tasks`` parts.
+    ``heavy_sizes``, with ``largest_bytes`` at most and ``heavy_bytes`` in all. A shuffle of the
+    table has ``tasks`` parts.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class Groups:
     schema: StructType
     task_bytes: int
     largest_bytes: int
+    heavy_bytes: int
     n_heavy: int
     tasks: int
     light: DataFrame | None
@@ -201,15 +203,15 @@ def _measure(rows: DataFrame, keys: Sequence[str], limits: Limits) -> _Sizes:
 
 
 def split_groups(
-    rows: DataFrame, keys: Sequence[str], row_id: str, drop_copies: bool = False
+    rows: DataFrame, keys: Sequence[str], row_id: str, drop_copies: bool = False, room: int = 1
 ) -> Groups:
     """Measure the groups of ``rows`` and divide them by size.
 
     ``row_id`` tells the rows of a group apart. With ``drop_copies``, rows that share it count
     once. Copies are part of the measured size, so a flood of them makes its group heavy and is
-    combined before it is shuffled.
+    combined before it is shuffled. A light group fits a task ``room`` times over.
     """
-    limits = Limits.of(rows.sparkSession)
+    limits = Limits.of(rows.sparkSession).with_room_for(room)
     sizes = _measure(rows, keys, limits)
     if not sizes.heavy_bytes:
         light, heavy = rows, None
@@ -228,6 +230,7 @@ def split_groups(
         schema=rows.schema,
         task_bytes=limits.task_bytes(sizes.total_bytes),
         largest_bytes=sizes.largest_bytes,
+        heavy_bytes=sizes.heavy_bytes,
         n_heavy=sizes.n_heavy,
         tasks=limits.tasks(sizes.total_bytes),
         light=light,

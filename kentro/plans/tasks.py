@@ -24,6 +24,8 @@ Kernel = Callable[..., pa.RecordBatch]
 
 _SIDE = "_side"
 _OUTPUT_BATCH_ROWS = 4096
+# About how much a task unpacks, or holds back as output, at a time.
+_PORTION_BYTES = 4 << 20
 
 
 def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -41,13 +43,13 @@ def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, p
 
 def _gathered(results: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Merge many small results into batches of a useful size and of the declared types."""
-    held, n_rows = [], 0
+    held, n_rows, n_bytes = [], 0, 0
     for result in filter(len, results):
         held.append(result)
-        n_rows += result.num_rows
-        if n_rows >= _OUTPUT_BATCH_ROWS:
+        n_rows, n_bytes = n_rows + result.num_rows, n_bytes + result.nbytes
+        if n_rows >= _OUTPUT_BATCH_ROWS or n_bytes >= _PORTION_BYTES:
             yield pa.concat_batches(held).select(schema.names).cast(schema)
-            held, n_rows = [], 0
+            held, n_rows, n_bytes = [], 0, 0
     if held:
         yield pa.concat_batches(held).select(schema.names).cast(schema)
 
@@ -167,6 +169,13 @@ def from_blocks(blocks: pa.BinaryArray) -> pa.RecordBatch:
     return pa.concat_batches([stream.read_next_batch() for stream in streams])
 
 
+def in_portions(blocks: pa.BinaryArray) -> Iterator[pa.RecordBatch]:
+    """The rows in a column of blocks, unpacked a few megabytes at a time."""
+    n_portions = min(len(blocks), 1 + blocks.nbytes // _PORTION_BYTES)
+    for first in range(n_portions):
+        yield from_blocks(blocks[first::n_portions])
+
+
 def without_copies(batch: pa.RecordBatch, row_id: str) -> pa.RecordBatch:
     """The first row of each id in a batch, in their order."""
     _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)

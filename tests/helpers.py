@@ -1,6 +1,7 @@
 """Comparing rows, reading tables without Spark, and making small data take the large routes."""
 
 import math
+import tracemalloc
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -108,5 +109,14 @@ def assert_same_rows(actual, expected):
         assert all(_is_close(got[name], wanted[name]) for name in names), f"{got} != {wanted}"
 
 
+def with_peak_bytes(work):
+    """The result of ``work``, and the most memory that Python and NumPy held for it at a time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
