@@ -22,6 +22,8 @@ _CELLS_PER_CALL = 1000
 # A few very long vectors must not make all others expensive, so each is padded only within its
 # class of lengths. These are the upper ends of the classes.
 _LENGTH_CLASSES = np.array([16, 128, 1024])
+# Vectors that fill more cells than this when padded are padded piece by piece, and not kept so.
+_PADDED_CELLS = 1 << 20
 # A generous bound on the relative rounding error that each component adds to an estimate.
 _ROUNDING = 1e-14
 # Below this, doubles lose digits, so a relative bound no longer holds.
@@ -58,14 +60,30 @@ class Vectors:
         components = self.values.take(self.starts + places, mode="clip")
         return np.where(places < self.lengths, components, 0.0).T
 
+    def _rows_by_length(self) -> list[np.ndarray]:
+        classes = _LENGTH_CLASSES.searchsorted(self.lengths)
+        return [(classes == each).nonzero()[0] for each in np.bincount(classes).nonzero()[0]]
+
     def by_length(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each class of lengths, the rows that are in it and their vectors as a matrix."""
         if self._classes is None:
-            classes = _LENGTH_CLASSES.searchsorted(self.lengths)
-            members = ((classes == each).nonzero()[0] for each in np.bincount(classes).nonzero()[0])
-            self._classes = [(rows, self[rows].padded()) for rows in members]
+            self._classes = [(rows, self[rows].padded()) for rows in self._rows_by_length()]
         return self._classes
 
+    def in_pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like :meth:`by_length`, but a large class comes in several matrices of bounded size."""
+        if self._classes is not None or len(self) * self.width <= _PADDED_CELLS:
+            yield from self.by_length()
+            return
+        classes = [(rows, int(self.lengths[rows].max())) for rows in self._rows_by_length()]
+        if sum(len(rows) * width for rows, width in classes) <= _PADDED_CELLS:
+            yield from self.by_length()
+            return
+        for rows, width in classes:
+            step = max(1, 2 * _BLOCK_CELLS // max(width, 1))
+            for piece in np.split(rows, range(step, len(rows), step)):
+                yield piece, self[piece].padded(width)
+
 
 def widened(matrix: np.ndarray, width: int) -> np.ndarray:
     """``matrix`` with zeros appended until it has at least ``width`` columns."""
@@ -112,7 +130,7 @@ class Estimates(NamedTuple):
 def estimates(points: Vectors, centers: np.ndarray) -> Iterator[Estimates]:
     """Estimate the distances from ``points`` to all rows of ``centers``, a block at a time."""
     step = max(1, _BLOCK_CELLS // len(centers))
-    for rows, matrix in points.by_length():
+    for rows, matrix in points.in_pieces():
         width = matrix.shape[1]
         # Seen from one of the centers, the vectors are short and so is the error.
         moved = widened(centers, width).copy()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kentro.kernels.online import Rule
 from kentro.operators.centroids import lloyd_seeds
-from kentro.operators.lloyd import lloyd
+from kentro.operators.lloyd import ROOM_TO_ITERATE, lloyd
 from kentro.operators.models import centers_with_weights, opened_centers
 from kentro.operators.nearest import center_separation, nearest_center, nearest_centroid
 from kentro.operators.online import cluster_online, online_rule
@@ -133,7 +133,7 @@ def refined_versus_full(points: Points, rule: Rule, k: int) -> DataFrame:
     ``refined_error`` is that of one online pass whose heaviest centers are then reclustered, and
     ``lloyd_error`` that of Lloyd's algorithm on all points.
     """
-    groups = by_model(points).for_many_passes()
+    groups = by_model(points, room=ROOM_TO_ITERATE).for_many_passes()
 
     def refined() -> DataFrame:
         snapshots = take_snapshots(centers_with_weights(cluster_online(groups, rule)))

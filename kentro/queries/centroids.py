@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kentro.jobs import centroids as jobs
 from kentro.operators import centroids, evaluation
-from kentro.operators.lloyd import lloyd, refine_weighted
+from kentro.operators.lloyd import ROOM_TO_ITERATE, lloyd, refine_weighted
 from kentro.operators.online import online_rule
 from kentro.operators.points import by_model
 from kentro.operators.transforms import components
@@ -116,7 +116,7 @@ def lloyd_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lloyd_kmeans_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids that Lloyd's algorithm finds for each model's points, by component."""
-    points = by_model(keyed_points(spark, data_dir)).for_many_passes()
+    points = by_model(keyed_points(spark, data_dir), room=ROOM_TO_ITERATE).for_many_passes()
     fit = lloyd(points, centroids.lloyd_seeds(points, K, "spread"))
     return components(fit.centroids().drop("weight"), "centroid")
 

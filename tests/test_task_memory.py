@@ -5,11 +5,13 @@ import pyarrow as pa
 import pytest
 
 from kentro.jobs.centroids import lloyd_files
-from kentro.kernels.vectors import to_column
+from kentro.kernels.vectors import Vectors, nearest, to_column
 from kentro.operators import lloyd
+from kentro.operators.evaluation import refined_versus_full
+from kentro.operators.online import online_rule
 from kentro.plans.sizing import MAX_TASK_BYTES, MIN_TASK_BYTES
 from kentro.plans.tasks import to_block
-from tests.helpers import settings, with_peak_bytes
+from tests.helpers import settings, tuples_of, with_peak_bytes
 
 TASK_LIMIT = 16_000
 
@@ -63,3 +65,22 @@ def test_vector_files_leave_a_task_room_to_iterate(spark, tmp_path, iterated_byt
     fit = lloyd_files(spark, 1, str(tmp_path / "vectors"), str(tmp_path / "output"))
     assert fit.centroids().first().centroid == [2]
     assert iterated_bytes == [TASK_LIMIT // 4]
+
+
+def test_one_longer_vector_does_not_pad_a_whole_model_at_once():
+    lengths = np.append(np.ones(400_000, dtype=np.int64), 16)
+    vectors = Vectors(np.arange(lengths.sum()) % 10.0, np.arange(len(lengths)), lengths)
+    (index, distance), peak = with_peak_bytes(lambda: nearest(vectors, np.array([[0.0], [9.0]])))
+    places = vectors.values[:400_000]
+    assert (index[:-1] == (places > 4)).all()
+    assert (distance[:-1] == np.minimum(places, 9 - places)).all()
+    assert peak < 8 * 16 * len(vectors) / 2
+
+
+def test_comparing_both_routes_leaves_a_task_room_to_iterate(spark, iterated_bytes):
+    points = spark.range(2000).selectExpr(
+        "id div 50 AS model_key", "id AS point_id", "array(id % 2 * 2d) AS features"
+    )
+    errors = refined_versus_full(points, online_rule(), 1)
+    assert tuples_of(errors) == [(key, 50, 50, 50) for key in range(40)]
+    assert iterated_bytes == [TASK_LIMIT // 4]
