@@ -10,6 +10,7 @@ grows with the logarithm of the number of centers, and the error bound holds for
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +26,29 @@ from kentro.plans.skew import as_one_model
 
 _LEAF_CENTERS = 256
 _MAX_FAN_OUT = 256
+# A point may go to every sub-cell, so its copies are made about this many components at a time.
+_SENT_COMPONENTS = 1 << 17
 
 
-def _sub_cells(rows: pa.RecordBatch, pivots: pa.RecordBatch) -> pa.RecordBatch:
+def _sub_cells(rows: pa.RecordBatch, pivots: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Send each point to its nearest pivot's cell, and to all that may hold a center in reach."""
     vectors = Vectors.of(pivots["center"])
     matrix, radii, reach = vectors.padded(), pivots["radius"].to_numpy(), rows["reach"].to_numpy()
     apart = np.empty((len(pivots), len(pivots)))
     for some, _, squares, slack in estimates(vectors, matrix):
         apart[some] = np.sqrt(np.abs(squares) + slack[:, None] + np.finfo(float).tiny)
-    points, cells = [], []
-    for some, _, squares, slack in estimates(Vectors.of(rows["features"]), matrix):
+    rows, features = rows.drop_columns("model_key"), Vectors.of(rows["features"])
+    for some, _, squares, slack in estimates(features, matrix):
         home = squares.argmin(axis=1)
         # A cell lies within its radius, and beyond the plane halfway between the two pivots.
         point, cell = np.nonzero(squares - slack[:, None] < np.square(radii + reach[some, None]))
         lead = squares[point, cell] - squares[point, home[point]] - 2 * slack[point]
         to_plane = lead.clip(0) / (2 * apart[home[point], cell])
         other = (to_plane < reach[some[point]]) & (cell != home[point])
-        points += [some, some[point[other]]]
-        cells += [home, cell[other]]
-    sent = rows.drop_columns("model_key").take(np.concatenate(points))
-    return sent.append_column("model_key", pivots["center_id"].take(np.concatenate(cells)))
+        visits = np.hstack([[some, home], [some[point[other]], cell[other]]])
+        batch_no = np.cumsum(features.lengths[visits[0]]) // _SENT_COMPONENTS
+        for points, cells in np.hsplit(visits, np.flatnonzero(np.diff(batch_no)) + 1):
+            yield rows.take(points).append_column("model_key", pivots["center_id"].take(cells))
 
 
 def _build_tree(pool: DataFrame, leaf_centers: int) -> tuple[list[DataFrame], DataFrame]:

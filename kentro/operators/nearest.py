@@ -28,6 +28,27 @@ Visibility = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 
 _FIRST_ID, _LAST_ID = -(2**63), 2**63 - 1
 
+# How many cells of padded centers a task holds at a time. One long center widens all beside it.
+_CENTER_CELLS = 1 << 18
+
+
+def _nearest_of_many(
+    points: Vectors, centers: Vectors, visible: Callable[[slice, np.ndarray], np.ndarray] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nearest``, but padding only a stretch of the centers at a time."""
+    step = max(1, _CENTER_CELLS // max(centers.width, 1))
+
+    def among(start: int) -> tuple[np.ndarray, np.ndarray]:
+        stretch = slice(start, start + step)
+        return nearest(points, centers[stretch].padded(), visible and partial(visible, stretch))
+
+    index, distance = among(0)
+    for start in range(step, len(centers), step):
+        rival, gap = among(start)
+        wins = (gap < distance) | np.isnan(distance)
+        index[wins], distance[wins] = start + rival[wins], gap[wins]
+    return index, distance
+
 
 def _match(
     carry: Sequence[str], may_use: Visibility | None, rows: pa.RecordBatch, centers: pa.RecordBatch
@@ -36,11 +57,11 @@ def _match(
         chosen = {name: pa.nulls(len(rows), centers[name].type) for name in carry}
         return with_columns(rows, **chosen, distance=pa.nulls(len(rows), pa.float64()))
     by_id = np.argsort(centers["center_id"].to_numpy())
-    ids = rows["point_id"].to_numpy()
-    index, distance = nearest(
+    ids, in_order = rows["point_id"].to_numpy(), may_use and centers.take(by_id)
+    index, distance = _nearest_of_many(
         Vectors.of(rows["features"]),
-        Vectors.of(centers["center"])[by_id].padded(),
-        may_use and (lambda some: may_use(ids[some, None], centers)[:, by_id]),
+        Vectors.of(centers["center"])[by_id],
+        may_use and (lambda stretch, some: may_use(ids[some, None], in_order[stretch])),
     )
     unmatched = np.isnan(distance)
     winners = pa.array(by_id[index], mask=unmatched)

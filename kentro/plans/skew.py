@@ -19,7 +19,15 @@ from pyspark.sql.types import StructType
 
 from kentro.plans.lineage import materialize, with_column_once
 from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes, table_bytes
-from kentro.plans.tasks import Kernel, extended, map_groups, map_with_broadcast, without_copies
+from kentro.plans.tasks import (
+    Kernel,
+    SliceKernel,
+    extended,
+    map_groups,
+    map_slices,
+    map_with_broadcast,
+    without_copies,
+)
 
 GROUP_BYTES = "_group_bytes"
 _SALT = "_salt"
@@ -133,7 +141,7 @@ class Groups:
     def map_heavy(
         self,
         rows: DataFrame,
-        kernel: Kernel,
+        kernel: SliceKernel,
         schema: StructType,
         side: DataFrame,
         side_bytes: int | None = None,
@@ -147,7 +155,7 @@ class Groups:
         if side_bytes <= Limits.of(self.spark).broadcast_bytes:
             return map_with_broadcast(rows, self.keys, kernel, schema, side)
         rows, side = self.salted(rows, side)
-        return map_groups(rows, [*self.keys, _SALT], self.row_id, kernel, schema, self.tasks, side)
+        return map_slices(rows, [*self.keys, _SALT], self.row_id, kernel, schema, self.tasks, side)
 
     def map_reduced(
         self,
@@ -161,10 +169,11 @@ class Groups:
         tasks = min(self.tasks, self.n_heavy)
         return map_groups(rows, self.keys, self.row_id, kernel, schema, tasks, side, derived)
 
-    def map_rows(self, kernel: Kernel, schema: StructType, side: DataFrame) -> DataFrame:
-        """Call a kernel that treats each row by itself on all groups."""
+    def map_rows(self, kernel: SliceKernel, schema: StructType, side: DataFrame) -> DataFrame:
+        """Call a kernel that treats each row by itself on all groups, a slice at a time."""
+        shuffle = {"tasks": self.tasks, "side": side, "drop_copies": self.drop_copies}
         return self.combine(
-            lambda: self.map_light(kernel, schema, side),
+            lambda: map_slices(self.light, self.keys, self.row_id, kernel, schema, **shuffle),
             lambda: self.map_heavy(self.heavy, kernel, schema, self.of_heavy(side)),
         )
 

@@ -21,6 +21,8 @@ from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 # Takes a group's rows, then its side rows if there is a side table.
 Kernel = Callable[..., pa.RecordBatch]
+# The same for any slice of a group. One that multiplies its rows yields them in several batches.
+SliceKernel = Callable[..., pa.RecordBatch | Iterator[pa.RecordBatch]]
 
 _SIDE = "_side"
 _OUTPUT_BATCH_ROWS = 4096
@@ -116,8 +118,55 @@ def map_groups(
     )
 
 
+def _as_batches(result: pa.RecordBatch | Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    return [result] if isinstance(result, pa.RecordBatch) else result
+
+
+def map_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    kernel: SliceKernel,
+    schema: StructType,
+    tasks: int,
+    side: DataFrame,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Call ``kernel`` on slices of each key's rows, with all of its side rows, in one shuffle.
+
+    The side rows come first and the others stream past them, so no group is ever held whole. With
+    ``drop_copies``, rows of a group that share their ``row_id`` count once.
+    """
+    keys, arrow_schema = list(keys), to_arrow_schema(schema)
+
+    def of_group(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides, last_id = [], None
+        for part in parts:
+            leading = pa.RecordBatch.from_struct_array(part[_SIDE].flatten())
+            if leading or not sides:
+                sides.append(leading)
+            part = part.slice(len(leading)).drop_columns(_SIDE)
+            if part and drop_copies:
+                part = without_copies(part, row_id)
+                part, last_id = part.slice(int(part[row_id][0] == last_id)), part[row_id][-1]
+            if part:
+                sides = [pa.concat_batches(sides)] if len(sides) > 1 else sides
+                yield from _as_batches(kernel(part, sides[0]))
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _runs(batch, keys))
+        for _, members in groupby(runs, itemgetter(0)):
+            yield from of_group(part for _, part in members)
+
+    return (
+        _shuffled(_with_side_rows(rows, side, keys), keys, tasks)
+        .sortWithinPartitions(*keys, F.size(_SIDE).desc(), row_id)
+        .mapInArrow(lambda batches: _gathered(results(batches), arrow_schema), schema)
+    )
+
+
 def map_with_broadcast(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType, side: DataFrame
+    rows: DataFrame, keys: Sequence[str], kernel: SliceKernel, schema: StructType, side: DataFrame
 ) -> DataFrame:
     """Call ``kernel`` on slices of each key's rows where they lie, without a shuffle.
 
@@ -132,7 +181,7 @@ def map_with_broadcast(
         by_key, nothing = dict(_runs(shared.value, keys)), shared.value.slice(0, 0)
         for batch in batches:
             for key, part in _runs(batch, keys):
-                yield kernel(part, by_key.get(key, nothing))
+                yield from _as_batches(kernel(part, by_key.get(key, nothing)))
 
     return rows.sortWithinPartitions(*keys).mapInArrow(
         lambda batches: _gathered(results(batches), arrow_schema), schema

@@ -3,12 +3,16 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from kentro.jobs.centroids import lloyd_files
 from kentro.kernels.vectors import Vectors, nearest, to_column
 from kentro.operators import lloyd
+from kentro.operators.approx_nearest import _sub_cells
 from kentro.operators.evaluation import refined_versus_full
+from kentro.operators.nearest import _is_another, _match
 from kentro.operators.online import online_rule
+from kentro.operators.points import by_model
 from kentro.plans.sizing import MAX_TASK_BYTES, MIN_TASK_BYTES
 from kentro.plans.tasks import to_block
 from tests.helpers import settings, tuples_of, with_peak_bytes
@@ -84,3 +88,40 @@ def test_comparing_both_routes_leaves_a_task_room_to_iterate(spark, iterated_byt
     errors = refined_versus_full(points, online_rule(), 1)
     assert tuples_of(errors) == [(key, 50, 50, 50) for key in range(40)]
     assert iterated_bytes == [TASK_LIMIT // 4]
+
+
+def test_the_rows_of_a_light_model_stream_past_its_side_rows(spark):
+    def sizes(rows, side):
+        n_rows, n_side = [len(rows)] * len(rows), [len(side)] * len(rows)
+        return pa.record_batch({"id": rows["point_id"], "n_side": n_side, "n_rows": n_rows})
+
+    thrice = spark.range(1500).selectExpr("id div 1200 AS model_key", "id div 3 AS point_id")
+    side = spark.range(250).selectExpr("id div 1000 AS model_key", "id AS center_id")
+    schema = StructType.fromDDL("id bigint, n_side bigint, n_rows bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        calls = tuples_of(by_model(thrice).map_rows(sizes, schema, side))
+    assert [call[:2] for call in calls] == [(i, 250 if i < 400 else 0) for i in range(500)]
+    assert max(call[2] for call in calls) <= 100
+
+
+@pytest.mark.parametrize(("may_use", "winners"), [(None, [0, 9000]), (_is_another, [10_000, 9000])])
+def test_one_long_center_does_not_pad_all_others_at_once(may_use, winners):
+    vectors = [[float(i % 10_000)] for i in range(20_000)] + [[-5.0] * 400]
+    centers = pa.record_batch({"center_id": np.arange(len(vectors)), "center": vectors})[::-1]
+    points = points_of(pa.array([[0.25], [9000.25]]))
+    matched, peak = with_peak_bytes(lambda: _match(["center_id"], may_use, points, centers))
+    assert matched["center_id"].to_pylist() == winners
+    assert matched["distance"].to_pylist() == [0.25, 0.25]
+    assert peak < 8 * 400 * len(vectors) / 4
+
+
+def test_points_that_visit_every_cell_are_copied_a_few_at_a_time():
+    rng, cells = np.random.default_rng(2), np.arange(100)
+    points = points_of(vectors_of(rng.random((200, 300))))
+    points = points.append_column("reach", pa.repeat(1e6, 200))
+    centers = vectors_of(rng.random((100, 2)))
+    pivots = pa.record_batch({"center_id": cells, "center": centers, "radius": cells + 1.0})
+    batches = list(_sub_cells(points, pivots))
+    visits = pa.concat_batches(batches).select(["point_id", "model_key"]).to_pydict()
+    assert sorted(zip(*visits.values())) == [(i, cell) for i in range(200) for cell in range(100)]
+    assert max(batch.nbytes for batch in batches) < 2 << 20
