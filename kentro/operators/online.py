@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from kentro.functions.draws import DEFAULT_SEED, uniform_draw
 from kentro.kernels import online as kernels
 from kentro.kernels.online import ROLES, SAVED_MATCH, Rule
+from kentro.kernels.small_models import cluster_in_step
 from kentro.operators.large_models import set_large_models_aside
 from kentro.operators.points import Points, by_model, renumbered
 from kentro.plans.lineage import materialize
@@ -235,7 +236,9 @@ def cluster_online(
     }
 
     def light() -> DataFrame:
-        return groups.map_light(partial(kernels.cluster, rule), outcome, history, rule_inputs)
+        is_plain = not rule.screened and SAVED_MATCH[0] not in groups.schema.names
+        each, joint = partial(kernels.cluster, rule), partial(cluster_in_step, rule)
+        return groups.map_light(each, outcome, history, rule_inputs, joint if is_plain else None)
 
     def heavy() -> DataFrame:
         rows = groups.for_many_passes().heavy

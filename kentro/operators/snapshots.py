@@ -22,13 +22,12 @@ _CLUSTERS = "array<struct<centroid: array<double>, n_members: bigint, weight: bi
 
 def take_snapshots(centers: DataFrame, count: int = TOP_CENTERS) -> DataFrame:
     """One row per model: its ``count`` heaviest ``centers`` and ``weights``, lightest first."""
+    listed = collect_in_order(F.struct("center", "weight"), -F.col("rank")).alias("listed")
     return (
         top_centers(centers, count)
         .groupBy("model_key")
-        .agg(
-            collect_in_order("center", "center_no").alias("centers"),
-            collect_in_order("weight", "center_no").alias("weights"),
-        )
+        .agg(listed)
+        .selectExpr("model_key", "listed.center AS centers", "listed.weight AS weights")
         # Snapshots are small but costly to process, so Spark should not merge their partitions.
         .repartition(Limits.of(centers.sparkSession).shuffle_partitions)
     )

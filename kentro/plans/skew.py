@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from kentro.plans.lineage import materialize, with_column_once
 from kentro.plans.sizing import Limits, collect_if_few, fits_broadcast, row_bytes, table_bytes
 from kentro.plans.tasks import (
+    JointKernel,
     Kernel,
     SliceKernel,
     extended,
@@ -128,15 +130,24 @@ class Groups:
         schema: StructType,
         side: DataFrame | None = None,
         derived: Mapping[str, Column] | None = None,
+        joint: JointKernel | None = None,
     ) -> DataFrame:
-        """Call ``kernel`` on each whole light group, in ``row_id`` order."""
+        """Call ``kernel`` on each whole light group, in ``row_id`` order; see ``map_groups``."""
         row_id = self.row_id
 
         def once_each(rows, *side_rows):
             return kernel(without_copies(rows, row_id), *side_rows)
 
+        def once_each_jointly(rows, owners, *side_rows):
+            ids = rows[row_id].to_numpy()
+            is_first = np.append(True, (ids[1:] != ids[:-1]) | (owners[1:] != owners[:-1]))
+            return joint(rows.filter(is_first), owners[is_first], *side_rows)
+
         run = once_each if self.drop_copies else kernel
-        return map_groups(self.light, self.keys, row_id, run, schema, self.tasks, side, derived)
+        run_jointly = once_each_jointly if joint and self.drop_copies else joint
+        return map_groups(
+            self.light, self.keys, row_id, run, schema, self.tasks, side, derived, run_jointly
+        )
 
     def map_heavy(
         self,

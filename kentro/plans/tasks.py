@@ -23,26 +23,72 @@ from pyspark.sql.types import ArrayType, IntegralType, StructType
 Kernel = Callable[..., pa.RecordBatch]
 # The same for any slice of a group. One that multiplies its rows yields them in several batches.
 SliceKernel = Callable[..., pa.RecordBatch | Iterator[pa.RecordBatch]]
+# Takes the rows of several groups and the number of each row's group, from 0; then likewise their
+# side rows. Returns what a kernel would for some of the groups, and which ones those are.
+JointKernel = Callable[..., tuple[pa.RecordBatch, np.ndarray]]
 
 _SIDE = "_side"
+# A group of up to this many rows and side rows is offered to a joint kernel.
+_SMALL_GROUP_ROWS = 512
 _OUTPUT_BATCH_ROWS = 4096
 # About how much a task unpacks, or holds back as output, at a time.
 _PORTION_BYTES = 4 << 20
 
 
+def _starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """The first row, and every row whose keys differ from those before it."""
+    changed = np.zeros(batch.num_rows - 1, dtype=bool)
+    for key in keys:
+        changed |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    return [0, *(np.flatnonzero(changed) + 1).tolist()]
+
+
 def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut a batch wherever its keys change."""
     if not batch.num_rows:
         return
-    changed = np.zeros(batch.num_rows - 1, dtype=bool)
-    for key in keys:
-        changed |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
-    starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+    starts = _starts(batch, keys)
     values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
     for value, (start, end) in zip(values, pairwise([*starts, batch.num_rows])):
         yield value, batch.slice(start, end - start)
 
 
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that do not divide a group."""
+    held = []
+    for batch in filter(len, batches):
+        last = _starts(batch, keys)[-1]
+        if last or held and not held[-1].select(keys)[:1].equals(batch.select(keys)[:1]):
+            whole, held = pa.concat_batches([*held, batch[:last]]), []
+            yield whole
+        held.append(batch[last:])
+    if held:
+        whole, held = pa.concat_batches(held), []
+        yield whole
+
+
+def _jointly(
+    kernel: JointKernel, batch: pa.RecordBatch, sizes: np.ndarray
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Offer a kernel the small groups of a batch. Returns its result and the groups left to do."""
+    has_side, owners = _SIDE in batch.schema.names, np.repeat(np.arange(len(sizes)), sizes)
+    is_side = batch[_SIDE].value_lengths().to_numpy() > 0 if has_side else owners < 0
+    left = np.bincount(owners[~is_side], minlength=len(sizes)) > 0
+    if not (offered := left & (sizes <= _SMALL_GROUP_ROWS)).any():
+        return batch.slice(0, 0), left
+    numbers, chosen = (np.cumsum(offered) - 1)[owners], offered[owners]
+    own = chosen & ~is_side
+    arguments = [(batch.drop_columns(_SIDE) if has_side else batch).filter(own), numbers[own]]
+    if (chosen & is_side).any():
+        side_rows = pa.RecordBatch.from_struct_array(batch[_SIDE].flatten())
+        arguments += [side_rows.filter(chosen[is_side]), numbers[chosen & is_side]]
+    result, taken = kernel(*arguments)
+    left[offered] = ~taken
+    return result, left
+
+
 def _gathered(results: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Merge many small results into batches of a useful size and of the declared types."""
     held, n_rows, n_bytes = [], 0, 0
@@ -87,25 +133,34 @@ def map_groups(
     tasks: int,
     side: DataFrame | None = None,
     derived: Mapping[str, Column] | None = None,
+    joint: JointKernel | None = None,
 ) -> DataFrame:
     """Call ``kernel`` once per group, with all of its rows sorted by ``order``, in one shuffle.
 
     The caller must know that every group fits a task and that no key is null. ``derived``
-    columns are added after the shuffle, which then need not carry them.
+    columns are added after the shuffle, which then need not carry them. A ``joint`` kernel may
+    take over the small groups, many in one call.
     """
     keys, arrow_schema, has_side = list(keys), to_arrow_schema(schema), side is not None
 
+    def of_group(group: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not has_side:
+            yield kernel(group)
+            return
+        side_rows = pa.RecordBatch.from_struct_array(group[_SIDE].flatten())
+        if n_rows := group.num_rows - side_rows.num_rows:
+            yield kernel(group.slice(0, n_rows).drop_columns(_SIDE), side_rows)
+
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in _runs(batch, keys))
-        for _, members in groupby(runs, itemgetter(0)):
-            parts = [part for _, part in members]
-            group = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
-            if not has_side:
-                yield kernel(group)
-                continue
-            side_rows = pa.RecordBatch.from_struct_array(group[_SIDE].flatten())
-            if n_rows := group.num_rows - side_rows.num_rows:
-                yield kernel(group.slice(0, n_rows).drop_columns(_SIDE), side_rows)
+        for batch in _whole_groups(batches, keys):
+            starts = np.array(_starts(batch, keys))
+            sizes = np.diff(starts, append=batch.num_rows)
+            if joint:
+                result, left = _jointly(joint, batch, sizes)
+                starts, sizes = starts[left], sizes[left]
+                yield result
+            for start, size in zip(starts.tolist(), sizes.tolist()):
+                yield from of_group(batch.slice(start, size))
 
     sort_order = [*keys, order]
     if has_side:

@@ -128,6 +128,9 @@ class OnlineRun:
         for table in (self._centers, self._gains):
             parts = parts.unionByName(table.load(steps), allowMissingColumns=True)
         changed = only_models_of(self._gains.load([step]))(parts)
+        if self._initial is None:
+            # The rule keeps its own models small, so one shuffle serves both sums and rankings.
+            changed = changed.repartition("model_key")
         return changed.groupBy("model_key", "center_id").agg(
             F.first("center", ignorenulls=True).alias("center"), F.sum("weight").alias("weight")
         )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kentro.kernels import online as kernels
+from kentro.operators import online
 from kentro.operators.models import centers_with_weights, top_centers, updated_models
 from kentro.operators.online import cluster_online, doubling_epochs, online_rule, two_stage_rule
 from kentro.operators.points import to_points, valid_points
@@ -147,3 +148,44 @@ def test_the_lower_id_wins_among_equally_heavy_centers(spark):
     centers = spark.createDataFrame(weights, "model_key bigint, center_id bigint, weight bigint")
     top = top_centers(centers, 2)
     assert tuples_of(top, "rank", "center_id", "center_no") == [(1, 2, 1), (2, 1, 0)]
+
+
+@pytest.mark.parametrize("resumed", [False, True])
+def test_small_models_advance_together_exactly_as_they_do_alone(spark, monkeypatch, resumed):
+    rng, rows, saved = random.Random(11), [], []
+    for key in range(300):
+        width, spread = rng.choice([1, 2, 2, 3, 8, 64]), rng.choice([1, 4, 10_000])
+
+        def vector(scale=1):
+            length = rng.choice([width] * 20 + [1, width + 3])
+            return [scale * rng.randrange(spread) / 7 for _ in range(length)]
+
+        n_points = 700 if key == 0 else rng.choice([0, 1, 5, 30, 64])
+        rows += [(key, 1000 * key + i, vector(1 + i // 20)) for i in range(n_points)]
+        n_centers, k = rng.choice([0, 0, 3, 25, 60]), rng.choice([None, 3, 16, 20])
+        cost = rng.choice([0.01, 50.0]) if n_centers == 60 else rng.choice([None, None, 2.0])
+        counters = {"model_key": key, "k": k, "cost": cost, "openings": rng.randrange(16)}
+        centers = [{"center_id": 2 * i + 5, "center": vector()} for i in range(n_centers)]
+        saved += [{**counters, **center} for center in centers or [{}] * (key % 2)]
+    rng.shuffle(saved)
+    points = spark.createDataFrame(rows + rows[::7], POINTS)
+    models = spark.createDataFrame(saved, MODELS_SCHEMA) if resumed else None
+    cluster = kernels.cluster
+
+    def only_the_large_model(rule, points, *history):
+        if len(points) != 700:
+            raise ValueError("a small model was set up by itself")
+        return cluster(rule, points, *history)
+
+    def none_together(rule, points, owners, *history):
+        return points[:0], owners[: owners[-1] + 1] < 0
+
+    def outcome(module, name, kernel):
+        with monkeypatch.context() as patched:
+            patched.setattr(module, name, kernel)
+            return tuples_of(cluster_online(points, online_rule(16), models))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 300}):
+        together = outcome(kernels, "cluster", only_the_large_model)
+    assert len(together) == len(rows)
+    assert together == outcome(online, "cluster_in_step", none_together)
