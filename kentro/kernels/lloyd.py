@@ -110,14 +110,16 @@ class Members:
 
     def __init__(self, vectors: Vectors, weights: np.ndarray):
         self.vectors, self.weights = vectors, weights
-        self._rows = np.repeat(np.arange(len(vectors)), vectors.lengths)
-        firsts = np.cumsum(vectors.lengths) - vectors.lengths
-        self._places = np.arange(len(self._rows)) - firsts[self._rows]
-        components = vectors.values[vectors.starts[self._rows] + self._places]
-        self._parts = exact_parts(components * weights[self._rows])
+        lengths = vectors.lengths
+        firsts = np.cumsum(lengths) - lengths
+        self._places = (np.arange(lengths.sum()) - firsts.repeat(lengths)).astype(np.int32)
+        terms = vectors.values[vectors.starts.repeat(lengths) + self._places]
+        terms *= weights.repeat(lengths)
+        self._parts = exact_parts(terms)
 
     def sums(self, labels: np.ndarray, k: int, width: int) -> np.ndarray:
-        cells = labels[self._rows] * width + self._places
+        cells = (labels * width).repeat(self.vectors.lengths)
+        cells += self._places
         sums = [np.bincount(cells, part, k * width) for part in self._parts]
         return np.array(sums, dtype=float).reshape(len(sums), k, width)
 
@@ -193,18 +195,25 @@ def settle(
     centroids: np.ndarray,
     speeds: np.ndarray,
     n_undecided: int,
+    most_components: float = np.inf,
 ) -> tuple[Totals, float, np.ndarray]:
     """Sum up all points but the ``n_undecided`` that could change their cluster soonest.
 
+    Fewer stay undecided if they would have more than ``most_components`` between them.
     Returns the totals, the time for which they hold at these ``speeds``, and the undecided rows.
     """
     labels, distance = nearest(vectors, centroids, to_the_last_bit=False)
     horizon, undecided = 0.0, np.zeros(len(vectors), dtype=bool)
-    if n_undecided >= len(vectors):
+    if n_undecided >= len(vectors) and vectors.lengths.sum() <= most_components:
         horizon, undecided = _FOREVER, ~undecided
     elif n_undecided:
         horizons = _horizons(vectors, centroids, labels, speeds)
-        horizon = float(np.partition(horizons, n_undecided)[n_undecided])
+        cut = min(n_undecided, len(vectors) - 1)
+        soonest = np.argpartition(horizons, cut)[: cut + 1]
+        if vectors.lengths[soonest].sum() > most_components:
+            soonest = soonest[np.argsort(horizons[soonest])]
+            cut = np.cumsum(vectors.lengths[soonest]).searchsorted(most_components, "right")
+        horizon = float(horizons[soonest[cut]])
         undecided = horizons < horizon
     kept = ~undecided
     members = Members(vectors[kept], weights[kept])

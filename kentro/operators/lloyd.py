@@ -53,11 +53,14 @@ _FIT = (
     "finished boolean"
 )
 # What a pass reports on some points: a block of their clusters, and one of the undecided points.
-_REPORT = "point_id bigint, clusters binary, undecided binary"
+_REPORT = "point_id bigint, n_components bigint, clusters binary, undecided binary"
 
 # The share of a model's points in a border that stays spread out. A wider one lasts longer.
 _BORDER_SHARE = 1 / 8
 
+# Undecided points may be this many times as long as the average before fewer of them are kept.
+_LENGTH_ALLOWANCE = 2
+
 # Beyond this many task loads of points, a model's totals are added up before they reach its task.
 _MAX_UNMERGED_TASKS = 32
 
@@ -147,7 +150,8 @@ class _Report(NamedTuple):
     """Some points of a model: the ``totals`` of the settled ones, and the ``undecided`` others.
 
     The totals hold while each of the ``centroids`` stays within its ``leeway``. The border that the
-    report was made from holds while each stays within its ``border_leeway``.
+    report was made from holds while each stays within its ``border_leeway``. All of its points
+    together have ``n_components``.
     """
 
     centroids: np.ndarray
@@ -155,14 +159,22 @@ class _Report(NamedTuple):
     leeway: np.ndarray
     border_leeway: np.ndarray
     undecided: pa.RecordBatch
+    n_components: int
 
     @classmethod
-    def on(cls, rows: pa.RecordBatch, fit: pa.RecordBatch, n_undecided: int) -> _Report:
+    def on(
+        cls, rows: pa.RecordBatch, fit: pa.RecordBatch, share: float, of: _Report | None = None
+    ) -> _Report:
+        """Leave undecided a ``share`` of the rows, or of all points ``of`` an earlier report."""
         vectors, speeds = Vectors.of(rows["features"]), fit["speeds"][0].values.to_numpy()
         centroids, _ = _centroids(fit, vectors.width)
-        n_undecided = n_undecided if speeds.any() else 0
-        totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, n_undecided)
-        return cls(centroids, totals, horizon * speeds, horizon * speeds, rows.take(undecided))
+        n_points = len(rows) + (of.totals.counts.sum() if of else 0)
+        n_components = of.n_components if of else int(vectors.lengths.sum())
+        n_undecided = int(share * n_points) if speeds.any() else 0
+        budget = n_undecided, _LENGTH_ALLOWANCE * share * n_components
+        totals, horizon, undecided = settle(vectors, _weights(rows), centroids, speeds, *budget)
+        leeway = horizon * speeds
+        return cls(centroids, totals, leeway, leeway, rows.take(undecided), n_components)
 
     @classmethod
     def added_up(cls, reports: pa.RecordBatch) -> _Report:
@@ -181,7 +193,8 @@ class _Report(NamedTuple):
             *(by_report(name).sum(axis=0) for name in Totals._fields[2:]),
         )
         leeways = (by_report(name).min(axis=0) for name in ("leeway", "border_leeway"))
-        return cls(centroids, totals, *leeways, from_blocks(reports["undecided"]))
+        n_components = sum(reports["n_components"].to_pylist())
+        return cls(centroids, totals, *leeways, from_blocks(reports["undecided"]), n_components)
 
     @property
     def width(self) -> int:
@@ -211,6 +224,7 @@ class _Report(NamedTuple):
         }
         return with_columns(
             source.select(["model_key", "point_id"]).slice(0, 1),
+            n_components=pa.array([self.n_components], pa.int64()),
             clusters=to_block(pa.record_batch(clusters)),
             undecided=to_block(self.undecided),
         )
@@ -221,10 +235,7 @@ def _full_pass(least_share: float, blocks: pa.RecordBatch, fit: pa.RecordBatch)
     if not fit.num_rows:
         return fit
     share = max(fit["budget"][0].as_py(), least_share)
-    reports = [
-        _Report.on(rows, fit, int(share * len(rows))).as_row(blocks)
-        for rows in in_portions(blocks["block"])
-    ]
+    reports = [_Report.on(rows, fit, share).as_row(blocks) for rows in in_portions(blocks["block"])]
     return reports[0] if len(reports) == 1 else _merge(pa.concat_batches(reports))
 
 
@@ -233,13 +244,12 @@ def _border_pass(reports: pa.RecordBatch, fit: pa.RecordBatch) -> pa.RecordBatch
     if not fit.num_rows:
         return fit
     border = _Report.added_up(reports)
-    n_points = border.totals.counts.sum() + len(border.undecided)
-    report = _Report.on(border.undecided, fit, int(fit["budget"][0].as_py() * n_points))
+    report = _Report.on(border.undecided, fit, fit["budget"][0].as_py(), of=border)
     report, border = report.widened(border.width), border.widened(report.width)
     totals = report.totals.plus(border.totals.after_move(border.centroids, report.centroids))
     left = border.leeway_left(report.centroids)
     leeway = np.minimum(report.leeway, left)
-    return _Report(report.centroids, totals, leeway, left, report.undecided).as_row(reports)
+    return report._replace(totals=totals, leeway=leeway, border_leeway=left).as_row(reports)
 
 
 def _merge(reports: pa.RecordBatch) -> pa.RecordBatch:

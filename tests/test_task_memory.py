@@ -125,3 +125,14 @@ def test_points_that_visit_every_cell_are_copied_a_few_at_a_time():
     visits = pa.concat_batches(batches).select(["point_id", "model_key"]).to_pydict()
     assert sorted(zip(*visits.values())) == [(i, cell) for i in range(200) for cell in range(100)]
     assert max(batch.nbytes for batch in batches) < 2 << 20
+
+
+@pytest.mark.parametrize("by_way_of_a_border", [False, True])
+def test_long_vectors_on_a_border_do_not_overfill_the_task_that_iterates(by_way_of_a_border):
+    inner = [[float(i % 2 * 100)] for i in range(10_000)]
+    between = [[50 + i / 1000] + [0.0] * 99 for i in range(1, 201)]
+    features, share = pa.array(inner + between), 1 / 8 if by_way_of_a_border else 0
+    row, _, fit = report_on(features, [[0.0], [100.0]], budget=0.02, least_share=share)
+    report = lloyd._Report.added_up(lloyd._border_pass(row, fit) if by_way_of_a_border else row)
+    assert report.totals.counts.sum() + len(report.undecided) == len(features)
+    assert 0 < len(report.undecided["features"].flatten()) <= 0.04 * len(features.flatten())
