@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.kernels.lloyd import Members, Stopping, converge
 from kentro.kernels.vectors import Vectors, distance_table, to_column
-from kentro.operators.lloyd import lloyd
+from kentro.operators.lloyd import ROOM_TO_ITERATE, lloyd
 from kentro.operators.nearest import centers_as_points, nearest_center, nearest_centroid
 from kentro.operators.points import by_model
 from kentro.plans.lineage import materialize
@@ -101,7 +101,8 @@ def learn_centroids(
         raise ValueError(f"k must be at least 1, not {k}")
     distinct = vectors.groupBy("features").agg(F.count("*").alias("weight"))
     rows = materialize(as_one_model(distinct.withColumn("point_id", F.xxhash64("features"))))
-    groups, n_rows = by_model(rows, drop_copies=False), F.sum("weight").alias("n")
+    groups = by_model(rows, drop_copies=False, room=ROOM_TO_ITERATE)
+    n_rows = F.sum("weight").alias("n")
 
     candidates = _draw_candidates(rows, groups, k * _CANDIDATES_PER_CENTROID, seed)
     weights = nearest_center(groups, candidates).groupBy("center_id").agg(n_rows)

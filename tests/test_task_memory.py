@@ -10,6 +10,7 @@ from kentro.kernels.vectors import Vectors, nearest, to_column
 from kentro.operators import lloyd
 from kentro.operators.approx_nearest import _sub_cells
 from kentro.operators.evaluation import refined_versus_full
+from kentro.operators.learning import learn_centroids
 from kentro.operators.nearest import _is_another, _match
 from kentro.operators.online import online_rule
 from kentro.operators.points import by_model
@@ -136,3 +137,9 @@ def test_long_vectors_on_a_border_do_not_overfill_the_task_that_iterates(by_way_
     report = lloyd._Report.added_up(lloyd._border_pass(row, fit) if by_way_of_a_border else row)
     assert report.totals.counts.sum() + len(report.undecided) == len(features)
     assert 0 < len(report.undecided["features"].flatten()) <= 0.04 * len(features.flatten())
+
+
+def test_learning_centroids_leaves_a_task_room_to_iterate(spark, iterated_bytes):
+    vectors = spark.range(2048).selectExpr("array(double(id)) AS features")
+    assert tuples_of(learn_centroids(vectors, 1)) == [(0, [1023.5], 2048)]
+    assert iterated_bytes == [TASK_LIMIT // 4]
